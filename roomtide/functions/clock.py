@@ -21,6 +21,7 @@ ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 # The widest epoch milliseconds that fit a timestamp, less a margin for rounding up to a window.
 _MAX_EPOCH_MILLIS = 9_223_000_000_000_000
+END_OF_TIME_MICROS = _MAX_EPOCH_MILLIS * 1000
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -33,6 +34,11 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def interval_text(span: timedelta) -> str:
+    """``span`` as Spark's windows, watermarks and triggers take it."""
+    return f"{micros(span)} microseconds"
+
+
 def floor_moment(moment: datetime, width: timedelta) -> datetime:
     """The start of the epoch-aligned period of ``width`` that holds ``moment``."""
     return EPOCH + (as_utc(moment) - EPOCH) // width * width
@@ -59,6 +65,11 @@ def period_start(ts: Column | str, width: timedelta) -> Column:
     return F.timestamp_micros(elapsed - F.pmod(elapsed, F.lit(micros(width))))
 
 
+def tumbling(ts: Column | str, width: timedelta) -> Column:
+    """The epoch-aligned ``window`` around ``ts``: a grouping key that a watermark can expire."""
+    return F.window(ts, interval_text(width))
+
+
 def shifted(ts: Column | str, span: timedelta) -> Column:
     """``ts`` moved by ``span`` of elapsed time."""
     return F.timestamp_micros(F.unix_micros(ts) + micros(span))
@@ -87,6 +98,12 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_micros(F.unix_date(day).cast("bigint") * micros(DAY))
 
 
+def dates_between(first: Column, last: Column) -> Column:
+    """An array of the dates from ``first`` to ``last``; null if they are reversed."""
+    numbers = F.when(first <= last, F.sequence(F.unix_date(first), F.unix_date(last)))
+    return F.transform(numbers, lambda number: F.date_from_unix_date(number))
+
+
 def utc_hour(ts: Column | str) -> Column:
     """The UTC hour of ``ts``, 0 to 23."""
     return F.pmod(period_number(ts, HOUR), F.lit(24)).cast("int")

@@ -22,11 +22,13 @@ def with_body(messages: DataFrame, schema: str) -> DataFrame:
     ``body`` is null unless the payload is exactly one well-formed JSON object. A field that is
     absent or of the wrong JSON type is null and leaves the other fields alone.
     """
-    # from_json ignores whatever follows the first value. As the first of two array elements,
-    # a payload with a tail no longer parses.
-    framed = F.concat(F.lit("["), "payload", F.lit(",null]"))
-    elements = F.from_json(framed, f"array<struct<{schema}>>", _STRICT)
+    # from_json ignores whatever follows the first value. Inside an array, followed by a seal
+    # that the payload cannot imitate, a payload with a tail no longer parses.
+    seal = F.hash("payload")
+    framed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    elements = F.from_json(framed, f"array<struct<{schema}, _seal int>>", _STRICT)
     # Filters cannot move below a generator, so the text is parsed once, not once per predicate.
     parsed = messages.withColumn("_elements", F.explode(F.array(elements)))
-    complete = (F.size("_elements") == 2) & F.get("_elements", 1).isNull()
-    return parsed.withColumn("body", F.when(complete, F.get("_elements", 0))).drop("_elements")
+    sealed = F.get("_elements", 1)["_seal"] == seal
+    body = F.explode(F.array(F.when(sealed, F.get("_elements", 0))))
+    return parsed.withColumn("body", body).drop("_elements")

@@ -1,4 +1,8 @@
-"""Histograms, box-plot figures and pairwise correlations."""
+"""Histograms, box-plot figures and pairwise correlations.
+
+These are the figures behind charts. A group may be of any size, but the caller must know the
+groups to be few: one row of figures per group is broadcast.
+"""
 
 from __future__ import annotations
 
@@ -28,10 +32,10 @@ def histogram(rows: DataFrame, group_by: Sequence[str], value: str, bins: int) -
         F.avg(value).alias("group_mean"),
     )
     low, span = F.col("_low"), F.col("_high") - F.col("_low")
-    bin_of_value = F.least(F.floor(F.try_divide((F.col(value) - low) * bins, span)), F.lit(bins - 1))
+    place = F.floor(F.try_divide((F.col(value) - low) * bins, span))
     filled = (
-        null_safe_join(present, ranges, group_by, "inner")
-        .groupBy(*ranges.columns, bin_of_value.cast("int").alias("bin"))
+        null_safe_join(present, F.broadcast(ranges), group_by, "inner")
+        .groupBy(*ranges.columns, F.least(place, F.lit(bins - 1)).cast("int").alias("bin"))
         .count()
         .groupBy(*ranges.columns)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_counts"))
@@ -57,7 +61,7 @@ def box_stats(ranks: DataFrame, group_by: Sequence[str], value: str) -> DataFram
     too_low = F.col(value) < F.col("q1") - reach
     too_high = F.col(value) > F.col("q3") + reach
     return (
-        null_safe_join(ranks, quartiles, group_by, "inner")
+        null_safe_join(ranks, F.broadcast(quartiles), group_by, "inner")
         .groupBy(*quartiles.columns)
         .agg(
             F.least(F.min(F.when(~too_low, F.col(value))), "q1").alias("whisker_low"),
@@ -68,14 +72,16 @@ def box_stats(ranks: DataFrame, group_by: Sequence[str], value: str) -> DataFram
     )
 
 
-def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """The Pearson correlation of each pair of columns, from one scan.
+def correlations(
+    rows: DataFrame, group_by: Sequence[str], pairs: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """Per group, the Pearson correlation of each pair of columns, from one scan.
 
     A pair uses every row in which both of its columns are set; ``pair_count`` counts them. The
-    correlation is null if either column is constant there. An empty input gives no rows.
+    correlation is null if either column is constant there.
     """
     names = sorted({name for pair in pairs for name in pair})
-    numbers = rows.select(*[F.col(name).cast("double") for name in names])
+    numbers = rows.select(*group_by, *[F.col(name).cast("double") for name in names])
     stacked = F.stack(
         F.lit(len(pairs)),
         *[part for place, (a, b) in enumerate(pairs) for part in (F.lit(place), a, b)],
@@ -84,10 +90,14 @@ def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     both = a.isNotNull() & b.isNotNull()
     defined = varies(F.when(both, a)) & varies(F.when(both, b))
     return (
-        numbers.select(stacked.alias("_pair", "_a", "_b"))
-        .groupBy("_pair")
-        .agg(F.count_if(both).alias("pair_count"), F.when(defined, F.corr(a, b)).alias("correlation"))
+        numbers.select(*group_by, stacked.alias("_pair", "_a", "_b"))
+        .groupBy(*group_by, "_pair")
+        .agg(
+            F.count_if(both).alias("pair_count"),
+            F.when(defined, F.corr(a, b)).alias("correlation"),
+        )
         .select(
+            *group_by,
             F.get(F.lit([first for first, _ in pairs]), "_pair").alias("column_a"),
             F.get(F.lit([second for _, second in pairs]), "_pair").alias("column_b"),
             "pair_count",

@@ -1,6 +1,6 @@
 """Joins between time intervals and timed rows, without pairing all rows of a key.
 
-Both operators take ``intervals`` with the columns ``since`` (included) and ``until`` (excluded).
+These operators take ``intervals`` with the columns ``since`` (included) and ``until`` (excluded).
 """
 
 from __future__ import annotations
@@ -13,12 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import DAY, HOUR, MINUTE, floor_div, micros, period_number
+from roomtide.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_div, micros, period_number
 
-# For rows on a grid of a few seconds, each of these periods holds about fifty of the one before.
-GRID_PERIODS = (5 * MINUTE, 4 * HOUR, 8 * DAY)
-# For rows at arbitrary instants: from 100 microseconds to 12 days, in steps of a hundred.
-FINE_PERIODS = tuple(timedelta(microseconds=100**power) for power in range(1, 7))
+# Each of these periods holds at most sixty of the one before.
+TILE_PERIODS = (SECOND, MINUTE, HOUR, 2 * DAY)
 
 # Wider than any timestamp in use, so it serves as the parent of the longest period.
 _ALL_TIME_MICROS = 2**61
@@ -40,18 +38,29 @@ def rows_within(
 ) -> DataFrame:
     """Pair each interval with the rows of its key whose time ``at`` lies inside it.
 
-    A null ``until`` leaves the interval open. Intervals are first spread over the periods in
-    which their key has rows, then joined on key and period. A busy key is thereby split by
-    time, and an interval meets rows outside of it only in its first and last period.
+    A null ``until`` leaves the interval open. Intervals are spread over the periods that they
+    touch and joined on key and period. A busy key is thereby split by time, and an interval
+    meets rows outside of it only in its first and last period.
     """
-    placed = rows.withColumn("_period", period_number(at, period))
-    occupied = placed.select(*key, "_period").distinct()
-    is_open = F.col("until").isNull()
-    spread = intervals.join(occupied, list(key)).where(
-        (F.col("_period") >= period_number("since", period))
-        & (is_open | (F.col("_period") <= period_number("until", period)))
+    placed = _reachable(rows, at, intervals).withColumn("_period", period_number(at, period))
+
+    # One entry per calendar day with rows. It keeps open or absurdly long intervals short.
+    stretches = (
+        placed.groupBy(period_number(at, DAY))
+        .agg(F.min("_period").alias("_first"), F.max("_period").alias("_last"))
+        .agg(F.collect_list(F.struct("_first", "_last")))
+    )
+    first = F.greatest("_first", period_number("since", period))
+    last = F.least("_last", period_number("until", period))
+    spread = (
+        intervals.where(F.col("since").isNotNull())
+        .withColumn("_stretches", stretches.scalar())
+        .select(*intervals.columns, F.inline("_stretches"))
+        .where(first <= last)
+        .select(*intervals.columns, F.explode(F.sequence(first, last)).alias("_period"))
     )
-    inside = (F.col(at) >= F.col("since")) & (is_open | (F.col(at) < F.col("until")))
+    before_end = F.col("until").isNull() | (F.col(at) < F.col("until"))
+    inside = (F.col(at) >= F.col("since")) & before_end
     return placed.join(spread, [*key, "_period"]).where(inside).drop("_period")
 
 
@@ -62,14 +71,15 @@ def summarize_within(
     at: str,
     group_by: Sequence[str],
     measures: Mapping[str, Measure],
-    periods: Sequence[timedelta] = GRID_PERIODS,
+    periods: Sequence[timedelta] = TILE_PERIODS,
 ) -> DataFrame:
     """Aggregate the rows inside intervals: one result per ``group_by`` of ``intervals``.
 
     The rows are aggregated once per instant and once per period of each length. An interval is
     then tiled with the longest periods that fit into it, so it reads a few dozen summaries per
     length however many rows it holds. Unlike differences of running totals, this loses no
-    precision and also gives minima and maxima. Measures are null where no row is inside.
+    precision and also gives minima and maxima. Measures are null where no row is inside, as
+    for an interval with a null bound.
     """
     widths = [1, *map(micros, periods)]
     if any(wider % width for width, wider in pairwise(widths)):
@@ -88,7 +98,8 @@ def summarize_within(
     in_parent = [
         F.col(f"probes.{name}") == F.col(f"tiles.{name}") for name in (*key, "_width", "_parent")
     ]
-    fits = _holds(F.col("tiles._tile"), F.col("tiles._width"))
+    tile_start = F.col("tiles._start")
+    fits = (tile_start >= F.col("_since")) & (tile_start <= F.col("_until") - F.col("tiles._width"))
     return (
         probes.join(tiles, [*in_parent, fits], "left")
         .groupBy(*[f"probes.{name}" for name in group_by])
@@ -96,13 +107,29 @@ def summarize_within(
     )
 
 
-def _holds(number: Column, width: Column) -> Column:
-    """Whether the interval holds the whole of the period with this number and width."""
-    return (number > floor_div(F.unix_micros("since") - 1, width)) & (
-        number < floor_div(F.unix_micros("until"), width)
+def mean_within(
+    intervals: DataFrame,
+    rows: DataFrame,
+    key: Sequence[str],
+    at: str,
+    group_by: Sequence[str],
+    value: str,
+) -> DataFrame:
+    """The ``value_count`` and ``mean`` of the values inside intervals; see ``summarize_within``."""
+    measures = {"_sum": Measure(F.sum(value), F.sum), "_count": Measure(F.count("*"), F.sum)}
+    present = rows.where(F.col(value).isNotNull())
+    return summarize_within(intervals, present, key, at, group_by, measures).select(
+        *group_by,
+        F.coalesce("_count", F.lit(0)).alias("value_count"),
+        (F.col("_sum") / F.col("_count")).alias("mean"),
     )
 
 
+def _reachable(rows: DataFrame, at: str, intervals: DataFrame) -> DataFrame:
+    """Skip the history before the first interval. The filter reaches the Parquet scan."""
+    return rows.where(F.col(at) >= intervals.agg(F.min("since")).scalar())
+
+
 def _tiles(
     rows: DataFrame, key: Sequence[str], at: str, measures: Mapping[str, Measure], levels: Column
 ) -> DataFrame:
@@ -114,7 +141,7 @@ def _tiles(
         .groupBy(
             *key,
             "_width",
-            floor_div(elapsed, F.col("_width")).alias("_tile"),
+            (elapsed - F.pmod(elapsed, "_width")).alias("_start"),
             floor_div(elapsed, F.col("_parent_width")).alias("_parent"),
         )
         .agg(*[measure.partial.alias(name) for name, measure in measures.items()])
@@ -126,12 +153,15 @@ def _cut_parents(intervals: DataFrame, levels: Column) -> DataFrame:
 
     Only their tiles are needed: a parent that lies wholly inside is itself a tile one level up.
     """
-    width = F.col("_parent_width")
-    ends = F.array(
-        floor_div(F.unix_micros("since"), width), floor_div(F.unix_micros("until") - 1, width)
-    )
+    since, until, width = F.col("_since"), F.col("_until"), F.col("_parent_width")
+    ends = F.array_distinct(F.array(floor_div(since, width), floor_div(until - 1, width)))
+    parent = F.col("_parent")
+    holds_parent = (parent > floor_div(since - 1, width)) & (parent < floor_div(until, width))
     return (
-        intervals.select("*", F.inline(levels))
-        .withColumn("_parent", F.explode(F.array_distinct(ends)))
-        .where(~F.coalesce(_holds(F.col("_parent"), width), F.lit(False)))
+        intervals.withColumns({"_since": F.unix_micros("since"), "_until": F.unix_micros("until")})
+        .select("*", F.inline(levels))
+        # The finest level stays even for an empty interval, which must still give a result.
+        .where((F.col("_width") == 1) | (until - F.col("_width") >= since))
+        .withColumn("_parent", F.explode(ends))
+        .where(~F.coalesce(holds_parent, F.lit(False)))
     )

@@ -17,8 +17,8 @@ SALTS = 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, with columns matched by name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+    """All rows of the frames. Columns are matched by name, and null where a frame lacks them."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

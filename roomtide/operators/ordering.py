@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 from roomtide.session import checkpoint
 
 
-def _sliced(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+def sorted_evenly(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows like ``orderBy``, but spread even a flood of equal rows over many tasks."""
+    marked = rows.withColumn("_source", F.spark_partition_id())
+    ranged = marked.repartitionByRange(*order_by, "_source").drop("_source")
+    return ranged.sortWithinPartitions(*order_by)
+
+
+def _sliced(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str]
+) -> DataFrame:
     """Sort the rows into balanced slices and record each row's group, slice and place."""
-    order = [*group_by, *order_by]
-    # The source partition breaks ties, so that even a flood of equal rows is split.
-    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
-    placed = ranged.sortWithinPartitions(*order).select(
+    placed = sorted_evenly(rows, [*group_by, *order_by]).select(
         *rows.columns,
         F.struct(*(group_by or [F.lit(0)])).alias("_group"),
         F.spark_partition_id().alias("_slice"),

@@ -63,6 +63,15 @@ DEVICE_PAYLOAD = """
     type string, value double, unit string, ts bigint, error string"""
 HEARTBEAT_PAYLOAD = """
     room_id string, firmware_version string, signal_strength int, uptime_seconds bigint"""
+ROOM_UPDATE_PAYLOAD = """
+    room_id string, building_id string, sensor_type string,
+    avg_value double, min_value double, max_value double, sample_count int,
+    anomaly_flag boolean, anomaly_type string, window_start timestamp, window_end timestamp"""
+
+# A room update on its way to one dashboard session.
+DELIVERY = """
+    session_id string, room_id string, sensor_type string, ts timestamp, avg_value double,
+    anomaly_flag boolean, published_at timestamp"""
 
 SENSOR_TOPICS = ("sensor.raw", "sensor.processed")
 HEARTBEAT_TOPIC = "node.heartbeat"

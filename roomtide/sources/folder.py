@@ -22,6 +22,10 @@ class Folder:
         """The full path of ``name``, as Spark's readers and writers take it."""
         return f"{self.root}/{name}"
 
+    def create(self) -> None:
+        """Create the folder itself, unless it exists."""
+        self._files.mkdirs(self._locate(""))
+
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._locate(name))
@@ -33,6 +37,10 @@ class Folder:
         found = (status.getPath().getName() for status in self._files.listStatus(self._locate(name)))
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))
@@ -43,8 +51,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is an error."""
-        parent, slash, _ = name.rpartition("/")
-        draft = f"{parent}{slash}_draft-{uuid.uuid4().hex}"
+        draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
@@ -54,7 +61,9 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its final name, which must be unused."""
-        if self.exists(name) or not self._files.rename(self._locate(draft), self._locate(name)):
+        target = self._locate(name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._locate(draft), target):
             raise FileExistsError(f"could not publish {self.path(name)}: is another job writing?")
 
     def remove(self, name: str) -> None:

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from roomtide.schemas import TABLES
+from roomtide.sources.catalog import LAYOUTS, Warehouse
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
+    """An input table with its declared schema. If ``folder`` is a warehouse, its stored table."""
+    if name in LAYOUTS and (stored := Warehouse(spark, folder).table(name)).exists():
+        return stored.read()
     return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
@@ -17,6 +25,11 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def tables_by_name(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Several input tables under their names."""
+    return {name: read_table(spark, folder, name) for name in names}
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -26,3 +39,10 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; a pattern also matches a single file.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def report_frame(spark: SparkSession, figures: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few figures that a job has already worked out, as a frame."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in figures]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

@@ -2,36 +2,61 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roomtide.sources.folder import Folder
-from roomtide.sources.table import Batch
+
+_SCHEMA_FILE = "_schema.json"
+
+
+class Batch(NamedTuple):
+    """One micro-batch of one streaming query. It keeps its name when it is run again."""
+
+    stream: str
+    number: int
+
+    @property
+    def name(self) -> str:
+        return f"stream={self.stream}/batch={self.number}"
 
 
 class Outbox:
     """Events for other systems to pick up. A batch appears whole, and only once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.schema = f"{schema}, stream string, batch bigint"
         self._folder = Folder(spark, path)
 
+    def create(self, schema: StructType) -> None:
+        """Record the events' schema, so that consumers can start before the first event."""
+        if not self._folder.exists(_SCHEMA_FILE):
+            self._folder.write_text(_SCHEMA_FILE, schema.json())
+
     def publish(self, events: DataFrame, batch: Batch) -> None:
         """Add a micro-batch's events, unless they were added before the stream restarted."""
-        name = f"stream={batch.stream}/batch={batch.number}"
-        if not self._folder.exists(name):
-            draft = f"stream={batch.stream}/_draft-{uuid.uuid4().hex}"
+        self.create(events.schema)
+        if not self._folder.exists(batch.name):
+            draft = f"_draft-{uuid.uuid4().hex}"
             events.write.parquet(self._folder.path(draft))
-            self._folder.publish(draft, name)
+            self._folder.publish(draft, batch.name)
 
     def read(self) -> DataFrame:
         """All events so far, with the ``stream`` and the ``batch`` that published them."""
-        if not self._folder.exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._folder.root)
+        return self.spark.read.schema(self._schema()).parquet(self._folder.root)
+
+    def events(self) -> DataFrame:
+        """All events so far, as they were published."""
+        return self.read().drop("stream", "batch")
 
     def follow(self) -> DataFrame:
         """The events as a stream, for a consumer or for forwarding to a broker."""
-        return self.spark.readStream.schema(self.schema).parquet(self._folder.root)
+        return self.spark.readStream.schema(self._schema()).parquet(self._folder.root)
+
+    def _schema(self) -> StructType:
+        declared = StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA_FILE)))
+        return declared.add("stream", "string").add("batch", "long")

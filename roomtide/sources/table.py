@@ -1,8 +1,8 @@
 """Parquet tables whose changes are all or nothing.
 
-A change writes new Parquet folders and then publishes a numbered manifest that lists the live
-ones. Readers see the table before or after it, and an interrupted job leaves it as it was.
-Nothing is overwritten. A table has one writer at a time.
+Spark's overwrite modes delete before they write, so a lost job can leave half a table. Here a
+change writes new Parquet folders and then publishes a numbered list of the live ones. Readers
+see the table before or after it, and an interrupted job leaves it as it was.
 """
 
 from __future__ import annotations
@@ -12,200 +12,142 @@ import time
 import uuid
 from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field, replace
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtide.functions.clock import HOUR, utc_date
-from roomtide.operators.joins import null_safe_join
-from roomtide.operators.latest import first_per_key
+from roomtide.operators.ordering import sorted_evenly
 from roomtide.sources.folder import Folder
 
 DAY_COLUMN = "day"
+COMMIT_COLUMN = "commit"
 MAX_ROWS_PER_FILE = 10_000_000
-# Upserts wait beside a day's rows until there are this many; then the day is rewritten once.
-FOLD_AFTER = 32
 # How long a replaced folder stays, for readers that started before the change.
 READER_GRACE = HOUR
 
 
-class Batch(NamedTuple):
-    """One micro-batch of one streaming query."""
-
-    stream: str
-    number: int
-
-
 class Part(NamedTuple):
-    """A live Parquet folder. Its kind is ``rows``, ``compacted`` or ``upserts``."""
+    """A Parquet folder of a table. Its kind is ``rows``, ``compacted`` or ``upserts``."""
 
     folder: str
     day: str | None
-    kind: str
+    kind: str = "rows"
 
 
-@dataclass(frozen=True)
-class Manifest:
+class Listing(NamedTuple):
     """One version of a table, with the last micro-batch applied and the parts that it wrote."""
 
     version: int = 0
-    schema: StructType = field(default_factory=StructType)
+    schema: StructType | None = None
     parts: Sequence[Part] = ()
-    batch: Batch | None = None
+    batch: str | None = None
     batch_parts: Sequence[Part] = ()
 
     def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
+        return json.dumps(self._replace(schema=self.schema.jsonValue())._asdict())
 
     @classmethod
-    def from_json(cls, text: str) -> Manifest:
-        stored = json.loads(text)
-        return cls(
-            stored["version"],
-            StructType.fromJson(stored["schema"]),
-            [Part(*part) for part in stored["parts"]],
-            stored["batch"] and Batch(*stored["batch"]),
-            [Part(*part) for part in stored["batch_parts"]],
+    def from_json(cls, text: str) -> Listing:
+        stored = cls(**json.loads(text))
+        return stored._replace(
+            schema=StructType.fromJson(stored.schema),
+            parts=[Part(*part) for part in stored.parts],
+            batch_parts=[Part(*part) for part in stored.batch_parts],
         )
 
+    def folders(self) -> set[str]:
+        return {part.folder for part in (*self.parts, *self.batch_parts)}
 
-def _manifest_name(version: int) -> str:
-    return f"manifests/{version:012d}.json"
+
+def _listing_name(version: int) -> str:
+    return f"versions/{version:012d}.json"
 
 
 class Table:
     """A stored table.
 
-    ``key`` names the columns that ``upsert`` and ``insert_absent`` match on. With ``split_by``
-    the rows are stored by the UTC date of that timestamp column, read back as ``day``.
+    With ``split_by`` the rows are stored by the UTC date of that timestamp column, which is
+    read back as ``day``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        split_by: str | None = None,
-        fold_after: int = FOLD_AFTER,
-    ) -> None:
-        if key and split_by and split_by not in key:
-            raise ValueError("a keyed table can only be split by one of its key columns")
+    def __init__(self, spark: SparkSession, path: str, split_by: str | None = None) -> None:
         self.spark = spark
-        self.key = list(key)
         self.split_by = split_by
-        self.fold_after = fold_after
         self._folder = Folder(spark, path)
-        self._known = Manifest()
+        self._known = Listing()
         # What this object wrote, with the time at which it stopped being live.
         self._own: dict[str, float | None] = {}
 
-    def manifest(self) -> Manifest:
+    def listing(self) -> Listing:
         """The current version; version 0 if nothing was ever written."""
-        known, following = (_manifest_name(self._known.version + step) for step in (0, 1))
-        if self._folder.exists(following) or not self._folder.exists(known):
-            if names := self._folder.names("manifests"):
-                self._known = Manifest.from_json(self._folder.read_text(f"manifests/{names[-1]}"))
+        known, following = (_listing_name(self._known.version + step) for step in (0, 1))
+        outdated = self._folder.exists(following) or not self._folder.exists(known)
+        if outdated and (names := self._folder.names("versions")):
+            self._known = Listing.from_json(self._folder.read_text(f"versions/{names[-1]}"))
         return self._known
 
     def exists(self) -> bool:
         """Whether the table was created, with or without rows."""
-        return self.manifest().version > 0
-
-    def days(self) -> list[str]:
-        """The stored days as ISO dates."""
-        return sorted({part.day for part in self.manifest().parts if part.day})
-
-    def read(self, days: Collection[str | None] | None = None) -> DataFrame:
+        return self.listing().version > 0
+
+    def parts(self, days: Collection[str] | None = None) -> list[Part]:
+        """The live folders, oldest first, optionally of some days only."""
+        return [part for part in self.listing().parts if days is None or part.day in days]
+
+    def days(self, before: date | None = None) -> list[str]:
+        """The stored days as ISO dates, optionally only those before a date."""
+        days = sorted({part.day for part in self.parts() if part.day})
+        if before is None:
+            return days
+        # Years beyond 9999 are written with a plus sign, which sorts ahead of the digits.
+        return [day for day in days if day < before.isoformat() and not day.startswith("+")]
+
+    def files_per_day(self) -> Counter[str]:
+        """The number of data files of each stored day."""
+        folders = (path.split("/")[-2] for path in self._scan(self.parts()).inputFiles())
+        return Counter(name.removeprefix(f"{DAY_COLUMN}=") for name in folders)
+
+    def days_of(self, rows: DataFrame) -> set[str]:
+        """The days to which ``rows`` belong, so that a job can leave all others unread."""
+        dates = rows.select(utc_date(self.split_by).alias(DAY_COLUMN)).distinct()
+        return {day for (day,) in dates.select(F.col(DAY_COLUMN).cast("string")).collect()}
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current rows, optionally of some days only. Later changes don't affect the frame."""
-        parts = [part for part in self.manifest().parts if days is None or part.day in days]
-        upserts = [part for part in parts if part.kind == "upserts"]
-        changed_days = {part.day for part in upserts}
-        rows = self._scan([part for part in parts if part.day not in changed_days])
-        if upserts:
-            older = self._scan([p for p in parts if p.day in changed_days and p.kind != "upserts"])
-            newer = self._scan(upserts)
-            kept = null_safe_join(older, newer.select(self.key), self.key, "left_anti")
-            rows = rows.unionByName(kept).unionByName(self._last_written(newer))
-        return rows.drop("commit")
-
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows with these keys. Only the days that the keys name are read."""
-        parts = self.manifest().parts
-        if self.split_by:
-            named = keys.select(utc_date(self.split_by).cast("string")).distinct()
-            days = {day for (day,) in named.collect()}
-            parts = [part for part in parts if part.day in days]
-        versions = null_safe_join(self._scan(parts), keys.select(self.key), self.key, "left_semi")
-        return self._last_written(versions).drop("commit")
-
-    def create(self, schema: str) -> None:
-        """Create the table, empty and with the declared schema, unless it exists."""
-        if not self.exists():
-            self._commit(Manifest(schema=StructType.fromDDL(schema)))
+        return self._rows_of(self.parts(days))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole content, and the schema with it."""
-        base = replace(self.manifest(), schema=self._without_day(rows).schema)
-        self._commit(replace(base, parts=self._write(rows, base)))
+    def create(self, schema: StructType) -> None:
+        """Create the table, empty and with this schema, unless it exists."""
+        if not self.exists():
+            self._commit(schema=schema)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows and return them as stored. Columns that they lack become null."""
-        base = self._base_for(rows)
-        written = self._write(rows, base)
-        self._commit(replace(base, parts=[*base.parts, *written]))
-        return self._scan(written).drop("commit")
-
-    def insert_absent(self, rows: DataFrame) -> DataFrame:
-        """Add one row for each key that the table lacks, and return the added rows."""
-        offered = first_per_key(rows, self.key, rows.columns).drop("seq")
-        if self.manifest().parts:
-            offered = null_safe_join(offered, self.read().select(self.key), self.key, "left_anti")
-        return self.append(offered)
-
-    def has_applied(self, batch: Batch) -> bool:
-        """Whether this micro-batch was already upserted, before the stream restarted."""
-        return self.manifest().batch == batch
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Let each row replace all stored rows of its key, and return the rows as stored.
-
-        ``rows`` holds each key once. Only they are written; see ``fold``. A micro-batch that
-        is offered again changes nothing and returns what it wrote the first time.
-        """
-        if batch and self.has_applied(batch):
-            return self._scan(self.manifest().batch_parts).drop("commit")
-        base = self._base_for(rows)
-        stored_days = {part.day for part in base.parts}
-        written = [
-            part._replace(kind="upserts") if part.day in stored_days else part
-            for part in self._write(rows, base)
-        ]
-        if batch:
-            base = replace(base, batch=batch, batch_parts=written)
-        self._commit(replace(base, parts=[*base.parts, *written]))
-        self.fold(self.fold_after)
-        return self._scan(written).drop("commit")
-
-    def fold(self, at_least: int = 1) -> None:
-        """Rewrite the days with ``at_least`` waiting upserts, so that reading them is a scan."""
-        waiting = Counter(part.day for part in self.manifest().parts if part.kind == "upserts")
-        self._rewrite([day for day, count in waiting.items() if count >= at_least])
-
-    def compact(self, days: Collection[str], order_by: Sequence) -> None:
+        self.create(self._schema_of(rows))
+        written = self._write(rows)
+        self._commit(added=written)
+        return self._rows_of(written)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Replace the whole content, and the schema with it. Returns the rows as stored."""
+        old, schema = self.parts(), self._schema_of(rows)
+        self._commit(old, self._write(rows, schema), schema=schema)
+        return self.read()
+
+    def compact(self, days: Collection[str], order_by: Sequence[Column | str]) -> None:
         """Rewrite these days, sorted and tightly compressed, unless they already are."""
-        loose = {part.day for part in self.manifest().parts if part.kind != "compacted"}
-        self._rewrite(loose.intersection(days), order_by)
+        if loose := {part.day for part in self.parts(days) if part.kind != "compacted"}:
+            old = self.parts(loose)
+            self._commit(old, self._write(self._rows_of(old), order_by=order_by))
 
     def drop_days(self, days: Collection[str]) -> None:
         """Remove whole days from the table without touching the others."""
-        base = self.manifest()
-        kept = [part for part in base.parts if part.day not in days]
-        if len(kept) < len(base.parts):
-            self._commit(replace(base, parts=kept))
+        if old := self.parts(days):
+            self._commit(old)
 
     def purge(self, grace: timedelta = READER_GRACE) -> None:
         """Delete what this object wrote itself and what has not been live for ``grace``."""
@@ -220,55 +162,44 @@ class Table:
 
         Ask while no job is writing: an unfinished write looks the same as an abandoned one.
         """
-        current = self.manifest()
-        live = {part.folder for part in (*current.parts, *current.batch_parts)}
+        live = self.listing().folders()
         found = (part for name in self._folder.names("data") for part in self._parts_in(name))
         return [self._folder.path(part.folder) for part in found if part.folder not in live]
 
-    def _without_day(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(DAY_COLUMN) if self.split_by else rows
-
-    def _base_for(self, rows: DataFrame) -> Manifest:
-        base = self.manifest()
-        return base if base.version else replace(base, schema=self._without_day(rows).schema)
+    def _schema_of(self, rows: DataFrame) -> StructType:
+        return (rows.drop(DAY_COLUMN) if self.split_by else rows).schema
 
-    def _last_written(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.key, [F.desc("commit")]).drop("seq")
+    def _rows_of(self, parts: Sequence[Part]) -> DataFrame:
+        return self._scan(parts).drop(COMMIT_COLUMN)
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        if not self.exists():
+        if self._known.schema is None:
             raise FileNotFoundError(f"there is no table at {self._folder.root}")
-        schema = StructType(list(self._known.schema)).add("commit", "string")
+        schema = self._known.schema.toNullable().add(COMMIT_COLUMN, "string")
         if self.split_by:
             schema.add(DAY_COLUMN, "date")
         if not parts:
-            nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.toNullable()]
-            return self.spark.range(0).select(nothing)
+            return self.spark.range(0).select().to(schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self._folder.path("data"))
         return reader.parquet(*[self._folder.path(part.folder) for part in parts])
 
-    def _rewrite(self, days: Collection[str | None], order_by: Sequence = ()) -> None:
-        if days:
-            base = self.manifest()
-            kept = [part for part in base.parts if part.day not in days]
-            self._commit(replace(base, parts=kept + self._write(self.read(days), base, order_by)))
-
-    def _write(self, rows: DataFrame, base: Manifest, order_by: Sequence = ()) -> list[Part]:
-        """Write the rows to a new folder, which stays invisible until a manifest lists it."""
-        rows = rows.to(base.schema.toNullable())
+    def _write(
+        self,
+        rows: DataFrame,
+        schema: StructType | None = None,
+        order_by: Sequence[Column | str] = (),
+    ) -> list[Part]:
+        """Write the rows to a new folder, which stays invisible until a version lists it."""
+        rows = rows.to((schema or self._known.schema).toNullable())
         split = [DAY_COLUMN] if self.split_by else []
         if split:
             rows = rows.withColumn(DAY_COLUMN, utc_date(self.split_by))
         if order_by:
-            order = [*split, *order_by]
-            # The source partition lets range partitioning split a flood of equal rows.
-            rows = rows.withColumn("_source", F.spark_partition_id())
-            rows = rows.repartitionByRange(*order, "_source").drop("_source")
-            rows = rows.sortWithinPartitions(*order)
+            rows = sorted_evenly(rows, [*split, *order_by])
         elif split:
             # Gathers each day into few files, but lets several tasks share a large day.
             rows = rows.hint("rebalance", DAY_COLUMN)
-        name = f"commit={base.version + 1:012d}-{uuid.uuid4().hex}"
+        name = f"{COMMIT_COLUMN}={self._known.version + 1:012d}-{uuid.uuid4().hex}"
         rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(
             self._folder.path(f"data/{name}"),
             partitionBy=split,
@@ -287,15 +218,20 @@ class Table:
             for entry in self._folder.names(folder)
         ]
 
-    def _commit(self, changed: Manifest) -> None:
-        """Publish ``changed`` as the version after the one that it was derived from."""
-        current = replace(changed, version=changed.version + 1)
-        name = _manifest_name(current.version)
+    def _commit(self, removed: Sequence[Part] = (), added: Sequence[Part] = (), **changes) -> None:
+        """Publish the next version. Jobs that change different parts can run side by side."""
+        base, gone = self.listing(), set(removed)
+        if not gone.issubset(base.parts):
+            raise RuntimeError(f"another job changed {self._folder.root}; run this one again")
+        parts = [part for part in base.parts if part not in gone] + list(added)
+        current = base._replace(version=base.version + 1, parts=parts, **changes)
+        name = _listing_name(current.version)
         self._folder.write_text(name, current.to_json())
         self._known = current
-        self._own[name] = None
-        live = {name, *(part.folder for part in (*current.parts, *current.batch_parts))}
+
+        live = current.folders()
         for own, retired_at in self._own.items():
             if retired_at is None and own not in live:
                 self._own[own] = time.monotonic()
+        self._own[name] = None
         self.purge()

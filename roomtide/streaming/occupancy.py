@@ -1,0 +1,28 @@
+"""Keep the hourly occupancy of all rooms current as readings arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from roomtide.plans.rollups import hourly_occupancy, with_utilization
+from roomtide.sources.catalog import Warehouse
+from roomtide.sources.outbox import Batch
+from roomtide.streaming.runner import Schedule, start
+
+
+def start_hourly_occupancy(
+    readings: DataFrame, rooms: DataFrame, warehouse: Warehouse, schedule: Schedule
+) -> StreamingQuery:
+    """Upsert the hours that each batch changes into ``room_hourly_occupancy``.
+
+    Late readings always count, unless ``readings`` comes with a watermark on ``ts``.
+    """
+    table = warehouse.table("room_hourly_occupancy")
+    hours = hourly_occupancy(readings)
+    table.create(with_utilization(hours, rooms).schema)
+
+    def write(changed: DataFrame, batch: Batch) -> None:
+        table.upsert(with_utilization(changed, rooms), batch)
+
+    return start("room_hourly_occupancy", hours, write, schedule)
