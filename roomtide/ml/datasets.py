@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ class Dataset:
     title: str
     table: str
     target: str
-    categoricals: Sequence[str]
+    categoricals: tuple[str, ...]
     trees: int
     depth: int
     learning_rate: float
@@ -38,9 +38,7 @@ class Dataset:
 
     def rows_in(self, export: DataFrame) -> DataFrame:
         """This dataset's rows of an export, labelled with its name as ``dataset``."""
-        if "dataset" in export.columns:
-            return export.where(F.col("dataset") == self.name)
-        return export.withColumn("dataset", F.lit(self.name))
+        return _labelled(export, [self.name])
 
 
 ENERGY = Dataset(
@@ -88,8 +86,40 @@ def read_csv_export(spark: SparkSession, folder: str, dataset: Dataset) -> DataF
     return dataset.rows_in(read_csv(spark, f"{folder}/{dataset.name}.csv", schema))
 
 
+class Export(NamedTuple):
+    """The rows of one or more datasets of the same shape, told apart by ``dataset``."""
+
+    names: Sequence[str]
+    target: str
+    categoricals: Sequence[str]
+    rows: DataFrame
+
+
+def read_exports(spark: SparkSession, folder: str, datasets: Sequence[Dataset]) -> list[Export]:
+    """The datasets with missing values as nulls: from CSV where there is one, else Parquet.
+
+    Datasets that share a table and a shape share a scan.
+    """
+    exports, shared = [], {}
+    for dataset in datasets:
+        shape = (dataset.target, tuple(dataset.categoricals))
+        if Folder(spark, folder).exists(f"{dataset.name}.csv"):
+            exports.append(Export([dataset.name], *shape, read_csv_export(spark, folder, dataset)))
+        else:
+            shared.setdefault((dataset.table, shape), []).append(dataset.name)
+    for (table, shape), names in shared.items():
+        rows = _labelled(read_table(spark, folder, table), names)
+        exports.append(Export(names, *shape, missing_as_null(rows)))
+    return exports
+
+
 def read_dataset(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
-    """A dataset with missing values as nulls: from its CSV export if there is one, else Parquet."""
-    if Folder(spark, folder).exists(f"{dataset.name}.csv"):
-        return read_csv_export(spark, folder, dataset)
-    return missing_as_null(dataset.rows_in(read_table(spark, folder, dataset.table)))
+    """The rows of one dataset; see ``read_exports``."""
+    return read_exports(spark, folder, [dataset])[0].rows
+
+
+def _labelled(export: DataFrame, names: Sequence[str]) -> DataFrame:
+    if "dataset" in export.columns:
+        return export.where(F.col("dataset").isin(*names))
+    (name,) = names
+    return export.withColumn("dataset", F.lit(name))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import MINUTE, period_number, utc_date, utc_hour
-from roomtide.ml.datasets import Dataset
+from roomtide.ml.datasets import Dataset, Export
 from roomtide.operators.joins import union_all
 from roomtide.operators.ordering import numbered
 
@@ -39,14 +39,14 @@ def measurements(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind in ("int", "double") and name != "row_id"]
 
 
-def fit_codes(exports: Mapping[Dataset, DataFrame]) -> DataFrame:
+def fit_codes(exports: Sequence[Export]) -> DataFrame:
     """The dictionaries of the label encoding: each column's categories, numbered in order from 0.
 
     Ids are categories too, so the dictionaries grow with the data and stay in Spark throughout.
     """
     cells = union_all(
-        rows.unpivot("dataset", list(dataset.categoricals), "column_name", "category")
-        for dataset, rows in exports.items()
+        export.rows.unpivot("dataset", list(export.categoricals), "column_name", "category")
+        for export in exports
     )
     column = ["dataset", "column_name"]
     counted = cells.fillna({"category": UNKNOWN}).groupBy(*column, "category").count()

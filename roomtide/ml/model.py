@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roomtide.ml.datasets import Dataset
 from roomtide.ml.features import is_held_out
-from roomtide.session import cached, in_parallel, shared_folder
+from roomtide.session import checkpoint, in_parallel
 from roomtide.sources.inputs import report_frame
 
 # Enough split candidates to tell a few hundred buildings, or the days of a year, apart.
@@ -22,13 +22,13 @@ MIN_ROWS_PER_LEAF = 5
 # Every level of every tree is a Spark job, so small tasks would cost more than they compute.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
+# Every task carries the trees since the last checkpoint, and a lost executor replays them.
+TREES_PER_CHECKPOINT = 4
 
 
 def fit(features: DataFrame, dataset: Dataset) -> PipelineModel:
     """Train on the rows that are not held out, from all columns but ``row_id`` and the target."""
     spark = features.sparkSession
-    # Boosting cuts its growing lineage every few trees, but only if it has a checkpoint folder.
-    shared_folder(spark)
     inputs = [name for name in features.columns if name not in ("row_id", dataset.target)]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     boosting = GBTRegressor(
@@ -40,6 +40,7 @@ def fit(features: DataFrame, dataset: Dataset) -> PipelineModel:
         seed=dataset.seed,
         maxBins=MAX_BINS,
         minInstancesPerNode=MIN_ROWS_PER_LEAF,
+        checkpointInterval=TREES_PER_CHECKPOINT,
     )
     training = features.where(~is_held_out(dataset))
     if not (count := training.count()):
@@ -48,8 +49,8 @@ def fit(features: DataFrame, dataset: Dataset) -> PipelineModel:
     tasks = max(tasks, math.ceil(count / MAX_ROWS_PER_TASK))
     # Split candidates come from a sample, which a fixed order makes repeatable.
     arranged = training.repartition(tasks, "row_id").sortWithinPartitions("row_id")
-    with cached(arranged):
-        return PipelineModel([assembler, boosting.fit(assembler.transform(arranged))])
+    examples = checkpoint(assembler.transform(arranged).select("features", dataset.target))
+    return PipelineModel([assembler, boosting.fit(examples)])
 
 
 def held_out_predictions(model: PipelineModel, features: DataFrame, dataset: Dataset) -> DataFrame:

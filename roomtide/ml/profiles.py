@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property, partial
 from itertools import combinations
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import utc_date, utc_hour
-from roomtide.ml.datasets import DATASETS, Dataset, read_dataset
+from roomtide.ml.datasets import DATASETS, Dataset, Export, read_exports
 from roomtide.ml.features import measurements, time_features
 from roomtide.operators import distributions
 from roomtide.operators.joins import union_all
@@ -27,19 +27,19 @@ DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 class Profile:
     """Figures about some datasets. Every result has a ``dataset`` column and few rows."""
 
-    def __init__(self, spark: SparkSession, exports: Mapping[Dataset, DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, datasets: Sequence[Dataset] = DATASETS
+    ) -> None:
         self.spark = spark
-        self.exports = exports
+        self.names = [dataset.name for dataset in datasets]
+        self.exports = read_exports(spark, folder, datasets)
         self.targets = union_all(
-            rows.select("dataset", "ts", "is_weekend", F.col(d.target).cast("double").alias("target"))
-            for d, rows in exports.items()
+            export.rows.select(
+                "dataset", "ts", "is_weekend", F.col(export.target).cast("double").alias("target")
+            )
+            for export in self.exports
         )
 
-    @classmethod
-    def of(cls, spark: SparkSession, folder: str, datasets: Sequence[Dataset] = DATASETS) -> Profile:
-        """The profile of the exports in ``folder``."""
-        return cls(spark, {dataset: read_dataset(spark, folder, dataset) for dataset in datasets})
-
     def write_report(self, folder: str) -> str:
         """Write every table as CSV into a new version below ``folder``, and return its path."""
         tables = {
@@ -116,7 +116,7 @@ class Profile:
         """The mean target on each of the seven days of the week, Monday first."""
         week = report_frame(
             self.spark,
-            [(d.name, number, day) for d in self.exports for number, day in enumerate(DAY_NAMES)],
+            [(name, *day) for name in self.names for day in enumerate(DAY_NAMES)],
             "dataset string, day_of_week int, day_name string",
         )
         means = self._means_by(F.weekday(utc_date("ts")).alias("day_of_week"))
@@ -124,41 +124,41 @@ class Profile:
 
     def hour_by_weekday(self) -> DataFrame:
         """The mean target with a row per hour of day and a column per day of the week."""
+        means = [
+            F.avg(F.when(F.col("day_of_week") == number, F.col("target"))).alias(day.lower())
+            for number, day in enumerate(DAY_NAMES)
+        ]
         return (
             self.targets.dropna(subset=["ts", "target"])
             .withColumn("day_of_week", F.weekday(utc_date("ts")))
             .groupBy("dataset", utc_hour("ts").alias("hour"))
-            .agg(
-                *[
-                    F.avg(F.when(F.col("day_of_week") == number, F.col("target"))).alias(day.lower())
-                    for number, day in enumerate(DAY_NAMES)
-                ]
-            )
+            .agg(*means)
         )
 
     def correlations(self) -> DataFrame:
         """The correlation of every two numeric columns, hour, month and year included."""
-        calendar = {name: time_features()[name] for name in ("hour", "month", "year")}
+        features = time_features()
+        calendar = {name: features[name] for name in ("hour", "month", "year")}
 
-        def of(rows: DataFrame) -> DataFrame:
-            rows = rows.withColumns(calendar)
+        def of(export: Export) -> DataFrame:
+            rows = export.rows.withColumns(calendar)
             pairs = list(combinations(sorted(measurements(rows)), 2))
             return distributions.correlations(rows, ["dataset"], pairs)
 
-        return union_all(map(of, self.exports.values()))
+        return union_all(map(of, self.exports))
 
     def top_correlated(self, count: int = 15) -> DataFrame:
         """The target, then the numeric and time columns most strongly correlated with it."""
 
-        def of(dataset: Dataset, rows: DataFrame) -> DataFrame:
-            rows = rows.withColumns(time_features())
-            pairs = [(name, dataset.target) for name in measurements(rows)]
+        def of(export: Export) -> DataFrame:
+            rows = export.rows.withColumns(time_features())
+            pairs = [(name, export.target) for name in measurements(rows)]
             return distributions.correlations(rows, ["dataset"], pairs)
 
         # Columns that are multiples of each other must tie, whatever their last bits say.
         strength = F.round(F.abs("correlation"), 12)
         order = [F.col("column_a") != F.col("column_b"), strength.desc_nulls_last(), "column_a"]
-        candidates = union_all(of(dataset, rows) for dataset, rows in self.exports.items())
+        candidates = union_all(map(of, self.exports))
         return first_per_key(candidates, ["dataset"], order, count).select(
             "dataset", "seq", F.col("column_a").alias("column_name"), "correlation"
         )

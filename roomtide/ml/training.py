@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtide.functions.metrics import regression_metrics
-from roomtide.ml.datasets import DATASETS, Dataset, read_dataset
+from roomtide.ml.datasets import DATASETS, Dataset, Export, read_dataset
 from roomtide.ml.features import feature_table, fit_codes
 from roomtide.ml.model import fit, held_out_predictions, top_features
 from roomtide.operators.joins import union_all
@@ -72,8 +72,9 @@ class Workspace:
 
     def build_features(self, dataset: Dataset, rows: DataFrame) -> Features:
         """Write the category codes and the feature table of a raw export as Parquet."""
+        export = Export([dataset.name], dataset.target, dataset.categoricals, rows)
         with self._versions("features", dataset.name).new() as version:
-            fit_codes({dataset: rows}).write.parquet(f"{version.path}/codes")
+            fit_codes([export]).write.parquet(f"{version.path}/codes")
             codes = self.spark.read.parquet(f"{version.path}/codes")
             feature_table(rows, dataset, codes).write.parquet(f"{version.path}/rows")
         return Features(self.spark.read.parquet(f"{version.path}/rows"), codes)

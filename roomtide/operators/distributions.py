@@ -75,32 +75,55 @@ def box_stats(ranks: DataFrame, group_by: Sequence[str], value: str) -> DataFram
 def correlations(
     rows: DataFrame, group_by: Sequence[str], pairs: Sequence[tuple[str, str]]
 ) -> DataFrame:
-    """Per group, the Pearson correlation of each pair of columns, from one scan.
+    """Per group, the Pearson correlation of each pair of columns.
 
     A pair uses every row in which both of its columns are set; ``pair_count`` counts them. The
-    correlation is null if either column is constant there.
+    correlation is null if either column is constant there. Rows are summed per pattern of
+    missing columns, so a pair costs one product per row and adds up the patterns that suit it.
     """
     names = sorted({name for pair in pairs for name in pair})
-    numbers = rows.select(*group_by, *[F.col(name).cast("double") for name in names])
-    stacked = F.stack(
-        F.lit(len(pairs)),
-        *[part for place, (a, b) in enumerate(pairs) for part in (F.lit(place), a, b)],
-    )
-    a, b = F.col("_a"), F.col("_b")
-    both = a.isNotNull() & b.isNotNull()
-    defined = varies(F.when(both, a)) & varies(F.when(both, b))
-    return (
-        numbers.select(*group_by, stacked.alias("_pair", "_a", "_b"))
-        .groupBy(*group_by, "_pair")
-        .agg(
-            F.count_if(both).alias("pair_count"),
-            F.when(defined, F.corr(a, b)).alias("correlation"),
+
+    def figures(name: str) -> Column:
+        return F.struct(
+            F.sum(name).alias("sum"),
+            F.sum(F.col(name) * F.col(name)).alias("squares"),
+            F.min(name).alias("min"),
+            F.max(name).alias("max"),
         )
-        .select(
-            *group_by,
-            F.get(F.lit([first for first, _ in pairs]), "_pair").alias("column_a"),
-            F.get(F.lit([second for _, second in pairs]), "_pair").alias("column_b"),
-            "pair_count",
-            "correlation",
+
+    patterns = (
+        _centred(rows, group_by, names)
+        .groupBy(*group_by, *[F.isnull(name) for name in names])
+        .agg(
+            F.count("*").alias("count"),
+            F.map_from_arrays(F.lit(names), F.array(*map(figures, names))).alias("figures"),
+            F.array(*[F.sum(F.col(a) * F.col(b)) for a, b in pairs]).alias("products"),
         )
     )
+    suits = F.col("product").isNotNull()
+    by_pair = (
+        patterns.select("*", F.posexplode("products").alias("pair", "product"))
+        .withColumn("column_a", F.get(F.lit([a for a, _ in pairs]), "pair"))
+        .withColumn("column_b", F.get(F.lit([b for _, b in pairs]), "pair"))
+        .withColumn("a", F.when(suits, F.col("figures")[F.col("column_a")]))
+        .withColumn("b", F.when(suits, F.col("figures")[F.col("column_b")]))
+    )
+    count = F.sum(F.when(suits, F.col("count")).otherwise(0))
+
+    def comoment(products: str, left: str, right: str) -> Column:
+        return count * F.sum(products) - F.sum(f"{left}.sum") * F.sum(f"{right}.sum")
+
+    spread = F.sqrt(comoment("a.squares", "a", "a") * comoment("b.squares", "b", "b"))
+    defined = (F.min("a.min") < F.max("a.max")) & (F.min("b.min") < F.max("b.max"))
+    return by_pair.groupBy(*group_by, "column_a", "column_b").agg(
+        count.alias("pair_count"),
+        F.when(defined, F.try_divide(comoment("product", "a", "b"), spread)).alias("correlation"),
+    )
+
+
+def _centred(rows: DataFrame, group_by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The columns less their group's mean. Sums of their squares then lose no precision."""
+    means = rows.groupBy(*group_by).agg(*[F.avg(name).alias(f"_mean_{name}") for name in names])
+    return null_safe_join(rows, F.broadcast(means), group_by, "inner").select(
+        *group_by, *[(F.col(name) - F.col(f"_mean_{name}")).alias(name) for name in names]
+    )

@@ -93,13 +93,13 @@ def summarize_within(
             for width, wider in pairwise([*widths, _ALL_TIME_MICROS])
         ]
     )
-    probes = _cut_parents(intervals, levels).alias("probes")
-    tiles = _tiles(rows, key, at, measures, levels).alias("tiles")
+    probes = _cut_parents(intervals, levels, widths[1]).alias("probes")
+    reachable = _reachable(rows, at, intervals)
+    tiles = _tiles(reachable, key, at, measures, levels, widths[1]).alias("tiles")
     in_parent = [
         F.col(f"probes.{name}") == F.col(f"tiles.{name}") for name in (*key, "_width", "_parent")
     ]
-    tile_start = F.col("tiles._start")
-    fits = (tile_start >= F.col("_since")) & (tile_start <= F.col("_until") - F.col("tiles._width"))
+    fits = (F.col("_start") >= F.col("_since")) & (F.col("_end") <= F.col("_until"))
     return (
         probes.join(tiles, [*in_parent, fits], "left")
         .groupBy(*[f"probes.{name}" for name in group_by])
@@ -131,24 +131,36 @@ def _reachable(rows: DataFrame, at: str, intervals: DataFrame) -> DataFrame:
 
 
 def _tiles(
-    rows: DataFrame, key: Sequence[str], at: str, measures: Mapping[str, Measure], levels: Column
+    rows: DataFrame,
+    key: Sequence[str],
+    at: str,
+    measures: Mapping[str, Measure],
+    levels: Column,
+    grid: int,
 ) -> DataFrame:
-    """The measures per key and period at every level, with the next longer period around it."""
-    elapsed = F.unix_micros(at)
+    """The measures per key and period at every level, with the next longer period around it.
+
+    Most rows lie exactly on the ``grid`` of the shortest period. They skip the level of single
+    instants and stand, one level up, as tiles of their own instant.
+    """
+    elapsed, width = F.unix_micros(at), F.col("_width")
+    on_grid = F.pmod(elapsed, F.lit(grid)) == 0
+    start = elapsed - F.pmod(elapsed, width)
     return (
-        rows.where(F.col(at).isNotNull())
-        .select("*", F.inline(levels))
+        rows.select("*", F.inline(levels))
+        .where(~on_grid | (width >= grid))
         .groupBy(
             *key,
             "_width",
-            (elapsed - F.pmod(elapsed, "_width")).alias("_start"),
             floor_div(elapsed, F.col("_parent_width")).alias("_parent"),
+            start.alias("_start"),
+            (start + F.when(on_grid & (width == grid), 1).otherwise(width)).alias("_end"),
         )
         .agg(*[measure.partial.alias(name) for name, measure in measures.items()])
     )
 
 
-def _cut_parents(intervals: DataFrame, levels: Column) -> DataFrame:
+def _cut_parents(intervals: DataFrame, levels: Column, grid: int) -> DataFrame:
     """Per interval and level, the one or two parent periods that its ends cut through.
 
     Only their tiles are needed: a parent that lies wholly inside is itself a tile one level up.
@@ -160,8 +172,8 @@ def _cut_parents(intervals: DataFrame, levels: Column) -> DataFrame:
     return (
         intervals.withColumns({"_since": F.unix_micros("since"), "_until": F.unix_micros("until")})
         .select("*", F.inline(levels))
-        # The finest level stays even for an empty interval, which must still give a result.
-        .where((F.col("_width") == 1) | (until - F.col("_width") >= since))
+        # Levels whose tiles are too long to fit are skipped. Single instants always may fit.
+        .where((F.col("_width") <= grid) | (until - F.col("_width") >= since))
         .withColumn("_parent", F.explode(ends))
         .where(~F.coalesce(holds_parent, F.lit(False)))
     )

@@ -64,7 +64,10 @@ def dead_letters(messages: DataFrame, topics: Sequence[str] = SENSOR_TOPICS) ->
 
 def device_messages(messages: DataFrame, topics: Sequence[str] = SENSOR_TOPICS) -> DataFrame:
     """The camelCase device messages under the common event names, with any ``refusal``."""
-    parsed = with_body(messages.where(F.col("topic").isin(*topics)), DEVICE_PAYLOAD)
+    # Few messages are of this kind. Unless it uses escapes, such a payload spells out its format.
+    format_name = DEVICE_FORMAT.partition("/")[0]
+    possible = F.col("payload").contains(format_name) | F.col("payload").contains("\\u")
+    parsed = with_body(messages.where(F.col("topic").isin(*topics) & possible), DEVICE_PAYLOAD)
     ts = from_epoch_millis(F.col("body.ts"))
     incomplete = (
         F.isnull("body.roomId") | F.isnull("body.type") | F.isnull("body.value") | ts.isNull()

@@ -65,7 +65,9 @@ def with_actuals(predictions: DataFrame, readings: DataFrame) -> DataFrame:
         F.col("ts").alias("since"),
         shifted("valid_until", MICROSECOND).alias("until"),
     )
-    outcomes = readings.withColumnRenamed("sensor_type", "prediction_type")
+    forecast_types = predictions.agg(F.collect_set("prediction_type")).scalar()
+    outcomes = readings.where(F.array_contains(forecast_types, F.col("sensor_type")))
+    outcomes = outcomes.withColumnRenamed("sensor_type", "prediction_type")
     key = ["room_id", "prediction_type"]
     means = mean_within(periods, outcomes, key, "ts", forecast, "avg_value")
     return means.select(*forecast, F.col("mean").alias("actual"))

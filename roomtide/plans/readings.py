@@ -37,9 +37,11 @@ def measured(readings: DataFrame, sensor_type: str) -> DataFrame:
 
 def last_versions(readings: DataFrame) -> DataFrame:
     """Each window as it was last written, with the number of its stored ``versions``."""
-    ranking = ["created_at", "sample_count", *VALUES, *VERDICT, "window_start", "window_end"]
+    columns = readings.drop(DAY_COLUMN, "versions").columns
+    ranking = ["created_at", "sample_count", *VALUES, *VERDICT]
+    ranking += [name for name in columns if name not in (*READING_KEY, *ranking)]
     latest = greatest_per_key(readings, READING_KEY, ranking, {"versions": F.count("*")})
-    return latest.select(*[name for name in readings.columns if name in latest.columns], "versions")
+    return latest.select(*columns, "versions")
 
 
 def latest_by_sensor(readings: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def windowed_readings(
 
 
 def room_updates(readings: DataFrame) -> DataFrame:
-    """One event per reading: its ``room_id`` and the JSON ``payload`` for dashboards."""
+    """One event per reading: ``room_id``, ``created_at`` and the JSON ``payload``."""
     payload = to_payload(
         "room_id",
         "building_id",
@@ -61,13 +61,18 @@ def room_updates(readings: DataFrame) -> DataFrame:
         "window_start",
         "window_end",
     )
-    return readings.select("room_id", payload.alias("payload"))
+    return readings.select("room_id", "created_at", payload.alias("payload"))
 
 
-def parsed_room_updates(updates: DataFrame) -> DataFrame:
-    """Published room updates as a consumer sees them: the payload's fields, and the payload."""
-    parsed = updates.select(F.from_json("payload", ROOM_UPDATE_PAYLOAD).alias("body"), "payload")
-    return parsed.select("body.*", "payload")
+def parsed_room_updates(updates: DataFrame, keep: str = "payload") -> DataFrame:
+    """Published room updates as a consumer sees them: the payload's fields and one more column."""
+    parsed = updates.select(F.from_json("payload", ROOM_UPDATE_PAYLOAD).alias("body"), keep)
+    return parsed.select("body.*", keep)
+
+
+def updates_as_readings(updates: DataFrame) -> DataFrame:
+    """Published room updates as the readings that they were made from."""
+    return parsed_room_updates(updates, keep="created_at").withColumn("ts", F.col("window_end"))
 
 
 def alert_columns() -> dict[str, Column]:

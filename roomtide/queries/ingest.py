@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 
 def sensor_stream_job(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The main job: 5-second readings with verdicts, stored and published as state and events."""
-    sensors.report_active_term(spark, folder, as_utc(now).date())
+    today = as_utc(now).date()
+    sensors.report_active_term(lambda: read_table(spark, folder, "academic_terms"), today)
     warehouse = fresh_warehouse(spark)
     readings = _window_stream(spark, folder)
     wait_for(sensors.start_sensor_job(readings, warehouse, catch_up(warehouse)))
@@ -89,7 +90,7 @@ def sensor_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 def device_message_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """The camelCase device messages as common events. Refused ones are counted by reason."""
     decoded = messages.device_messages(read_table(spark, folder, "broker_messages"))
-    stored = fresh_warehouse(spark).view("device_messages").replace(decoded)
+    stored = fresh_warehouse(spark).materialize("device_messages", decoded)
     refusals = stored.where(F.col("refusal").isNotNull()).groupBy("refusal").count()
     log.info("device messages refused: %s", dict(refusals.collect()))
     return stored.where(F.col("refusal").isNull()).drop("refusal")

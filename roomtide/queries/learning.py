@@ -16,6 +16,7 @@ from roomtide.ml.datasets import (
     Dataset,
     read_csv_export,
     read_dataset,
+    read_exports,
     write_csv_export,
 )
 from roomtide.ml.features import fit_codes, is_held_out
@@ -76,7 +77,7 @@ def library_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The dictionaries behind the label encoding of the three feature tables."""
-    return fit_codes({dataset: read_dataset(spark, folder, dataset) for dataset in DATASETS})
+    return fit_codes(read_exports(spark, folder, DATASETS))
 
 
 def holdout_split(

@@ -15,56 +15,56 @@ def dataset_profile_run(
     spark: SparkSession, folder: str, datasets: Sequence[Dataset] = DATASETS
 ) -> DataFrame:
     """The whole exploration job: writes the data behind every chart and returns an overview."""
-    profile = Profile.of(spark, folder, datasets)
+    profile = Profile(spark, folder, datasets)
     profile.write_report(new_run_folder(spark, "profile"))
     return profile.overview()
 
 
 def target_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, mean, deviation, extremes and exact quartiles of each dataset's target."""
-    return Profile.of(spark, folder).summary()
+    return Profile(spark, folder).summary()
 
 
 def target_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Each dataset's target in 60 bins of equal width."""
-    return Profile.of(spark, folder).histogram()
+    return Profile(spark, folder).histogram()
 
 
 def target_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The quartiles, whiskers and outliers of each dataset's target."""
-    return Profile.of(spark, folder).box_stats()
+    return Profile(spark, folder).box_stats()
 
 
 def target_hourly_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """Each dataset's mean target by hour of day."""
-    return Profile.of(spark, folder).hourly_means()
+    return Profile(spark, folder).hourly_means()
 
 
 def target_weekday_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """Each dataset's mean target by day of the week, Monday first."""
-    return Profile.of(spark, folder).weekday_means()
+    return Profile(spark, folder).weekday_means()
 
 
 def target_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each dataset's mean target month by month."""
-    return Profile.of(spark, folder).monthly_means()
+    return Profile(spark, folder).monthly_means()
 
 
 def target_hour_day_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Each dataset's mean target by hour of day and weekday: the table behind a heat map."""
-    return Profile.of(spark, folder).hour_by_weekday()
+    return Profile(spark, folder).hour_by_weekday()
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The Pearson correlation of every two numeric columns of each dataset."""
-    return Profile.of(spark, folder).correlations()
+    return Profile(spark, folder).correlations()
 
 
 def top_correlated_features(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen numeric columns most strongly correlated with each dataset's target."""
-    return Profile.of(spark, folder).top_correlated()
+    return Profile(spark, folder).top_correlated()
 
 
 def weekend_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Each dataset's target on weekdays and on weekends, each in 50 bins over its own range."""
-    return Profile.of(spark, folder).weekend_histograms()
+    return Profile(spark, folder).weekend_histograms()

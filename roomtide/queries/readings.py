@@ -119,7 +119,9 @@ def room_hourly_occupancy_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The readings with only the last version of each window, stored by day."""
-    cleaned = lifecycle.deduplicate(fresh_warehouse(spark), _stored(spark, folder))
+    warehouse = fresh_warehouse(spark)
+    lifecycle.deduplicate(warehouse, _stored(spark, folder))
+    cleaned = warehouse.table("sensor_readings").read()
     return cleaned.select(*READING_KEY, *VALUES, "sample_count", *VERDICT, "created_at", "versions")
 
 

@@ -58,6 +58,12 @@ class Warehouse:
         """A stored query result, which each refresh replaces whole."""
         return Table(self.spark, f"{self.root}/views/{name}")
 
+    def materialize(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the content of a view, and return them as stored."""
+        view = self.view(name)
+        view.replace(rows)
+        return view.read()
+
     def outbox(self, name: str) -> Outbox:
         """A log of events that a stream publishes."""
         return Outbox(self.spark, f"{self.root}/outboxes/{name}")

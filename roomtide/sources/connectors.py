@@ -56,11 +56,13 @@ def read_jdbc(
     Give ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions`` as options
     to read a large table in parallel.
     """
-    return spark.read.jdbc(url, table, properties={"fetchsize": "10000", **(options or {})})
+    settings = {"url": url, "dbtable": table, "fetchsize": "10000", **(options or {})}
+    return spark.read.format("jdbc").options(**settings).load()
 
 
 def append_jdbc(
     rows: DataFrame, url: str, table: str, options: Mapping[str, str] | None = None
 ) -> None:
     """Append rows to a database table, one connection per task."""
-    rows.write.jdbc(url, table, "append", {"batchsize": "10000", **(options or {})})
+    settings = {"url": url, "dbtable": table, "batchsize": "10000", **(options or {})}
+    rows.write.format("jdbc").options(**settings).mode("append").save()

@@ -47,21 +47,24 @@ class KeyedTable(Table):
             kept = self._without(self._rows_of(old), rows)
             self._commit(old, self._write(kept.unionByName(rows, allowMissingColumns=True)))
 
-    def upsert(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        """Like ``merge``, for a micro-batch: only its own rows are written, and returned.
+    def upsert(self, rows: DataFrame, batch: Batch) -> None:
+        """Like ``merge``, for a micro-batch that holds each key once: only its rows are written.
 
-        ``rows`` holds each key once. A batch that is offered again after a restart changes
-        nothing and returns what it wrote the first time.
+        A batch that is offered again after a restart changes nothing.
         """
         self.create(self._schema_of(rows))
-        if self.listing().batch != batch.name:
-            stored_days = {part.day for part in self.parts()}
-            written = [
-                part._replace(kind="upserts") if part.day in stored_days else part
-                for part in self._write(rows)
-            ]
-            self._commit(added=written, batch=batch.name, batch_parts=written)
-            self._fold()
+        if self.listing().batch == batch.name:
+            return
+        stored_days = {part.day for part in self.parts()}
+        written = [
+            part._replace(kind="upserts") if part.day in stored_days else part
+            for part in self._write(rows)
+        ]
+        self._commit(added=written, batch=batch.name, batch_parts=written)
+        self._fold()
+
+    def last_upsert(self) -> DataFrame:
+        """The rows of the last micro-batch, as it first wrote them."""
         return self._scan(self.listing().batch_parts).drop(COMMIT_COLUMN)
 
     def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:

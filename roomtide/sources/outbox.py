@@ -37,13 +37,15 @@ class Outbox:
         if not self._folder.exists(_SCHEMA_FILE):
             self._folder.write_text(_SCHEMA_FILE, schema.json())
 
-    def publish(self, events: DataFrame, batch: Batch) -> None:
-        """Add a micro-batch's events, unless they were added before the stream restarted."""
+    def publish(self, events: DataFrame, batch: Batch) -> bool:
+        """Add a micro-batch's events. False if they were added before the stream restarted."""
         self.create(events.schema)
-        if not self._folder.exists(batch.name):
-            draft = f"_draft-{uuid.uuid4().hex}"
-            events.write.parquet(self._folder.path(draft))
-            self._folder.publish(draft, batch.name)
+        if self._folder.exists(batch.name):
+            return False
+        draft = f"_draft-{uuid.uuid4().hex}"
+        events.write.parquet(self._folder.path(draft))
+        self._folder.publish(draft, batch.name)
+        return True
 
     def read(self) -> DataFrame:
         """All events so far, with the ``stream`` and the ``batch`` that published them."""

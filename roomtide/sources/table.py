@@ -132,11 +132,10 @@ class Table:
         self._commit(added=written)
         return self._rows_of(written)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole content, and the schema with it. Returns the rows as stored."""
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole content, and the schema with it."""
         old, schema = self.parts(), self._schema_of(rows)
         self._commit(old, self._write(rows, schema), schema=schema)
-        return self.read()
 
     def compact(self, days: Collection[str], order_by: Sequence[Column | str]) -> None:
         """Rewrite these days, sorted and tightly compressed, unless they already are."""
@@ -194,11 +193,9 @@ class Table:
         split = [DAY_COLUMN] if self.split_by else []
         if split:
             rows = rows.withColumn(DAY_COLUMN, utc_date(self.split_by))
-        if order_by:
-            rows = sorted_evenly(rows, [*split, *order_by])
-        elif split:
-            # Gathers each day into few files, but lets several tasks share a large day.
-            rows = rows.hint("rebalance", DAY_COLUMN)
+        if split or order_by:
+            # A small day gets one file and a large one many, each with a narrow range to skip by.
+            rows = sorted_evenly(rows, [*split, *(order_by or [self.split_by])])
         name = f"{COMMIT_COLUMN}={self._known.version + 1:012d}-{uuid.uuid4().hex}"
         rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(
             self._folder.path(f"data/{name}"),

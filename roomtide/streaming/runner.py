@@ -39,25 +39,16 @@ def start(
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch with rows to ``write``, computed and cached."""
 
-    def handle(changed: DataFrame, number: int) -> None:
-        session = changed.sparkSession
-        stream = session.sparkContext.getLocalProperty("sql.streaming.queryId")
+    def handle(changed: DataFrame, batch: Batch) -> None:
         # Stateful streams switch adaptive execution off, but what follows are batch plans.
-        with configured(session, {"spark.sql.adaptive.enabled": "true"}), cached(changed):
+        adaptive = configured(changed.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+        with adaptive, cached(changed):
             # Counting also commits the state of every partition, even if a sink skips the batch.
             if count := changed.count():
-                write(changed, Batch(stream, number))
-                log.info("%s: batch %d had %d rows", name, number, count)
+                write(changed, batch)
+                log.info("%s: batch %d had %d rows", name, batch.number, count)
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
-    if schedule.every is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=interval_text(schedule.every))
-    spark = rows.sparkSession
-    unset = {key: value for key, value in STREAM_DEFAULTS.items() if not spark.conf.get(key, None)}
-    with configured(spark, unset):
-        return writer.start(checkpointLocation=f"{schedule.checkpoint}/{name}")
+    return _launch(name, rows, handle, schedule, mode)
 
 
 def keep_table(
@@ -75,7 +66,13 @@ def fill_outbox(
     """Append each new or changed row of a stream to the outbox ``name``."""
     outbox = warehouse.outbox(name)
     outbox.create(rows.schema)
-    return start(name, rows, outbox.publish, schedule)
+
+    def handle(changed: DataFrame, batch: Batch) -> None:
+        if not outbox.publish(changed, batch):
+            # Published before a restart. The batch must still run for its state to be committed.
+            changed.count()
+
+    return _launch(name, rows, handle, schedule, "update")
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -87,3 +84,27 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _launch(
+    name: str,
+    rows: DataFrame,
+    handle: Callable[[DataFrame, Batch], None],
+    schedule: Schedule,
+    mode: str,
+) -> StreamingQuery:
+    spark = rows.sparkSession
+
+    def on_batch(changed: DataFrame, number: int) -> None:
+        # The id lives in the checkpoint: it survives a restart and differs for a new start.
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(changed, Batch(stream, number))
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
+    if schedule.every is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=interval_text(schedule.every))
+    unset = {key: value for key, value in STREAM_DEFAULTS.items() if not spark.conf.get(key, None)}
+    with configured(spark, unset):
+        return writer.start(checkpointLocation=f"{schedule.checkpoint}/{name}")

@@ -7,13 +7,13 @@ version of a row in place of the earlier ones.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +26,6 @@ from roomtide.plans.windows import WINDOW, alert_events, room_updates, windowed_
 from roomtide.schemas import READING_KEY, SENSOR_TOPICS
 from roomtide.session import in_parallel
 from roomtide.sources.catalog import Warehouse
-from roomtide.sources.inputs import read_table
 from roomtide.sources.outbox import Batch
 from roomtide.streaming.lateness import punctual_events
 from roomtide.streaming.runner import Schedule, start
@@ -56,13 +55,13 @@ class Windowing:
         return windowed_readings(with_room_details(events, rooms), self.window, self.limits)
 
 
-def report_active_term(spark: SparkSession, folder: str, today: date) -> str | None:
+def report_active_term(read_terms: Callable[[], DataFrame], today: date) -> str | None:
     """Log the academic term that holds ``today`` and return its name.
 
     It is only context for whoever reads the log, so a missing calendar must not stop the job.
     """
     try:
-        term = active_terms(read_table(spark, folder, "academic_terms"), today, today).first()
+        term = active_terms(read_terms(), today, today).first()
     except PySparkException as error:
         log.warning("could not read the academic terms: %s", error)
         return None
@@ -80,17 +79,17 @@ def start_sensor_job(
     table, updates = warehouse.table("sensor_readings"), warehouse.outbox("room_updates")
     stamped = readings.withColumn("created_at", F.current_timestamp())
     table.create(stamped.schema)
-    updates.create(room_updates(readings).schema)
+    updates.create(room_updates(stamped).schema)
     _create_room_state(warehouse, readings)
     _create_alerts(warehouse, readings)
 
     def write(changed: DataFrame, batch: Batch) -> None:
-        written = table.upsert(changed, batch)
         in_parallel(
             warehouse.spark,
-            lambda: _update_room_state(warehouse, written, batch),
-            lambda: updates.publish(room_updates(written), batch),
-            lambda: _publish_alerts(warehouse, written, batch),
+            lambda: table.upsert(changed, batch),
+            lambda: _update_room_state(warehouse, changed, batch),
+            lambda: updates.publish(room_updates(changed), batch),
+            lambda: _publish_alerts(warehouse, changed, batch),
         )
 
     return start("sensor_job", stamped, write, schedule)
@@ -131,4 +130,6 @@ def _publish_alerts(warehouse: Warehouse, readings: DataFrame, batch: Batch) ->
     earlier = stored.select(*READING_KEY, F.col("anomaly_type").alias("earlier_type"))
     compared = null_safe_join(readings, earlier, READING_KEY, "left")
     changed = compared.where(~F.col("anomaly_type").eqNullSafe(F.col("earlier_type")))
-    warehouse.outbox("alerts").publish(alert_events(verdicts.upsert(changed, batch)), batch)
+    verdicts.upsert(changed, batch)
+    # A batch that runs again finds no changes any more, so they are taken from the table.
+    warehouse.outbox("alerts").publish(alert_events(verdicts.last_upsert()), batch)

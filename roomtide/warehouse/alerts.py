@@ -75,12 +75,13 @@ def apply_resolutions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         "resolution_note": F.col("request.note"),
         "applied_request_id": F.col("request.request_id"),
     }
-    updated = table.replace(
+    table.replace(
         alerts.join(first, "alert_id", "left")
         .withColumns({c: F.when(closes, value).otherwise(F.col(c)) for c, value in closed.items()})
         .select(alerts.columns)
     )
 
+    updated = table.read()
     applied = updated.select(F.col("applied_request_id").alias("request_id"))
     reason = F.when(by_admin, "not_found_or_already_resolved").otherwise("not_admin")
     refused = asked.join(applied, "request_id", "left_anti").withColumn("reason", reason)

@@ -43,9 +43,9 @@ def backfill(warehouse: Warehouse, windows: DataFrame) -> None:
         table.merge(placed.withColumn("created_at", F.current_timestamp()))
 
 
-def deduplicate(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
-    """Make the last version of each window of ``readings`` the stored table, and return it."""
-    return warehouse.table("sensor_readings").replace(last_versions(readings))
+def deduplicate(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Make the last version of each window of ``readings`` the stored table."""
+    warehouse.table("sensor_readings").replace(last_versions(readings))
 
 
 def compact(warehouse: Warehouse, now: datetime, after: timedelta = COMPACT_AFTER) -> list[str]:
@@ -92,7 +92,7 @@ def storage_report(warehouse: Warehouse) -> DataFrame:
 
 
 def _with_origin(windows: DataFrame, stored: DataFrame) -> DataFrame:
-    backfilled = F.col("origin").isin("inserted", "replaced")
-    origin = F.min(F.when(backfilled, F.col("origin")).otherwise("replaced"))
-    known = stored.groupBy(*READING_KEY).agg(origin.alias("origin"))
-    return windows.join(known, list(READING_KEY), "left").fillna({"origin": "inserted"})
+    was_inserted = F.bool_or(F.col("origin").eqNullSafe("inserted")).alias("was_inserted")
+    known = stored.groupBy(*READING_KEY).agg(was_inserted)
+    origin = F.when(~F.col("was_inserted"), "replaced").otherwise("inserted").alias("origin")
+    return windows.join(known, list(READING_KEY), "left").select(*windows.columns, origin)

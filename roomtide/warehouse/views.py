@@ -26,12 +26,12 @@ VIEWS: dict[str, Callable[[DataFrame, datetime], DataFrame]] = {
 
 def refresh(warehouse: Warehouse, name: str, readings: DataFrame, now: datetime) -> DataFrame:
     """Recompute one of the ``VIEWS`` and return it as stored."""
-    return warehouse.view(name).replace(VIEWS[name](readings, now))
+    return warehouse.materialize(name, VIEWS[name](readings, now))
 
 
 def export_congestion(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Store ``congestion_rows`` as a view, export them as CSV per room type, and return them."""
-    stored = warehouse.view("congestion").replace(rows)
+    stored = warehouse.materialize("congestion", rows)
 
     def export(room_type: str) -> None:
         with warehouse.export(room_type).new() as version:
