@@ -1,137 +1,123 @@
 """Forecasts of energy use and occupancy for every room, including rooms that never reported.
 
-A forecast is a product of factors: the campus mean, the room's type and size, the hour of a
-working or weekend day, and the room's own level. Each factor is the ratio of what was measured
-to what the factors before it expect, drawn towards 1 where there are few readings.
+One Poisson regression per forecast type learns from all rooms what is usual for a room's type
+and size, the hour of a working or weekend day, and how busy the campus is that week. A room's
+own history then scales this, the more the longer it is.
 """
 
 from __future__ import annotations
 
 import math
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import DAY, HOUR, instant, instants, is_weekend, utc_hour
+from roomtide.functions.clock import (
+    DAY,
+    HOUR,
+    floor_div,
+    instant,
+    instants,
+    is_weekend,
+    micros,
+    period_start,
+    utc_hour,
+)
 from roomtide.functions.values import stable_uuid
-from roomtide.operators.joins import null_safe_join, union_all
+from roomtide.operators.joins import union_all
 from roomtide.plans.readings import readings_since
 from roomtide.schemas import PREDICTION_TYPES, ROOM_TYPES
-from roomtide.session import checkpoint
+from roomtide.session import checkpoint, in_parallel
 
-MODEL_VERSION = "seasonal-factors-1"
+MODEL_VERSION = "seasonal-poisson-1"
 HORIZON = 6 * HOUR
-LOOKBACK = 90 * DAY
-# A factor that rests on this many readings counts half.
-PRIOR_READINGS = 5
-
-_PEERS = ("prediction_type", "room_type", "size_class", "weekend", "hour")
-_PEER_FACTORS = (
-    ("size_class",),
-    ("weekend", "hour"),
-    ("room_type", "size_class"),
-    ("room_type", "weekend", "hour"),
-)
+LOOKBACK_WEEKS = 13
+RIDGE = 0.005
+# A room's own level counts half once it rests on this many observed hours.
+PRIOR_HOURS = 30
+
+_WEEK = 7 * DAY
 
 
 def forecast_rooms(
-    readings: DataFrame,
-    rooms: DataFrame,
-    now: datetime,
-    horizon: timedelta = HORIZON,
-    lookback: timedelta = LOOKBACK,
+    readings: DataFrame, rooms: DataFrame, now: datetime, horizon: timedelta = HORIZON
 ) -> DataFrame:
     """Rows for ``ml_predictions``: each room's expected mean reading from now to the horizon.
 
-    ``confidence``, between 0 and 1, rises with the number of the room's readings and falls with
-    their scatter around the model. The same moment always gives the same ids.
+    ``confidence``, between 0 and 1, rises with the length of the room's history and falls with
+    its scatter around the model. A type that no room ever reported gets no forecasts. The same
+    moment always gives the same ids.
     """
-    cells = checkpoint(_room_hours(readings, rooms, now, horizon, lookback))
-    usual = F.col("expected")
-    sums = (
-        null_safe_join(cells, _peer_expectations(cells), _PEERS, "inner")
+    rooms = rooms.select("room_id", "room_type", "capacity")
+    coming = rooms.withColumn("ts", F.explode(instants(now, math.ceil(horizon / HOUR), HOUR)))
+
+    def with_usual(prediction_type: str) -> DataFrame:
+        observed = checkpoint(_observed_hours(readings, prediction_type, now).join(rooms, "room_id"))
+        hours = union_all([observed, coming]).withColumn("prediction_type", F.lit(prediction_type))
+        if observed.isEmpty():
+            return hours.withColumn("usual", F.lit(0.0)).limit(0)
+        regression = GeneralizedLinearRegression(
+            family="poisson", labelCol="actual", predictionCol="usual", regParam=RIDGE, tol=1e-3
+        )
+        return regression.fit(_with_features(observed, now)).transform(_with_features(hours, now))
+
+    scored = in_parallel(rooms.sparkSession, *[partial(with_usual, t) for t in PREDICTION_TYPES])
+    actual, usual = F.col("actual"), F.col("usual")
+    trust = F.count(actual) / (F.count(actual) + PRIOR_HOURS)
+    usual_so_far = F.sum(F.when(actual.isNotNull(), usual))
+    own_level = F.coalesce(F.try_divide(F.sum(actual), usual_so_far), F.lit(1.0))
+    scatter = F.coalesce(F.try_divide(F.sum(F.abs(actual - usual)), usual_so_far), F.lit(1.0))
+    usual_ahead = F.avg(F.when(actual.isNull(), usual))
+    return (
+        union_all(scored)
         .groupBy("room_id", "prediction_type")
         .agg(
-            (F.sum(F.col("ahead") * usual) / F.sum("ahead")).alias("usual_ahead"),
-            F.sum("count").alias("count"),
-            F.sum("total").alias("total"),
-            F.sum("squares").alias("squares"),
-            F.sum(F.col("count") * usual).alias("usual_total"),
-            F.sum(F.col("count") * usual * usual).alias("usual_squares"),
-            F.sum(F.col("total") * usual).alias("products"),
+            (usual_ahead * (1 + trust * (own_level - 1))).alias("predicted_value"),
+            ((1 + trust) / 2 / (1 + scatter)).alias("confidence"),
         )
-        .withColumn("level", _factor(F.col("total"), F.col("usual_total"), F.col("count")))
-    )
-    level, count = F.col("level"), F.col("count")
-    squared_error = (
-        F.col("squares") - 2 * level * F.col("products") + level * level * F.col("usual_squares")
-    )
-    scatter = F.try_divide(F.sqrt(F.greatest(squared_error, F.lit(0.0)) * count), F.abs("total"))
-    confidence = (1 + _trust(count)) / 2 / (1 + F.coalesce(scatter, F.lit(1.0)))
-    return sums.withColumns({"ts": instant(now), "model_version": F.lit(MODEL_VERSION)}).select(
-        stable_uuid(MODEL_VERSION, "room_id", "prediction_type", "ts").alias("prediction_id"),
-        "ts",
-        "room_id",
-        "prediction_type",
-        F.greatest(level * F.col("usual_ahead"), F.lit(0.0)).alias("predicted_value"),
-        confidence.alias("confidence"),
-        "model_version",
-        instant(now + horizon).alias("valid_until"),
-        F.col("ts").alias("created_at"),
-    )
-
-
-def _room_hours(
-    readings: DataFrame, rooms: DataFrame, now: datetime, horizon: timedelta, lookback: timedelta
-) -> DataFrame:
-    """Per room, type and hour of a working or weekend day: its readings, or that it lies ahead."""
-    value = F.col("avg_value")
-    slot = [is_weekend("ts").alias("weekend"), utc_hour("ts").alias("hour")]
-    past = (
-        readings_since(readings, now - lookback)
-        .where((F.col("ts") <= instant(now)) & (F.abs(value) < math.inf))
-        .where(F.col("sensor_type").isin(*PREDICTION_TYPES))
-        .groupBy("room_id", F.col("sensor_type").alias("prediction_type"), *slot)
-        .agg(
-            F.count("*").alias("count"),
-            F.sum(value).alias("total"),
-            F.sum(value * value).alias("squares"),
+        .withColumn("ts", instant(now))
+        .select(
+            stable_uuid(MODEL_VERSION, "room_id", "prediction_type", "ts").alias("prediction_id"),
+            "ts",
+            "room_id",
+            "prediction_type",
+            "predicted_value",
+            "confidence",
+            F.lit(MODEL_VERSION).alias("model_version"),
+            instant(now + horizon).alias("valid_until"),
+            F.col("ts").alias("created_at"),
         )
     )
-    kinds = rooms.select(
-        "room_id",
-        F.when(F.col("room_type").isin(*ROOM_TYPES), F.col("room_type")).alias("room_type"),
-        F.floor(F.log2(F.greatest("capacity", F.lit(1)))).alias("size_class"),
-    )
-    coming = (
-        kinds.withColumn("prediction_type", F.explode(F.lit(list(PREDICTION_TYPES))))
-        .withColumn("ts", F.explode(instants(now, math.ceil(horizon / HOUR), HOUR)))
-        .select(*kinds.columns, "prediction_type", *slot, F.lit(1).alias("ahead"))
-    )
-    return union_all([past.join(kinds, "room_id"), coming]).fillna(0)
 
 
-def _peer_expectations(cells: DataFrame) -> DataFrame:
-    """The ``expected`` reading per kind of room and hour.
-
-    Types, size classes and hours are all few, so the windows see some thousand rows at most.
-    """
-    peers = cells.groupBy(*_PEERS).agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-    campus = Window.partitionBy("prediction_type")
-    mean = F.try_divide(F.sum("total").over(campus), F.sum("count").over(campus))
-    peers = peers.withColumn("expected", F.coalesce(mean, F.lit(0.0)))
-    for columns in _PEER_FACTORS:
-        alike = Window.partitionBy("prediction_type", *columns)
-        usual_total = F.sum(F.col("count") * F.col("expected")).over(alike)
-        factor = _factor(F.sum("total").over(alike), usual_total, F.sum("count").over(alike))
-        peers = peers.withColumn("expected", F.col("expected") * factor)
-    return peers.select(*_PEERS, "expected")
-
-
-def _trust(count: Column) -> Column:
-    return count / (count + PRIOR_READINGS)
+def _observed_hours(readings: DataFrame, sensor_type: str, now: datetime) -> DataFrame:
+    """The mean per room and hour. Sensors report in bursts, and a burst is one observation."""
+    plausible = (F.col("avg_value") >= 0) & (F.col("avg_value") < math.inf)
+    return (
+        readings_since(readings, now - LOOKBACK_WEEKS * _WEEK)
+        .where((F.col("ts") <= instant(now)) & (F.col("sensor_type") == sensor_type) & plausible)
+        .groupBy("room_id", period_start("ts", HOUR).alias("ts"))
+        .agg(F.avg("avg_value").alias("actual"))
+    )
 
 
-def _factor(measured: Column, expected: Column, count: Column) -> Column:
-    return 1 + _trust(count) * (F.coalesce(F.try_divide(measured, expected), F.lit(1.0)) - 1)
+def _with_features(hours: DataFrame, now: datetime) -> DataFrame:
+    """The day's shape as three harmonics, which vary with the room's traits, and the week."""
+    angle = utc_hour("ts") * (2 * math.pi / 24)
+    waves = F.array(F.lit(1.0), *[wave(angle * k) for k in (1, 2, 3) for wave in (F.sin, F.cos)])
+    types = F.transform(F.lit(list(ROOM_TYPES)), lambda name: name.eqNullSafe(F.col("room_type")))
+    # Centred on a mid-sized room, so that size changes the day's shape rather than standing for it.
+    size = F.log1p(F.greatest("capacity", F.lit(0))) - math.log(100)
+    traits = F.concat(
+        F.array(F.lit(1.0), size, is_weekend("ts").cast("double")), types.cast("array<double>")
+    )
+    age = F.greatest(F.unix_micros(instant(now)) - F.unix_micros("ts"), F.lit(0))
+    weeks = F.transform(F.lit(list(range(LOOKBACK_WEEKS))), lambda week: week == F.col("weeks_ago"))
+    shaped = F.transform("waves", lambda wave: F.transform("traits", lambda trait: wave * trait))
+    features = array_to_vector(F.concat(F.flatten(shaped), weeks.cast("array<double>")))
+    parts = {"waves": waves, "traits": traits, "weeks_ago": floor_div(age, micros(_WEEK))}
+    return hours.withColumns(parts).select(*hours.columns, features.alias("features"))
