@@ -78,7 +78,7 @@ OPTIONS = {
     "--window": _option("seconds per reading", type=seconds, default=WINDOW),
     "--limits": _option("TOML file of anomaly limits", type=limits_file, default=DEFAULT_LIMITS),
     "--tolerance": _option("refuse events more than these seconds late or ahead", type=seconds),
-    "--timeout": _option("seconds until a node is offline", type=seconds, default=HEARTBEAT_TIMEOUT),
+    "--timeout": _option("seconds a node may be silent", type=seconds, default=HEARTBEAT_TIMEOUT),
     "--keep-days": _option("days for which readings are kept", type=days, default=RETENTION),
     "--after-days": _option("age at which a day is compacted", type=days, default=COMPACT_AFTER),
     "--datasets": _option("datasets to work on", nargs="+", choices=_DATASET_NAMES),

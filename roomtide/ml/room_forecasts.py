@@ -8,12 +8,13 @@ own history then scales this, the more the longer it is.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import (
@@ -41,6 +42,8 @@ RIDGE = 0.005
 PRIOR_HOURS = 30
 
 _WEEK = 7 * DAY
+_MID_SIZE = 100
+_SITUATION = ["prediction_type", "room_type", "size", "weeks_ago", "weekend", "hour"]
 
 
 def forecast_rooms(
@@ -52,20 +55,24 @@ def forecast_rooms(
     its scatter around the model. A type that no room ever reported gets no forecasts. The same
     moment always gives the same ids.
     """
-    rooms = rooms.select("room_id", "room_type", "capacity")
-    coming = rooms.withColumn("ts", F.explode(instants(now, math.ceil(horizon / HOUR), HOUR)))
-
-    def with_usual(prediction_type: str) -> DataFrame:
-        observed = checkpoint(_observed_hours(readings, prediction_type, now).join(rooms, "room_id"))
-        hours = union_all([observed, coming]).withColumn("prediction_type", F.lit(prediction_type))
-        if observed.isEmpty():
-            return hours.withColumn("usual", F.lit(0.0)).limit(0)
-        regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="actual", predictionCol="usual", regParam=RIDGE, tol=1e-3
-        )
-        return regression.fit(_with_features(observed, now)).transform(_with_features(hours, now))
+    kinds = rooms.select(
+        "room_id",
+        F.when(F.col("room_type").isin(*ROOM_TYPES), F.col("room_type"))
+        .otherwise("other")
+        .alias("room_type"),
+        F.round(F.log1p(F.greatest("capacity", F.lit(0))) - math.log(_MID_SIZE), 1).alias("size"),
+    )
+    coming = kinds.withColumn("prediction_type", F.explode(F.lit(list(PREDICTION_TYPES))))
+    coming = coming.withColumn("ts", F.explode(instants(now, math.ceil(horizon / HOUR), HOUR)))
+    age = F.greatest(F.unix_micros(instant(now)) - F.unix_micros("ts"), F.lit(0))
+    position = {
+        "weeks_ago": floor_div(age, micros(_WEEK)),
+        "weekend": is_weekend("ts"),
+        "hour": utc_hour("ts"),
+    }
+    observed = _observed_hours(readings, now).join(kinds, "room_id")
+    hours = checkpoint(union_all([observed, coming]).withColumns(position).drop("ts"))
 
-    scored = in_parallel(rooms.sparkSession, *[partial(with_usual, t) for t in PREDICTION_TYPES])
     actual, usual = F.col("actual"), F.col("usual")
     trust = F.count(actual) / (F.count(actual) + PRIOR_HOURS)
     usual_so_far = F.sum(F.when(actual.isNotNull(), usual))
@@ -73,7 +80,7 @@ def forecast_rooms(
     scatter = F.coalesce(F.try_divide(F.sum(F.abs(actual - usual)), usual_so_far), F.lit(1.0))
     usual_ahead = F.avg(F.when(actual.isNull(), usual))
     return (
-        union_all(scored)
+        hours.join(_usual_levels(hours), _SITUATION)
         .groupBy("room_id", "prediction_type")
         .agg(
             (usual_ahead * (1 + trust * (own_level - 1))).alias("predicted_value"),
@@ -94,30 +101,53 @@ def forecast_rooms(
     )
 
 
-def _observed_hours(readings: DataFrame, sensor_type: str, now: datetime) -> DataFrame:
-    """The mean per room and hour. Sensors report in bursts, and a burst is one observation."""
+def _observed_hours(readings: DataFrame, now: datetime) -> DataFrame:
+    """The mean per room, type and hour. Sensors report in bursts; a burst is one observation."""
     plausible = (F.col("avg_value") >= 0) & (F.col("avg_value") < math.inf)
     return (
         readings_since(readings, now - LOOKBACK_WEEKS * _WEEK)
-        .where((F.col("ts") <= instant(now)) & (F.col("sensor_type") == sensor_type) & plausible)
-        .groupBy("room_id", period_start("ts", HOUR).alias("ts"))
+        .where((F.col("ts") <= instant(now)) & plausible)
+        .where(F.col("sensor_type").isin(*PREDICTION_TYPES))
+        .withColumnRenamed("sensor_type", "prediction_type")
+        .groupBy("room_id", "prediction_type", period_start("ts", HOUR).alias("ts"))
         .agg(F.avg("avg_value").alias("actual"))
     )
 
 
-def _with_features(hours: DataFrame, now: datetime) -> DataFrame:
+def _usual_levels(hours: DataFrame) -> DataFrame:
+    """The ``usual`` level in each situation.
+
+    The weighted mean per situation gives the same fit as all its hours would, so the
+    regression's input stays small however many rooms there are.
+    """
+    situations = hours.groupBy(_SITUATION).agg(
+        F.avg("actual").alias("label"), F.count("actual").alias("weight")
+    )
+    situations = checkpoint(situations.withColumn("features", _features()))
+
+    def fitted(prediction_type: str) -> DataFrame:
+        own = situations.where(F.col("prediction_type") == prediction_type)
+        observed = own.where(F.col("weight") > 0)
+        if observed.isEmpty():
+            return observed.withColumnRenamed("label", "usual")
+        regression = GeneralizedLinearRegression(
+            family="poisson", weightCol="weight", predictionCol="usual", regParam=RIDGE, tol=0.01
+        )
+        return regression.fit(observed).transform(own)
+
+    fits = in_parallel(hours.sparkSession, *[partial(fitted, name) for name in PREDICTION_TYPES])
+    return union_all(fits).select(*_SITUATION, "usual")
+
+
+def _features() -> Column:
     """The day's shape as three harmonics, which vary with the room's traits, and the week."""
-    angle = utc_hour("ts") * (2 * math.pi / 24)
+
+    def one_hot(name: str, options: Iterable) -> Column:
+        return F.transform(F.lit(list(options)), lambda it: (it == F.col(name)).cast("double"))
+
+    angle = F.col("hour") * (2 * math.pi / 24)
     waves = F.array(F.lit(1.0), *[wave(angle * k) for k in (1, 2, 3) for wave in (F.sin, F.cos)])
-    types = F.transform(F.lit(list(ROOM_TYPES)), lambda name: name.eqNullSafe(F.col("room_type")))
-    # Centred on a mid-sized room, so that size changes the day's shape rather than standing for it.
-    size = F.log1p(F.greatest("capacity", F.lit(0))) - math.log(100)
-    traits = F.concat(
-        F.array(F.lit(1.0), size, is_weekend("ts").cast("double")), types.cast("array<double>")
-    )
-    age = F.greatest(F.unix_micros(instant(now)) - F.unix_micros("ts"), F.lit(0))
-    weeks = F.transform(F.lit(list(range(LOOKBACK_WEEKS))), lambda week: week == F.col("weeks_ago"))
-    shaped = F.transform("waves", lambda wave: F.transform("traits", lambda trait: wave * trait))
-    features = array_to_vector(F.concat(F.flatten(shaped), weeks.cast("array<double>")))
-    parts = {"waves": waves, "traits": traits, "weeks_ago": floor_div(age, micros(_WEEK))}
-    return hours.withColumns(parts).select(*hours.columns, features.alias("features"))
+    traits = F.array(F.lit(1.0), "size", F.col("weekend").cast("double"))
+    traits = F.concat(traits, one_hot("room_type", ROOM_TYPES))
+    shaped = F.transform(waves, lambda wave: F.transform(traits, lambda trait: wave * trait))
+    return array_to_vector(F.concat(F.flatten(shaped), one_hot("weeks_ago", range(LOOKBACK_WEEKS))))

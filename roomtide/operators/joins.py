@@ -33,10 +33,11 @@ def lookup(
     dimension: DataFrame,
     key: str,
     spread_by: str,
+    how: str = "left",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     salts: int = SALTS,
 ) -> DataFrame:
-    """Left-join a static ``dimension`` to ``facts``, which may be a stream.
+    """Join a static ``dimension`` to ``facts`` that are a stream or have very few keys.
 
     Stateful streams run without adaptive execution, so the strategy is chosen here. The
     dimension is measured and broadcast if it is small. Otherwise the facts of each key are
@@ -44,7 +45,7 @@ def lookup(
     """
     size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if (size or 0) <= max_broadcast_bytes:
-        return facts.join(F.broadcast(dimension), key, "left")
+        return facts.join(F.broadcast(dimension), key, how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")

@@ -19,8 +19,8 @@ _LISTED = ("alert_id", "room_id", "severity", "anomaly_type", "message", "trigge
 def open_alerts(alerts: DataFrame, now: datetime) -> DataFrame:
     """The unresolved alerts with their age in whole minutes, newest first."""
     age = F.unix_micros(instant(now)) - F.unix_micros("triggered_at")
-    minutes = F.call_function("div", age, F.lit(micros(MINUTE)))
-    still_open = alerts.where(~F.col("resolved")).select(*_LISTED, minutes.alias("duration_minutes"))
+    minutes = F.call_function("div", age, F.lit(micros(MINUTE))).alias("duration_minutes")
+    still_open = alerts.where(~F.col("resolved")).select(*_LISTED, minutes)
     return sorted_evenly(still_open, [F.desc_nulls_first("triggered_at")])
 
 

@@ -111,18 +111,17 @@ def congestion_rows(
 ) -> DataFrame:
     """Half-hourly occupancy of the rooms of some types, with the day's holiday and events."""
     chosen = rooms.where(F.col("room_type").isin(*room_types))
-    occupancy = measured(readings, "occupancy").select("room_id", "ts", "avg_value")
-    half_hours = (
-        occupancy.join(chosen.select("room_id", "building_id", "room_type"), "room_id")
-        .groupBy(period_start("ts", 30 * MINUTE).alias("ts"), "room_id", "building_id", "room_type")
-        .agg(
-            F.avg("avg_value").alias("avg_value"),
-            F.min("avg_value").alias("min_value"),
-            F.max("avg_value").alias("max_value"),
-            F.stddev_samp("avg_value").alias("stddev_value"),
-            F.sum("avg_value").alias("sum_avg"),
-            F.count("*").alias("sample_count"),
-        )
+    occupancy = measured(readings, "occupancy")
+    figures = {
+        "avg_value": F.avg,
+        "min_value": F.min,
+        "max_value": F.max,
+        "stddev_value": F.stddev_samp,
+        "sum_avg": F.sum,
+        "sample_count": F.count,
+    }
+    half_hours = occupancy.groupBy(period_start("ts", 30 * MINUTE).alias("ts"), "room_id").agg(
+        *[aggregate("avg_value").alias(name) for name, aggregate in figures.items()]
     )
     booking = ["event_category", "start_date", "end_date"]
     categorised = events.where(F.col("event_category").isNotNull())
@@ -133,13 +132,18 @@ def congestion_rows(
         .groupBy("room_id", "date")
         .agg(categories.alias("active_events"))
     )
-    names = holidays.select(F.col("holiday_date").alias("date"), F.col("name").alias("holiday_name"))
+    names = holidays.selectExpr("holiday_date AS date", "name AS holiday_name")
     return (
-        half_hours.withColumn("date", utc_date("ts"))
+        half_hours.join(chosen.select("room_id", "building_id", "room_type"), "room_id")
+        .withColumn("date", utc_date("ts"))
         .join(names, "date", "left")
         .join(active, ["room_id", "date"], "left")
         .select(
-            *half_hours.columns,
+            "ts",
+            "room_id",
+            "building_id",
+            "room_type",
+            *figures,
             is_weekend("ts").cast("int").alias("is_weekend"),
             "holiday_name",
             "active_events",

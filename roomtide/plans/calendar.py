@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import dates_between
+from roomtide.operators.joins import lookup
 from roomtide.operators.latest import first_per_key
 from roomtide.operators.ordering import numbered
 
@@ -92,7 +93,7 @@ def attach_to_terms(
     )
     bounded = terms.withColumnsRenamed({"start_date": "term_start", "end_date": "term_end"})
     in_term = F.col("start_date").between(F.col("term_start"), F.col("term_end"))
-    return offered.join(bounded, "term_year").select(
+    return lookup(offered, bounded, "term_year", spread_by="event_id", how="inner").select(
         "event_id", "term_id", "event_name", "start_date", "term_name", in_term.alias("in_term")
     )
 
@@ -142,15 +143,13 @@ def holiday_shares(holidays: DataFrame) -> DataFrame:
 
 def holiday_plan(holidays: DataFrame, rooms: DataFrame) -> DataFrame:
     """The share of seats, and the persons, planned for every room on every holiday."""
-    return (
-        rooms.withColumn("share_type", share_type(F.col("room_type")))
-        .join(holiday_shares(holidays), "share_type")
-        .select(
-            "holiday_date",
-            "holiday_name",
-            "room_id",
-            "room_type",
-            "planned_share",
-            (F.col("planned_share") * F.col("capacity")).alias("planned_persons"),
-        )
+    typed = rooms.withColumn("share_type", share_type(F.col("room_type")))
+    shares = holiday_shares(holidays)
+    return lookup(typed, shares, "share_type", spread_by="room_id", how="inner").select(
+        "holiday_date",
+        "holiday_name",
+        "room_id",
+        "room_type",
+        "planned_share",
+        (F.col("planned_share") * F.col("capacity")).alias("planned_persons"),
     )

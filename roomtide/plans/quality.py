@@ -53,6 +53,14 @@ def first_broken(*names: str) -> Column:
     return first_that_applies((name, rules[name].broken) for name in names)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` of each table."""
+    return union_all(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+    )
+
+
 def constraint_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per rule, the rows ``checked`` and its ``violations``. Each table is scanned once."""
     rules = {**row_rules(), "holiday_unique": Rule("public_holidays", F.col("_shared"))}

@@ -30,6 +30,13 @@ def readings_since(readings: DataFrame, moment: datetime) -> DataFrame:
     return readings.where(F.col("ts") >= instant(moment))
 
 
+def readings_between(readings: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The readings from ``start`` to ``end``, both included; see ``readings_since``."""
+    if DAY_COLUMN in readings.columns:
+        readings = readings.where(F.col(DAY_COLUMN) <= as_utc(end).date())
+    return readings_since(readings, start).where(F.col("ts") <= instant(end))
+
+
 def measured(readings: DataFrame, sensor_type: str) -> DataFrame:
     """The readings of one sensor type that have a mean."""
     return readings.where((F.col("sensor_type") == sensor_type) & F.col("avg_value").isNotNull())

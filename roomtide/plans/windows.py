@@ -8,11 +8,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.anomaly import DEFAULT_LIMITS, Limit, anomaly_type
-from roomtide.functions.clock import SECOND, tumbling
+from roomtide.functions.clock import SECOND, period_start, shifted, tumbling
 from roomtide.functions.payloads import to_payload
 from roomtide.functions.values import stable_uuid
 from roomtide.schemas import READING_KEY, ROOM_UPDATE_PAYLOAD
@@ -46,6 +46,36 @@ def windowed_readings(
     )
 
 
+def window_versions(
+    events: DataFrame, window: timedelta = WINDOW, every: timedelta = WINDOW
+) -> DataFrame:
+    """What a stream that runs ``every`` so often shows of a log of events with ``received_at``.
+
+    One row per window and run that changed it, with the window's figures up to then.
+    """
+    runs = events.groupBy(
+        shifted(period_start("received_at", every), every).alias("published_at"),
+        shifted(period_start("ts", window), window).alias("ts"),
+        "room_id",
+        "building_id",
+        "sensor_type",
+    ).agg(
+        F.sum("raw_value").alias("total"),
+        F.min("raw_value").alias("least"),
+        F.max("raw_value").alias("greatest"),
+        F.count("*").alias("count"),
+    )
+    so_far = Window.partitionBy(*READING_KEY).orderBy("published_at")
+    return runs.select(
+        "published_at",
+        *READING_KEY,
+        (F.sum("total").over(so_far) / F.sum("count").over(so_far)).alias("avg_value"),
+        F.min("least").over(so_far).alias("min_value"),
+        F.max("greatest").over(so_far).alias("max_value"),
+        F.sum("count").over(so_far).alias("sample_count"),
+    )
+
+
 def room_updates(readings: DataFrame) -> DataFrame:
     """One event per reading: ``room_id``, ``created_at`` and the JSON ``payload``."""
     payload = to_payload(

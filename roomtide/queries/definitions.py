@@ -17,8 +17,11 @@ def sql_definitions() -> dict[str, str]:
     return {path.stem: _expanded(path) for path in sorted(_FOLDER.glob("*.sql"))}
 
 
-def _expanded(path: Path) -> str:
-    def subquery(found: re.Match) -> str:
-        return f"(\n{_expanded(_FOLDER / 'shared' / f'{found[1]}.sql')})"
+def shared_definition(name: str) -> str:
+    """A shared subquery. Some state the fixed part of a result that also has open columns."""
+    return _expanded(_FOLDER / "shared" / f"{name}.sql")
+
 
-    return re.sub(r"\{(\w+)\}", subquery, path.read_text(encoding="utf-8"))
+def _expanded(path: Path) -> str:
+    text = path.read_text(encoding="utf-8")
+    return re.sub(r"\{(\w+)\}", lambda found: f"(\n{shared_definition(found[1])})", text)

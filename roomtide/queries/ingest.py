@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from roomtide.functions.clock import as_utc
 from roomtide.plans import messages
 from roomtide.plans.room_state import sensor_states
-from roomtide.plans.windows import standing_alerts
+from roomtide.plans.windows import WINDOW, standing_alerts, window_versions
 from roomtide.queries.common import AS_OF, catch_up, fresh_warehouse, published, upserted
-from roomtide.sources.inputs import read_table, stream_table
+from roomtide.sources.inputs import read_table, read_tables, stream_table
 from roomtide.streaming import sensors
 from roomtide.streaming.lateness import TOLERANCE, refused_events
 from roomtide.streaming.runner import fill_outbox, keep_table, wait_for
@@ -34,25 +35,44 @@ def sensor_stream_job(spark: SparkSession, folder: str, now: datetime = AS_OF) -
 def room_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The live state of every room: the newest window of each of its sensor types."""
     warehouse = fresh_warehouse(spark)
-    wait_for(sensors.start_room_state(_window_stream(spark, folder), warehouse, catch_up(warehouse)))
+    readings = _window_stream(spark, folder)
+    wait_for(sensors.start_room_state(readings, warehouse, catch_up(warehouse)))
     return sensor_states(warehouse.table("room_state").read())
 
 
 def anomaly_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """A critical alert for every window whose final mean crosses a limit."""
     warehouse = fresh_warehouse(spark)
-    wait_for(sensors.start_alerts(_window_stream(spark, folder), warehouse, catch_up(warehouse)))
+    readings = _window_stream(spark, folder)
+    wait_for(sensors.start_alerts(readings, warehouse, catch_up(warehouse)))
     return standing_alerts(warehouse.table("window_verdicts").read())
 
 
 def live_partial_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """The figures of each window after every ``batch`` that changed it, full or not."""
+    """Every five seconds, as one ``batch``, the current figures of each window that changed."""
     warehouse = fresh_warehouse(spark)
     readings = _window_stream(spark, folder)
-    wait_for(fill_outbox("partial_windows", readings, warehouse, catch_up(warehouse)))
+    live = replace(catch_up(warehouse), every=WINDOW)
+    query = fill_outbox("partial_windows", readings, warehouse, live)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return warehouse.outbox("partial_windows").read().select("batch", *readings.columns)
 
 
+def partial_window_history(spark: SparkSession, folder: str) -> DataFrame:
+    """From the message log: every version of each window that dashboards saw while it filled."""
+    log_of_messages, rooms = read_tables(spark, folder, "broker_messages", "rooms")
+    events = messages.sensor_events(log_of_messages, keep=["received_at"])
+    return window_versions(messages.with_room_details(events, rooms))
+
+
+def late_sensor_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The events that arrived more than ten minutes late or ahead, to find wrong clocks."""
+    return refused_events(read_table(spark, folder, "broker_messages"))
+
+
 def sensor_windows_on_time(spark: SparkSession, folder: str) -> DataFrame:
     """Windows with bounded state: only punctual events count, and a retried one counts once."""
     warehouse = fresh_warehouse(spark)

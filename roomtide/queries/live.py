@@ -11,7 +11,7 @@ from roomtide.functions.clock import instant
 from roomtide.plans import nodes, sessions
 from roomtide.plans.windows import parsed_room_updates, room_updates
 from roomtide.queries.common import AS_OF, catch_up, fresh_warehouse, published, upserted
-from roomtide.sources.inputs import read_tables, stream_table
+from roomtide.sources.inputs import read_table, read_tables, stream_table
 from roomtide.streaming.nodes import watch_nodes
 from roomtide.streaming.relay import start_relay
 from roomtide.streaming.runner import wait_for
@@ -63,6 +63,11 @@ def node_offline_stream(spark: SparkSession, folder: str, now: datetime = AS_OF)
     return warehouse.outbox("node_offline").events().where(F.col("detected_at") <= instant(now))
 
 
+def node_offline_history(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+    """Every heartbeat timeout up to now, worked out in batch from a message log in any order."""
+    return nodes.offline_events(read_table(spark, folder, "broker_messages"), now)
+
+
 def node_status_upsert(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """One status row per sensor node, kept current from its heartbeats."""
     reports = nodes.last_reports(stream_table(spark, folder, "broker_messages"))

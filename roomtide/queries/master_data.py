@@ -15,7 +15,7 @@ def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """What loading the master data into an empty warehouse does, and what a second load does."""
     warehouse = fresh_warehouse(spark)
     inputs = tables_by_name(spark, folder, master_data.MASTER_TABLES)
-    runs = [(run_no, *counts) for run_no in (1, 2) for counts in master_data.load(warehouse, inputs)]
+    runs = [(run, *counts) for run in (1, 2) for counts in master_data.load(warehouse, inputs)]
     schema = """
         run_no int, table_name string,
         offered bigint, rejected bigint, inserted bigint, skipped bigint, stored bigint"""
@@ -54,6 +54,11 @@ def entity_lookups(spark: SparkSession, folder: str) -> DataFrame:
     return directory.answer_lookups(*tables)
 
 
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of rows in each of the warehouse's tables: a first check after setting it up."""
+    return quality.row_counts(tables_by_name(spark, folder, master_data.DECLARED_TABLES))
+
+
 def constraint_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows break each of the warehouse's value, order and uniqueness rules."""
     return quality.constraint_counts(tables_by_name(spark, folder, quality.CONSTRAINED_TABLES))

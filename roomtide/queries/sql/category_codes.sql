@@ -1,5 +1,6 @@
 SELECT dataset, column_name, coalesce(cell, 'unknown') AS category,
-       (row_number() OVER (PARTITION BY dataset, column_name ORDER BY category) - 1)::INTEGER AS code,
+       (row_number() OVER (PARTITION BY dataset, column_name ORDER BY category) - 1)::INTEGER
+           AS code,
        count(*) AS row_count
 FROM {exports}
 UNPIVOT INCLUDE NULLS (cell FOR column_name IN (

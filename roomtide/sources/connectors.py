@@ -44,8 +44,8 @@ def forward_to_kafka(
 ) -> StreamingQuery:
     """Send the ``payload`` of a stream, such as a followed outbox, to a topic, at least once."""
     records = events.select(F.col(key).alias("key"), F.col("payload").alias("value"))
-    settings = {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint}
-    return records.writeStream.format("kafka").options(**settings).start()
+    settings = {"kafka.bootstrap.servers": servers, "topic": topic}
+    return records.writeStream.format("kafka").start(checkpointLocation=checkpoint, **settings)
 
 
 def read_jdbc(

@@ -34,9 +34,15 @@ class Folder:
         """The visible entries of a subfolder in ascending order; none if it is missing."""
         if not self.exists(name):
             return []
-        found = (status.getPath().getName() for status in self._files.listStatus(self._locate(name)))
+        found = (entry.getPath().getName() for entry in self._files.listStatus(self._locate(name)))
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
+    def last_name(self, name: str) -> str | None:
+        """The entry of a subfolder that sorts last, as ``<name>/<entry>``."""
+        # A glob comes sorted, so Python need not fetch every entry from the JVM.
+        entries = self._files.globStatus(self._locate(f"{name}/*"))
+        return f"{name}/{entries[-1].getPath().getName()}" if entries else None
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._locate(name)).getLength()

@@ -79,15 +79,15 @@ class Table:
         self.split_by = split_by
         self._folder = Folder(spark, path)
         self._known = Listing()
-        # What this object wrote, with the time at which it stopped being live.
-        self._own: dict[str, float | None] = {}
+        # What this object wrote and published, and since when some of it is no longer live.
+        self._own: set[str] = set()
+        self._retired: dict[str, float] = {}
 
     def listing(self) -> Listing:
         """The current version; version 0 if nothing was ever written."""
-        known, following = (_listing_name(self._known.version + step) for step in (0, 1))
-        outdated = self._folder.exists(following) or not self._folder.exists(known)
-        if outdated and (names := self._folder.names("versions")):
-            self._known = Listing.from_json(self._folder.read_text(f"versions/{names[-1]}"))
+        newest = self._folder.last_name("versions")
+        if newest and newest != _listing_name(self._known.version):
+            self._known = Listing.from_json(self._folder.read_text(newest))
         return self._known
 
     def exists(self) -> bool:
@@ -150,11 +150,13 @@ class Table:
 
     def purge(self, grace: timedelta = READER_GRACE) -> None:
         """Delete what this object wrote itself and what has not been live for ``grace``."""
-        deadline = time.monotonic() - grace.total_seconds()
-        for name, retired_at in list(self._own.items()):
-            if retired_at is not None and retired_at <= deadline:
+        current, now = self.listing(), time.monotonic()
+        live = {_listing_name(current.version), *current.folders()}
+        for name in self._own - live:
+            if self._retired.setdefault(name, now) <= now - grace.total_seconds():
                 self._folder.remove(name)
-                del self._own[name]
+                self._own.remove(name)
+                del self._retired[name]
 
     def unused_paths(self) -> list[str]:
         """Folders that the table no longer needs, for the storage owner to reclaim.
@@ -202,9 +204,7 @@ class Table:
             partitionBy=split,
             compression="zstd" if order_by else None,
         )
-        written = self._parts_in(name, "compacted" if order_by else "rows")
-        self._own.update(dict.fromkeys(part.folder for part in written))
-        return written
+        return self._parts_in(name, "compacted" if order_by else "rows")
 
     def _parts_in(self, name: str, kind: str = "rows") -> list[Part]:
         folder = f"data/{name}"
@@ -225,10 +225,5 @@ class Table:
         name = _listing_name(current.version)
         self._folder.write_text(name, current.to_json())
         self._known = current
-
-        live = current.folders()
-        for own, retired_at in self._own.items():
-            if retired_at is None and own not in live:
-                self._own[own] = time.monotonic()
-        self._own[name] = None
+        self._own |= {name, *(part.folder for part in added)}
         self.purge()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomtide.functions.values import stable_uuid
 from roomtide.operators.joins import null_safe_join
 from roomtide.plans.windows import alert_columns
-from roomtide.session import cached, in_parallel
+from roomtide.session import cached, checkpoint
 from roomtide.sources.catalog import Warehouse
 
 
@@ -30,7 +30,8 @@ def backfill_alerts(warehouse: Warehouse, readings: DataFrame, rooms: DataFrame)
     refused = strangers.select(*incident, F.lit("unknown_room").alias("reason"))
     raised = candidates.where("registered").withColumns(alert_columns())
     same = ["room_id", "anomaly_type", "triggered_at"]
-    missing = null_safe_join(raised, table.read().select(same).distinct(), same, "left_anti").select(
+    known = table.read().select(same).distinct()
+    missing = null_safe_join(raised, known, same, "left_anti").select(
         stable_uuid("backfill", *incident).alias("alert_id"),
         "room_id",
         "sensor_type",
@@ -41,12 +42,10 @@ def backfill_alerts(warehouse: Warehouse, readings: DataFrame, rooms: DataFrame)
         F.lit(False).alias("resolved"),
     )
     with cached(candidates):
-        in_parallel(
-            warehouse.spark,
-            lambda: warehouse.quarantine("alerts", refused),
-            lambda: table.append(missing.withColumn("created_at", F.current_timestamp())),
-        )
-    return missing
+        warehouse.quarantine("alerts", refused)
+        new_alerts = checkpoint(missing)
+    table.append(new_alerts.withColumn("created_at", F.current_timestamp()))
+    return new_alerts
 
 
 def apply_resolutions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:

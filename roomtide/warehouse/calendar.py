@@ -22,7 +22,7 @@ def load_events(warehouse: Warehouse, events: DataFrame, terms: DataFrame) -> Da
     that were added; loading the same events again adds none.
     """
     calendar = warehouse.table("term_events")
-    days = term_days(terms).select(F.col("calendar_date").alias("start_date"), "term_id", "term_name")
+    days = term_days(terms).selectExpr("calendar_date AS start_date", "term_id", "term_name")
     checked = events.withColumn("reason", first_broken("event_dates", "event_factors"))
 
     # An event that is already stored keeps its place; among new ones the smallest id wins.
@@ -60,4 +60,5 @@ def _seed_key() -> Column:
     day = F.format_string(
         "|%04d|%02d%02d", F.year("start_date"), F.month("start_date"), F.dayofmonth("start_date")
     )
-    return F.when(F.col("is_deterministic"), F.md5(F.concat("event_category", day))).alias("seed_key")
+    digest = F.md5(F.concat("event_category", day))
+    return F.when(F.col("is_deterministic"), digest).alias("seed_key")

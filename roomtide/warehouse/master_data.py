@@ -21,6 +21,7 @@ from roomtide.sources.catalog import LAYOUTS, Warehouse
 
 log = logging.getLogger(__name__)
 
+DECLARED_TABLES = tuple(name for name in LAYOUTS if name in TABLES)
 MASTER_TABLES = ("buildings", "rooms", "academic_terms", "public_holidays")
 # Tables on one line load in that order; the lines are independent of each other.
 _LOAD_ORDER = (("buildings", "rooms"), ("academic_terms",), ("public_holidays",))
@@ -40,7 +41,7 @@ class LoadCounts(NamedTuple):
 
 def create_tables(warehouse: Warehouse) -> None:
     """Create each table with a declared schema that the warehouse still lacks."""
-    for name in LAYOUTS.keys() & TABLES.keys():
+    for name in DECLARED_TABLES:
         warehouse.table(name).create(StructType.fromDDL(TABLES[name]))
 
 

@@ -63,9 +63,8 @@ class Dice(Random):
         return at(days=self.pick(-300, -91, -4, -3, -1, 0, 0, 1, 4, 5, 172, 173)).date()
 
     def buildings(self) -> list[dict]:
-        return [
-            {"building_id": key, "name": self.pick("Main", "main"), "floors": 2} for key in BUILDINGS
-        ]
+        names = ["Main", "main"]
+        return [{"building_id": key, "name": self.choice(names), "floors": 2} for key in BUILDINGS]
 
     def rooms(self) -> list[dict]:
         types = ["canteen", "Lab", "canteen", "lab", "library", "office", None, "library"]
@@ -118,8 +117,8 @@ class Dice(Random):
             body |= {"quality": 1, "signal_strength": -self.randrange(90), "uptime_seconds": 2**40}
         if self.random() < 0.3:
             name = self.choice(list(body))
-            wrong = [None, "12", True, 1.5] if name in ("timestamp_ms", "ts") else [None, "12", 2**31]
-            body[name] = self.choice(wrong)
+            wrong = [True, 1.5] if name in ("timestamp_ms", "ts") else [2**31]
+            body[name] = self.pick(None, "12", *wrong)
         return json.dumps(body, ensure_ascii=self.pick(True, False))
 
     def readings(self, count: int) -> list[dict]:
@@ -253,4 +252,5 @@ class Dice(Random):
             | {name: self.pick(None, math.nan, -400.0, 900.0, *LEVELS) for name in levels}
             for number in range(count)
         ]
-        return [line | {"avg_value": 0.1} if line["dataset"] == "library" else line for line in lines]
+        flat_target = {"avg_value": 0.1}
+        return [line | flat_target if line["dataset"] == "library" else line for line in lines]

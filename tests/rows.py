@@ -52,7 +52,8 @@ def records(rows: DataFrame) -> list[dict]:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """Sorted tuples of some columns, or the sorted values of one."""
-    found = sorted((tuple(row.values()) for row in records(rows.select(*columns))), key=_nulls_first)
+    found = [tuple(row.values()) for row in records(rows.select(*columns))]
+    found.sort(key=_nulls_first)
     return found if len(columns) > 1 else [value for (value,) in found]
 
 
@@ -72,7 +73,9 @@ def message(payload: str | None, received_at: datetime = AS_OF, **changes) -> di
     return {**row, "received_at": received_at, "payload": payload, **changes}
 
 
-def event(value: float, ts: datetime = AS_OF, received_at: datetime | None = None, **fields) -> dict:
+def event(
+    value: float, ts: datetime = AS_OF, received_at: datetime | None = None, **fields
+) -> dict:
     """The message of a temperature sample in room r1, unless ``fields`` say otherwise."""
     body = {"room_id": "r1", "building_id": "b1", "sensor_type": "temperature", "value": value}
     payload = json.dumps({**body, "timestamp_ms": round(ts.timestamp() * 1000), **fields})
@@ -101,9 +104,9 @@ def alert(alert_id: str, **changes) -> dict:
     return {"alert_id": alert_id, "room_id": "r1", "severity": "INFO", "resolved": False, **changes}
 
 
-def request(request_type: str, target_id: str | None = None, ts: datetime = AS_OF, **changes) -> dict:
+def request(kind: str, target_id: str | None = None, ts: datetime = AS_OF, **changes) -> dict:
     row = {"request_id": next(_serial), "ts": ts, "session_id": "s1", "user_role": "admin"}
-    return {**row, "request_type": request_type, "target_id": target_id, **changes}
+    return {**row, "request_type": kind, "target_id": target_id, **changes}
 
 
 def _nulls_first(row: tuple) -> list:

@@ -14,7 +14,18 @@ from roomtide.queries.definitions import sql_definitions
 from roomtide.sources.csv_files import read_csv
 from roomtide.sources.versions import Versions
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import add_file, alert, at, building, event, heartbeat, reading, request, room, values
+from tests.rows import (
+    add_file,
+    alert,
+    at,
+    building,
+    event,
+    heartbeat,
+    reading,
+    request,
+    room,
+    values,
+)
 
 NOW = ["--now", at().isoformat()]
 LIMITS = """
@@ -33,6 +44,7 @@ def run(*arguments) -> None:
 def test_from_an_empty_folder_to_a_maintained_warehouse(spark, tmp_path, warehouse, capsys):
     data = tmp_path / "data"
     samples = [event(600, at(seconds=second), sensor_type="energy") for second in (-50, -20)]
+    samples.append(event(20, room_id="new", floor=2))
     tables = {
         "buildings": [building()],
         "rooms": [room()],
@@ -42,7 +54,7 @@ def test_from_an_empty_folder_to_a_maintained_warehouse(spark, tmp_path, warehou
         "alerts": [alert("a1")],
         "sensor_readings": [reading(at(days=-100)), reading(at(days=-10)), reading(at(days=-10))],
         "user_requests": [request("subscribe.building", "b1"), request("resolve.alert", "a1")],
-        "broker_messages": [*samples, event(20, room_id="new", floor=2), heartbeat("n", at(hours=-1))],
+        "broker_messages": [*samples, heartbeat("n", at(hours=-1))],
     }
     for name, rows in tables.items():
         add_file(data, name, rows)
@@ -89,8 +101,9 @@ def test_from_an_empty_folder_to_a_maintained_warehouse(spark, tmp_path, warehou
 
 
 def test_training_stage_by_stage_keeps_older_models(spark, awkward, tmp_path):
-    (tmp_path / "small.toml").write_text("test_share = 0.5\n[energy]\ntrees = 2\ndepth = 2\n")
-    settings = ["--workspace", tmp_path, "--datasets", "energy", "--parameters", tmp_path / "small.toml"]
+    parameters = tmp_path / "small.toml"
+    parameters.write_text("test_share = 0.5\n[energy]\ntrees = 2\ndepth = 2\n")
+    settings = ["--workspace", tmp_path, "--datasets", "energy", "--parameters", parameters]
     run("train", "--data", awkward, *settings, "--stages", "features")
     for stage in ("models", "models", "reports"):
         run("train", "--data", tmp_path / "no exports", *settings, "--stages", stage)

@@ -62,7 +62,7 @@ def test_device_messages_are_recognised_however_their_format_is_escaped(spark):
     }
     other_format = message('{"schema":"SensorReading/v2",' + fields + "}")
     found = device_messages(log(spark, *map(message, refusals), other_format))
-    assert [refusal for _, refusal in values(found, "message_id", "refusal")] == [*refusals.values()]
+    assert [why for _, why in values(found, "message_id", "refusal")] == [*refusals.values()]
 
 
 def test_a_mean_exactly_on_a_limit_is_normal(spark):
@@ -114,7 +114,8 @@ def test_room_state_fields(spark):
 
 
 def test_kafka_records_take_the_shape_of_the_message_log(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = """
+        key binary, value binary, topic string, partition int, offset long, timestamp timestamp"""
     payload = ("{" + GOOD + "}").encode()
     rows = [(b"r1", payload, "sensor.raw", 0, offset, at()) for offset in (0, 1)]
     messages = messages_from_records(spark.createDataFrame(rows, schema))

@@ -94,7 +94,8 @@ def test_numbering_runs_across_slices(spark, points):
 
 
 def test_running_maximum_carries_over_nulls(spark, points):
-    found = running(frame(spark, POINTS, points), ["key"], ["ts", "id"], F.max, F.col("value"), "top")
+    given = frame(spark, POINTS, points)
+    found = running(given, ["key"], ["ts", "id"], F.max, F.col("value"), "top")
     expected = [
         (row["id"], max(present(rows[:seq]), default=None))
         for rows in by_key(points).values()
@@ -119,7 +120,8 @@ def test_quantiles_are_exact(spark, points):
 
 
 def test_rows_within_finds_every_pair(spark, points, intervals):
-    found = rows_within(frame(spark, INTERVALS, intervals), frame(spark, POINTS, points), ["key"], "ts")
+    inputs = frame(spark, INTERVALS, intervals), frame(spark, POINTS, points)
+    found = rows_within(*inputs, ["key"], "ts")
     expected = [
         (span["name"], row["id"])
         for span in intervals
@@ -136,7 +138,8 @@ def test_summaries_count_every_row_inside_exactly_once(spark, points, intervals)
     found = summarize_within(*inputs, ["key"], "ts", ["name"], measures)
 
     def summary(key, name, since, until) -> tuple:
-        rows = [r for r in points if r["key"] == key and since and until and since <= r["ts"] < until]
+        candidates = points if since and until else []
+        rows = [row for row in candidates if row["key"] == key and since <= row["ts"] < until]
         if not rows:
             return name, None, None
         return name, sum(row["id"] for row in rows), max(row["ts"] for row in rows)
@@ -157,7 +160,7 @@ def test_episodes_end_only_at_longer_gaps(spark, points):
 
 def test_lookup_salts_a_hot_key_when_the_dimension_is_too_large_to_broadcast(spark, points):
     facts = frame(spark, POINTS, points)
-    labels = frame(spark, "key string, label string", [{"key": k, "label": k} for k in ("hot", "a")])
+    labels = frame(spark, "key string, label string", [{"key": "hot", "label": "H"}, {"key": "a"}])
     salted = lookup(facts, labels, "key", "id", max_broadcast_bytes=1)
     assert_same_rows(salted, facts.join(labels, "key", "left"))
     assert_same_rows(salted, lookup(facts, labels, "key", "id"))

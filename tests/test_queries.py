@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 
 from roomtide.queries import alerts, ingest, live, named_queries, predictions, readings
-from roomtide.queries.definitions import sql_definitions
+from roomtide.queries.definitions import shared_definition, sql_definitions
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import records
 
@@ -17,6 +17,10 @@ QUERIES = named_queries()
 SQL = sql_definitions()
 
 
+def defined(folder: str, name: str):
+    return run_sql(folder, shared_definition(name))
+
+
 @pytest.fixture(scope="module", params=["sample", "awkward"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
@@ -62,40 +66,26 @@ def test_pages_above_200_rows_are_refused(spark, sample, query):
         query(spark, sample, limit=201)
 
 
+def test_partial_windows_of_a_finished_log_are_the_final_ones(spark, awkward):
+    appended = ingest.live_partial_windows(spark, awkward).drop("batch")
+    assert_same_rows(appended, run_sql(awkward, SQL["sensor_stream_job"]))
+
+
 def test_every_anomalous_window_has_one_alert(spark, folder):
     raised = ingest.anomaly_alert_stream(spark, folder)
-    expected = f"""
-        SELECT room_id, building_id, sensor_type, anomaly_type, 'CRITICAL' AS severity,
-               'Anomaly detected for ' || sensor_type || ' in ' || room_id AS message,
-               ts AS triggered_at
-        FROM ({SQL["sensor_stream_job"]}) WHERE anomaly_flag"""
-    assert_same_rows(raised.drop("alert_id"), run_sql(folder, expected))
+    assert_same_rows(raised.drop("alert_id"), defined(folder, "anomalous_windows"))
     assert raised.select("alert_id").distinct().count() == raised.count()
 
 
 def test_backfilled_alerts_are_those_that_were_missing(spark, folder):
     inserted = alerts.alert_backfill(spark, folder)
-    expected = """
-        SELECT DISTINCT room_id, sensor_type, anomaly_type, ts AS triggered_at,
-               'CRITICAL' AS severity,
-               'Anomaly detected for ' || sensor_type || ' in ' || room_id AS message,
-               false AS resolved
-        FROM sensor_readings r SEMI JOIN rooms USING (room_id)
-        WHERE anomaly_flag AND NOT EXISTS (
-            FROM alerts a WHERE a.room_id = r.room_id AND a.triggered_at = r.ts
-            AND a.anomaly_type IS NOT DISTINCT FROM r.anomaly_type)"""
-    assert_same_rows(inserted.drop("alert_id"), run_sql(folder, expected))
+    assert_same_rows(inserted.drop("alert_id"), defined(folder, "missing_alerts"))
     assert inserted.select("alert_id").distinct().count() == inserted.count()
 
 
 def test_room_updates_survive_their_trip_through_json(spark, folder):
     events = live.room_update_events(spark, folder).toArrow()
-    expected = """
-        SELECT room_id, building_id, sensor_type, avg_value, min_value, max_value,
-               coalesce(sample_count, 0) AS sample_count,
-               coalesce(anomaly_flag, false) AS anomaly_flag, anomaly_type, window_start, window_end
-        FROM sensor_readings"""
-    assert_same_rows(events.drop_columns("payload"), run_sql(folder, expected))
+    assert_same_rows(events.drop_columns("payload"), defined(folder, "room_update_fields"))
     for row in events.to_pylist():
         body = json.loads(row.pop("payload"))
         for name in ("window_start", "window_end"):
@@ -105,23 +95,14 @@ def test_room_updates_survive_their_trip_through_json(spark, folder):
 
 def test_compaction_report_describes_the_stored_days(spark, folder):
     report = readings.readings_compaction(spark, folder).toArrow()
-    expected = """
-        SELECT ts::DATE AS reading_date, ts::DATE < DATE '2026-03-05' AS compacted,
-               count(*) AS row_count,
-               count(DISTINCT (room_id, building_id, sensor_type)) AS segment_count,
-               min(ts) AS first_ts, max(ts) AS last_ts, sum(avg_value) AS value_sum
-        FROM sensor_readings GROUP BY ALL"""
-    assert_same_rows(report.drop_columns("file_count"), run_sql(folder, expected))
+    assert_same_rows(report.drop_columns("file_count"), defined(folder, "stored_days"))
     assert set(report["file_count"].to_pylist()) <= {1, 2}
 
 
 def test_quantile_estimates_are_within_half_a_percent_of_their_place(spark, folder):
-    statement = """
-        SELECT building_id, sensor_type, list(avg_value) AS means
-        FROM sensor_readings WHERE avg_value IS NOT NULL GROUP BY ALL"""
     groups = {
-        (row["building_id"], row["sensor_type"]): sorted(row["means"])
-        for row in run_sql(folder, statement).to_pylist()
+        (row["building_id"], row["sensor_type"]): row["means"]
+        for row in defined(folder, "sorted_means").to_pylist()
     }
     estimates = records(readings.sensor_quantiles_approx(spark, folder))
     assert len(estimates) == len(groups)
@@ -134,14 +115,9 @@ def test_quantile_estimates_are_within_half_a_percent_of_their_place(spark, fold
 
 
 def test_active_sensor_estimates_are_within_five_percent(spark, folder):
-    statement = f"""
-        SELECT sensor_type, time_bucket(INTERVAL 15 MINUTE, received_at) AS period_start,
-               count(*) AS event_count,
-               count(DISTINCT sensor_id) AS sensor_count, count(DISTINCT room_id) AS room_count
-        FROM ({SQL["sensor_event_decode"]}) JOIN broker_messages USING (message_id)
-        GROUP BY ALL ORDER BY ALL"""
     estimates = ingest.active_sensors_approx(spark, folder).orderBy("sensor_type", "period_start")
-    for found, exact in zip(records(estimates), run_sql(folder, statement).to_pylist(), strict=True):
+    counted = defined(folder, "exact_active_sensors").to_pylist()
+    for found, exact in zip(records(estimates), counted, strict=True):
         for name in ("sensor_count", "room_count"):
             assert found.pop(name) == pytest.approx(exact.pop(name), rel=0.05)
         assert found == exact

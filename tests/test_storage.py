@@ -178,7 +178,8 @@ def test_unfinished_versions_are_passed_over(spark, tmp_path, rows):
 
 
 def test_csv_keeps_text_and_instants(spark, tmp_path):
-    texts = ['a,"b"', '"', '""', " pad ", " ", "a\nb", "a\r\nb", "a\rb", "\\", 'x\\"', "#", "né", "na"]
+    texts = ['a,"b"', '"', '""', " pad ", " ", "a\nb", "a\r\nb", "a\rb", "\\", 'x\\"']
+    texts += ["#", "né", "na"]
     cells = [{"name": text, "ts": at(microseconds=n), "value": n} for n, text in enumerate(texts)]
     written = frame(spark, "name string, ts timestamp, value int", cells)
     write_csv(written, str(tmp_path / "out"))

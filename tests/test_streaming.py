@@ -15,6 +15,7 @@ from roomtide.plans.room_state import sensor_states
 from roomtide.plans.sessions import followings
 from roomtide.plans.windows import standing_alerts
 from roomtide.queries.definitions import sql_definitions
+from roomtide.session import configured
 from roomtide.sources.inputs import read_table, read_tables, stream_table
 from roomtide.sources.keyed_table import KeyedTable
 from roomtide.sources.outbox import Outbox
@@ -34,8 +35,12 @@ def file_by_file(spark, folder, table: str = "broker_messages"):
     return stream_table(spark, str(folder), table, files_per_batch=1)
 
 
-def in_second_batch(sink, rows, batch) -> bool:
-    return batch.number == 1
+def windows_of(spark, stream, *rooms: dict, **settings):
+    return sensors.Windowing(**settings).readings(stream, frame(spark, "rooms", list(rooms)))
+
+
+def in_second_batch_with(column: str):
+    return lambda sink, rows, batch: column in rows.columns and batch.number == 1
 
 
 def crashed_then_resumed(start) -> None:
@@ -51,10 +56,10 @@ def lose_last_commit(schedule, name: str) -> None:
         path.unlink(missing_ok=True)
 
 
-def test_sensor_job_survives_a_crash_between_its_outputs(spark, awkward, warehouse, schedule, crash):
+def test_sensor_job_survives_a_crash_between_outputs(spark, awkward, warehouse, schedule, crash):
     rooms = read_table(spark, awkward, "rooms")
     readings = sensors.Windowing().readings(file_by_file(spark, awkward), rooms)
-    crash(Outbox, "publish", lambda _, rows, batch: "alert_id" in rows.columns and batch.number == 1)
+    crash(Outbox, "publish", in_second_batch_with("alert_id"))
     crashed_then_resumed(lambda: sensors.start_sensor_job(readings, warehouse, schedule))
 
     stored = warehouse.table("sensor_readings").read().select(readings.columns)
@@ -75,7 +80,7 @@ def test_sensor_job_survives_a_crash_between_its_outputs(spark, awkward, warehou
 def test_an_alert_is_raised_once_and_withdrawn_by_late_events(spark, tmp_path, warehouse, schedule):
     for value in (40, 41, 0, 20, 99):
         add_file(tmp_path, "broker_messages", [event(value)])
-    readings = sensors.Windowing().readings(file_by_file(spark, tmp_path), frame(spark, "rooms", []))
+    readings = windows_of(spark, file_by_file(spark, tmp_path))
     wait_for(sensors.start_alerts(readings, warehouse, schedule))
 
     events = values(warehouse.outbox("alerts").read(), "batch", "status", "alert_id", "payload")
@@ -93,11 +98,24 @@ def test_an_alert_is_raised_once_and_withdrawn_by_late_events(spark, tmp_path, w
     }
 
 
+@pytest.mark.parametrize("encoding", ["TIMESTAMP_MICROS", "INT96"])
+def test_absurd_clocks_and_values_stop_nothing(spark, tmp_path, warehouse, schedule, encoding):
+    clocks = [-9 * 10**15, -(10**14), -1, 0, 1773316800 * 10**6, 9 * 10**15]
+    add_file(tmp_path, "broker_messages", [event(99, timestamp_ms=millis) for millis in clocks])
+    add_file(tmp_path, "broker_messages", [event(1e308, timestamp_ms=ms) for ms in clocks] * 2)
+    readings = windows_of(spark, file_by_file(spark, tmp_path))
+    with configured(spark, {"spark.sql.parquet.outputTimestampType": encoding}):
+        wait_for(sensors.start_sensor_job(readings, warehouse, schedule))
+    stored = warehouse.table("sensor_readings").read()
+    starts = stored.selectExpr("unix_millis(window_start) AS millis", "sample_count")
+    assert values(starts, *starts.columns) == [(millis // 5000 * 5000, 3) for millis in clocks]
+    assert warehouse.outbox("alerts").read().count() == len(clocks)
+
+
 def test_partial_windows_fill_across_a_replayed_batch(spark, tmp_path, warehouse, schedule):
     def run_with(value: float) -> None:
         add_file(tmp_path, "broker_messages", [event(value, building_id=None)])
-        rooms = frame(spark, "rooms", [room(building_id="home")])
-        readings = sensors.Windowing().readings(file_by_file(spark, tmp_path), rooms)
+        readings = windows_of(spark, file_by_file(spark, tmp_path), room(building_id="home"))
         wait_for(fill_outbox("partial", readings, warehouse, schedule))
 
     run_with(10)
@@ -123,7 +141,7 @@ def test_punctual_windows_keep_little_state_and_lose_nothing(spark, tmp_path, wa
     ]:
         add_file(tmp_path, "broker_messages", batch)
     stream = file_by_file(spark, tmp_path)
-    readings = sensors.Windowing(tolerance=TOLERANCE).readings(stream, frame(spark, "rooms", []))
+    readings = windows_of(spark, stream, tolerance=TOLERANCE)
     query = keep_table("sensor_readings", readings, warehouse, schedule)
     wait_for(query, fill_outbox("late", refused_events(stream), warehouse, schedule))
 
@@ -146,7 +164,7 @@ def test_node_timeouts_across_batches_and_restarts(spark, tmp_path, warehouse, s
         add_file(tmp_path, "broker_messages", list(beats))
 
     start = at(minutes=-60)
-    arrive(*[heartbeat(node, start) for node in ("dead", "on time", "slow")], heartbeat(None, start))
+    arrive(*[heartbeat(node, start) for node in ("dead", "on time", "slow", None)])
     arrive(heartbeat("other", at(minutes=-45)))
     assert watch() == []
 
@@ -171,7 +189,7 @@ def test_node_timeouts_across_batches_and_restarts(spark, tmp_path, warehouse, s
 def test_relay_delivers_once_despite_a_crash(spark, awkward, warehouse, schedule, crash):
     spans = followings(*read_tables(spark, awkward, "user_requests", "rooms"))
     stream = file_by_file(spark, awkward, "sensor_readings")
-    crash(Outbox, "publish", lambda _, rows, batch: len(rows.columns) == 1 and batch.number == 1)
+    crash(Outbox, "publish", in_second_batch_with("updates_handled"))
     crashed_then_resumed(lambda: start_relay(stream, lambda: spans, warehouse, schedule))
 
     delivered = warehouse.outbox("deliveries").events()
@@ -183,7 +201,7 @@ def test_relay_delivers_once_despite_a_crash(spark, awkward, warehouse, schedule
 def test_hourly_occupancy_counts_no_row_twice(spark, awkward, warehouse, schedule, crash):
     stream = file_by_file(spark, awkward, "sensor_readings")
     rooms = read_table(spark, awkward, "rooms")
-    crash(KeyedTable, "upsert", in_second_batch)
+    crash(KeyedTable, "upsert", in_second_batch_with("utilization"))
     crashed_then_resumed(lambda: start_hourly_occupancy(stream, rooms, warehouse, schedule))
     stored = warehouse.table("room_hourly_occupancy").read().drop("day")
     assert_same_rows(stored, run_sql(awkward, SQL["room_hourly_occupancy_stream"]))

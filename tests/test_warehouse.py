@@ -9,10 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from roomtide.plans.attendance import congestion_rows
 from roomtide.plans.quality import FOREIGN_KEYS, dangling_references
 from roomtide.sources.folder import Folder
 from roomtide.sources.inputs import read_tables, tables_by_name
-from roomtide.plans.attendance import congestion_rows
 from roomtide.streaming.sensors import Windowing
 from roomtide.warehouse import alerts, calendar, master_data, readings, views
 from tests.compare import assert_same_rows
@@ -231,4 +231,5 @@ def test_congestion_exports_have_a_header_and_their_own_rooms(spark, warehouse,
         exported = spark.read.csv(warehouse.export(room_type).newest().path, header=True)
         assert exported.columns == rows.columns
         own = rows.where(F.col("room_type") == room_type)
-        assert values(exported, "room_id", "active_events") == values(own, "room_id", "active_events")
+        texts = ["room_id", "active_events"]
+        assert values(exported, *texts) == values(own, *texts)
