@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 from itertools import combinations
 
@@ -16,7 +16,7 @@ from roomtide.operators import distributions
 from roomtide.operators.joins import union_all
 from roomtide.operators.latest import first_per_key
 from roomtide.operators.ordering import quantiles, value_ranks
-from roomtide.session import in_parallel
+from roomtide.session import cached, in_parallel
 from roomtide.sources.csv_files import write_csv
 from roomtide.sources.inputs import report_frame
 from roomtide.sources.versions import Versions
@@ -42,22 +42,21 @@ class Profile:
 
     def write_report(self, folder: str) -> str:
         """Write every table as CSV into a new version below ``folder``, and return its path."""
-        tables = {
-            "overview": self.overview(),
-            "summary": self.summary(),
-            "histogram": self.histogram(),
-            "box_stats": self.box_stats(),
-            "hourly_means": self.hourly_means(),
-            "weekday_means": self.weekday_means(),
-            "monthly_means": self.monthly_means(),
-            "hour_by_weekday": self.hour_by_weekday(),
-            "correlations": self.correlations(),
-            "top_correlated": self.top_correlated(),
-            "weekend_histograms": self.weekend_histograms(),
-        }
-        with Versions(self.spark, folder).new() as version:
-            writes = [partial(write_csv, rows, f"{version.path}/{n}") for n, rows in tables.items()]
-            in_parallel(self.spark, *writes)
+        with cached(self.targets), Versions(self.spark, folder).new() as version:
+
+            def write(*tables: Callable[[], DataFrame]) -> None:
+                for table in tables:
+                    write_csv(table(), f"{version.path}/{table.__name__}")
+
+            in_parallel(
+                self.spark,
+                partial(write, self.summary, self.box_stats),
+                partial(write, self.overview, self.histogram, self.weekend_histograms),
+                partial(write, self.hourly_means, self.weekday_means),
+                partial(write, self.monthly_means, self.hour_by_weekday),
+                partial(write, self.correlations),
+                partial(write, self.top_correlated),
+            )
         return version.path
 
     def overview(self) -> DataFrame:

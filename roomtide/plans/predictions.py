@@ -65,9 +65,11 @@ def with_actuals(predictions: DataFrame, readings: DataFrame) -> DataFrame:
         F.col("ts").alias("since"),
         shifted("valid_until", MICROSECOND).alias("until"),
     )
-    forecast_types = predictions.agg(F.collect_set("prediction_type")).scalar()
-    outcomes = readings.where(F.array_contains(forecast_types, F.col("sensor_type")))
-    outcomes = outcomes.withColumnRenamed("sensor_type", "prediction_type")
+    outcomes = readings.withColumnRenamed("sensor_type", "prediction_type")
+    # Most sensor types are never forecast. A bit mask of the types that are spares their shuffle.
+    type_bit = F.expr("shiftleft(1L, hash(prediction_type))")
+    forecast_types = predictions.agg(F.bit_or(type_bit)).scalar()
+    outcomes = outcomes.where(type_bit.bitwiseAND(forecast_types) != 0)
     key = ["room_id", "prediction_type"]
     means = mean_within(periods, outcomes, key, "ts", forecast, "avg_value")
     return means.select(*forecast, F.col("mean").alias("actual"))

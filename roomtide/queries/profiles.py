@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomtide.ml.datasets import DATASETS, Dataset
 from roomtide.ml.profiles import Profile
 from roomtide.session import new_run_folder
+from roomtide.sources.csv_files import read_csv
 
 
 def dataset_profile_run(
@@ -16,8 +17,8 @@ def dataset_profile_run(
 ) -> DataFrame:
     """The whole exploration job: writes the data behind every chart and returns an overview."""
     profile = Profile(spark, folder, datasets)
-    profile.write_report(new_run_folder(spark, "profile"))
-    return profile.overview()
+    report = profile.write_report(new_run_folder(spark, "profile"))
+    return read_csv(spark, f"{report}/overview", profile.overview().schema)
 
 
 def target_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
