@@ -112,6 +112,12 @@ def refresh_views(job: Job) -> None:
         views.refresh(job.store, name, stored, job.moment)
 
 
+@command(*_FOLDERS)
+def normalize_devices(job: Job) -> None:
+    """Store the camelCase device messages in the common event shape, and count refused ones."""
+    views.normalize_devices(job.store, job.read("broker_messages"))
+
+
 @command(*_FOLDERS)
 def export_congestion(job: Job) -> None:
     """Export fresh half-hourly training data for the canteen and library models."""

@@ -10,7 +10,6 @@ from roomtide.cli.options import Job, command
 from roomtide.functions.clock import interval_text
 from roomtide.plans import messages
 from roomtide.plans.nodes import last_reports
-from roomtide.plans.sessions import followings
 from roomtide.plans.windows import updates_as_readings
 from roomtide.schemas import HEARTBEAT_TOPIC
 from roomtide.sources.connectors import forward_to_kafka, stream_kafka
@@ -18,7 +17,7 @@ from roomtide.sources.inputs import stream_table
 from roomtide.streaming.lateness import refused_events
 from roomtide.streaming.nodes import watch_nodes
 from roomtide.streaming.occupancy import start_hourly_occupancy
-from roomtide.streaming.relay import start_relay
+from roomtide.streaming.relay import Subscriptions, start_relay
 from roomtide.streaming.runner import Schedule, fill_outbox, keep_table, wait_for
 from roomtide.streaming.sensors import Windowing, report_active_term, start_sensor_job
 
@@ -77,12 +76,8 @@ def node_offline(job: Job) -> None:
 @command("--data", "--warehouse", "--checkpoint", "--every", "--once")
 def relay(job: Job) -> None:
     """Deliver the sensor stream's room updates to the sessions that follow each room."""
-
-    def read_followings() -> DataFrame:
-        return followings(job.read("user_requests"), job.read("rooms"))
-
     updates = updates_as_readings(job.store.outbox("room_updates").follow())
-    wait_for(start_relay(updates, read_followings, job.store, schedule(job)))
+    wait_for(start_relay(updates, Subscriptions(job.read), job.store, schedule(job)))
 
 
 @command(*STREAM_OPTIONS, "--forget-after")

@@ -7,7 +7,7 @@ import math
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.ml.datasets import Dataset
@@ -63,11 +63,13 @@ def held_out_predictions(model: PipelineModel, features: DataFrame, dataset: Dat
     )
 
 
-def top_features(model: PipelineModel, count: int = 15) -> list[tuple[str, float]]:
+def top_features(spark: SparkSession, model: PipelineModel, count: int = 15) -> DataFrame:
     """The features with the largest shares of the model's gain from splits, largest first."""
     assembler, trees = model.stages
     shares = zip(assembler.getInputCols(), trees.featureImportances.toArray().tolist(), strict=True)
-    return sorted(shares, key=lambda share: (-share[1], share[0]))[:count]
+    ranked = sorted(shares, key=lambda share: (-share[1], share[0]))[:count]
+    rows = [(seq, *share) for seq, share in enumerate(ranked, start=1)]
+    return report_frame(spark, rows, "seq int, feature string, importance double")
 
 
 def error_curve(model: PipelineModel, features: DataFrame, dataset: Dataset) -> DataFrame:

@@ -52,8 +52,8 @@ def forecast_rooms(
     """Rows for ``ml_predictions``: each room's expected mean reading from now to the horizon.
 
     ``confidence``, between 0 and 1, rises with the length of the room's history and falls with
-    its scatter around the model. A type that no room ever reported gets no forecasts. The same
-    moment always gives the same ids.
+    its scatter around the model. For a type that no room ever reported, forecast and confidence
+    are 0. The same moment always gives the same ids.
     """
     kinds = rooms.select(
         "room_id",
@@ -84,8 +84,9 @@ def forecast_rooms(
         .groupBy("room_id", "prediction_type")
         .agg(
             (usual_ahead * (1 + trust * (own_level - 1))).alias("predicted_value"),
-            ((1 + trust) / 2 / (1 + scatter)).alias("confidence"),
+            F.when(usual_ahead.isNotNull(), (1 + trust) / 2 / (1 + scatter)).alias("confidence"),
         )
+        .fillna(0.0)
         .withColumn("ts", instant(now))
         .select(
             stable_uuid(MODEL_VERSION, "room_id", "prediction_type", "ts").alias("prediction_id"),
@@ -129,7 +130,7 @@ def _usual_levels(hours: DataFrame) -> DataFrame:
         own = situations.where(F.col("prediction_type") == prediction_type)
         observed = own.where(F.col("weight") > 0)
         if observed.isEmpty():
-            return observed.withColumnRenamed("label", "usual")
+            return own.withColumn("usual", F.lit(None).cast("double"))
         regression = GeneralizedLinearRegression(
             family="poisson", weightCol="weight", predictionCol="usual", regParam=RIDGE, tol=0.01
         )

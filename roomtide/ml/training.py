@@ -21,9 +21,8 @@ from roomtide.ml.datasets import DATASETS, Dataset, Export, read_dataset
 from roomtide.ml.features import feature_table, fit_codes
 from roomtide.ml.model import fit, held_out_predictions, top_features
 from roomtide.operators.joins import union_all
-from roomtide.session import in_parallel
+from roomtide.session import cached, in_parallel
 from roomtide.sources.csv_files import read_csv, write_csv
-from roomtide.sources.inputs import report_frame
 from roomtide.sources.versions import Versions
 
 log = logging.getLogger(__name__)
@@ -84,21 +83,24 @@ class Workspace:
         path = self._versions("features", dataset.name).newest().path
         return Features(*[self.spark.read.parquet(f"{path}/{name}") for name in Features._fields])
 
-    def train(self, dataset: Dataset) -> PipelineModel:
-        """Train on the newest features; save the model, its codes and its held-out predictions."""
+    def train(self, dataset: Dataset) -> None:
+        """Train on the newest features. Saves the model, its codes, predictions and scores."""
         features = self.features(dataset)
         model = fit(features.rows, dataset)
-        predictions = held_out_predictions(model, features.rows, dataset)
-        with self._versions("models", dataset.name).new() as version:
+        held_out = held_out_predictions(model, features.rows, dataset)
+        scores = held_out.agg(*regression_metrics(F.col("actual"), F.col("predicted")))
+        importances = top_features(self.spark, model)
+        with cached(held_out), self._versions("models", dataset.name).new() as version:
             in_parallel(
                 self.spark,
                 lambda: model.save(f"{version.path}/model"),
                 lambda: features.codes.write.parquet(f"{version.path}/codes"),
-                lambda: write_csv(predictions, f"{version.path}/predictions"),
+                lambda: write_csv(held_out, f"{version.path}/predictions"),
+                lambda: scores.write.parquet(f"{version.path}/scores"),
+                lambda: importances.write.parquet(f"{version.path}/importances"),
             )
         score = self.scores(dataset).first()
         log.info("%s: R² %s, MAE %s, RMSE %s", dataset.title, score.r2, score.mae, score.rmse)
-        return model
 
     def saved_model(self, dataset: Dataset) -> SavedModel:
         """Load the newest model."""
@@ -108,27 +110,24 @@ class Workspace:
 
     def predictions(self, dataset: Dataset) -> DataFrame:
         """The newest model's held-out predictions as they were written, without the features."""
-        path = self._versions("models", dataset.name).newest().path
-        return self.spark.read.csv(f"{path}/predictions", header=True).select(
+        written = self.spark.read.csv(self._of_newest_model(dataset, "predictions"), header=True)
+        return written.select(
             F.col("row_id").cast("bigint"),
             *[F.col(name).cast("double") for name in ("actual", "predicted", "error")],
         )
 
     def scores(self, dataset: Dataset) -> DataFrame:
         """One row of error figures for the newest model's held-out predictions."""
-        metrics = regression_metrics(F.col("actual"), F.col("predicted"))
-        return self.predictions(dataset).agg(*metrics)
+        return self.spark.read.parquet(self._of_newest_model(dataset, "scores"))
 
     def importances(self, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
         """The fifteen most important features of each dataset's newest model."""
-        models = in_parallel(self.spark, *[partial(self.saved_model, d) for d in datasets])
-        ranked = [
-            (dataset.name, seq, *share)
-            for dataset, saved in zip(datasets, models, strict=True)
-            for seq, share in enumerate(top_features(saved.model), start=1)
-        ]
-        schema = "dataset string, seq int, feature string, importance double"
-        return report_frame(self.spark, ranked, schema)
+
+        def of(dataset: Dataset) -> DataFrame:
+            stored = self.spark.read.parquet(self._of_newest_model(dataset, "importances"))
+            return stored.select(F.lit(dataset.name).alias("dataset"), "*")
+
+        return union_all(map(of, datasets))
 
     def write_reports(self, datasets: Sequence[Dataset] = DATASETS) -> None:
         """Write the feature importances and the insights report of the newest models as CSV."""
@@ -155,5 +154,8 @@ class Workspace:
         wide = self.scores(dataset).select(F.lit(dataset.title).alias("model"), *figures)
         return wide.unpivot("model", None, "metric", "value")
 
+    def _of_newest_model(self, dataset: Dataset, name: str) -> str:
+        return f"{self._versions('models', dataset.name).newest().path}/{name}"
+
     def _versions(self, *names: str) -> Versions:
         return Versions(self.spark, "/".join([self.root, *names]))

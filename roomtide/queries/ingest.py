@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roomtide.functions.clock import as_utc
 from roomtide.plans import messages
@@ -18,8 +16,7 @@ from roomtide.sources.inputs import read_table, read_tables, stream_table
 from roomtide.streaming import sensors
 from roomtide.streaming.lateness import TOLERANCE, refused_events
 from roomtide.streaming.runner import fill_outbox, keep_table, wait_for
-
-log = logging.getLogger(__name__)
+from roomtide.warehouse.views import normalize_devices
 
 
 def sensor_stream_job(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
@@ -63,8 +60,8 @@ def live_partial_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def partial_window_history(spark: SparkSession, folder: str) -> DataFrame:
     """From the message log: every version of each window that dashboards saw while it filled."""
-    log_of_messages, rooms = read_tables(spark, folder, "broker_messages", "rooms")
-    events = messages.sensor_events(log_of_messages, keep=["received_at"])
+    log, rooms = read_tables(spark, folder, "broker_messages", "rooms")
+    events = messages.sensor_events(log, keep=["received_at"])
     return window_versions(messages.with_room_details(events, rooms))
 
 
@@ -109,11 +106,7 @@ def sensor_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_message_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """The camelCase device messages as common events. Refused ones are counted by reason."""
-    decoded = messages.device_messages(read_table(spark, folder, "broker_messages"))
-    stored = fresh_warehouse(spark).materialize("device_messages", decoded)
-    refusals = stored.where(F.col("refusal").isNotNull()).groupBy("refusal").count()
-    log.info("device messages refused: %s", dict(refusals.collect()))
-    return stored.where(F.col("refusal").isNull()).drop("refusal")
+    return normalize_devices(fresh_warehouse(spark), read_table(spark, folder, "broker_messages"))
 
 
 def sensor_event_enrich(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from roomtide.plans.windows import parsed_room_updates, room_updates
 from roomtide.queries.common import AS_OF, catch_up, fresh_warehouse, published, upserted
 from roomtide.sources.inputs import read_table, read_tables, stream_table
 from roomtide.streaming.nodes import watch_nodes
-from roomtide.streaming.relay import start_relay
+from roomtide.streaming.relay import Subscriptions, start_relay
 from roomtide.streaming.runner import wait_for
 
 
@@ -25,13 +26,10 @@ def room_update_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_update_relay(spark: SparkSession, folder: str) -> DataFrame:
     """Each room update, once for every session that followed the room at that moment."""
-
-    def read_followings() -> DataFrame:
-        return sessions.followings(*read_tables(spark, folder, "user_requests", "rooms"))
-
+    subscriptions = Subscriptions(partial(read_table, spark, folder))
     warehouse = fresh_warehouse(spark)
     readings = stream_table(spark, folder, "sensor_readings")
-    wait_for(start_relay(readings, read_followings, warehouse, catch_up(warehouse)))
+    wait_for(start_relay(readings, subscriptions, warehouse, catch_up(warehouse)))
     return warehouse.outbox("deliveries").events()
 
 

@@ -9,32 +9,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from roomtide.plans.sessions import deliveries
+from roomtide.plans.sessions import deliveries, followings
 from roomtide.schemas import DELIVERY
-from roomtide.session import cached
+from roomtide.session import checkpoint, in_parallel
 from roomtide.sources.catalog import Warehouse
 from roomtide.sources.outbox import Batch
 from roomtide.streaming.runner import Schedule, start
 
 
+class Subscriptions:
+    """Who follows which room when. It is worked out anew only when its tables' files change."""
+
+    def __init__(self, read: Callable[[str], DataFrame]) -> None:
+        self._read = read
+        self._files: set[str] = set()
+        self._spans: DataFrame | None = None
+
+    def spans(self) -> DataFrame:
+        """The ``followings`` of all requests logged so far."""
+        requests, rooms = self._read("user_requests"), self._read("rooms")
+        files = {*requests.inputFiles(), *rooms.inputFiles()}
+        if not files or files != self._files:
+            self._spans, self._files = checkpoint(followings(requests, rooms)), files
+        return self._spans
+
+
 def start_relay(
-    readings: DataFrame,
-    read_followings: Callable[[], DataFrame],
-    warehouse: Warehouse,
-    schedule: Schedule,
+    readings: DataFrame, subscriptions: Subscriptions, warehouse: Warehouse, schedule: Schedule
 ) -> StreamingQuery:
-    """Fill the outbox ``deliveries``, and ``relay_progress`` with the updates handled per batch.
-
-    ``read_followings`` gives the spans of ``roomtide.plans.sessions.followings``. It is asked
-    for every batch, so that new subscriptions take effect while the relay runs.
-    """
+    """Fill the outbox ``deliveries``, and ``relay_progress`` with the updates handled per batch."""
     delivered, progress = warehouse.outbox("deliveries"), warehouse.outbox("relay_progress")
     delivered.create(StructType.fromDDL(DELIVERY))
 
     def write(updates: DataFrame, batch: Batch) -> None:
-        with cached(read_followings()) as following:
-            delivered.publish(deliveries(updates, following), batch)
-        progress.publish(updates.agg(F.count("*").alias("updates_handled")), batch)
+        in_parallel(
+            warehouse.spark,
+            lambda: delivered.publish(deliveries(updates, subscriptions.spans()), batch),
+            lambda: progress.publish(updates.agg(F.count("*").alias("updates_handled")), batch),
+        )
 
     published = readings.where(F.col("created_at").isNotNull()).select(
         "room_id", "sensor_type", "ts", "avg_value", "anomaly_flag", "created_at"

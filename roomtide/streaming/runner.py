@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtide.functions.clock import interval_text
-from roomtide.session import STREAM_DEFAULTS, cached, configured
+from roomtide.session import cached, configured, stream_settings
 from roomtide.sources.catalog import Warehouse
 from roomtide.sources.outbox import Batch
 
@@ -105,6 +105,5 @@ def _launch(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(schedule.every))
-    unset = {key: value for key, value in STREAM_DEFAULTS.items() if not spark.conf.get(key, None)}
-    with configured(spark, unset):
+    with configured(spark, stream_settings(spark)):
         return writer.start(checkpointLocation=f"{schedule.checkpoint}/{name}")

@@ -1,7 +1,8 @@
-"""Stored views of the readings. A refresh replaces a view whole, and readers never see half."""
+"""Stored views. A refresh replaces a view whole, and readers never see half of one."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 
 from roomtide.plans.anomalies import hourly_counts
 from roomtide.plans.attendance import CONGESTION_ROOM_TYPES
+from roomtide.plans.messages import device_messages
 from roomtide.plans.readings import latest_occupancy
 from roomtide.plans.rollups import daily_energy
 from roomtide.session import in_parallel
 from roomtide.sources.catalog import Warehouse
 from roomtide.sources.csv_files import write_csv
 
+log = logging.getLogger(__name__)
+
 VIEWS: dict[str, Callable[[DataFrame, datetime], DataFrame]] = {
     "latest_occupancy": lambda readings, now: latest_occupancy(readings),
     "hourly_anomalies": hourly_counts,
@@ -29,6 +33,18 @@ def refresh(warehouse: Warehouse, name: str, readings: DataFrame, now: datetime)
     return warehouse.materialize(name, VIEWS[name](readings, now))
 
 
+def normalize_devices(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
+    """Store the decoded ``device_messages``, and return those that are usable as events.
+
+    The view ``device_refusals`` counts the others by reason.
+    """
+    decoded = warehouse.materialize("device_messages", device_messages(messages))
+    refused = decoded.where(F.col("refusal").isNotNull())
+    counts = warehouse.materialize("device_refusals", refused.groupBy("refusal").count())
+    log.info("device messages refused: %s", dict(counts.collect()))
+    return decoded.where(F.col("refusal").isNull()).drop("refusal")
+
+
 def export_congestion(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Store ``congestion_rows`` as a view, export them as CSV per room type, and return them."""
     stored = warehouse.materialize("congestion", rows)

@@ -199,8 +199,11 @@ def test_a_silent_room_is_forecast_like_its_peers_but_with_less_confidence(spark
     history.append(reading(at(seconds=1), sensor_type="energy", avg_value=1e6))
     rooms = frame(spark, "rooms", [room(), room("silent"), room("odd", capacity=0, room_type=None)])
     forecasts = forecast_rooms(frame(spark, "sensor_readings", history), rooms, at())
-    assert values(forecasts, "predicted_value") == pytest.approx([8] * 3)
-    confidence = dict(values(forecasts, "room_id", "confidence"))
+    never_reported = forecasts.where("prediction_type = 'occupancy'")
+    assert values(never_reported, "predicted_value", "confidence") == [(0, 0)] * 3
+    energy = forecasts.where("prediction_type = 'energy'")
+    assert values(energy, "predicted_value") == pytest.approx([8] * 3)
+    confidence = dict(values(energy, "room_id", "confidence"))
     assert 0 < confidence["silent"] < 0.5 < confidence["r1"] < 1
 
 

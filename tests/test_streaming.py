@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,21 +13,20 @@ from pyspark.errors import StreamingQueryException
 
 from roomtide.plans import messages, nodes
 from roomtide.plans.room_state import sensor_states
-from roomtide.plans.sessions import followings
 from roomtide.plans.windows import standing_alerts
 from roomtide.queries.definitions import sql_definitions
 from roomtide.session import configured
-from roomtide.sources.inputs import read_table, read_tables, stream_table
+from roomtide.sources.inputs import read_table, stream_table
 from roomtide.sources.keyed_table import KeyedTable
 from roomtide.sources.outbox import Outbox
 from roomtide.streaming import sensors
 from roomtide.streaming.lateness import TOLERANCE, refused_events
 from roomtide.streaming.nodes import watch_nodes
 from roomtide.streaming.occupancy import start_hourly_occupancy
-from roomtide.streaming.relay import start_relay
+from roomtide.streaming.relay import Subscriptions, start_relay
 from roomtide.streaming.runner import fill_outbox, keep_table, wait_for
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import add_file, at, event, frame, heartbeat, room, values
+from tests.rows import add_file, at, event, frame, heartbeat, request, room, values
 
 SQL = sql_definitions()
 
@@ -187,10 +187,10 @@ def test_node_timeouts_across_batches_and_restarts(spark, tmp_path, warehouse, s
 
 
 def test_relay_delivers_once_despite_a_crash(spark, awkward, warehouse, schedule, crash):
-    spans = followings(*read_tables(spark, awkward, "user_requests", "rooms"))
+    subscriptions = Subscriptions(partial(read_table, spark, awkward))
     stream = file_by_file(spark, awkward, "sensor_readings")
     crash(Outbox, "publish", in_second_batch_with("updates_handled"))
-    crashed_then_resumed(lambda: start_relay(stream, lambda: spans, warehouse, schedule))
+    crashed_then_resumed(lambda: start_relay(stream, subscriptions, warehouse, schedule))
 
     delivered = warehouse.outbox("deliveries").events()
     assert_same_rows(delivered, run_sql(awkward, SQL["live_update_relay"]))
@@ -198,6 +198,15 @@ def test_relay_delivers_once_despite_a_crash(spark, awkward, warehouse, schedule
     assert sum(values(warehouse.outbox("relay_progress").read(), "updates_handled")) == written
 
 
+def test_subscriptions_follow_the_request_log_as_it_grows(spark, tmp_path):
+    add_file(tmp_path, "rooms", [room()])
+    add_file(tmp_path, "user_requests", [request("subscribe.building", "b1")])
+    subscriptions = Subscriptions(partial(read_table, spark, str(tmp_path)))
+    assert subscriptions.spans() is subscriptions.spans()
+    add_file(tmp_path, "user_requests", [request("disconnect", ts=at(seconds=9))])
+    assert values(subscriptions.spans(), "since", "until") == [(at(), at(seconds=9))]
+
+
 def test_hourly_occupancy_counts_no_row_twice(spark, awkward, warehouse, schedule, crash):
     stream = file_by_file(spark, awkward, "sensor_readings")
     rooms = read_table(spark, awkward, "rooms")

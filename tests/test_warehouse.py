@@ -224,6 +224,14 @@ def test_a_refresh_forgets_hours_that_aged_out(spark, warehouse):
     assert values(warehouse.view("hourly_anomalies").read(), "hour_start") == [at()]
 
 
+def test_every_device_message_is_an_event_or_counted_as_refused(spark, warehouse, awkward):
+    events = views.normalize_devices(warehouse, *read_tables(spark, awkward, "broker_messages"))
+    refused = dict(values(warehouse.view("device_refusals").read(), "refusal", "count"))
+    assert set(refused) == {"device_error", "missing_field"}
+    decoded = warehouse.view("device_messages").read()
+    assert events.count() + sum(refused.values()) == decoded.count()
+
+
 def test_congestion_exports_have_a_header_and_their_own_rooms(spark, warehouse, awkward):
     names = ["sensor_readings", "rooms", "public_holidays", "calendar_events"]
     rows = views.export_congestion(warehouse, congestion_rows(*read_tables(spark, awkward, *names)))
