@@ -22,7 +22,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which null equals null."""
+    """An inner, left, semi or anti join in which null equals null.
+
+    It also suits a ``right`` that was just aggregated by ``key``. A plain join would reuse that
+    partitioning, and adaptive execution could then no longer split a hot key of ``left``.
+    """
     renamed = {name: f"_right_{name}" for name in key}
     same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

@@ -19,6 +19,7 @@ from roomtide.functions.clock import (
 )
 from roomtide.functions.values import first_that_applies
 from roomtide.operators.intervals import mean_within
+from roomtide.operators.joins import null_safe_join
 from roomtide.plans.calendar import holiday_shares, share_type, venue_rooms
 from roomtide.plans.readings import measured
 
@@ -28,7 +29,7 @@ CONGESTION_ROOM_TYPES = ("canteen", "library")
 def events_against_plan(events: DataFrame, rooms: DataFrame, readings: DataFrame) -> DataFrame:
     """Per event and room: the mean occupancy in the event's hours, the plan, and a verdict."""
     occupancy = measured(readings, "occupancy")
-    timed = events.withColumns(
+    timed = _with_dates(events, occupancy).withColumns(
         {
             "opens": F.when(F.isnull("start_time"), 0).otherwise(
                 seconds_before(F.col("start_time"))
@@ -39,13 +40,13 @@ def events_against_plan(events: DataFrame, rooms: DataFrame, readings: DataFrame
         }
     )
     factors = ["occupancy_factor_min", "occupancy_factor_max"]
-    venues = venue_rooms(timed, rooms, ["start_date", "end_date", "opens", "closes", *factors])
+    venues = venue_rooms(timed, rooms, ["dates", "opens", "closes", *factors])
 
     def on_that_day(seconds: str) -> Column:
         return F.timestamp_seconds(F.unix_seconds(utc_midnight("date")) + F.col(seconds))
 
-    # An event is held anew on each of its days. Only days with readings need looking at.
-    sittings = _on_days_with(venues, occupancy, "left").select(
+    # An event is held anew on each of its days.
+    sittings = venues.withColumn("date", F.explode_outer("dates")).select(
         "event_id",
         "room_id",
         (F.col("capacity") * F.col("occupancy_factor_min")).alias("planned_min"),
@@ -123,38 +124,48 @@ def congestion_rows(
     half_hours = occupancy.groupBy(period_start("ts", 30 * MINUTE).alias("ts"), "room_id").agg(
         *[aggregate("avg_value").alias(name) for name, aggregate in figures.items()]
     )
-    booking = ["event_category", "start_date", "end_date"]
-    categorised = events.where(F.col("event_category").isNotNull())
-    bookings = venue_rooms(categorised, chosen, booking).select("room_id", *booking).distinct()
-    categories = F.array_join(F.sort_array(F.collect_set("event_category")), ",")
-    active = (
-        _on_days_with(bookings, occupancy, "inner")
-        .groupBy("room_id", "date")
-        .agg(categories.alias("active_events"))
-    )
     names = holidays.selectExpr("holiday_date AS date", "name AS holiday_name")
-    return (
+    rows = (
         half_hours.join(chosen.select("room_id", "building_id", "room_type"), "room_id")
         .withColumn("date", utc_date("ts"))
         .join(names, "date", "left")
-        .join(active, ["room_id", "date"], "left")
-        .select(
-            "ts",
-            "room_id",
-            "building_id",
-            "room_type",
-            *figures,
-            is_weekend("ts").cast("int").alias("is_weekend"),
-            "holiday_name",
-            "active_events",
-        )
+    )
+    booked = _categories_by_venue(events, occupancy)
+    for venue in ("room_id", "building_id"):
+        there = booked.withColumnsRenamed({"venue": venue, "categories": f"at_{venue}"})
+        rows = null_safe_join(rows, there, [venue, "date"], "left")
+    both = F.array_union("at_room_id", "at_building_id")
+    categories = F.sort_array(F.coalesce(both, "at_room_id", "at_building_id"))
+    return rows.select(
+        "ts",
+        "room_id",
+        "building_id",
+        "room_type",
+        *figures,
+        is_weekend("ts").cast("int").alias("is_weekend"),
+        "holiday_name",
+        F.array_join(categories, ",").alias("active_events"),
     )
 
 
-def _on_days_with(bookings: DataFrame, readings: DataFrame, how: str) -> DataFrame:
-    """Repeat each booking of a room for every ``date`` in its range on which the room reported."""
-    room_days = readings.select(F.col("room_id").alias("reporter"), utc_date("ts").alias("date"))
-    applies = (F.col("room_id") == F.col("reporter")) & F.col("date").between(
-        F.col("start_date"), F.col("end_date")
+def _categories_by_venue(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """The event ``categories`` per ``venue`` and ``date``. Buildings stay unexpanded."""
+    bookings = events.where(F.col("event_category").isNotNull()).select(
+        F.explode("venue_ids").alias("venue"), "event_category", "start_date", "end_date"
     )
-    return bookings.join(room_days.distinct(), applies, how).drop("reporter")
+    return (
+        _with_dates(bookings, readings)
+        .withColumn("date", F.explode("dates"))
+        .groupBy("venue", "date")
+        .agg(F.collect_set("event_category").alias("categories"))
+    )
+
+
+def _with_dates(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add ``dates``: those of an event's days on which there are readings at all.
+
+    That keeps the list short even for an event that is entered as lasting for ever.
+    """
+    reported = readings.agg(F.collect_set(utc_date("ts"))).scalar()
+    dates = F.filter("dates", lambda day: day.between(F.col("start_date"), F.col("end_date")))
+    return events.withColumn("dates", reported).withColumn("dates", dates)

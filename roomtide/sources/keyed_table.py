@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,11 +56,7 @@ class KeyedTable(Table):
         self.create(self._schema_of(rows))
         if self.listing().batch == batch.name:
             return
-        stored_days = {part.day for part in self.parts()}
-        written = [
-            part._replace(kind="upserts") if part.day in stored_days else part
-            for part in self._write(rows)
-        ]
+        written = [part._replace(kind="upserts") for part in self._write(rows)]
         self._commit(added=written, batch=batch.name, batch_parts=written)
         self._fold()
 
@@ -72,7 +69,8 @@ class KeyedTable(Table):
 
     def _rows_of(self, parts: Sequence[Part]) -> DataFrame:
         """Days without waiting upserts are a plain scan. In the others the last write wins."""
-        upserts = [part for part in parts if part.kind == "upserts"]
+        per_day = Counter(part.day for part in parts)
+        upserts = [part for part in parts if part.kind == "upserts" and per_day[part.day] > 1]
         changed_days = {part.day for part in upserts}
         rows = self._scan([part for part in parts if part.day not in changed_days])
         if upserts:
