@@ -82,7 +82,7 @@ def resolve_alerts(job: Job) -> None:
 @command("--warehouse")
 def deduplicate(job: Job) -> None:
     """Keep only the last version of each stored window."""
-    readings.deduplicate(job.store, job.store.table("sensor_readings").read())
+    readings.deduplicate(job.store)
 
 
 @command("--warehouse", "--after-days", "--now")

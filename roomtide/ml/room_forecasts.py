@@ -55,24 +55,7 @@ def forecast_rooms(
     its scatter around the model. For a type that no room ever reported, forecast and confidence
     are 0. The same moment always gives the same ids.
     """
-    kinds = rooms.select(
-        "room_id",
-        F.when(F.col("room_type").isin(*ROOM_TYPES), F.col("room_type"))
-        .otherwise("other")
-        .alias("room_type"),
-        F.round(F.log1p(F.greatest("capacity", F.lit(0))) - math.log(_MID_SIZE), 1).alias("size"),
-    )
-    coming = kinds.withColumn("prediction_type", F.explode(F.lit(list(PREDICTION_TYPES))))
-    coming = coming.withColumn("ts", F.explode(instants(now, math.ceil(horizon / HOUR), HOUR)))
-    age = F.greatest(F.unix_micros(instant(now)) - F.unix_micros("ts"), F.lit(0))
-    position = {
-        "weeks_ago": floor_div(age, micros(_WEEK)),
-        "weekend": is_weekend("ts"),
-        "hour": utc_hour("ts"),
-    }
-    observed = _observed_hours(readings, now).join(kinds, "room_id")
-    hours = checkpoint(union_all([observed, coming]).withColumns(position).drop("ts"))
-
+    hours = checkpoint(_room_hours(readings, rooms, now, horizon))
     actual, usual = F.col("actual"), F.col("usual")
     trust = F.count(actual) / (F.count(actual) + PRIOR_HOURS)
     usual_so_far = F.sum(F.when(actual.isNotNull(), usual))
@@ -102,6 +85,27 @@ def forecast_rooms(
     )
 
 
+def _room_hours(
+    readings: DataFrame, rooms: DataFrame, now: datetime, horizon: timedelta
+) -> DataFrame:
+    """Each room's observed and coming hours in their situation; coming ones have no ``actual``."""
+    known_type = F.when(F.col("room_type").isin(*ROOM_TYPES), F.col("room_type"))
+    size = F.log1p(F.greatest("capacity", F.lit(0))) - math.log(_MID_SIZE)
+    kinds = rooms.select(
+        "room_id", known_type.otherwise("other").alias("room_type"), F.round(size, 1).alias("size")
+    )
+    coming = kinds.withColumn("prediction_type", F.explode(F.lit(list(PREDICTION_TYPES))))
+    coming = coming.withColumn("ts", F.explode(instants(now, math.ceil(horizon / HOUR), HOUR)))
+    observed = _observed_hours(readings, now).join(kinds, "room_id")
+    age = F.greatest(F.unix_micros(instant(now)) - F.unix_micros("ts"), F.lit(0))
+    position = {
+        "weeks_ago": floor_div(age, micros(_WEEK)),
+        "weekend": is_weekend("ts"),
+        "hour": utc_hour("ts"),
+    }
+    return union_all([observed, coming]).withColumns(position).drop("ts")
+
+
 def _observed_hours(readings: DataFrame, now: datetime) -> DataFrame:
     """The mean per room, type and hour. Sensors report in bursts; a burst is one observation."""
     plausible = (F.col("avg_value") >= 0) & (F.col("avg_value") < math.inf)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.session import in_parallel, new_run_folder
 from roomtide.sources.catalog import Warehouse
+from roomtide.sources.inputs import stream_table
 from roomtide.streaming.runner import Schedule, fill_outbox, keep_table, wait_for
 
 # The moment as of which queries answer unless they are given another ``now``.
@@ -28,6 +29,14 @@ def catch_up(warehouse: Warehouse) -> Schedule:
     return Schedule(f"{warehouse.root}/checkpoints")
 
 
+def unordered_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The message log as a stream for jobs with a watermark.
+
+    Its files need not be in order of arrival. Taken as one batch, no message is behind.
+    """
+    return stream_table(spark, folder, "broker_messages", bytes_per_batch=None)
+
+
 def published(name: str, stream: DataFrame) -> DataFrame:
     """Run a stream to its end into the outbox ``name`` of a fresh warehouse, and read that."""
     warehouse = fresh_warehouse(stream.sparkSession)

@@ -11,7 +11,14 @@ from roomtide.functions.clock import as_utc
 from roomtide.plans import messages
 from roomtide.plans.room_state import sensor_states
 from roomtide.plans.windows import WINDOW, standing_alerts, window_versions
-from roomtide.queries.common import AS_OF, catch_up, fresh_warehouse, published, upserted
+from roomtide.queries.common import (
+    AS_OF,
+    catch_up,
+    fresh_warehouse,
+    published,
+    unordered_backlog,
+    upserted,
+)
 from roomtide.sources.inputs import read_table, read_tables, stream_table
 from roomtide.streaming import sensors
 from roomtide.streaming.lateness import TOLERANCE, refused_events
@@ -73,7 +80,7 @@ def late_sensor_events(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_windows_on_time(spark: SparkSession, folder: str) -> DataFrame:
     """Windows with bounded state: only punctual events count, and a retried one counts once."""
     warehouse = fresh_warehouse(spark)
-    stream = stream_table(spark, folder, "broker_messages")
+    stream = unordered_backlog(spark, folder)
     windowing = sensors.Windowing(tolerance=TOLERANCE)
     readings = windowing.readings(stream, read_table(spark, folder, "rooms"))
     wait_for(

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from roomtide.functions.clock import instant
 from roomtide.plans import nodes, sessions
 from roomtide.plans.windows import parsed_room_updates, room_updates
-from roomtide.queries.common import AS_OF, catch_up, fresh_warehouse, published, upserted
+from roomtide.queries.common import (
+    AS_OF,
+    catch_up,
+    fresh_warehouse,
+    published,
+    unordered_backlog,
+    upserted,
+)
 from roomtide.sources.inputs import read_table, read_tables, stream_table
 from roomtide.streaming.nodes import watch_nodes
 from roomtide.streaming.relay import Subscriptions, start_relay
@@ -57,7 +64,7 @@ def relay_counters(spark: SparkSession, folder: str, now: datetime = AS_OF) -> D
 def node_offline_stream(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The events sent to admins, up to now, whenever a node's heartbeat timed out."""
     warehouse = fresh_warehouse(spark)
-    watch_nodes(stream_table(spark, folder, "broker_messages"), warehouse, catch_up(warehouse), now)
+    watch_nodes(unordered_backlog(spark, folder), warehouse, catch_up(warehouse), now)
     return warehouse.outbox("node_offline").events().where(F.col("detected_at") <= instant(now))
 
 

@@ -1,4 +1,4 @@
-"""CSV files that survive a round trip: quotes, line breaks, padding and instants are kept."""
+"""CSV files that read back as written: quotes, line breaks, padding and instants are kept."""
 
 from __future__ import annotations
 

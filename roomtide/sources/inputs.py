@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from roomtide.schemas import TABLES
 from roomtide.sources.catalog import LAYOUTS, Warehouse
 
+MAX_BATCH_BYTES = 256 * 1024**3
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table with its declared schema. If ``folder`` is a warehouse, its stored table."""
@@ -31,12 +33,21 @@ def tables_by_name(spark: SparkSession, folder: str, names: Iterable[str]) -> di
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """An input table as a stream of its files, oldest first."""
+    """An input table as a stream of its files, oldest first.
+
+    A backlog is worked off in batches of limited size, so that a restart repeats little.
+    """
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # The file source takes a plain path for a folder; a pattern also matches a single file.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

@@ -71,7 +71,8 @@ class Table:
     """A stored table.
 
     With ``split_by`` the rows are stored by the UTC date of that timestamp column, which is
-    read back as ``day``.
+    read back as ``day``. Rows that are added take the table's schema: columns that they lack
+    become null, and others are left out.
     """
 
     def __init__(self, spark: SparkSession, path: str, split_by: str | None = None) -> None:
@@ -126,7 +127,7 @@ class Table:
             self._commit(schema=schema)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add the rows and return them as stored. Columns that they lack become null."""
+        """Add the rows and return them as stored."""
         self.create(self._schema_of(rows))
         written = self._write(rows)
         self._commit(added=written)
@@ -137,6 +138,13 @@ class Table:
         old, schema = self.parts(), self._schema_of(rows)
         self._commit(old, self._write(rows, schema), schema=schema)
 
+    def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows by what ``change`` makes of them. Rows added meanwhile are kept."""
+        old = self.parts()
+        rows = change(self._rows_of(old))
+        schema = self._schema_of(rows)
+        self._commit(old, self._write(rows, schema), schema=schema)
+
     def compact(self, days: Collection[str], order_by: Sequence[Column | str]) -> None:
         """Rewrite these days, sorted and tightly compressed, unless they already are."""
         if loose := {part.day for part in self.parts(days) if part.kind != "compacted"}:

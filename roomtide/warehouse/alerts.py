@@ -55,17 +55,25 @@ def apply_resolutions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     other resolve requests are quarantined as ``alert_resolutions`` with the reason.
     """
     table = warehouse.table("alerts")
-    alerts = table.read()
-    if "applied_request_id" not in alerts.columns:
-        alerts = alerts.withColumn("applied_request_id", F.lit(None).cast("bigint"))
     asked = requests.where(F.col("request_type") == "resolve.alert").select(
         "request_id", "ts", "session_id", "user_role", "target_id", "note"
     )
     by_admin = F.col("user_role") == "admin"
-    first = (
-        asked.where(by_admin)
-        .groupBy(F.lower("target_id").alias("alert_id"))
-        .agg(F.min(F.struct("ts", "request_id", "note")).alias("request"))
+    table.update(lambda alerts: _resolved(alerts, asked.where(by_admin)))
+
+    updated = table.read()
+    applied = updated.select(F.col("applied_request_id").alias("request_id"))
+    reason = F.when(by_admin, "not_found_or_already_resolved").otherwise("not_admin")
+    refused = asked.join(applied, "request_id", "left_anti").withColumn("reason", reason)
+    warehouse.quarantine("alert_resolutions", refused)
+    return updated
+
+
+def _resolved(alerts: DataFrame, requests: DataFrame) -> DataFrame:
+    if "applied_request_id" not in alerts.columns:
+        alerts = alerts.withColumn("applied_request_id", F.lit(None).cast("bigint"))
+    first = requests.groupBy(F.lower("target_id").alias("alert_id")).agg(
+        F.min(F.struct("ts", "request_id", "note")).alias("request")
     )
     closes = ~F.col("resolved") & F.col("request").isNotNull()
     closed = {
@@ -74,15 +82,8 @@ def apply_resolutions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         "resolution_note": F.col("request.note"),
         "applied_request_id": F.col("request.request_id"),
     }
-    table.replace(
+    return (
         alerts.join(first, "alert_id", "left")
         .withColumns({c: F.when(closes, value).otherwise(F.col(c)) for c, value in closed.items()})
         .select(alerts.columns)
     )
-
-    updated = table.read()
-    applied = updated.select(F.col("applied_request_id").alias("request_id"))
-    reason = F.when(by_admin, "not_found_or_already_resolved").otherwise("not_admin")
-    refused = asked.join(applied, "request_id", "left_anti").withColumn("reason", reason)
-    warehouse.quarantine("alert_resolutions", refused)
-    return updated

@@ -101,8 +101,9 @@ def delete_buildings(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         return per_room.join(rooms, "room_id")
 
     def delete(table: str, doomed: DataFrame, key: str) -> None:
-        stored = warehouse.table(table).read()
-        warehouse.table(table).replace(stored.join(doomed, key, "left_anti").select(stored.columns))
+        warehouse.table(table).update(
+            lambda rows: rows.join(doomed, key, "left_anti").select(rows.columns)
+        )
 
     figures = ["rooms_deleted", "alerts_deleted", "predictions_deleted"]
     losses = union_all(

@@ -43,9 +43,13 @@ def backfill(warehouse: Warehouse, windows: DataFrame) -> None:
         table.merge(placed.withColumn("created_at", F.current_timestamp()))
 
 
-def deduplicate(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Make the last version of each window of ``readings`` the stored table."""
-    warehouse.table("sensor_readings").replace(last_versions(readings))
+def deduplicate(warehouse: Warehouse, readings: DataFrame | None = None) -> None:
+    """Store only the last version of each window: of ``readings`` if given, else of the table."""
+    table = warehouse.table("sensor_readings")
+    if readings is None:
+        table.update(last_versions)
+    else:
+        table.replace(last_versions(readings))
 
 
 def compact(warehouse: Warehouse, now: datetime, after: timedelta = COMPACT_AFTER) -> list[str]:

@@ -20,6 +20,7 @@ from roomtide.ml.scoring import score, start_scoring
 from roomtide.ml.training import Workspace
 from roomtide.plans.predictions import accuracy
 from roomtide.queries import learning, predictions
+from roomtide.session import in_parallel
 from roomtide.sources.inputs import read_table, read_tables, stream_table
 from roomtide.streaming.runner import wait_for
 from tests.compare import assert_same_rows
@@ -106,6 +107,28 @@ def test_insights_describe_the_written_predictions(trained):
     assert expected["R² Score"] > 0.9
 
 
+def test_even_a_few_trees_explain_the_held_out_sample_rows(spark, sample):
+    report = learning.forecast_training_run(spark, sample, with_parameters({"trees": 8}))
+    assert report.count() == 15
+    explained = dict(values(report.where("metric = 'R² Score'"), "model", "value"))
+    assert set(explained) == {dataset.title for dataset in DATASETS}
+    assert min(explained.values()) >= 0.75
+
+
+def test_the_named_queries_train_the_same_model_every_time(spark, canteens, trained):
+    held_out, importances, scores, curve = in_parallel(
+        spark,
+        lambda: learning.canteen_model(spark, canteens, SMALL),
+        lambda: learning.feature_importance(spark, canteens, [SMALL]),
+        lambda: learning.saved_model_scoring(spark, canteens, SMALL),
+        lambda: learning.boosting_error_curve(spark, canteens, SMALL),
+    )
+    assert_same_rows(held_out, trained.predictions(SMALL))
+    assert_same_rows(importances, trained.importances([SMALL]))
+    assert set(values(held_out, "row_id", "predicted")) < set(values(scores, "row_id", "predicted"))
+    assert records(curve)[-1]["test_rmse"] == pytest.approx(trained.scores(SMALL).first().rmse)
+
+
 def test_importances_name_what_drives_the_target(trained):
     ranked = values(trained.importances([SMALL]), "seq", "feature", "importance")
     seqs, features, shares = zip(*ranked, strict=True)

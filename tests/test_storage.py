@@ -114,6 +114,16 @@ def test_an_upsert_during_compaction_is_kept(open_table, rows, monkeypatch):
     assert values(open_table().read(), "value") == [2, 3]
 
 
+def test_rows_appended_during_an_update_are_kept(open_table, rows):
+    def double(stored):
+        open_table().append(rows((0, "b", 5)))
+        return stored.withColumn("value", F.col("value") * 2)
+
+    open_table().replace(rows((0, "a", 1)))
+    open_table().update(double)
+    assert values(open_table().read(), "value") == [2, 5]
+
+
 def test_of_two_rewrites_of_one_day_the_slower_fails(open_table, rows, monkeypatch):
     table = open_table()
     table.replace(rows((0, "a", 1)))
