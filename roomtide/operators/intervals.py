@@ -29,6 +29,11 @@ class Measure(NamedTuple):
     merge: Callable[[str], Column]
 
 
+def earliest(rows: DataFrame, at: str) -> Column:
+    """The least time of ``rows``. A filter on it skips older history in the Parquet scan."""
+    return rows.agg(F.min(at)).scalar()
+
+
 def rows_within(
     intervals: DataFrame,
     rows: DataFrame,
@@ -42,7 +47,8 @@ def rows_within(
     touch and joined on key and period. A busy key is thereby split by time, and an interval
     meets rows outside of it only in its first and last period.
     """
-    placed = _reachable(rows, at, intervals).withColumn("_period", period_number(at, period))
+    reachable = rows.where(F.col(at) >= earliest(intervals, "since"))
+    placed = reachable.withColumn("_period", period_number(at, period))
 
     # One entry per calendar day with rows. It keeps open or absurdly long intervals short.
     stretches = (
@@ -94,8 +100,7 @@ def summarize_within(
         ]
     )
     probes = _cut_parents(intervals, levels, widths[1]).alias("probes")
-    reachable = _reachable(rows, at, intervals)
-    tiles = _tiles(reachable, key, at, measures, levels, widths[1]).alias("tiles")
+    tiles = _tiles(rows, key, at, measures, levels, widths[1]).alias("tiles")
     in_parent = [
         F.col(f"probes.{name}") == F.col(f"tiles.{name}") for name in (*key, "_width", "_parent")
     ]
@@ -125,11 +130,6 @@ def mean_within(
     )
 
 
-def _reachable(rows: DataFrame, at: str, intervals: DataFrame) -> DataFrame:
-    """Skip the history before the first interval. The filter reaches the Parquet scan."""
-    return rows.where(F.col(at) >= intervals.agg(F.min("since")).scalar())
-
-
 def _tiles(
     rows: DataFrame,
     key: Sequence[str],
@@ -147,7 +147,8 @@ def _tiles(
     on_grid = F.pmod(elapsed, F.lit(grid)) == 0
     start = elapsed - F.pmod(elapsed, width)
     return (
-        rows.select("*", F.inline(levels))
+        rows.where(F.col(at).isNotNull())
+        .select("*", F.inline(levels))
         .where(~on_grid | (width >= grid))
         .groupBy(
             *key,

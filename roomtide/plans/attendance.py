@@ -77,10 +77,11 @@ def events_against_plan(events: DataFrame, rooms: DataFrame, readings: DataFrame
 
 def holidays_against_plan(holidays: DataFrame, rooms: DataFrame, readings: DataFrame) -> DataFrame:
     """Per holiday and room type: the measured and the planned share of seats in use."""
+    holiday_dates = holidays.agg(F.collect_set("holiday_date")).scalar()
     room_days = (
         measured(readings, "occupancy")
         .withColumn("holiday_date", utc_date("ts"))
-        .join(holidays, "holiday_date", "left_semi")
+        .where(F.array_contains(holiday_dates, F.col("holiday_date")))
         .groupBy("holiday_date", "room_id")
         .agg(F.sum("avg_value").alias("persons"), F.count("*").alias("readings"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.clock import MICROSECOND, instant, shifted
 from roomtide.functions.metrics import regression_metrics
-from roomtide.operators.intervals import mean_within
+from roomtide.operators.intervals import earliest, mean_within
 from roomtide.operators.latest import DEFAULT_PAGE_SIZE, first_pages, first_per_key
 from roomtide.operators.ordering import numbered
 from roomtide.schemas import PREDICTION_TYPES
@@ -65,7 +65,8 @@ def with_actuals(predictions: DataFrame, readings: DataFrame) -> DataFrame:
         F.col("ts").alias("since"),
         shifted("valid_until", MICROSECOND).alias("until"),
     )
-    outcomes = readings.withColumnRenamed("sensor_type", "prediction_type")
+    outcomes = readings.where(F.col("ts") >= earliest(predictions, "ts"))
+    outcomes = outcomes.withColumnRenamed("sensor_type", "prediction_type")
     # Most sensor types are never forecast. A bit mask of the types that are spares their shuffle.
     type_bit = F.expr("shiftleft(1L, hash(prediction_type))")
     forecast_types = predictions.agg(F.bit_or(type_bit)).scalar()

@@ -24,7 +24,13 @@ from roomtide.functions.clock import (
     period_start,
     shifted,
 )
-from roomtide.operators.intervals import TILE_PERIODS, Measure, rows_within, summarize_within
+from roomtide.operators.intervals import (
+    TILE_PERIODS,
+    Measure,
+    earliest,
+    rows_within,
+    summarize_within,
+)
 from roomtide.operators.joins import null_safe_join, union_all
 from roomtide.operators.ordering import running
 from roomtide.plans.nodes import HEARTBEAT_TIMEOUT, offline_events
@@ -96,7 +102,7 @@ def snapshots(requests: DataFrame, readings: DataFrame) -> DataFrame:
     sensor = ["room_id", "sensor_type"]
     written = (
         readings.where(F.col("created_at").isNotNull())
-        .withColumn("at", F.greatest("created_at", asked.agg(F.min("at")).scalar()))
+        .withColumn("at", F.greatest("created_at", earliest(requests, "ts")))
         .groupBy(*sensor, "at")
         .agg(F.max(F.struct("ts", "created_at", "avg_value", "anomaly_flag")).alias("reading"))
     )
@@ -129,8 +135,9 @@ def alerts_received(requests: DataFrame, alerts: DataFrame) -> DataFrame:
         "first_alert_at": Measure(F.min("created_at"), F.min),
         "last_alert_at": Measure(F.max("created_at"), F.max),
     }
+    sent = alerts.where(F.col("created_at") >= earliest(requests, "ts"))
     received = summarize_within(
-        connected, alerts, [], "created_at", ["session_id"], measures, _ALERT_PERIODS
+        connected, sent, [], "created_at", ["session_id"], measures, _ALERT_PERIODS
     )
     everyone = sessions.join(received, "session_id", "left")
     return everyone.fillna(0, ["alerts_received", "critical_received"])

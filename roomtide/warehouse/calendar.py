@@ -16,12 +16,12 @@ _SAME_EVENT = ["event_name", "start_date"]
 
 
 def load_events(warehouse: Warehouse, events: DataFrame, terms: DataFrame) -> DataFrame:
-    """Store each valid event in ``term_events`` under every term that holds its first day.
+    """Store each valid event, and in ``term_events`` under every term that holds its first day.
 
     Events that break a rule, repeat another or lie in no term are quarantined. Returns the rows
-    that were added; loading the same events again adds none.
+    added to ``term_events``; loading the same events again adds none.
     """
-    calendar = warehouse.table("term_events")
+    calendar, stored_events = warehouse.table("term_events"), warehouse.table("calendar_events")
     days = term_days(terms).selectExpr("calendar_date AS start_date", "term_id", "term_name")
     checked = events.withColumn("reason", first_broken("event_dates", "event_factors"))
 
@@ -43,10 +43,12 @@ def load_events(warehouse: Warehouse, events: DataFrame, terms: DataFrame) -> Da
     )
     with cached(judged):
         refused = judged.where(F.col("reason").isNotNull()).select(*events.columns, "reason")
-        _, added = in_parallel(
+        accepted = judged.where(F.col("reason").isNull()).drop("reason")
+        added, *_ = in_parallel(
             warehouse.spark,
+            lambda: calendar.insert_absent(accepted),
+            lambda: stored_events.insert_absent(accepted.select(events.columns)),
             lambda: warehouse.quarantine("calendar_events", refused),
-            lambda: calendar.insert_absent(judged.where(F.col("reason").isNull()).drop("reason")),
         )
     return added
 

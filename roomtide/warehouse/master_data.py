@@ -135,7 +135,8 @@ def _load_table(warehouse: Warehouse, name: str, rows: DataFrame) -> LoadCounts:
     judged = _with_reason(warehouse, name, rows)
     accepted = judged.where(F.col("reason").isNull()).drop("reason")
     before = table.read()
-    warehouse.quarantine(name, judged.where(F.col("reason").isNotNull()))
+    if name in _LOAD_RULES:
+        warehouse.quarantine(name, judged.where(F.col("reason").isNotNull()))
     inserted = table.insert_absent(accepted)
 
     tallies = union_all(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from roomtide.functions.clock import DAY, as_utc
 from roomtide.plans.readings import last_versions
 from roomtide.schemas import READING_KEY
-from roomtide.session import cached
+from roomtide.session import cached, in_parallel
 from roomtide.sources.catalog import Warehouse
 from roomtide.sources.inputs import report_frame
 from roomtide.sources.table import DAY_COLUMN
@@ -33,15 +34,19 @@ def backfill(warehouse: Warehouse, windows: DataFrame) -> None:
     """
     table = warehouse.table("sensor_readings")
     table.create(windows.withColumn("created_at", F.current_timestamp()).schema)
-    with cached(windows):
-        homeless = windows.where(F.col("building_id").isNull())
-        warehouse.quarantine("sensor_readings", homeless.withColumn("reason", F.lit("no_building")))
-        placed = windows.where(F.col("building_id").isNotNull())
-        stored = table.read(table.days_of(placed))
-        if "origin" in stored.columns:
-            placed = _with_origin(placed, stored)
+    homeless = windows.where(F.isnull("building_id")).withColumn("reason", F.lit("no_building"))
+
+    def merge() -> None:
+        placed = windows.where(F.isnotnull("building_id"))
+        if "origin" in table.listing().schema.names:
+            placed = _with_origin(placed, table.read(table.days_of(placed)))
         table.merge(placed.withColumn("created_at", F.current_timestamp()))
 
+    with cached(windows):
+        log.info("replaying %d windows", windows.count())
+        set_aside = partial(warehouse.quarantine, "sensor_readings", homeless)
+        in_parallel(warehouse.spark, merge, set_aside)
+
 
 def deduplicate(warehouse: Warehouse, readings: DataFrame | None = None) -> None:
     """Store only the last version of each window: of ``readings`` if given, else of the table."""

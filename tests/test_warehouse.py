@@ -113,6 +113,7 @@ def test_calendar_load_explains_what_it_leaves_out(spark, warehouse):
     events += [entered("e3"), entered("e4", day=21), entered("e5", day=4)]
     assert load(*events) == ["e2"]
     assert load(*events, entered("e0")) == []
+    assert values(warehouse.table("calendar_events").read(), "event_id") == ["e2"]
     assert dict(values(warehouse.quarantined("calendar_events"), "event_id", "reason")) == {
         "e0": "double_entry",
         "e1": "event_factors",
