@@ -119,7 +119,8 @@ class Profile:
             "dataset string, day_of_week int, day_name string",
         )
         means = self._means_by(F.weekday(utc_date("ts")).alias("day_of_week"))
-        return week.join(means, ["dataset", "day_of_week"], "left").fillna({"value_count": 0})
+        key = ["dataset", "day_of_week"]
+        return week.join(means, key, "left").fillna({"value_count": 0}).orderBy(key)
 
     def hour_by_weekday(self) -> DataFrame:
         """The mean target with a row per hour of day and a column per day of the week."""

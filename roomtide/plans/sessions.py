@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import (
@@ -157,30 +157,39 @@ def monitoring_series(
     last = floor_moment(now, step)
     first = floor_moment(last - span, step)
 
-    def changes(rows: DataFrame, at: str, series: str, sign: int = 1) -> DataFrame:
+    def changes(series: str, rows: DataFrame, at: str, sign: int = 1) -> DataFrame:
         next_mark = period_start(shifted(at, step - MICROSECOND), step)
-        return (
-            rows.where(F.col(at) <= instant(last))
-            .groupBy(F.greatest(next_mark, instant(first)).alias("mark"))
-            .agg((F.count("*") * sign).alias(series))
+        return rows.where(F.col(at) <= instant(last)).select(
+            F.lit(series).alias("series"),
+            F.greatest(next_mark, instant(first)).alias("mark"),
+            F.lit(sign).alias("change"),
         )
 
+    names = ["connected_sessions", "updates_total", "alerts_total", "offline_total"]
+    every_mark = (
+        requests.sparkSession.range(1)
+        .select(F.explode(F.lit(names)).alias("series"), F.lit(0).alias("change"))
+        .withColumn("mark", F.explode(instants(first, (last - first) // step + 1, step)))
+    )
     connected = connections(requests)
-    marks = instants(first, (last - first) // step + 1, step)
-    all_changes = union_all(
-        [
-            requests.sparkSession.range(1).select(F.explode(marks).alias("mark")),
-            changes(connected, "since", "connected_sessions"),
-            changes(connected, "until", "connected_sessions", sign=-1),
-            changes(readings, "created_at", "updates_total"),
-            changes(alerts, "created_at", "alerts_total"),
-            changes(offline_events(messages, now, timeout), "detected_at", "offline_total"),
-        ]
+    all_changes = [
+        every_mark,
+        changes("connected_sessions", connected, "since"),
+        changes("connected_sessions", connected, "until", sign=-1),
+        changes("updates_total", readings, "created_at"),
+        changes("alerts_total", alerts, "created_at"),
+        changes("offline_total", offline_events(messages, now, timeout), "detected_at"),
+    ]
+    return (
+        union_all(all_changes)
+        .groupBy("series", "mark")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("total", F.sum("change").over(Window.partitionBy("series").orderBy("mark")))
+        .groupBy("mark")
+        .pivot("series", names)
+        .sum("total")
+        .orderBy("mark")
     )
-    # At most six rows per mark reach this window, whatever the size of the tables.
-    so_far = Window.orderBy("mark")
-    totals = [F.sum(name).over(so_far).alias(name) for name in all_changes.columns[1:]]
-    return all_changes.select("mark", *totals).distinct().fillna(0).orderBy("mark")
 
 
 def _turns(requests: DataFrame, *types: str) -> DataFrame:
@@ -197,7 +206,7 @@ def _by_room(turns: DataFrame, rooms: DataFrame) -> DataFrame:
     return union_all(
         [
             targeted.where(~for_building).withColumnRenamed("target_id", "room_id"),
-            targeted.where(for_building).join(members, "target_id").drop("target_id"),
+            targeted.where(for_building).distinct().join(members, "target_id").drop("target_id"),
         ]
     )
 
@@ -207,7 +216,7 @@ def _until_next(turns: DataFrame, group: Sequence[str], stop_type: str) -> DataF
     is_stop = F.col("request_type") == stop_type
     latest_first = [F.desc("turn.ts"), F.desc("turn.request_id")]
     marked = running(turns, group, latest_first, F.min, F.when(is_stop, F.col("turn")), "stop")
-    end: Column = F.least("end", "stop") if "end" in turns.columns else F.col("stop")
+    end = F.least("end", "stop") if "end" in turns.columns else F.col("stop")
     return marked.where(~is_stop).withColumn("end", end).drop("stop")
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roomtide.functions.clock import as_utc, interval_text
 from roomtide.plans.nodes import HEARTBEAT_TIMEOUT, heartbeats, offline_event
@@ -60,11 +62,22 @@ def watch_nodes(
     query = start("node_offline", events, write, paced, mode="append")
     try:
         query.processAllAvailable()
-        while schedule.every and not query.awaitTermination(PARTITION_DRIFT.seconds):
-            query.processAllAvailable()
-            tick(datetime.now(UTC))
-        if now and not schedule.every:
+        if schedule.every:
+            _tick_while_quiet(query, tick, schedule.every)
+        elif now:
             tick(now + PARTITION_DRIFT)
             query.processAllAvailable()
     finally:
         query.stop()
+
+
+def _tick_while_quiet(
+    query: StreamingQuery, tick: Callable[[datetime], None], every: timedelta
+) -> None:
+    """Until the query ends, tick whenever it has caught up and its watermark still lags."""
+    while not query.awaitTermination(every.total_seconds()):
+        moment = datetime.now(UTC)
+        query.processAllAvailable()
+        watermark = query.lastProgress and query.lastProgress.eventTime.get("watermark")
+        if not watermark or datetime.fromisoformat(watermark) < moment - 2 * PARTITION_DRIFT:
+            tick(moment)

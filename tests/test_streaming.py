@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import json
 import logging
-from datetime import date
+import time
+from concurrent.futures import ThreadPoolExecutor, wait
+from dataclasses import replace
+from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roomtide.functions.clock import MINUTE, SECOND
 from roomtide.plans import messages, nodes
 from roomtide.plans.room_state import sensor_states
 from roomtide.plans.windows import standing_alerts
@@ -186,6 +190,22 @@ def test_node_timeouts_across_batches_and_restarts(spark, tmp_path, warehouse, s
     assert_same_rows(warehouse.outbox("node_offline").events(), in_batch)
 
 
+def test_a_total_outage_is_noticed_on_a_live_stream(spark, tmp_path, warehouse, schedule):
+    add_file(tmp_path, "broker_messages", [heartbeat("last", datetime.now(UTC) - 20 * MINUTE)])
+    live = replace(schedule, every=SECOND)
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(watch_nodes, file_by_file(spark, tmp_path), warehouse, live)
+        deadline = time.monotonic() + 120
+        while not any(Path(warehouse.root).glob("outboxes/*/stream=*/batch=*")):
+            if wait([watching], timeout=0.2).done or time.monotonic() > deadline:
+                break
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        watching.result()
+    assert values(warehouse.outbox("node_offline").events(), "node_id") == ["last"]
+
+
 def test_relay_delivers_once_despite_a_crash(spark, awkward, warehouse, schedule, crash):
     subscriptions = Subscriptions(partial(read_table, spark, awkward))
     stream = file_by_file(spark, awkward, "sensor_readings")
