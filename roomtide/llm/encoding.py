@@ -25,12 +25,12 @@ class Encoder:
         self._tokenizer.no_padding()
         self._at_spaces = pieces.splits_at_spaces(parsed)
         self._token_bytes = _token_bytes(parsed) if self._at_spaces else None
-        self._cache = pieces.PieceCache(self._encode_pieces)
+        self._cache = pieces.PieceCache(pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids."""
         cut, bounds = pieces.cut_into_pieces(texts, self._at_spaces)
-        encoded = self._cache.values_of(cut)
+        encoded = self._cache.values_of(cut, self._encode_pieces)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[bounds]
 
     def _encode_pieces(self, new: pa.Array) -> pa.ListArray:

@@ -76,18 +76,17 @@ def cut_into_pieces(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndar
 
 
 class PieceCache:
-    """Remembers what ``compute`` gives for pieces, up to ``CACHE_BYTES``.
+    """Remembers a value for each piece, up to ``CACHE_BYTES``.
 
     Frequent pieces turn up early, so a full cache simply admits no more.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array]) -> None:
-        self._compute = compute
+    def __init__(self, value_type: pa.DataType) -> None:
         self._pieces = pa.array([], pa.large_binary())
-        self._values = compute(self._pieces)
+        self._values = pa.array([], value_type)
 
-    def values_of(self, pieces: pa.Array) -> pa.Array:
-        """The value of each piece."""
+    def values_of(self, pieces: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The value of each piece. ``compute`` is given the distinct ones that are new."""
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary
         met = pc.index_in(self._pieces, distinct).fill_null(len(distinct)).to_numpy()
@@ -96,7 +95,7 @@ class PieceCache:
         unknown = np.flatnonzero(slots[:-1] < 0)
         slots[unknown] = len(met) + np.arange(len(unknown))
         new = distinct.take(unknown)
-        values = pa.concat_arrays([self._values, self._compute(new)])
+        values = pa.concat_arrays([self._values, compute(new)])
         if self._pieces.nbytes + new.nbytes + values.nbytes <= CACHE_BYTES:
             self._pieces, self._values = pa.concat_arrays([self._pieces, new]), values
         return values.take(slots[:-1]).take(coded.indices)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -18,6 +19,8 @@ from tokenizers import Tokenizer
 from roomtide.llm import arrays, pieces
 from roomtide.llm.tasks import Columns, chunks, map_batches
 
+_REMEMBERED_WORDS = 1 << 18
+
 
 def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Per row, whatever its id: ``doc_id``, its UTF-8 ``n_bytes`` and its ``n_tokens``.
@@ -80,20 +83,27 @@ class TokenCounter:
         parsed = json.loads(definition)
         model = parsed["model"]
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
-        self._word_end = model.get("end_of_word_suffix") or ""
+        ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
+        word_end = model.get("end_of_word_suffix") or ""
+
+        # Pieces that differ in case or punctuation still share their words.
+        @lru_cache(_REMEMBERED_WORDS)
+        def count_word(word: str) -> int:
+            return len(word) - count_merges([*word[:-1], word[-1] + word_end], ranks)
+
+        self._count_word = count_word
         front = Tokenizer.from_str(json.dumps(parsed | {"model": model | {"vocab": {}, "merges": []}}))
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
         self._split = front.pre_tokenizer.pre_tokenize_str
         added = sorted((token["content"] for token in parsed["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self._at_spaces = pieces.splits_at_spaces(parsed)
-        self._cache = pieces.PieceCache(self._count_pieces)
+        self._cache = pieces.PieceCache(pa.int32())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         cut, bounds = pieces.cut_into_pieces(texts, self._at_spaces)
-        return arrays.sums(self._cache.values_of(cut).to_numpy(), bounds)
+        return arrays.sums(self._cache.values_of(cut, self._count_pieces).to_numpy(), bounds)
 
     def _count_pieces(self, new: pa.Array) -> pa.Array:
         return pa.array(map(self._count_piece, new.cast(pa.large_string()).to_pylist()), pa.int32())
@@ -103,9 +113,7 @@ class TokenCounter:
         tokens = len(between_specials) - 1
         for plain in between_specials:
             for word, _ in self._split(self._normalize(plain)):
-                symbols = list(word)
-                symbols[-1] += self._word_end
-                tokens += len(symbols) - count_merges(symbols, self._ranks)
+                tokens += self._count_word(word)
         return tokens
 
 
