@@ -98,4 +98,6 @@ class PieceCache:
         values = pa.concat_arrays([self._values, compute(new)])
         if self._pieces.nbytes + new.nbytes + values.nbytes <= CACHE_BYTES:
             self._pieces, self._values = pa.concat_arrays([self._pieces, new]), values
+        # Arrow would otherwise hold on to the memory of every outgrown cache.
+        pa.default_memory_pool().release_unused()
         return values.take(slots[:-1]).take(coded.indices)

@@ -10,14 +10,18 @@ from roomtide.sources.folder import Folder
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
-# Once a table is written, nothing reads the shuffle files that led to it again.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    # Once a table is written, nothing reads the shuffle files that led to it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way into a Python task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stored(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new Parquet folder and read them from there."""
     spark = rows.sparkSession
-    with configured(spark, _RELEASE_SHUFFLES):
+    with configured(spark, _WRITE_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
