@@ -15,13 +15,15 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
-# The widest epoch milliseconds that fit a timestamp, less a margin for rounding up to a window.
-_MAX_EPOCH_MILLIS = 9_223_000_000_000_000
-END_OF_TIME_MICROS = _MAX_EPOCH_MILLIS * 1000
+# The widest epoch milliseconds that fit a timestamp.
+_MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
+# Some years short of that, so that an instant can still be rounded to a window or a day.
+END_OF_TIME_MICROS = 9_223_000_000_000_000_000
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -114,11 +116,11 @@ def is_weekend(ts: Column | str) -> Column:
     return F.weekday(utc_date(ts)) >= 5
 
 
-def iso_text(ts: Column | str) -> Column:
-    """``ts`` as ISO 8601 text in UTC, with microseconds."""
+def utc_text(ts: Column | str, pattern: str) -> Column:
+    """``ts`` as text in UTC."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
-    return F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
+    return F.date_format(wall_clock, pattern)
 
 
 def seconds_before(time_text: Column, inclusive: bool = False) -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomtide.functions.clock import DAY, WEEK
 from roomtide.schemas import READING_KEY
 from roomtide.sources.keyed_table import KeyedTable
 from roomtide.sources.outbox import Outbox
@@ -14,10 +16,11 @@ from roomtide.sources.versions import Versions
 
 
 class Layout(NamedTuple):
-    """A table's key, and the timestamp by whose date it is split, if any."""
+    """A table's key, and the timestamp by which it is split into periods of days, if any."""
 
     key: tuple[str, ...]
     split_by: str | None = None
+    period: timedelta = DAY
 
 
 LAYOUTS = {
@@ -27,14 +30,18 @@ LAYOUTS = {
     "public_holidays": Layout(("holiday_date",)),
     "calendar_events": Layout(("event_id",)),
     "term_events": Layout(("event_id", "term_id")),
-    "alerts": Layout(("alert_id",)),
-    "ml_predictions": Layout(("prediction_id",)),
+    "alerts": Layout(("alert_id",), "triggered_at", WEEK),
+    "ml_predictions": Layout(("prediction_id",), "ts"),
     "deleted_buildings": Layout(("building_id",)),
     "sensor_readings": Layout(READING_KEY, "ts"),
-    "window_verdicts": Layout(READING_KEY, "ts"),
+    "window_totals": Layout(("stream", *READING_KEY), "ts"),
+    "hourly_readings": Layout(("room_id", "hour_start", "sensor_type"), "hour_start"),
     "room_state": Layout(("key",)),
     "room_hourly_occupancy": Layout(("room_id", "hour_start"), "hour_start"),
     "node_reports": Layout(("node_id",)),
+    "node_rooms": Layout(("node_id",)),
+    "followings": Layout(("session_id",)),
+    "admin_connections": Layout(("session_id",)),
     "ingest_counters": Layout(("topic", "topic_partition", "minute_start"), "minute_start"),
     "active_sensors": Layout(("sensor_type", "period_start"), "period_start"),
 }

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def messages_from_records(records: DataFrame) -> DataFrame:
-    """Kafka records in the shape of the message log, which every streaming job takes."""
+def messages_from_records(records: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """Kafka records of these topics in the shape of the message log, which every stream takes.
+
+    ``message_id`` rises with the offset, and is unique for up to 4,096 partitions of a topic.
+    """
+    topic = F.array_position(F.lit(sorted(topics)), F.col("topic")) - 1
+    message_id = (F.col("offset") * len(topics) + topic) * 4096 + F.col("partition")
     return records.select(
-        F.xxhash64("topic", "partition", "offset").alias("message_id"),
+        message_id.alias("message_id"),
         "topic",
         F.col("partition").alias("topic_partition"),
         F.col("key").cast("string").alias("msg_key"),
@@ -36,7 +41,8 @@ def stream_kafka(
         "minPartitions": str(spark.sparkContext.defaultParallelism),
         **(options or {}),
     }
-    return messages_from_records(spark.readStream.format("kafka").options(**settings).load())
+    records = spark.readStream.format("kafka").options(**settings).load()
+    return messages_from_records(records, topics)
 
 
 def forward_to_kafka(

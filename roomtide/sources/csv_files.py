@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -9,7 +11,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from roomtide.functions.clock import ISO_FORMAT
 from roomtide.functions.values import number_or_null, text_or_null
 
-# Cells may hold line breaks, so a file cannot be split for reading and has to stay small.
+# A file whose cells hold line breaks cannot be split for reading, so files stay small.
 MAX_ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {
@@ -28,16 +30,25 @@ def write_csv(rows: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files whose header must match ``schema``.
+def read_cells(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
+    """CSV files as text under their header, which must match ``names`` if those are given.
 
-    The missing-value tokens, and cells that don't fit their column's type, become null. Spark's
-    reader knows only one token, so the cells are read as text and converted here.
+    The missing-value tokens become null; Spark's reader knows only one. Dots in column names
+    become underscores. A large file is read by many tasks, unless a cell holds a line break.
     """
-    as_text = StructType([StructField(column.name, StringType()) for column in schema])
-    reader = spark.read.schema(as_text).options(**_DIALECT, multiLine=True, enforceSchema=False)
-    typed = [text_or_null(F.col(c.name)).try_cast(c.dataType).alias(c.name) for c in schema]
-    return reader.csv(path).select(typed)
+    unclosed = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    reader = spark.read.options(**_DIALECT, multiLine=not unclosed.isEmpty(), enforceSchema=False)
+    if names:
+        reader = reader.schema(StructType([StructField(name, StringType()) for name in names]))
+    cells = reader.csv(path)
+    cells = cells.toDF(*[name.replace(".", "_") for name in cells.columns])
+    return cells.select([text_or_null(F.col(name)).alias(name) for name in cells.columns])
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """``read_cells`` with declared types. A cell that doesn't fit its type becomes null."""
+    typed = [F.col(column.name).try_cast(column.dataType) for column in schema]
+    return read_cells(spark, path, schema.names).select(typed)
 
 
 def missing_as_null(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,10 +45,6 @@ class Folder:
         entries = self._files.globStatus(self._locate(f"{name}/*"))
         return f"{name}/{entries[-1].getPath().getName()}" if entries else None
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._files.getContentSummary(self._locate(name)).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))
@@ -63,14 +61,27 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.publish(draft, name)
+        try:
+            self.publish(draft, name)
+        finally:
+            self.remove(draft)
 
     def publish(self, draft: str, name: str) -> None:
-        """Give a finished draft its final name, which must be unused."""
-        target = self._locate(name)
+        """Give a finished draft its final name. Of several jobs that try, only one succeeds."""
+        source, target = self._locate(draft), self._locate(name)
         self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._locate(draft), target):
-            raise FileExistsError(f"could not publish {self.path(name)}: is another job writing?")
+        if self._files.getScheme() == "file":
+            _move_exclusively(*[self._files.pathToFile(end).getPath() for end in (source, target)])
+        elif self._files.exists(target) or not self._files.rename(source, target):
+            error = FileExistsError if self._files.exists(target) else OSError
+            raise error(f"could not publish {self.path(name)}")
+
+    def stamp_in_order(self, name: str) -> None:
+        """Date a subfolder's files in name order, because streams take the oldest first."""
+        millis = 0
+        for entry in sorted(self.names(name), key=lambda entry: (len(entry), entry)):
+            millis = max(millis + 1, time.time_ns() // 1_000_000)
+            self._files.setTimes(self._locate(f"{name}/{entry}"), millis, -1)
 
     def remove(self, name: str) -> None:
         """Delete a file or folder. Callers pass only what they wrote themselves in this run."""
@@ -78,3 +89,11 @@ class Folder:
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))
+
+
+def _move_exclusively(source: str, target: str) -> None:
+    """On a mounted file system a rename replaces a file, though not a folder that has content."""
+    if os.path.isdir(source):
+        os.rename(source, target)
+    else:
+        os.link(source, target)

@@ -12,13 +12,16 @@ from pyspark.sql.types import StructType
 from roomtide.schemas import TABLES
 from roomtide.sources.catalog import LAYOUTS, Warehouse
 
-MAX_BATCH_BYTES = 256 * 1024**3
+
+def is_stored(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``folder`` is a warehouse that has this table."""
+    return name in LAYOUTS and Warehouse(spark, folder).table(name).exists()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table with its declared schema. If ``folder`` is a warehouse, its stored table."""
-    if name in LAYOUTS and (stored := Warehouse(spark, folder).table(name)).exists():
-        return stored.read()
+    if is_stored(spark, folder, name):
+        return Warehouse(spark, folder).table(name).read()
     return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
@@ -33,21 +36,17 @@ def tables_by_name(spark: SparkSession, folder: str, names: Iterable[str]) -> di
 
 
 def stream_table(
-    spark: SparkSession,
-    folder: str,
-    name: str,
-    files_per_batch: int | None = None,
-    bytes_per_batch: int | None = MAX_BATCH_BYTES,
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, oldest first.
 
-    A backlog is worked off in batches of limited size, so that a restart repeats little.
+    Rows come in no particular order; jobs that need one read an ``OrderedLog``.
     """
+    if is_stored(spark, folder, name):
+        raise ValueError(f"{name} in {folder} is a warehouse table, whose rows change; follow it")
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    elif bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # The file source takes a plain path for a folder; a pattern also matches a single file.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

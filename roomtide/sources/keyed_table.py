@@ -1,25 +1,35 @@
-"""Tables with a key: insert what is absent, merge in batch, or upsert from a stream."""
+"""Tables with a key: insert what is absent, merge in batch, or upsert from a stream.
+
+An upsert is one Parquet append, and reading takes the latest rows of each key. ``consolidate``
+stores that result, and is run as a job of its own.
+"""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roomtide.functions.clock import DAY
 from roomtide.operators.joins import null_safe_join
 from roomtide.operators.latest import first_per_key
 from roomtide.session import cached
 from roomtide.sources.outbox import Batch
-from roomtide.sources.table import COMMIT_COLUMN, Part, Table
+from roomtide.sources.table import COMMIT_COLUMN, DAY_COLUMN, Part, Table, starts_over
 
-# Upserts wait beside the rows that they change until there are this many.
-FOLD_AFTER = 16
+# A filter with a range for each of more days than this would cost more than it skips.
+_MAX_TIME_RANGES = 32
 
 
 class KeyedTable(Table):
-    """A stored table whose rows are matched on the ``key`` columns; null equals null."""
+    """A stored table whose rows are matched on the ``key`` columns; null equals null.
+
+    In a split table, all versions of a row must belong to the same day.
+    """
 
     def __init__(
         self,
@@ -27,82 +37,99 @@ class KeyedTable(Table):
         path: str,
         key: Sequence[str],
         split_by: str | None = None,
-        fold_after: int = FOLD_AFTER,
+        period: timedelta = DAY,
     ) -> None:
-        if split_by and split_by not in key:
-            raise ValueError("a keyed table can only be split by one of its key columns")
-        super().__init__(spark, path, split_by)
+        super().__init__(spark, path, split_by, period)
         self.key = list(key)
-        self.fold_after = fold_after
 
-    def insert_absent(self, rows: DataFrame) -> DataFrame:
-        """Add one row for each key that the table lacks, and return the added rows."""
-        offered = first_per_key(rows, self.key, rows.columns).drop("seq")
-        return self.append(self._without(offered, self.read()) if self.parts() else offered)
+    @starts_over
+    def insert_absent(self, rows: DataFrame, days: Collection[str] | None = None) -> DataFrame:
+        """Add one row for each key that the table lacks, and return the added rows.
+
+        ``days`` may name the only days in which these keys could be stored.
+        """
+        seen, offered = self.parts(), first_per_key(rows, self.key, rows.columns).drop("seq")
+        if stored := [part for part in seen if days is None or part.day in days]:
+            offered = self.without(offered, self._scan(stored))
+        written = self._write(offered)
+        self._commit(added=written, seen=seen)
+        return self._rows_of(written)
 
     def merge(self, rows: DataFrame) -> None:
-        """Let each row replace all stored rows of its key. Only the rows' days are rewritten."""
-        self.create(self._schema_of(rows))
+        """Let each row replace all stored rows of its key. Other days stay as they are."""
+
+        def affected(stored: DataFrame) -> DataFrame:
+            if self.split_by in (None, *self.key):
+                return rows
+            replaced = null_safe_join(stored, rows.select(self.key), self.key, "left_semi")
+            return replaced.select(self.split_by).union(rows.select(self.split_by))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return self.without(stored, rows).union(rows.to(stored.schema))
+
+        if not self.exists():
+            self.create(self._schema_of(rows))
         with cached(rows):
-            old = self.parts(self.days_of(rows) if self.split_by else None)
-            kept = self._without(self._rows_of(old), rows)
-            self._commit(old, self._write(kept.unionByName(rows, allowMissingColumns=True)))
+            self.update(merged, affected)
+
+    def has(self, batch: Batch) -> bool:
+        """Whether a micro-batch was already upserted, before its stream restarted."""
+        return self.listing().batches.get(batch.stream, -1) >= batch.number
 
-    def upsert(self, rows: DataFrame, batch: Batch) -> None:
-        """Like ``merge``, for a micro-batch that holds each key once: only its rows are written.
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame | None:
+        """Like ``merge``, but only the rows themselves are written. Returns them as stored.
 
-        A batch that is offered again after a restart changes nothing.
+        A ``batch`` that is offered again changes nothing, and gives None.
         """
-        self.create(self._schema_of(rows))
-        if self.listing().batch == batch.name:
-            return
-        written = [part._replace(kind="upserts") for part in self._write(rows)]
-        self._commit(added=written, batch=batch.name, batch_parts=written)
-        self._fold()
-
-    def last_upsert(self) -> DataFrame:
-        """The rows of the last micro-batch, as it first wrote them."""
-        return self._scan(self.listing().batch_parts).drop(COMMIT_COLUMN)
-
-    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        if batch and self.has(batch):
+            return None
+        written = self._write(rows, kind="upserts")
+        self._commit(added=written, batch=batch)
+        return self._rows_of(written)
+
+    @starts_over
+    def consolidate(self, min_parts: int = 2) -> None:
+        """Rewrite each day of this many parts as one. Streams can go on meanwhile."""
+        per_day = Counter(part.day for part in self.parts())
+        if old := self.parts({day for day, count in per_day.items() if count >= min_parts}):
+            self._commit(old, self._write(self._rows_of(old)))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows from the first to the last time that ``rows`` have on each day.
+
+        Other days stay unread, and the Parquet scan skips the other times of a day.
+        """
+        if not self.split_by:
+            return self.read()
+        at, elapsed = F.col(self.split_by), F.unix_micros(self.split_by)
+        per_day = rows.groupBy(self._day().cast("string").alias(DAY_COLUMN))
+        spans = per_day.agg(F.min(elapsed), F.max(elapsed))
+        spans = spans.where(F.col(DAY_COLUMN).isin(self.days())).collect()
+        stored = self.read({day for day, _, _ in spans})
+        if len(spans) > _MAX_TIME_RANGES:
+            return stored
+        ranges = [
+            at.between(*[F.timestamp_micros(F.lit(end)) for end in ends]) for _, *ends in spans
+        ]
+        return stored.where(reduce(lambda one, other: one | other, ranges, F.lit(False)))
+
+    def without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """The ``rows`` whose key none of the ``others`` has."""
         return null_safe_join(rows, others.select(self.key), self.key, "left_anti")
 
     def _rows_of(self, parts: Sequence[Part]) -> DataFrame:
-        """Days without waiting upserts are a plain scan. In the others the last write wins."""
+        """Days without waiting upserts are a plain scan. In the others the last upsert wins."""
         per_day = Counter(part.day for part in parts)
-        upserts = [part for part in parts if part.kind == "upserts" and per_day[part.day] > 1]
-        changed_days = {part.day for part in upserts}
-        rows = self._scan([part for part in parts if part.day not in changed_days])
-        if upserts:
-            newer = first_per_key(self._scan(upserts), self.key, [F.desc(COMMIT_COLUMN)])
-            older = self._scan([p for p in parts if p.day in changed_days and p.kind != "upserts"])
-            rows = rows.unionByName(self._without(older, newer)).unionByName(newer.drop("seq"))
+        revised = {part.day for part in parts if part.kind == "upserts" and per_day[part.day] > 1}
+        rows = self._scan([part for part in parts if part.day not in revised])
+        if revised:
+            versions = self._scan([part for part in parts if part.day in revised])
+            latest = versions.withColumn("_age", self._age()).where("_age = 1").drop("_age")
+            rows = rows.union(latest)
         return rows.drop(COMMIT_COLUMN)
 
-    def _fold(self) -> None:
-        """Combine the upserts that have piled up, so that readers open few folders."""
-        by_day: dict[str | None, list[Part]] = {}
-        for part in self.parts():
-            by_day.setdefault(part.day, []).append(part)
-        chosen = {day: self._worth_folding(parts) for day, parts in by_day.items()}
-        if old := [part for parts in chosen.values() for part in parts]:
-            folded = [
-                part if chosen[part.day] == by_day[part.day] else part._replace(kind="upserts")
-                for part in self._write(self._rows_of(old))
-            ]
-            self._commit(old, folded)
-
-    def _worth_folding(self, parts: list[Part]) -> list[Part]:
-        """Of one day, all but the old parts that outweigh everything written after them.
-
-        A large day is thereby rewritten only when it has doubled, not every few batches.
-        """
-        upserts = [part for part in parts if part.kind == "upserts"]
-        if len(upserts) < self.fold_after:
-            return []
-        size = {part: self._folder.size(part.folder) for part in parts}
-        if 2 * sum(size[part] for part in upserts) >= sum(size.values()):
-            return parts
-        while len(upserts) > 2 and size[upserts[0]] > sum(size[part] for part in upserts[1:]):
-            upserts = upserts[1:]
-        return upserts
+    def _age(self) -> Column:
+        # A rewrite takes in all upserts that it sees, so any that are left are newer than it.
+        upsert = F.when(F.col(COMMIT_COLUMN).startswith("upserts"), F.col(COMMIT_COLUMN))
+        same_row = Window.partitionBy(*self.key, *([DAY_COLUMN] if self.split_by else []))
+        return F.rank().over(same_row.orderBy(upsert.desc_nulls_last()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,15 +36,21 @@ class Outbox:
     def create(self, schema: StructType) -> None:
         """Record the events' schema, so that consumers can start before the first event."""
         if not self._folder.exists(_SCHEMA_FILE):
-            self._folder.write_text(_SCHEMA_FILE, schema.json())
+            with suppress(FileExistsError):
+                self._folder.write_text(_SCHEMA_FILE, schema.json())
 
-    def publish(self, events: DataFrame, batch: Batch) -> bool:
-        """Add a micro-batch's events. False if they were added before the stream restarted."""
+    def publish(self, events: DataFrame, batch: Batch, in_order: bool = False) -> bool:
+        """Add a micro-batch's events. False if they were added before the stream restarted.
+
+        With ``in_order``, followers get the partitions of ``events`` one after the other.
+        """
         self.create(events.schema)
         if self._folder.exists(batch.name):
             return False
         draft = f"_draft-{uuid.uuid4().hex}"
         events.write.parquet(self._folder.path(draft))
+        if in_order:
+            self._folder.stamp_in_order(draft)
         self._folder.publish(draft, batch.name)
         return True
 
@@ -55,9 +62,11 @@ class Outbox:
         """All events so far, as they were published."""
         return self.read().drop("stream", "batch")
 
-    def follow(self) -> DataFrame:
+    def follow(self, files_per_batch: int | None = None) -> DataFrame:
         """The events as a stream, for a consumer or for forwarding to a broker."""
-        return self.spark.readStream.schema(self._schema()).parquet(self._folder.root)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        reader = self.spark.readStream.schema(self._schema()).options(**limit)
+        return reader.parquet(self._folder.root)
 
     def _schema(self) -> StructType:
         declared = StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA_FILE)))

@@ -2,32 +2,51 @@
 
 Spark's overwrite modes delete before they write, so a lost job can leave half a table. Here a
 change writes new Parquet folders and then publishes a numbered list of the live ones. Readers
-see the table before or after it, and an interrupted job leaves it as it was.
+see the table before or after it, and an interrupted job leaves it as it was. Only one job can
+publish a number, so jobs that run side by side lose none of each other's changes.
 """
 
 from __future__ import annotations
 
 import json
-import time
 import uuid
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from datetime import date, timedelta
+from functools import wraps
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomtide.functions.clock import HOUR, utc_date
+from roomtide.functions.clock import DAY, period_start, utc_date
 from roomtide.operators.ordering import sorted_evenly
 from roomtide.sources.folder import Folder
+from roomtide.sources.outbox import Batch
 
 DAY_COLUMN = "day"
 COMMIT_COLUMN = "commit"
 MAX_ROWS_PER_FILE = 10_000_000
-# How long a replaced folder stays, for readers that started before the change.
-READER_GRACE = HOUR
+MAX_ATTEMPTS = 5
+
+
+class Conflict(RuntimeError):
+    """Another job changed rows from which this one had worked out its own change."""
+
+
+def starts_over(change: Callable) -> Callable:
+    """Let a change that meets a ``Conflict`` begin again, from the table as it then is."""
+
+    @wraps(change)
+    def attempts(*arguments, **keywords):
+        for _ in range(MAX_ATTEMPTS - 1):
+            with suppress(Conflict):
+                return change(*arguments, **keywords)
+        return change(*arguments, **keywords)
+
+    return attempts
 
 
 class Part(NamedTuple):
@@ -35,67 +54,62 @@ class Part(NamedTuple):
 
     folder: str
     day: str | None
-    kind: str = "rows"
+    kind: str
 
 
 class Listing(NamedTuple):
-    """One version of a table, with the last micro-batch applied and the parts that it wrote."""
+    """One version of a table, with the last micro-batch that each stream has added to it."""
 
     version: int = 0
     schema: StructType | None = None
     parts: Sequence[Part] = ()
-    batch: str | None = None
-    batch_parts: Sequence[Part] = ()
+    batches: Mapping[str, int] = {}
 
     def to_json(self) -> str:
         return json.dumps(self._replace(schema=self.schema.jsonValue())._asdict())
 
     @classmethod
     def from_json(cls, text: str) -> Listing:
-        stored = cls(**json.loads(text))
-        return stored._replace(
-            schema=StructType.fromJson(stored.schema),
-            parts=[Part(*part) for part in stored.parts],
-            batch_parts=[Part(*part) for part in stored.batch_parts],
-        )
-
-    def folders(self) -> set[str]:
-        return {part.folder for part in (*self.parts, *self.batch_parts)}
-
-
-def _listing_name(version: int) -> str:
-    return f"versions/{version:012d}.json"
+        stored = json.loads(text)
+        schema, parts = StructType.fromJson(stored["schema"]), [Part(*p) for p in stored["parts"]]
+        return cls(stored["version"], schema, parts, stored["batches"])
 
 
 class Table:
     """A stored table.
 
-    With ``split_by`` the rows are stored by the UTC date of that timestamp column, which is
-    read back as ``day``. Rows that are added take the table's schema: columns that they lack
-    become null, and others are left out.
+    With ``split_by`` the rows are stored by the ``period`` of whole UTC days that holds that
+    timestamp column; its first date is read back as ``day``. Rows that are added take the table's
+    schema: columns that they lack become null, and others are left out.
     """
 
-    def __init__(self, spark: SparkSession, path: str, split_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, split_by: str | None = None, period: timedelta = DAY
+    ) -> None:
         self.spark = spark
         self.split_by = split_by
+        self.period = period
         self._folder = Folder(spark, path)
         self._known = Listing()
-        # What this object wrote and published, and since when some of it is no longer live.
         self._own: set[str] = set()
-        self._retired: dict[str, float] = {}
 
     def listing(self) -> Listing:
         """The current version; version 0 if nothing was ever written."""
-        newest = self._folder.last_name("versions")
-        if newest and newest != _listing_name(self._known.version):
-            self._known = Listing.from_json(self._folder.read_text(newest))
-        return self._known
+        known = self._known
+        version = known.version
+        if not version and (newest := self._folder.last_name("versions")):
+            version = int(newest.removeprefix("versions/").removesuffix(".json"))
+        while self._folder.exists(_listing_name(version + 1)):
+            version += 1
+        if version != known.version:
+            known = self._known = self._listing_at(version)
+        return known
 
     def exists(self) -> bool:
         """Whether the table was created, with or without rows."""
         return self.listing().version > 0
 
-    def parts(self, days: Collection[str] | None = None) -> list[Part]:
+    def parts(self, days: Collection[str | None] | None = None) -> list[Part]:
         """The live folders, oldest first, optionally of some days only."""
         return [part for part in self.listing().parts if days is None or part.day in days]
 
@@ -112,23 +126,37 @@ class Table:
         folders = (path.split("/")[-2] for path in self._scan(self.parts()).inputFiles())
         return Counter(name.removeprefix(f"{DAY_COLUMN}=") for name in folders)
 
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """The days to which ``rows`` belong, so that a job can leave all others unread."""
-        dates = rows.select(utc_date(self.split_by).alias(DAY_COLUMN)).distinct()
+    def days_of(self, rows: DataFrame) -> set[str | None]:
+        """The days to which ``rows`` belong, so that a job can leave all others alone.
+
+        None stands for rows without a time, and for all rows of a table that is not split.
+        """
+        dates = rows.select(self._day().alias(DAY_COLUMN)).distinct()
         return {day for (day,) in dates.select(F.col(DAY_COLUMN).cast("string")).collect()}
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
+    def read(self, days: Collection[str | None] | None = None) -> DataFrame:
         """The current rows, optionally of some days only. Later changes don't affect the frame."""
         return self._rows_of(self.parts(days))
 
+    def follow(self) -> DataFrame:
+        """A stream with the ``version`` of every change; see ``written_in``."""
+        reader = self.spark.readStream.schema("version long")
+        return reader.json(self._folder.path("versions"))
+
+    def written_in(self, first: int, last: int) -> DataFrame:
+        """The rows that the versions from ``first`` to ``last`` added or wrote anew."""
+        before = set(self._listing_at(first - 1).parts)
+        added = [part for part in self._listing_at(last).parts if part not in before]
+        return self._scan(added).drop(COMMIT_COLUMN)
+
     def create(self, schema: StructType) -> None:
-        """Create the table, empty and with this schema, unless it exists."""
-        if not self.exists():
-            self._commit(schema=schema)
+        """Make sure that the table exists and has these columns; stored rows lack new ones."""
+        stored = self.listing().schema
+        if stored is None or set(schema.names) - set(stored.names):
+            self._commit(schema=_widened(stored, schema))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows and return them as stored."""
-        self.create(self._schema_of(rows))
         written = self._write(rows)
         self._commit(added=written)
         return self._rows_of(written)
@@ -138,43 +166,64 @@ class Table:
         old, schema = self.parts(), self._schema_of(rows)
         self._commit(old, self._write(rows, schema), schema=schema)
 
-    def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows by what ``change`` makes of them. Rows added meanwhile are kept."""
-        old = self.parts()
-        rows = change(self._rows_of(old))
-        schema = self._schema_of(rows)
-        self._commit(old, self._write(rows, schema), schema=schema)
+    @starts_over
+    def update(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        affected: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Replace the rows by what ``change`` makes of them. Rows added meanwhile are kept.
 
+        Given the stored rows, ``affected`` names those that change or are to be added. Only their
+        days are then read and rewritten, and nothing at all if there are none.
+        """
+        days = self.days_of(affected(self.read())) if affected else None
+        if days is None or days:
+            old = self.parts(days)
+            rows = change(self._rows_of(old))
+            schema = _widened(self.listing().schema, self._schema_of(rows))
+            self._commit(old, self._write(rows, schema), schema=schema)
+
+    @starts_over
     def compact(self, days: Collection[str], order_by: Sequence[Column | str]) -> None:
         """Rewrite these days, sorted and tightly compressed, unless they already are."""
         if loose := {part.day for part in self.parts(days) if part.kind != "compacted"}:
             old = self.parts(loose)
-            self._commit(old, self._write(self._rows_of(old), order_by=order_by))
+            self._commit(old, self._write(self._rows_of(old), kind="compacted", order_by=order_by))
 
+    @starts_over
     def drop_days(self, days: Collection[str]) -> None:
         """Remove whole days from the table without touching the others."""
         if old := self.parts(days):
             self._commit(old)
 
-    def purge(self, grace: timedelta = READER_GRACE) -> None:
-        """Delete what this object wrote itself and what has not been live for ``grace``."""
-        current, now = self.listing(), time.monotonic()
-        live = {_listing_name(current.version), *current.folders()}
-        for name in self._own - live:
-            if self._retired.setdefault(name, now) <= now - grace.total_seconds():
-                self._folder.remove(name)
-                self._own.remove(name)
-                del self._retired[name]
+    def purge(self) -> None:
+        """Delete the folders that this object wrote itself and that are no longer live.
+
+        Nothing else ever deletes data. Call it only when no reader has an older version open.
+        """
+        for folder in self._own - {part.folder for part in self.parts()}:
+            self._folder.remove(folder)
+            self._own.remove(folder)
 
     def unused_paths(self) -> list[str]:
         """Folders that the table no longer needs, for the storage owner to reclaim.
 
         Ask while no job is writing: an unfinished write looks the same as an abandoned one.
         """
-        live = self.listing().folders()
+        live = {part.folder for part in self.parts()}
         found = (part for name in self._folder.names("data") for part in self._parts_in(name))
         return [self._folder.path(part.folder) for part in found if part.folder not in live]
 
+    def _listing_at(self, version: int) -> Listing:
+        if not version:
+            return Listing()
+        return Listing.from_json(self._folder.read_text(_listing_name(version)))
+
+    def _day(self) -> Column:
+        at = F.col(self.split_by) if self.split_by else F.lit(None).cast("timestamp")
+        return utc_date(period_start(at, self.period))
+
     def _schema_of(self, rows: DataFrame) -> StructType:
         return (rows.drop(DAY_COLUMN) if self.split_by else rows).schema
 
@@ -182,7 +231,7 @@ class Table:
         return self._scan(parts).drop(COMMIT_COLUMN)
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        if self._known.schema is None:
+        if not (self._known.version or self.exists()):
             raise FileNotFoundError(f"there is no table at {self._folder.root}")
         schema = self._known.schema.toNullable().add(COMMIT_COLUMN, "string")
         if self.split_by:
@@ -196,42 +245,74 @@ class Table:
         self,
         rows: DataFrame,
         schema: StructType | None = None,
+        kind: str = "rows",
         order_by: Sequence[Column | str] = (),
     ) -> list[Part]:
         """Write the rows to a new folder, which stays invisible until a version lists it."""
-        rows = rows.to((schema or self._known.schema).toNullable())
+        if schema is None and not self.exists():
+            self.create(self._schema_of(rows))
+        current = self.listing()
+        rows = rows.to((schema or current.schema).toNullable())
         split = [DAY_COLUMN] if self.split_by else []
         if split:
-            rows = rows.withColumn(DAY_COLUMN, utc_date(self.split_by))
-        if split or order_by:
-            # A small day gets one file and a large one many, each with a narrow range to skip by.
-            rows = sorted_evenly(rows, [*split, *(order_by or [self.split_by])])
-        name = f"{COMMIT_COLUMN}={self._known.version + 1:012d}-{uuid.uuid4().hex}"
+            rows = rows.withColumn(DAY_COLUMN, self._day())
+        if order_by:
+            rows = sorted_evenly(rows, [*split, *order_by])
+        elif split:
+            # A small day gets one file and a large one many, with row groups to skip by time.
+            rows = rows.hint("rebalance", DAY_COLUMN).sortWithinPartitions(*split, self.split_by)
+        name = f"{COMMIT_COLUMN}={kind}-{current.version + 1:012d}-{uuid.uuid4().hex}"
         rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(
             self._folder.path(f"data/{name}"),
             partitionBy=split,
             compression="zstd" if order_by else None,
         )
-        return self._parts_in(name, "compacted" if order_by else "rows")
+        return self._parts_in(name)
 
-    def _parts_in(self, name: str, kind: str = "rows") -> list[Part]:
-        folder = f"data/{name}"
+    def _parts_in(self, name: str) -> list[Part]:
+        folder, kind = f"data/{name}", name.removeprefix(f"{COMMIT_COLUMN}=").partition("-")[0]
         if not self.split_by:
             return [Part(folder, None, kind)]
+        days = {entry: entry.partition("=")[2] for entry in self._folder.names(folder)}
         return [
-            Part(f"{folder}/{entry}", entry.removeprefix(f"{DAY_COLUMN}="), kind)
-            for entry in self._folder.names(folder)
+            Part(f"{folder}/{entry}", None if day == "__HIVE_DEFAULT_PARTITION__" else day, kind)
+            for entry, day in days.items()
         ]
 
-    def _commit(self, removed: Sequence[Part] = (), added: Sequence[Part] = (), **changes) -> None:
-        """Publish the next version. Jobs that change different parts can run side by side."""
-        base, gone = self.listing(), set(removed)
-        if not gone.issubset(base.parts):
-            raise RuntimeError(f"another job changed {self._folder.root}; run this one again")
-        parts = [part for part in base.parts if part not in gone] + list(added)
-        current = base._replace(version=base.version + 1, parts=parts, **changes)
-        name = _listing_name(current.version)
-        self._folder.write_text(name, current.to_json())
+    def _commit(
+        self,
+        removed: Sequence[Part] = (),
+        added: Sequence[Part] = (),
+        schema: StructType | None = None,
+        batch: Batch | None = None,
+        seen: Sequence[Part] | None = None,
+    ) -> None:
+        """Publish the next version; if another job takes its number, build on that job's version.
+
+        It is a conflict if a part to remove is gone, or if there are others than those ``seen``.
+        """
+        gone = set(removed)
+        while True:
+            base = self.listing()
+            if not gone.issubset(base.parts) or (seen is not None and set(base.parts) - set(seen)):
+                raise Conflict(f"another job keeps changing {self._folder.root}")
+            current = Listing(
+                base.version + 1,
+                schema or base.schema,
+                [part for part in base.parts if part not in gone] + list(added),
+                {**base.batches, batch.stream: batch.number} if batch else base.batches,
+            )
+            with suppress(FileExistsError):
+                self._folder.write_text(_listing_name(current.version), current.to_json())
+                break
         self._known = current
-        self._own |= {name, *(part.folder for part in added)}
-        self.purge()
+        self._own |= {part.folder for part in added}
+
+
+def _listing_name(version: int) -> str:
+    return f"versions/{version:012d}.json"
+
+
+def _widened(stored: StructType | None, wanted: StructType) -> StructType:
+    stored = stored or StructType()
+    return StructType([*stored, *(column for column in wanted if column.name not in stored.names)])

@@ -60,27 +60,33 @@ def load(warehouse: Warehouse, inputs: Mapping[str, DataFrame]) -> list[LoadCoun
     return [counts for line in lines for counts in line]
 
 
-def register_reporting_rooms(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
-    """Add the rooms that send events but aren't registered, and return them.
+def offered_rooms(events: DataFrame, buildings: DataFrame) -> DataFrame:
+    """A register entry for each room that events name, as of its time ``registered_at``.
 
     The first event that names a floor and a known building places the room. Everything else
     about it takes the defaults.
     """
     offers = (
-        sensor_events(messages, keep=["received_at"])
-        .where(F.col("floor").isNotNull())
+        events.where(F.col("floor").isNotNull())
         .groupBy("room_id", "building_id")
         .agg(F.min(F.struct("received_at", "message_id", "floor")).alias("offer"))
-        .join(warehouse.table("buildings").read(), "building_id", "left_semi")
+        .join(buildings, "building_id", "left_semi")
     )
-    offered = first_per_key(offers, ["room_id"], ["offer"]).select(
+    return first_per_key(offers, ["room_id"], ["offer"]).select(
         "room_id",
         F.col("room_id").alias("name"),
         "building_id",
         "offer.floor",
         *[F.lit(value).alias(name) for name, value in ROOM_DEFAULTS.items()],
         F.current_timestamp().alias("created_at"),
+        F.col("offer.received_at").alias("registered_at"),
     )
+
+
+def register_reporting_rooms(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
+    """Add the ``offered_rooms`` of a message log that aren't registered, and return them."""
+    events = sensor_events(messages, keep=["received_at"], dated=False)
+    offered = offered_rooms(events, warehouse.table("buildings").read())
     return warehouse.table("rooms").insert_absent(offered)
 
 
@@ -89,6 +95,7 @@ def delete_buildings(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
     What goes is recorded first, in ``deleted_buildings``, and returned. Children go before
     their parents, so an interrupted run leaves no orphans and the next one finishes the work.
+    Only the stored periods that lose a row are rewritten.
     """
     by_admin = (F.col("request_type") == "delete.building") & (F.col("user_role") == "admin")
     targets = requests.where(by_admin).select(F.col("target_id").alias("building_id")).distinct()
@@ -102,7 +109,8 @@ def delete_buildings(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
     def delete(table: str, doomed: DataFrame, key: str) -> None:
         warehouse.table(table).update(
-            lambda rows: rows.join(doomed, key, "left_anti").select(rows.columns)
+            lambda rows: rows.join(doomed, key, "left_anti"),
+            lambda rows: rows.join(doomed, key, "left_semi"),
         )
 
     figures = ["rooms_deleted", "alerts_deleted", "predictions_deleted"]

@@ -35,17 +35,17 @@ def backfill(warehouse: Warehouse, windows: DataFrame) -> None:
     table = warehouse.table("sensor_readings")
     table.create(windows.withColumn("created_at", F.current_timestamp()).schema)
     homeless = windows.where(F.isnull("building_id")).withColumn("reason", F.lit("no_building"))
+    placed = windows.where(F.isnotnull("building_id"))
 
-    def merge() -> None:
-        placed = windows.where(F.isnotnull("building_id"))
-        if "origin" in table.listing().schema.names:
-            placed = _with_origin(placed, table.read(table.days_of(placed)))
-        table.merge(placed.withColumn("created_at", F.current_timestamp()))
+    def merged(stored: DataFrame) -> DataFrame:
+        new = _with_origin(placed, stored) if "origin" in stored.columns else placed
+        new = new.withColumn("created_at", F.current_timestamp())
+        return table.without(stored, placed).union(new.to(stored.schema))
 
     with cached(windows):
         log.info("replaying %d windows", windows.count())
         set_aside = partial(warehouse.quarantine, "sensor_readings", homeless)
-        in_parallel(warehouse.spark, merge, set_aside)
+        in_parallel(warehouse.spark, lambda: table.update(merged, lambda _: placed), set_aside)
 
 
 def deduplicate(warehouse: Warehouse, readings: DataFrame | None = None) -> None:
@@ -67,9 +67,10 @@ def compact(warehouse: Warehouse, now: datetime, after: timedelta = COMPACT_AFTE
 
 
 def apply_retention(warehouse: Warehouse, now: datetime, keep: timedelta = RETENTION) -> list[str]:
-    """Drop the days that ended at least ``keep`` ago, and return them."""
+    """Drop the days that ended at least ``keep`` ago, with their running totals. Returns them."""
     table = warehouse.table("sensor_readings")
     days = table.days(before=as_utc(now - keep).date())
+    warehouse.table("window_totals").drop_days(days)
     table.drop_days(days)
     log.info("dropped %d days of readings", len(days))
     return days

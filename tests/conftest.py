@@ -14,6 +14,10 @@ from tests.awkward import awkward_tables
 from tests.rows import add_file
 
 
+def pytest_addoption(parser):
+    parser.addoption("--full-size", action="store_true", help="train the sample's models in full")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -32,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

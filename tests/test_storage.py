@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from contextlib import suppress
+from datetime import date
+from functools import partial
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomtide.session import checkpoint, new_run_folder
+from roomtide.session import checkpoint, in_parallel, new_run_folder
 from roomtide.sources.csv_files import read_csv, write_csv
 from roomtide.sources.folder import Folder
 from roomtide.sources.keyed_table import KeyedTable
@@ -33,7 +35,7 @@ def rows(spark):
 @pytest.fixture
 def open_table(spark, tmp_path):
     """Opens the same table anew, as another run would."""
-    return lambda **settings: KeyedTable(spark, str(tmp_path), ["ts", "name"], "ts", **settings)
+    return lambda: KeyedTable(spark, str(tmp_path), ["ts", "name"], "ts")
 
 
 def test_readers_keep_the_version_that_they_started_with(open_table, rows):
@@ -76,26 +78,26 @@ def test_merge_replaces_all_copies_and_leaves_other_days_alone(open_table, rows)
     assert table.parts(["2026-03-11"]) == untouched
 
 
-def test_the_last_upsert_wins_through_folds_and_restarts(open_table, rows):
+def test_the_last_upsert_wins_before_and_after_consolidation(open_table, rows):
     bulk = [(0, f"bulk {number}", number) for number in range(3000)]
     open_table().replace(rows(*bulk, (0, "copy", -1), (0, "copy", -1), (0, "a", -2)))
-    (large_day,) = open_table().parts()
     dice, expected = Random(5), {(0, "a"): -2}
-    for number in range(9):
+    for number in range(5):
         changes = {(dice.choice([0, 1]), dice.choice(["a", "b", None])): number for _ in range(3)}
         expected |= changes
         batch = rows(*[(*key, value) for key, value in changes.items()])
-        open_table(fold_after=3).upsert(batch, Batch("s", number))
+        open_table().upsert(batch, Batch("s", number))
     stored = [*bulk, (0, "copy", -1), (0, "copy", -1), *[(*key, v) for key, v in expected.items()]]
     assert_same_rows(open_table().read().drop("day"), rows(*stored))
-    assert len(open_table().parts()) <= 6
-    assert large_day in open_table().parts()
+    open_table().consolidate()
+    assert_same_rows(open_table().read().drop("day"), rows(*stored))
+    assert len(open_table().parts()) == 2
 
 
 def test_a_batch_is_applied_once_but_a_new_stream_starts_afresh(open_table, rows):
     open_table().upsert(rows((0, "a", 1)), Batch("first", 0))
-    open_table().upsert(rows((0, "a", 2)), Batch("first", 0))
-    assert values(open_table().last_upsert(), "value") == [1]
+    assert open_table().upsert(rows((0, "a", 2)), Batch("first", 0)) is None
+    assert values(open_table().read(), "value") == [1]
     open_table().upsert(rows((0, "a", 3)), Batch("second", 0))
     assert values(open_table().read(), "value") == [3]
 
@@ -124,19 +126,49 @@ def test_rows_appended_during_an_update_are_kept(open_table, rows):
     assert values(open_table().read(), "value") == [2, 5]
 
 
-def test_of_two_rewrites_of_one_day_the_slower_fails(open_table, rows, monkeypatch):
-    table = open_table()
-    table.replace(rows((0, "a", 1)))
-    write = table._write
+def test_of_two_rewrites_of_one_day_the_slower_starts_over(open_table, rows):
+    rivals = [rows((0, "a", 2))]
+
+    def double(stored):
+        if rivals:
+            open_table().merge(rivals.pop())
+        return stored.withColumn("value", F.col("value") * 2)
+
+    open_table().replace(rows((0, "a", 1)))
+    open_table().update(double)
+    assert values(open_table().read(), "value") == [4]
+
+
+def test_racing_writers_keep_every_row_and_insert_a_key_once(spark, open_table, rows):
+    def write(first: int) -> None:
+        table = open_table()
+        table.insert_absent(rows((0, "contested", -1)))
+        for value in range(first, first + 3):
+            table.append(rows((0, "own", value)))
+
+    in_parallel(spark, *[partial(write, first) for first in (0, 3)])
+    assert values(open_table().read(), "value") == list(range(-1, 6))
+
+
+def test_of_many_jobs_only_one_publishes_a_name(spark, tmp_path):
+    def claim(job: int) -> list[tuple[str, str]]:
+        folder, won = Folder(spark, str(tmp_path)), []
+        for name in map(str, range(30)):
+            with suppress(FileExistsError):
+                folder.write_text(name, str(job))
+                won.append((name, str(job)))
+        return won
+
+    winners = sum(in_parallel(spark, *[partial(claim, job) for job in range(6)]), [])
+    assert len(winners) == 30
+    assert all((tmp_path / name).read_text() == job for name, job in winners)
 
-    def write_beside_a_merge(*arguments, **keywords):
-        open_table().merge(rows((0, "a", 2)))
-        return write(*arguments, **keywords)
 
-    monkeypatch.setattr(table, "_write", write_beside_a_merge)
-    with pytest.raises(RuntimeError, match="another job"):
-        table.compact(table.days(), ["name"])
-    assert values(open_table().read(), "value") == [2]
+def test_rows_without_a_time_and_keys_that_move_to_another_day(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), ["name"], "ts")
+    table.replace(rows((0, "moves", 1)).union(frame(spark, SCHEMA, [{"name": "timeless"}])))
+    table.merge(rows((5, "moves", 2), (6, "timeless", 3)))
+    assert values(table.read(), "name", "value") == [("moves", 2), ("timeless", 3)]
 
 
 def test_a_run_deletes_only_what_it_wrote_itself(open_table, rows, tmp_path):
@@ -145,7 +177,7 @@ def test_a_run_deletes_only_what_it_wrote_itself(open_table, rows, tmp_path):
     table.append(rows((1, "this run", 2), (2, "this run", 3)))
     table.drop_days(["2026-03-12", "2026-03-13"])
     assert len(table.unused_paths()) == 2
-    table.purge(grace=timedelta(0))
+    table.purge()
     assert sorted(path.name for path in tmp_path.glob("data/*/day=*")) == [
         "day=2026-03-12",
         "day=2026-03-14",
