@@ -5,28 +5,22 @@ These operators take ``intervals`` with the columns ``since`` (included) and ``u
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from itertools import pairwise
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_div, micros, period_number
+from roomtide.operators.summaries import Measure
 
 # Each of these periods holds at most sixty of the one before.
 TILE_PERIODS = (SECOND, MINUTE, HOUR, 2 * DAY)
 
 # Wider than any timestamp in use, so it serves as the parent of the longest period.
 _ALL_TIME_MICROS = 2**61
-
-
-class Measure(NamedTuple):
-    """An aggregate over rows, and the aggregate function that merges its partial results."""
-
-    partial: Column
-    merge: Callable[[str], Column]
+_MAX_UNCUT_PERIODS = 48
 
 
 def earliest(rows: DataFrame, at: str) -> Column:
@@ -50,18 +44,21 @@ def rows_within(
     reachable = rows.where(F.col(at) >= earliest(intervals, "since"))
     placed = reachable.withColumn("_period", period_number(at, period))
 
-    # One entry per calendar day with rows. It keeps open or absurdly long intervals short.
+    # One entry per calendar day with rows. Only open and long intervals are cut down to these.
     stretches = (
         placed.groupBy(period_number(at, DAY))
         .agg(F.min("_period").alias("_first"), F.max("_period").alias("_last"))
         .agg(F.collect_list(F.struct("_first", "_last")))
     )
-    first = F.greatest("_first", period_number("since", period))
-    last = F.least("_last", period_number("until", period))
+    since, until = period_number("since", period), period_number("until", period)
+    own = F.array(F.struct(since.alias("_first"), until.alias("_last")))
+    is_short = until - since <= _MAX_UNCUT_PERIODS
+    first, last = F.greatest("_first", since), F.least("_last", until)
+    reached = F.filter("_stretches", lambda stretch: stretch["_last"] >= since)
     spread = (
         intervals.where(F.col("since").isNotNull())
-        .withColumn("_stretches", stretches.scalar())
-        .select(*intervals.columns, F.inline("_stretches"))
+        .withColumn("_stretches", F.when(is_short, own).otherwise(stretches.scalar()))
+        .select(*intervals.columns, F.inline(reached))
         .where(first <= last)
         .select(*intervals.columns, F.explode(F.sequence(first, last)).alias("_period"))
     )

@@ -5,28 +5,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import MINUTE, from_epoch_millis, tumbling
+from roomtide.functions.clock import MINUTE, from_epoch_millis, period_start
 from roomtide.functions.payloads import with_body
 from roomtide.functions.values import first_that_applies
 from roomtide.operators.joins import lookup
+from roomtide.operators.summaries import Measure, Summary
 from roomtide.schemas import DEVICE_FORMAT, DEVICE_PAYLOAD, SENSOR_PAYLOAD, SENSOR_TOPICS
 
 # Distinct-count sketches have two to this power buckets: a standard error below one percent.
 SKETCH_BITS = 14
 
 
-def screened_messages(messages: DataFrame, topics: Sequence[str] = SENSOR_TOPICS) -> DataFrame:
-    """The sensor messages with their parsed ``body`` and the ``reason`` to drop them, if any."""
+def screened_messages(
+    messages: DataFrame, topics: Sequence[str] = SENSOR_TOPICS, dated: bool = True
+) -> DataFrame:
+    """The sensor messages with their parsed ``body`` and the ``reason`` to drop them, if any.
+
+    Only where events are ``dated`` by the device's clock must its time also fit a timestamp.
+    """
+    millis = F.col("body.timestamp_ms")
     reason = first_that_applies(
         [
             ("malformed", F.col("body").isNull()),
             ("no_room_id", F.col("body.room_id").isNull()),
             ("no_sensor_type", F.col("body.sensor_type").isNull()),
             ("no_value", F.col("body.value").isNull()),
-            ("no_timestamp", from_epoch_millis(F.col("body.timestamp_ms")).isNull()),
+            ("no_timestamp", (from_epoch_millis(millis) if dated else millis).isNull()),
         ]
     )
     on_topic = messages.where(F.col("topic").isin(*topics))
@@ -34,11 +41,14 @@ def screened_messages(messages: DataFrame, topics: Sequence[str] = SENSOR_TOPICS
 
 
 def sensor_events(
-    messages: DataFrame, topics: Sequence[str] = SENSOR_TOPICS, keep: Sequence[str] = ()
+    messages: DataFrame,
+    topics: Sequence[str] = SENSOR_TOPICS,
+    keep: Sequence[str] = (),
+    dated: bool = True,
 ) -> DataFrame:
     """One typed event per usable message. ``keep`` names message columns to carry along."""
     return (
-        screened_messages(messages, topics)
+        screened_messages(messages, topics, dated)
         .where(F.col("reason").isNull())
         .select(
             "message_id",
@@ -102,57 +112,55 @@ def with_room_details(events: DataFrame, rooms: DataFrame) -> DataFrame:
 
 def ingest_counts(
     messages: DataFrame, topics: Sequence[str] = SENSOR_TOPICS, period: timedelta = MINUTE
-) -> DataFrame:
+) -> Summary:
     """Messages received, accepted and dropped, and the longest delay, per partition and minute."""
+    screened = screened_messages(messages, topics, dated=False)
     accepted = F.col("reason").isNull()
-    delay = F.when(accepted, F.unix_millis("received_at") - F.col("body.timestamp_ms"))
-    return (
-        screened_messages(messages, topics)
-        .withColumn("delay_ms", delay)
-        .groupBy("topic", "topic_partition", tumbling("received_at", period))
-        .agg(
-            F.count("*").alias("received"),
-            F.count("delay_ms").alias("accepted"),
-            F.max("delay_ms").alias("max_delay_ms"),
-        )
-        .select(
+    delay = F.try_subtract(F.unix_millis("received_at"), F.col("body.timestamp_ms"))
+    return Summary(
+        screened.select(
             "topic",
             "topic_partition",
-            F.col("window.start").alias("minute_start"),
-            "received",
-            "accepted",
-            (F.col("received") - F.col("accepted")).alias("dropped"),
-            "max_delay_ms",
-        )
+            period_start("received_at", period).alias("minute_start"),
+            accepted.alias("is_event"),
+            F.when(accepted, delay).alias("delay_ms"),
+        ),
+        ["topic", "topic_partition", "minute_start"],
+        {
+            "received": Measure(F.count("*"), F.sum),
+            "accepted": Measure(F.count_if("is_event"), F.sum),
+            "dropped": Measure(F.count_if(~F.col("is_event")), F.sum),
+            "max_delay_ms": Measure(F.max("delay_ms"), F.max),
+        },
+        {},
     )
 
 
 def active_sensors(
     messages: DataFrame, topics: Sequence[str] = SENSOR_TOPICS, period: timedelta = 15 * MINUTE
-) -> DataFrame:
+) -> Summary:
     """Estimated numbers of different sensors and rooms per sensor type and period of arrival.
 
-    A group's state is two sketches of fixed size, however many sensors report.
+    A group keeps two sketches of fixed size, however many sensors report.
     """
 
-    def distinct(name: str) -> Column:
+    def sketch(name: str) -> Measure:
         # Sketches skip empty text, so they are fed hashes.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
-
-    return (
-        sensor_events(messages, topics, keep=["received_at"])
-        .groupBy("sensor_type", tumbling("received_at", period))
-        .agg(
-            F.count("*").alias("event_count"),
-            distinct("sensor_id").alias("sensor_count"),
-            distinct("room_id").alias("room_count"),
-        )
-        .select(
-            "sensor_type",
-            F.col("window.start").alias("period_start"),
-            "event_count",
-            "sensor_count",
-            "room_count",
-        )
+        return Measure(F.hll_sketch_agg(hashed, SKETCH_BITS), F.hll_union_agg)
+
+    events = sensor_events(messages, topics, keep=["received_at"], dated=False)
+    start = period_start("received_at", period).alias("period_start")
+    return Summary(
+        events.select("sensor_type", start, "sensor_id", "room_id"),
+        ["sensor_type", "period_start"],
+        {
+            "event_count": Measure(F.count("*"), F.sum),
+            "sensors": sketch("sensor_id"),
+            "rooms": sketch("room_id"),
+        },
+        {
+            "sensor_count": F.hll_sketch_estimate("sensors"),
+            "room_count": F.hll_sketch_estimate("rooms"),
+        },
     )

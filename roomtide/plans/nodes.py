@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import MINUTE, instant, shifted
-from roomtide.functions.payloads import with_body
+from roomtide.functions.clock import MINUTE, instant, shifted, utc_text
+from roomtide.functions.payloads import to_payload, with_body
 from roomtide.operators.episodes import episodes
+from roomtide.operators.summaries import Measure, Summary
 from roomtide.schemas import HEARTBEAT_PAYLOAD, HEARTBEAT_TOPIC
 
 HEARTBEAT_TIMEOUT = 15 * MINUTE
@@ -23,17 +24,24 @@ def heartbeats(messages: DataFrame) -> DataFrame:
     return beats.select(F.col("msg_key").alias("node_id"), "received_at", "message_id", "payload")
 
 
-def last_reports(messages: DataFrame) -> DataFrame:
-    """Per node, its last heartbeat and what its newest readable one said. Also runs on a stream."""
+def reported_heartbeats(messages: DataFrame) -> DataFrame:
+    """Each heartbeat with its ``report`` if it names a room; a newer report is the greater."""
     report = F.struct("received_at", "message_id", *[f"body.{name}" for name in _REPORTED])
-    return (
-        with_body(heartbeats(messages), HEARTBEAT_PAYLOAD)
-        .groupBy("node_id")
-        .agg(
-            F.max("received_at").alias("last_heartbeat"),
-            F.max(F.when(F.col("body.room_id").isNotNull(), report)).alias("report"),
-        )
-        .select("node_id", "last_heartbeat", *[f"report.{name}" for name in _REPORTED])
+    return with_body(heartbeats(messages), HEARTBEAT_PAYLOAD).select(
+        "node_id", "received_at", F.when(F.isnotnull("body.room_id"), report).alias("report")
+    )
+
+
+def last_reports(messages: DataFrame) -> Summary:
+    """Per node, its last heartbeat and what its newest readable one said."""
+    return Summary(
+        reported_heartbeats(messages),
+        ["node_id"],
+        {
+            "last_heartbeat": Measure(F.max("received_at"), F.max),
+            "report": Measure(F.max("report"), F.max),
+        },
+        {name: F.col(f"report.{name}") for name in _REPORTED},
     )
 
 
@@ -57,6 +65,20 @@ def offline_event(last_seen: str, timeout: timedelta) -> list[Column]:
     ]
 
 
+def offline_payload() -> Column:
+    """The JSON that admins are sent. Their dashboards expect the time of detection as lastSeen."""
+    detected = utc_text("detected_at", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    return to_payload(F.col("node_id").alias("nodeId"), "reason", detected.alias("lastSeen"))
+
+
+def with_last_known_room(events: DataFrame, known: DataFrame) -> DataFrame:
+    """Give an event without a room that of its node's previous event, or else the ``known`` one."""
+    so_far = Window.partitionBy("node_id").orderBy("last_seen")
+    earlier = known.select("node_id", F.col("room_id").alias("_known"))
+    room = F.coalesce(F.last("room_id", ignorenulls=True).over(so_far), "_known")
+    return events.join(earlier, "node_id", "left").withColumn("room_id", room).drop("_known")
+
+
 def offline_events(
     messages: DataFrame, now: datetime, timeout: timedelta = HEARTBEAT_TIMEOUT
 ) -> DataFrame:

@@ -7,21 +7,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import (
-    HOUR,
-    floor_moment,
-    instant,
-    instants,
-    period_start,
-    tumbling,
-    utc_date,
-)
+from roomtide.functions.clock import HOUR, floor_moment, instant, instants, period_start, utc_date
 from roomtide.operators.latest import greatest_per_key
+from roomtide.operators.summaries import Measure, Summary
 from roomtide.plans.readings import measured, readings_since
 
 # A quantile estimate is off by at most one in this many places.
 QUANTILE_ACCURACY = 1000
 
+OCCUPANCY_COLUMNS = ("room_id", "hour_start", "occupancy_avg", "occupancy_peak", "reading_count")
+
 
 def hourly(readings: DataFrame) -> DataFrame:
     """Every room and sensor type by the hour. Each stored reading weighs the same."""
@@ -35,26 +30,26 @@ def hourly(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_occupancy(readings: DataFrame) -> DataFrame:
-    """Mean and peak occupancy per room and hour. Also runs on a stream."""
-    return (
-        measured(readings, "occupancy")
-        .groupBy("room_id", tumbling("ts", HOUR))
-        .agg(
-            F.avg("avg_value").alias("occupancy_avg"),
-            F.max("avg_value").alias("occupancy_peak"),
-            F.count("*").alias("reading_count"),
-        )
-        .select(
-            "room_id",
-            F.col("window.start").alias("hour_start"),
-            "occupancy_avg",
-            "occupancy_peak",
-            "reading_count",
-        )
+def occupancy_by_hour(readings: DataFrame) -> Summary:
+    """The sums behind ``hourly_occupancy``, for a table or a stream."""
+    hour = period_start("ts", HOUR).alias("hour_start")
+    return Summary(
+        measured(readings, "occupancy").select("room_id", hour, "avg_value"),
+        ["room_id", "hour_start"],
+        {
+            "occupancy_sum": Measure(F.sum("avg_value"), F.sum),
+            "occupancy_peak": Measure(F.max("avg_value"), F.max),
+            "reading_count": Measure(F.count("*"), F.sum),
+        },
+        {"occupancy_avg": F.col("occupancy_sum") / F.col("reading_count")},
     )
 
 
+def hourly_occupancy(readings: DataFrame) -> DataFrame:
+    """Mean and peak occupancy per room and hour."""
+    return occupancy_by_hour(readings).whole().select(*OCCUPANCY_COLUMNS)
+
+
 def with_utilization(occupancy: DataFrame, rooms: DataFrame) -> DataFrame:
     """Add the share of seats in use; null for rooms that are unknown or have no seats."""
     seats = rooms.where(F.col("capacity") > 0).select("room_id", "capacity")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import iso_text
+from roomtide.functions.clock import utc_text
 from roomtide.operators.latest import greatest_per_key
 
 # A window only ever gains samples, so of two versions the fuller one is the later.
@@ -33,12 +34,18 @@ def state_records(readings: DataFrame, stored: DataFrame | None = None) -> DataF
         touched = stored.join(newest, "room_id", "left_semi")
         known = touched.select("room_id", F.inline("sensors"))
         newest = greatest_per_key(newest.unionByName(known), key, _NEWEST_WINDOW)
-    rooms = newest.groupBy("room_id").agg(
+    rooms = newest.withColumn("entries", _entries()).groupBy("room_id").agg(
         F.sort_array(F.collect_list(F.struct("sensor_type", *_NEWEST_WINDOW))).alias("sensors"),
         F.max("ts").alias("last_updated"),
+        F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"),
     )
+    updated = _entry(F.lit("last_updated"), utc_text("last_updated", "yyyy-MM-dd'T'HH:mm:ss"))
     return rooms.select(
-        F.concat(F.lit("room:"), "room_id").alias("key"), *rooms.columns, _fields().alias("fields")
+        F.concat(F.lit("room:"), "room_id").alias("key"),
+        "room_id",
+        "sensors",
+        "last_updated",
+        F.map_from_entries(F.concat("entries", F.array(updated))).alias("fields"),
     )
 
 
@@ -57,28 +64,32 @@ def sensor_states(records: DataFrame) -> DataFrame:
     )
 
 
-def _fields() -> Column:
-    """The text fields of a record. The anomaly type of a sensor that has recovered is null."""
+def record_fields(records: DataFrame) -> DataFrame:
+    """State records as one row per text field."""
+    fields = F.explode("fields").alias("field_name", "field_value")
+    return records.select(F.col("key").alias("record_key"), fields)
+
 
-    def entry(name: Column, text: Column) -> Column:
-        return F.struct(name.alias("name"), text.alias("text"))
+def _entries() -> Column:
+    """The text fields of one sensor. One that is within its limits has no anomaly type."""
 
-    def entries(sensor: Column) -> Column:
-        texts = {
-            "_avg": _two_decimals(sensor.avg_value),
-            "_min": _two_decimals(sensor.min_value),
-            "_max": _two_decimals(sensor.max_value),
-            "_count": sensor.sample_count.cast("string"),
-            "_anomaly_flag": F.when(sensor.anomaly_type.isNull(), "False").otherwise("True"),
-            "_anomaly_type": sensor.anomaly_type,
-        }
-        return F.array(
-            *[entry(F.concat(sensor.sensor_type, F.lit(end)), text) for end, text in texts.items()]
-        )
+    # Java rounds a double's shortest decimal form, and would so turn 2.675 into 2.68 although the
+    # double lies just below it. Python rounds the exact value.
+    @F.pandas_udf("string")
+    def two_decimals(numbers: pd.Series) -> pd.Series:
+        return numbers.map("{:.2f}".format)
 
-    updated = F.array(entry(F.lit("last_updated"), iso_text("last_updated")))
-    return F.map_from_entries(F.concat(F.flatten(F.transform("sensors", entries)), updated))
+    texts = {
+        "_avg": two_decimals("avg_value"),
+        "_min": two_decimals("min_value"),
+        "_max": two_decimals("max_value"),
+        "_count": F.col("sample_count").cast("string"),
+        "_anomaly_flag": F.when(F.isnull("anomaly_type"), "False").otherwise("True"),
+        "_anomaly_type": F.col("anomaly_type"),
+    }
+    entries = [_entry(F.concat("sensor_type", F.lit(end)), text) for end, text in texts.items()]
+    return F.filter(F.array(*entries), lambda entry: entry["text"].isNotNull())
 
 
-def _two_decimals(number: Column) -> Column:
-    return F.format_string("%.2f", F.bround(number, 2))
+def _entry(name: Column, text: Column) -> Column:
+    return F.struct(name.alias("name"), text.alias("text"))

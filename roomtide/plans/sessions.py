@@ -24,15 +24,10 @@ from roomtide.functions.clock import (
     period_start,
     shifted,
 )
-from roomtide.operators.intervals import (
-    TILE_PERIODS,
-    Measure,
-    earliest,
-    rows_within,
-    summarize_within,
-)
+from roomtide.operators.intervals import TILE_PERIODS, earliest, rows_within, summarize_within
 from roomtide.operators.joins import null_safe_join, union_all
 from roomtide.operators.ordering import running
+from roomtide.operators.summaries import Measure
 from roomtide.plans.nodes import HEARTBEAT_TIMEOUT, offline_events
 
 _SUBSCRIBING = ("subscribe.room", "subscribe.building")
@@ -47,6 +42,27 @@ def connections(requests: DataFrame) -> DataFrame:
     return _spans(connects, ["session_id"])
 
 
+def admin_connections(requests: DataFrame) -> DataFrame:
+    """The ``connections`` of admins. Connecting in another role ends one, as a disconnect does."""
+    other_role = (F.col("request_type") == "connect") & ~F.col("user_role").eqNullSafe("admin")
+    kind = F.when(other_role, "disconnect").otherwise(F.col("request_type"))
+    return connections(requests.withColumn("request_type", kind))
+
+
+def with_connected_count(events: DataFrame, spans: DataFrame, at: str, name: str) -> DataFrame:
+    """Add ``name``: how many of the spans hold each event's time ``at``, by one running total."""
+    changes = (
+        spans.selectExpr("stack(2, since, 1L, until, -1L) AS (moment, _change)")
+        .where(F.isnotnull("moment"))
+        .withColumn(at, F.greatest("moment", earliest(events, at)))
+        .groupBy(at)
+        .agg(F.sum("_change").alias("_change"))
+    )
+    time_line, changes_first = union_all([events.drop(name), changes]), [at, F.isnull("_change")]
+    counted = running(time_line, [], changes_first, F.sum, F.zeroifnull("_change"), name)
+    return counted.where(F.isnull("_change")).drop("_change")
+
+
 def followings(requests: DataFrame, rooms: DataFrame) -> DataFrame:
     """The spans in which each session follows each room; ``until`` is null while it still does.
 

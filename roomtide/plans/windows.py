@@ -12,38 +12,71 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.anomaly import DEFAULT_LIMITS, Limit, anomaly_type
-from roomtide.functions.clock import SECOND, period_start, shifted, tumbling
+from roomtide.functions.clock import END_OF_TIME_MICROS, SECOND, period_start, shifted, tumbling
 from roomtide.functions.payloads import to_payload
 from roomtide.functions.values import stable_uuid
+from roomtide.operators.summaries import Measure, Summary
 from roomtide.schemas import READING_KEY, ROOM_UPDATE_PAYLOAD
 
 WINDOW = 5 * SECOND
 
+READING_COLUMNS = (
+    *READING_KEY,
+    "avg_value",
+    "min_value",
+    "max_value",
+    "sample_count",
+    "anomaly_flag",
+    "anomaly_type",
+    "window_start",
+    "window_end",
+)
+
+_SENSOR = READING_KEY[1:]
+
+
+def window_sums(events: DataFrame, window: timedelta = WINDOW) -> Summary:
+    """The figures per room, building, sensor type and window, whose end is ``ts``."""
+    end = shifted(period_start("ts", window), window).alias("ts")
+    return Summary(
+        _within_time(events).select(end, *_SENSOR, "raw_value"),
+        READING_KEY,
+        {
+            "value_sum": Measure(F.sum("raw_value"), F.sum),
+            "min_value": Measure(F.min("raw_value"), F.min),
+            "max_value": Measure(F.max("raw_value"), F.max),
+            "sample_count": Measure(F.count("*"), F.sum),
+        },
+        {"avg_value": F.col("value_sum") / F.col("sample_count")},
+    )
+
+
+def with_building(figures: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Fill a missing building in from the room."""
+    homes = rooms.select("room_id", F.col("building_id").alias("_home"))
+    placed = figures.join(homes, "room_id", "left")
+    return placed.withColumn("building_id", F.coalesce("building_id", "_home")).drop("_home")
+
+
+def with_verdict(figures: DataFrame, window: timedelta, limits: Sequence[Limit]) -> DataFrame:
+    """Complete the figures of windows to the ``READING_COLUMNS``."""
+    return figures.withColumn("anomaly_type", anomaly_type(limits)).withColumns(
+        {
+            "anomaly_flag": F.col("anomaly_type").isNotNull(),
+            "window_start": shifted("ts", -window),
+            "window_end": F.col("ts"),
+        }
+    )
+
 
 def windowed_readings(
     events: DataFrame, window: timedelta = WINDOW, limits: Sequence[Limit] = DEFAULT_LIMITS
 ) -> DataFrame:
-    """One reading per window, room, building and sensor type, with its anomaly verdict."""
-    summaries = events.groupBy(tumbling("ts", window), "room_id", "building_id", "sensor_type").agg(
-        F.avg("raw_value").alias("avg_value"),
-        F.min("raw_value").alias("min_value"),
-        F.max("raw_value").alias("max_value"),
-        F.count("*").alias("sample_count"),
-    )
-    return summaries.withColumn("anomaly_type", anomaly_type(limits)).select(
-        F.col("window.end").alias("ts"),
-        "room_id",
-        "building_id",
-        "sensor_type",
-        "avg_value",
-        "min_value",
-        "max_value",
-        "sample_count",
-        F.col("anomaly_type").isNotNull().alias("anomaly_flag"),
-        "anomaly_type",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-    )
+    """The readings of a log of events, or of a stream whose watermark lets windows expire."""
+    by_window = [tumbling("ts", window), *_SENSOR]
+    sums = window_sums(events, window)._replace(rows=_within_time(events), key=by_window)
+    figures = sums.whole().withColumn("ts", F.col("window.end"))
+    return with_verdict(figures, window, limits).select(*READING_COLUMNS)
 
 
 def window_versions(
@@ -53,7 +86,7 @@ def window_versions(
 
     One row per window and run that changed it, with the window's figures up to then.
     """
-    runs = events.groupBy(
+    runs = _within_time(events).groupBy(
         shifted(period_start("received_at", every), every).alias("published_at"),
         shifted(period_start("ts", window), window).alias("ts"),
         "room_id",
@@ -114,29 +147,44 @@ def alert_columns() -> dict[str, Column]:
     }
 
 
-def standing_alerts(verdicts: DataFrame) -> DataFrame:
-    """One alert per window whose latest verdict is an anomaly."""
-    return _alerts(verdicts.where(F.col("anomaly_type").isNotNull()))
-
+def new_verdicts(changed: DataFrame) -> DataFrame:
+    """The windows whose anomaly type is not their ``earlier_type``."""
+    return changed.where(~F.col("anomaly_type").eqNullSafe(F.col("earlier_type")))
 
-def alert_events(verdicts: DataFrame) -> DataFrame:
-    """One JSON event per changed verdict.
 
-    Its ``status`` is ``raised``, or ``withdrawn`` if later events brought the window's mean
-    back within its limits.
-    """
-    alerts = _alerts(verdicts)
-    status = F.when(F.col("anomaly_type").isNull(), "withdrawn").otherwise("raised")
-    events = alerts.withColumn("status", status).withColumnRenamed("triggered_at", "timestamp")
-    return events.select("alert_id", "room_id", "status", to_payload("*").alias("payload"))
-
-
-def _alerts(verdicts: DataFrame) -> DataFrame:
-    return verdicts.select(
+def window_alerts(readings: DataFrame) -> DataFrame:
+    """The alert that each window has if it is anomalous. Its id is the same for every version."""
+    return readings.select(
         stable_uuid("window", *READING_KEY).alias("alert_id"),
-        "room_id",
-        "building_id",
-        "sensor_type",
+        *_SENSOR,
         "anomaly_type",
         *[column.alias(name) for name, column in alert_columns().items()],
     )
+
+
+def standing_alerts(readings: DataFrame) -> DataFrame:
+    """One alert per anomalous window."""
+    return window_alerts(readings.where(F.col("anomaly_type").isNotNull()))
+
+
+def alert_events(readings: DataFrame) -> DataFrame:
+    """One JSON event per anomalous window."""
+    return _as_events(standing_alerts(readings))
+
+
+def withdrawal_events(changed: DataFrame) -> DataFrame:
+    """One JSON event per window whose mean later events have brought back within its limits."""
+    recovered = window_alerts(new_verdicts(changed).where(F.col("anomaly_type").isNull()))
+    message = F.format_string("Back within limits: %s in %s", "sensor_type", "room_id")
+    return _as_events(recovered.drop("anomaly_type", "severity").withColumn("message", message))
+
+
+def _as_events(alerts: DataFrame) -> DataFrame:
+    fields = [F.col(n).alias("timestamp" if n == "triggered_at" else n) for n in alerts.columns]
+    payload = to_payload(*fields).alias("payload")
+    return alerts.select("alert_id", "room_id", "triggered_at", payload)
+
+
+def _within_time(events: DataFrame) -> DataFrame:
+    """All but the events so near to the end of time that no timestamp could bound their window."""
+    return events.where(F.unix_micros("ts").between(-END_OF_TIME_MICROS, END_OF_TIME_MICROS))

@@ -1,28 +1,56 @@
-"""Keep the hourly occupancy of all rooms current as readings arrive."""
+"""Keep hourly figures current: from readings as they arrive, or from their stored table."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomtide.plans.rollups import hourly_occupancy, with_utilization
+from roomtide.functions.clock import HOUR, MICROSECOND, period_start, shifted
+from roomtide.plans.rollups import occupancy_by_hour, with_utilization
+from roomtide.session import cached
 from roomtide.sources.catalog import Warehouse
 from roomtide.sources.outbox import Batch
-from roomtide.streaming.runner import Schedule, start
+from roomtide.streaming.runner import Schedule, launch
+from roomtide.streaming.totals import keep_totals
 
 
 def start_hourly_occupancy(
-    readings: DataFrame, rooms: DataFrame, warehouse: Warehouse, schedule: Schedule
+    readings: DataFrame,
+    read_rooms: Callable[[], DataFrame],
+    warehouse: Warehouse,
+    schedule: Schedule,
+) -> StreamingQuery:
+    """Add a stream of readings, late ones too, to the table ``room_hourly_occupancy``."""
+    return keep_totals(
+        "room_hourly_occupancy",
+        occupancy_by_hour(readings),
+        warehouse,
+        schedule,
+        lambda hours: with_utilization(hours, read_rooms()),
+    )
+
+
+def follow_readings(
+    name: str, rollup: Callable[[DataFrame], DataFrame], warehouse: Warehouse, schedule: Schedule
 ) -> StreamingQuery:
-    """Upsert the hours that each batch changes into ``room_hourly_occupancy``.
+    """Keep the table ``name`` equal to a ``rollup`` by room and hour of the warehouse's readings.
 
-    Late readings always count, unless ``readings`` comes with a watermark on ``ts``.
+    A corrected reading replaces its earlier figures, which cannot be taken out of a minimum. So
+    the hours of a room in which anything was written are worked out anew from the current rows.
     """
-    table = warehouse.table("room_hourly_occupancy")
-    hours = hourly_occupancy(readings)
-    table.create(with_utilization(hours, rooms).schema)
-
-    def write(changed: DataFrame, batch: Batch) -> None:
-        table.upsert(with_utilization(changed, rooms), batch)
-
-    return start("room_hourly_occupancy", hours, write, schedule)
+    readings, view = warehouse.table("sensor_readings"), warehouse.table(name)
+    view.create(rollup(readings.read(days=())).schema)
+
+    def write(versions: DataFrame, batch: Batch) -> None:
+        first, last = versions.agg(F.min("version"), F.max("version")).first()
+        hour = period_start("ts", HOUR)
+        touched = readings.written_in(first, last).select("room_id", hour.alias("hour")).distinct()
+        with cached(touched):
+            ends = F.explode(F.array("hour", shifted("hour", HOUR - MICROSECOND))).alias("ts")
+            nearby = readings.read_around(touched.select(ends)).withColumn("hour", hour)
+            view.upsert(rollup(nearby.join(touched, touched.columns, "left_semi")), batch)
+
+    return launch(f"{name}_follower", readings.follow(), write, schedule)

@@ -1,4 +1,4 @@
-"""Bounded state for the sensor stream: refuse events that are late or ahead, and drop retries.
+"""Refusing events that are late or ahead, and dropping retries, with bounded state.
 
 An event is judged against its own arrival time, not against the stream's progress. The verdict
 therefore doesn't depend on batch sizes, and one device with a wrong clock cannot push the

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtide.functions.clock import as_utc, interval_text
-from roomtide.plans.nodes import HEARTBEAT_TIMEOUT, heartbeats, offline_event
+from roomtide.plans import nodes
+from roomtide.plans.sessions import with_connected_count
 from roomtide.sources.catalog import Warehouse
 from roomtide.sources.folder import Folder
 from roomtide.sources.outbox import Batch
 from roomtide.streaming.lateness import PARTITION_DRIFT
-from roomtide.streaming.runner import Schedule, start
+from roomtide.streaming.runner import Schedule, require_nothing_dropped, start
 
 
 def watch_nodes(
@@ -25,59 +26,72 @@ def watch_nodes(
     warehouse: Warehouse,
     schedule: Schedule,
     now: datetime | None = None,
-    timeout: timedelta = HEARTBEAT_TIMEOUT,
+    timeout: timedelta = nodes.HEARTBEAT_TIMEOUT,
+    admins: Callable[[], DataFrame] | None = None,
+    feeders: Sequence[StreamingQuery] = (),
 ) -> None:
-    """Publish an event to the outbox ``node_offline`` whenever a node times out.
+    """Publish a JSON event to the outbox ``node_offline`` whenever a node times out.
 
-    A node's time online is a session window, which the watermark closes. Heartbeats of other
-    nodes move the watermark along. So that even a total outage is noticed, a clock tick does
-    the same whenever the stream has caught up, and never sooner: a backlog raises no alarm.
+    A node's time online is a session window, which the watermark closes, so ``messages`` must
+    come in the order of their arrival. Heartbeats of other nodes move the watermark along. So that
+    even a total outage is noticed, a clock tick does the same whenever the stream and the
+    ``feeders`` that write its input have caught up, and never sooner: a backlog raises no alarm.
 
     A schedule without ``every`` returns once caught up. ``now`` then says up to when the log
     is complete; without it, silences that no later heartbeat has confirmed stay open.
+
+    ``admins`` gives the spans of admins' connections; each event then counts those it reaches.
     """
     spark = messages.sparkSession
     clock = Folder(spark, f"{schedule.checkpoint}/node_clock")
     clock.create()
     ticks = spark.readStream.schema("received_at timestamp").csv(clock.root)
-    events = (
-        heartbeats(messages)
-        .select("node_id", "received_at")
+    silences = (
+        nodes.reported_heartbeats(messages)
         .unionByName(ticks, allowMissingColumns=True)
         .withWatermark("received_at", interval_text(PARTITION_DRIFT))
         .groupBy("node_id", F.session_window("received_at", interval_text(timeout)))
-        .agg(F.max("received_at").alias("last_seen"))
-        .select(offline_event("last_seen", timeout))
+        .agg(F.max("received_at").alias("last_seen"), F.max("report").alias("report"))
+        .select(*nodes.offline_event("last_seen", timeout), "report.room_id")
     )
-    outbox = warehouse.outbox("node_offline")
-    outbox.create(events.schema)
-
-    def write(closed: DataFrame, batch: Batch) -> None:
-        outbox.publish(closed.where(F.col("node_id").isNotNull()), batch)
+    paced = replace(schedule, every=schedule.every or timedelta(0))
+    write = _publisher(silences, warehouse, admins)
+    query = start("node_offline", silences, write, paced, mode="append")
 
-    def tick(moment: datetime) -> None:
-        clock.write_text(f"{uuid.uuid4().hex}.csv", as_utc(moment).isoformat())
+    def advance_to(moment: datetime | None, slack: timedelta) -> None:
+        for running in (*feeders, query):
+            running.processAllAvailable()
+        require_nothing_dropped(query)
+        watermark = query.lastProgress and query.lastProgress.eventTime.get("watermark")
+        if moment and (not watermark or datetime.fromisoformat(watermark) < moment - slack):
+            clock.write_text(f"{uuid.uuid4().hex}.csv", (moment + PARTITION_DRIFT).isoformat())
+            query.processAllAvailable()
 
-    paced = replace(schedule, every=schedule.every or timedelta(0))
-    query = start("node_offline", events, write, paced, mode="append")
     try:
-        query.processAllAvailable()
-        if schedule.every:
-            _tick_while_quiet(query, tick, schedule.every)
-        elif now:
-            tick(now + PARTITION_DRIFT)
-            query.processAllAvailable()
+        while schedule.every and not query.awaitTermination(schedule.every.total_seconds()):
+            advance_to(datetime.now(UTC) - PARTITION_DRIFT, slack=PARTITION_DRIFT)
+        if not schedule.every:
+            advance_to(now and as_utc(now), slack=timedelta(0))
     finally:
         query.stop()
 
 
-def _tick_while_quiet(
-    query: StreamingQuery, tick: Callable[[datetime], None], every: timedelta
-) -> None:
-    """Until the query ends, tick whenever it has caught up and its watermark still lags."""
-    while not query.awaitTermination(every.total_seconds()):
-        moment = datetime.now(UTC)
-        query.processAllAvailable()
-        watermark = query.lastProgress and query.lastProgress.eventTime.get("watermark")
-        if not watermark or datetime.fromisoformat(watermark) < moment - 2 * PARTITION_DRIFT:
-            tick(moment)
+def _publisher(
+    silences: DataFrame, warehouse: Warehouse, admins: Callable[[], DataFrame] | None
+) -> Callable[[DataFrame, Batch], None]:
+    """A node may name no room for a whole time online; ``node_rooms`` has the one named before."""
+    outbox, known = warehouse.outbox("node_offline"), warehouse.table("node_rooms")
+    sendable = {"payload": nodes.offline_payload(), "admins_notified": F.lit(None).cast("bigint")}
+    outbox.create(silences.withColumns(sendable).schema)
+    known.create(silences.select("node_id", "room_id").schema)
+
+    def write(closed: DataFrame, batch: Batch) -> None:
+        placed = nodes.with_last_known_room(closed.where(F.isnotnull("node_id")), known.read())
+        events = placed.withColumns(sendable)
+        if admins:
+            events = with_connected_count(events, admins(), "detected_at", "admins_notified")
+        outbox.publish(events, batch)
+        named = closed.where(F.isnotnull("room_id")).groupBy("node_id")
+        known.upsert(named.agg(F.max_by("room_id", "last_seen").alias("room_id")), batch)
+
+    return write

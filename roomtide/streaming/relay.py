@@ -2,36 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from roomtide.plans.sessions import deliveries, followings
+from roomtide.plans.sessions import deliveries
 from roomtide.schemas import DELIVERY
-from roomtide.session import checkpoint, in_parallel
+from roomtide.session import in_parallel
 from roomtide.sources.catalog import Warehouse
 from roomtide.sources.outbox import Batch
 from roomtide.streaming.runner import Schedule, start
-
-
-class Subscriptions:
-    """Who follows which room when. It is worked out anew only when its tables' files change."""
-
-    def __init__(self, read: Callable[[str], DataFrame]) -> None:
-        self._read = read
-        self._files: set[str] = set()
-        self._spans: DataFrame | None = None
-
-    def spans(self) -> DataFrame:
-        """The ``followings`` of all requests logged so far."""
-        requests, rooms = self._read("user_requests"), self._read("rooms")
-        files = {*requests.inputFiles(), *rooms.inputFiles()}
-        if not files or files != self._files:
-            self._spans, self._files = checkpoint(followings(requests, rooms)), files
-        return self._spans
+from roomtide.streaming.spans import Subscriptions
 
 
 def start_relay(

@@ -40,21 +40,19 @@ def start(
     """Start a query that hands each micro-batch with rows to ``write``, computed and cached."""
 
     def handle(changed: DataFrame, batch: Batch) -> None:
-        # Stateful streams switch adaptive execution off, but what follows are batch plans.
-        adaptive = configured(changed.sparkSession, {"spark.sql.adaptive.enabled": "true"})
-        with adaptive, cached(changed):
+        with cached(changed):
             # Counting also commits the state of every partition, even if a sink skips the batch.
             if count := changed.count():
                 write(changed, batch)
                 log.info("%s: batch %d had %d rows", name, batch.number, count)
 
-    return _launch(name, rows, handle, schedule, mode)
+    return launch(name, rows, handle, schedule, mode)
 
 
 def keep_table(
     name: str, rows: DataFrame, warehouse: Warehouse, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep the table ``name`` equal to a streaming aggregation."""
+    """Keep the table ``name`` equal to a streaming aggregation that has a watermark."""
     table = warehouse.table(name)
     table.create(rows.schema)
     return start(name, rows, table.upsert, schedule)
@@ -72,7 +70,14 @@ def fill_outbox(
             # Published before a restart. The batch must still run for its state to be committed.
             changed.count()
 
-    return _launch(name, rows, handle, schedule, "update")
+    return launch(name, rows, handle, schedule)
+
+
+def require_nothing_dropped(query: StreamingQuery) -> None:
+    """Raise if the query's watermark has discarded rows, which Spark does silently."""
+    states = (state for progress in query.recentProgress for state in progress.stateOperators)
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        raise RuntimeError(f"{dropped} rows came behind the watermark: the input is out of order")
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -81,24 +86,39 @@ def wait_for(*queries: StreamingQuery) -> None:
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            for query in queries:
+                require_nothing_dropped(query)
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def stop_when_caught_up(*queries: StreamingQuery) -> None:
+    """Let queries that would run on work off their input, in the order given, and stop them."""
+    try:
+        for query in queries:
+            query.processAllAvailable()
     finally:
         for query in queries:
             query.stop()
 
 
-def _launch(
+def launch(
     name: str,
     rows: DataFrame,
     handle: Callable[[DataFrame, Batch], None],
     schedule: Schedule,
-    mode: str,
+    mode: str = "update",
 ) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``handle`` as it is, not yet computed."""
     spark = rows.sparkSession
 
     def on_batch(changed: DataFrame, number: int) -> None:
         # The id lives in the checkpoint: it survives a restart and differs for a new start.
         stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(changed, Batch(stream, number))
+        # Streams switch adaptive execution off, but what follows are batch plans.
+        with configured(changed.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(changed, Batch(stream, number))
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
     if schedule.every is None:

@@ -1,7 +1,8 @@
 """The sensor job: messages become windows, which are stored and published as they fill.
 
-A window is written again whenever an event changes it, so every output takes the newest
-version of a row in place of the earlier ones.
+A window is written again whenever an event changes it, however late, so every output takes the
+newest version of a row in place of the earlier ones. The sums behind the windows are kept in the
+table ``window_totals``, not in the state of the stream.
 """
 
 from __future__ import annotations
@@ -16,43 +17,54 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from roomtide.functions.anomaly import DEFAULT_LIMITS, Limit
-from roomtide.operators.joins import null_safe_join
+from roomtide.operators.summaries import Measure
+from roomtide.plans import windows
 from roomtide.plans.calendar import active_terms
 from roomtide.plans.messages import sensor_events, with_room_details
 from roomtide.plans.room_state import state_records
-from roomtide.plans.windows import WINDOW, alert_events, room_updates, windowed_readings
-from roomtide.schemas import READING_KEY, SENSOR_TOPICS
+from roomtide.schemas import SENSOR_TOPICS, TABLES
 from roomtide.session import in_parallel
 from roomtide.sources.catalog import Warehouse
 from roomtide.sources.outbox import Batch
 from roomtide.streaming.lateness import punctual_events
-from roomtide.streaming.runner import Schedule, start
+from roomtide.streaming.runner import Schedule, launch, start
+from roomtide.streaming.totals import Totals
+from roomtide.warehouse.alerts import store_live_alerts
 
 log = logging.getLogger(__name__)
 
+# Writes the windows that one micro-batch changed, each with its ``earlier_type`` of anomaly.
+Writer = Callable[[DataFrame, Batch], object]
+# Sets up an output, given the warehouse and a frame with the columns of changed windows.
+Output = Callable[[Warehouse, DataFrame], Writer]
+
 
 @dataclass(frozen=True)
 class Windowing:
     """How messages become readings.
 
-    By default every event counts, however late, so every window stays in the state store. With
-    a ``tolerance`` the state is bounded; see ``roomtide.streaming.lateness``.
+    By default every event counts, however late. With a ``tolerance`` only punctual ones do, and
+    a retried one counts once; see ``roomtide.streaming.lateness``.
     """
 
     topics: Sequence[str] = SENSOR_TOPICS
-    window: timedelta = WINDOW
+    window: timedelta = windows.WINDOW
     limits: Sequence[Limit] = DEFAULT_LIMITS
     tolerance: timedelta | None = None
 
-    def readings(self, messages: DataFrame, rooms: DataFrame) -> DataFrame:
-        """The windows of a stream or a log of messages."""
+    def events(self, messages: DataFrame) -> DataFrame:
+        """The events that count."""
         if self.tolerance is None:
-            events = sensor_events(messages, self.topics)
-        else:
-            events = punctual_events(messages, self.topics, self.tolerance)
-        return windowed_readings(with_room_details(events, rooms), self.window, self.limits)
+            return sensor_events(messages, self.topics)
+        return punctual_events(messages, self.topics, self.tolerance)
+
+    def readings(self, messages: DataFrame, rooms: DataFrame) -> DataFrame:
+        """The windows of a log of messages or, with a tolerance, of a stream."""
+        events = with_room_details(self.events(messages), rooms)
+        return windows.windowed_readings(events, self.window, self.limits)
 
 
 def report_active_term(read_terms: Callable[[], DataFrame], today: date) -> str | None:
@@ -72,64 +84,95 @@ def report_active_term(read_terms: Callable[[], DataFrame], today: date) -> str
     return term.term_name
 
 
-def start_sensor_job(
-    readings: DataFrame, warehouse: Warehouse, schedule: Schedule
-) -> StreamingQuery:
-    """Store a stream of windows, keep the rooms' state, and publish room updates and alerts."""
-    table, updates = warehouse.table("sensor_readings"), warehouse.outbox("room_updates")
-    stamped = readings.withColumn("created_at", F.current_timestamp())
-    table.create(stamped.schema)
-    updates.create(room_updates(stamped).schema)
-    _create_room_state(warehouse, readings)
-    _create_alerts(warehouse, readings)
+def stored_readings(warehouse: Warehouse, like: DataFrame) -> Writer:
+    """The table ``sensor_readings``, with one current row per window."""
+    table, columns = warehouse.table("sensor_readings"), [*windows.READING_COLUMNS, "created_at"]
+    table.create(like.select(columns).schema)
+    return lambda changed, batch: table.upsert(changed.select(columns), batch)
+
+
+def room_state(warehouse: Warehouse, like: DataFrame) -> Writer:
+    """The table ``room_state``, with one record per room."""
+    table = warehouse.table("room_state")
+    table.create(state_records(like).schema)
 
     def write(changed: DataFrame, batch: Batch) -> None:
-        in_parallel(
-            warehouse.spark,
-            lambda: table.upsert(changed, batch),
-            lambda: _update_room_state(warehouse, changed, batch),
-            lambda: updates.publish(room_updates(changed), batch),
-            lambda: _publish_alerts(warehouse, changed, batch),
-        )
+        table.upsert(state_records(changed, table.read() if table.parts() else None), batch)
 
-    return start("sensor_job", stamped, write, schedule)
+    return write
 
 
-def start_room_state(
-    readings: DataFrame, warehouse: Warehouse, schedule: Schedule
-) -> StreamingQuery:
-    """Of the sensor job, only the table ``room_state``."""
-    _create_room_state(warehouse, readings)
-    return start("room_state", readings, partial(_update_room_state, warehouse), schedule)
+def stored_alerts(read_rooms: Callable[[], DataFrame]) -> Output:
+    """The table ``alerts``, in which admins find and resolve an alert by its published id."""
 
+    def set_up(warehouse: Warehouse, like: DataFrame) -> Writer:
+        for schema in (StructType.fromDDL(TABLES["alerts"]), windows.window_alerts(like).schema):
+            warehouse.table("alerts").create(schema)
+        return lambda changed, batch: store_live_alerts(warehouse, changed, read_rooms())
 
-def start_alerts(readings: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
-    """Of the sensor job, only the table ``window_verdicts`` and the outbox ``alerts``."""
-    _create_alerts(warehouse, readings)
-    return start("alerts", readings, partial(_publish_alerts, warehouse), schedule)
+    return set_up
 
 
-def _create_room_state(warehouse: Warehouse, readings: DataFrame) -> None:
-    warehouse.table("room_state").create(state_records(readings).schema)
+def published(name: str, events: Callable[[DataFrame], DataFrame]) -> Output:
+    """The outbox ``name``, with the ``events`` that changed windows give."""
 
+    def set_up(warehouse: Warehouse, like: DataFrame) -> Writer:
+        outbox = warehouse.outbox(name)
+        outbox.create(events(like).schema)
+        return lambda changed, batch: outbox.publish(events(changed), batch)
 
-def _update_room_state(warehouse: Warehouse, readings: DataFrame, batch: Batch) -> None:
-    state = warehouse.table("room_state")
-    state.upsert(state_records(readings, state.read() if state.parts() else None), batch)
+    return set_up
 
 
-def _create_alerts(warehouse: Warehouse, readings: DataFrame) -> None:
-    warehouse.table("window_verdicts").create(readings.select(*READING_KEY, "anomaly_type").schema)
-    warehouse.outbox("alerts").create(alert_events(readings).schema)
+_WITHDRAWALS = published("alert_withdrawals", windows.withdrawal_events)
 
+# The whole job announces every anomalous row that it writes; alone, alerts are announced once.
+EVERYTHING = (
+    stored_readings,
+    room_state,
+    published("room_updates", windows.room_updates),
+    published("alerts", windows.alert_events),
+    _WITHDRAWALS,
+)
+ALERTS_ONLY = (
+    published("alerts", lambda changed: windows.alert_events(windows.new_verdicts(changed))),
+    _WITHDRAWALS,
+)
+PARTIAL_WINDOWS = (
+    published("partial_windows", lambda changed: changed.select(*windows.READING_COLUMNS)),
+)
 
-def _publish_alerts(warehouse: Warehouse, readings: DataFrame, batch: Batch) -> None:
-    """Publish only changes of verdict, so a window that fills over several batches alerts once."""
-    verdicts = warehouse.table("window_verdicts")
-    stored = verdicts.read(verdicts.days_of(readings) if verdicts.parts() else ())
-    earlier = stored.select(*READING_KEY, F.col("anomaly_type").alias("earlier_type"))
-    compared = null_safe_join(readings, earlier, READING_KEY, "left")
-    changed = compared.where(~F.col("anomaly_type").eqNullSafe(F.col("earlier_type")))
-    verdicts.upsert(changed, batch)
-    # A batch that runs again finds no changes any more, so they are taken from the table.
-    warehouse.outbox("alerts").publish(alert_events(verdicts.last_upsert()), batch)
+
+def start_sensor_job(
+    messages: DataFrame,
+    read_rooms: Callable[[], DataFrame],
+    warehouse: Warehouse,
+    schedule: Schedule,
+    outputs: Sequence[Output] = EVERYTHING,
+    windowing: Windowing = Windowing(),
+    name: str = "sensor_job",
+) -> StreamingQuery:
+    """Window a stream of messages and hand the windows that each batch changes to the outputs.
+
+    The rooms are read anew for every batch, so a room that is registered takes effect at once.
+    """
+    summary = windows.window_sums(windowing.events(messages), windowing.window)
+    # Only stored totals have a verdict, so merging carries it over as the earlier one.
+    verdict = Measure(F.lit(None).cast("string"), F.max)
+    summary = summary._replace(measures={**summary.measures, "anomaly_type": verdict})
+
+    def judged(merged: DataFrame) -> DataFrame:
+        before = merged.withColumnRenamed("anomaly_type", "earlier_type")
+        readings = windows.with_verdict(before, windowing.window, windowing.limits)
+        return readings.withColumn("created_at", F.current_timestamp())
+
+    table = warehouse.table("window_totals")
+    totals = Totals(table, summary, judged)
+    writers = [set_up(warehouse, table.read(days=())) for set_up in outputs]
+
+    def write(events: DataFrame, batch: Batch) -> None:
+        changed = totals.add(windows.with_building(summary.partial(events), read_rooms()), batch)
+        in_parallel(warehouse.spark, *[partial(writer, changed, batch) for writer in writers])
+
+    # Only dropping retries needs stream state, and with it a batch that is computed just once.
+    return (launch if windowing.tolerance is None else start)(name, summary.rows, write, schedule)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roomtide.functions.values import stable_uuid
 from roomtide.operators.joins import null_safe_join
-from roomtide.plans.windows import alert_columns
+from roomtide.plans.windows import alert_columns, new_verdicts, window_alerts
 from roomtide.session import cached, checkpoint
 from roomtide.sources.catalog import Warehouse
 
+_INCIDENT = ("room_id", "sensor_type", "anomaly_type", "ts")
+
 
 def backfill_alerts(warehouse: Warehouse, readings: DataFrame, rooms: DataFrame) -> DataFrame:
     """Insert an alert for each flagged reading that has none, and return the new alerts.
@@ -19,20 +22,18 @@ def backfill_alerts(warehouse: Warehouse, readings: DataFrame, rooms: DataFrame)
     Readings of unregistered rooms are quarantined.
     """
     table = warehouse.table("alerts")
-    incident = ["room_id", "sensor_type", "anomaly_type", "ts"]
     candidates = (
         readings.where("anomaly_flag")
-        .select(incident)
+        .select(*_INCIDENT)
         .distinct()
         .join(rooms.select("room_id", F.lit(True).alias("registered")), "room_id", "left")
     )
-    strangers = candidates.where(F.col("registered").isNull())
-    refused = strangers.select(*incident, F.lit("unknown_room").alias("reason"))
+    refused = _refused(candidates.where(F.col("registered").isNull()))
     raised = candidates.where("registered").withColumns(alert_columns())
     same = ["room_id", "anomaly_type", "triggered_at"]
     known = table.read().select(same).distinct()
     missing = null_safe_join(raised, known, same, "left_anti").select(
-        stable_uuid("backfill", *incident).alias("alert_id"),
+        stable_uuid("backfill", *_INCIDENT).alias("alert_id"),
         "room_id",
         "sensor_type",
         "anomaly_type",
@@ -48,18 +49,59 @@ def backfill_alerts(warehouse: Warehouse, readings: DataFrame, rooms: DataFrame)
     return new_alerts
 
 
+def store_live_alerts(warehouse: Warehouse, changed: DataFrame, rooms: DataFrame) -> None:
+    """Bring the stored alerts in line with windows whose verdict the sensor job has changed.
+
+    An alert is stored under the id of its published event, and removed if its window returns
+    within limits. One that an admin has resolved stays on record, so a replay reopens none.
+    Alerts of unregistered rooms are quarantined.
+    """
+    table = warehouse.table("alerts")
+    known = rooms.select("room_id", F.lit(True).alias("registered"))
+    verdicts = window_alerts(new_verdicts(changed)).join(known, "room_id", "left")
+    raised, latest = verdicts.where("anomaly_type IS NOT NULL"), F.col("latest.anomaly_type")
+
+    def with_latest(alerts: DataFrame) -> DataFrame:
+        types = verdicts.select("alert_id", F.struct("anomaly_type").alias("latest"))
+        differs = F.isnotnull("latest") & ~latest.eqNullSafe(F.col("anomaly_type"))
+        return alerts.join(types, "alert_id", "left").withColumn("outdated", differs & _is_open())
+
+    def corrected(alerts: DataFrame) -> DataFrame:
+        kept = with_latest(alerts).where(~F.col("outdated") | latest.isNotNull())
+        current = F.when(F.col("outdated"), latest).otherwise(F.col("anomaly_type"))
+        return kept.withColumn("anomaly_type", current).select(alerts.columns)
+
+    new = raised.where("registered").drop("registered")
+    new = new.withColumns({"resolved": F.lit(False), "created_at": F.current_timestamp()})
+    with cached(verdicts):
+        if not (days := table.days_of(verdicts)):
+            return
+        strangers = raised.where("registered IS NULL").withColumnRenamed("triggered_at", "ts")
+        if not strangers.isEmpty():
+            warehouse.quarantine("alerts", _refused(strangers))
+        table.update(corrected, lambda _: with_latest(table.read(days)).where("outdated"))
+        table.insert_absent(new, days)
+
+
 def apply_resolutions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Close each open alert with the first admin request for it, and return all alerts.
 
-    The alerts change in one step and keep the closing request as ``applied_request_id``. All
-    other resolve requests are quarantined as ``alert_resolutions`` with the reason.
+    The weeks with such an alert are rewritten in one step, and it keeps the closing request as
+    ``applied_request_id``. Other resolve requests are quarantined as ``alert_resolutions``.
     """
     table = warehouse.table("alerts")
     asked = requests.where(F.col("request_type") == "resolve.alert").select(
         "request_id", "ts", "session_id", "user_role", "target_id", "note"
     )
     by_admin = F.col("user_role") == "admin"
-    table.update(lambda alerts: _resolved(alerts, asked.where(by_admin)))
+    first = asked.where(by_admin).groupBy(F.lower("target_id").alias("alert_id"))
+    first = first.agg(F.min(F.struct("ts", "request_id", "note")).alias("request"))
+    table.create(StructType.fromDDL("applied_request_id bigint"))
+    with cached(first):
+        table.update(
+            lambda alerts: _resolved(alerts, first),
+            lambda alerts: alerts.where(_is_open()).join(first, "alert_id", "left_semi"),
+        )
 
     updated = table.read()
     applied = updated.select(F.col("applied_request_id").alias("request_id"))
@@ -69,13 +111,16 @@ def apply_resolutions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return updated
 
 
-def _resolved(alerts: DataFrame, requests: DataFrame) -> DataFrame:
-    if "applied_request_id" not in alerts.columns:
-        alerts = alerts.withColumn("applied_request_id", F.lit(None).cast("bigint"))
-    first = requests.groupBy(F.lower("target_id").alias("alert_id")).agg(
-        F.min(F.struct("ts", "request_id", "note")).alias("request")
-    )
-    closes = ~F.col("resolved") & F.col("request").isNotNull()
+def _is_open() -> Column:
+    return F.col("resolved").eqNullSafe(False)
+
+
+def _refused(strangers: DataFrame) -> DataFrame:
+    return strangers.select(*_INCIDENT, F.lit("unknown_room").alias("reason"))
+
+
+def _resolved(alerts: DataFrame, first: DataFrame) -> DataFrame:
+    closes = _is_open() & F.col("request").isNotNull()
     closed = {
         "resolved": F.lit(True),
         "resolved_at": F.col("request.ts"),

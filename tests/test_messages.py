@@ -7,9 +7,16 @@ from datetime import UTC, datetime
 import pytest
 
 from roomtide.functions.anomaly import DEFAULT_LIMITS, Limit
-from roomtide.plans.messages import dead_letters, device_messages, sensor_events
+from roomtide.plans.messages import (
+    active_sensors,
+    dead_letters,
+    device_messages,
+    ingest_counts,
+    sensor_events,
+)
 from roomtide.plans.room_state import state_records
 from roomtide.plans.windows import windowed_readings
+from roomtide.schemas import SENSOR_TOPICS
 from roomtide.sources.connectors import messages_from_records
 from tests.rows import at, event, frame, message, records, values
 
@@ -102,22 +109,45 @@ def test_room_state_fields(spark):
         "door_max": "3.00",
         "door_count": "1",
         "door_anomaly_flag": "False",
-        "door_anomaly_type": None,
         "temperature_avg": "632.56",
         "temperature_min": "31.00",
         "temperature_max": "1234.13",
         "temperature_count": "2",
         "temperature_anomaly_flag": "True",
         "temperature_anomaly_type": "TEMP_HIGH",
-        "last_updated": "2026-03-12T12:00:05.000000+00:00",
+        "last_updated": "2026-03-12T12:00:05",
     }
 
 
+def test_state_fields_round_the_exact_binary_value(spark):
+    texts = {0.125: "0.12", 0.375: "0.38", 2.675: "2.67", 0.025: "0.03", -0.001: "-0.00"}
+    texts[1e23] = "99999999999999991611392.00"
+    messages = log(spark, *[event(value, room_id=text) for value, text in texts.items()])
+    for record in records(state_records(windowed_readings(sensor_events(messages)))):
+        assert dict(record["fields"])["temperature_avg"] == record["room_id"]
+
+
+def test_a_nanosecond_clock_counts_wherever_no_timestamp_is_built(spark):
+    last = 9_223_372_036_854_775
+    clocks = {"last": last, "beyond": last + 1, "nanos": 1_773_316_800 * 10**9, "least": -(2**63)}
+    messages = log(
+        spark, *[event(1, sensor_id=name, timestamp_ms=ms) for name, ms in clocks.items()]
+    )
+    assert values(sensor_events(messages), "sensor_id") == ["last"]
+    assert values(ingest_counts(messages).whole(), "accepted", "dropped") == [(4, 0)]
+    assert values(active_sensors(messages).whole(), "sensor_count") == [4]
+
+
 def test_kafka_records_take_the_shape_of_the_message_log(spark):
     schema = """
         key binary, value binary, topic string, partition int, offset long, timestamp timestamp"""
     payload = ("{" + GOOD + "}").encode()
-    rows = [(b"r1", payload, "sensor.raw", 0, offset, at()) for offset in (0, 1)]
-    messages = messages_from_records(spark.createDataFrame(rows, schema))
+    rows = [(b"r1", payload, "sensor.raw", 0, offset, at()) for offset in range(9)]
+    rows += [
+        (None, payload, "sensor.raw", 1, 8, at()),
+        (None, payload, "sensor.processed", 0, 9, at()),
+    ]
+    messages = messages_from_records(spark.createDataFrame(rows, schema), SENSOR_TOPICS)
     assert messages.dtypes == log(spark).dtypes
-    assert len(set(values(sensor_events(messages), "message_id"))) == 2
+    ids = [row["message_id"] for row in records(sensor_events(messages))]
+    assert ids == sorted(set(ids)) and len(ids) == len(rows)

@@ -15,22 +15,31 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roomtide.functions.clock import MINUTE, SECOND
-from roomtide.plans import messages, nodes
+from roomtide.plans import messages, nodes, rollups
+from roomtide.plans.alerts import open_alerts
 from roomtide.plans.room_state import sensor_states
-from roomtide.plans.windows import standing_alerts
-from roomtide.queries.definitions import sql_definitions
+from roomtide.plans.windows import READING_COLUMNS, standing_alerts
+from roomtide.queries import live
+from roomtide.queries.definitions import shared_definition, sql_definitions
+from roomtide.schemas import SENSOR_TOPICS
 from roomtide.session import configured
+from roomtide.sources.catalog import LAYOUTS, Warehouse
 from roomtide.sources.inputs import read_table, stream_table
 from roomtide.sources.keyed_table import KeyedTable
 from roomtide.sources.outbox import Outbox
 from roomtide.streaming import sensors
+from roomtide.streaming.arrival import OrderedLog
+from roomtide.streaming.hourly import follow_readings, start_hourly_occupancy
 from roomtide.streaming.lateness import TOLERANCE, refused_events
 from roomtide.streaming.nodes import watch_nodes
-from roomtide.streaming.occupancy import start_hourly_occupancy
-from roomtide.streaming.relay import Subscriptions, start_relay
-from roomtide.streaming.runner import fill_outbox, keep_table, wait_for
+from roomtide.streaming.register import start_room_register
+from roomtide.streaming.relay import start_relay
+from roomtide.streaming.runner import Schedule, fill_outbox, keep_table, wait_for
+from roomtide.streaming.spans import Subscriptions
+from roomtide.streaming.totals import keep_totals
+from roomtide.warehouse.alerts import apply_resolutions
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import add_file, at, event, frame, heartbeat, request, room, values
+from tests.rows import add_file, at, building, event, frame, heartbeat, request, room, values
 
 SQL = sql_definitions()
 
@@ -39,8 +48,22 @@ def file_by_file(spark, folder, table: str = "broker_messages"):
     return stream_table(spark, str(folder), table, files_per_batch=1)
 
 
-def windows_of(spark, stream, *rooms: dict, **settings):
-    return sensors.Windowing(**settings).readings(stream, frame(spark, "rooms", list(rooms)))
+def punctual_windows(spark, stream):
+    return sensors.Windowing(tolerance=TOLERANCE).readings(stream, frame(spark, "rooms", []))
+
+
+@pytest.fixture
+def run_job(spark, tmp_path, warehouse, schedule):
+    """``run_job(outputs, *batches)`` adds the batches to the log and lets the job catch up."""
+
+    def run(outputs, *batches: list[dict], plan: Schedule = schedule):
+        for batch in batches:
+            add_file(tmp_path, "broker_messages", batch)
+        inputs = file_by_file(spark, tmp_path), lambda: frame(spark, "rooms", [room()])
+        wait_for(query := sensors.start_sensor_job(*inputs, warehouse, plan, outputs))
+        return query
+
+    return run
 
 
 def in_second_batch_with(column: str):
@@ -61,76 +84,186 @@ def lose_last_commit(schedule, name: str) -> None:
 
 
 def test_sensor_job_survives_a_crash_between_outputs(spark, awkward, warehouse, schedule, crash):
-    rooms = read_table(spark, awkward, "rooms")
-    readings = sensors.Windowing().readings(file_by_file(spark, awkward), rooms)
-    crash(Outbox, "publish", in_second_batch_with("alert_id"))
-    crashed_then_resumed(lambda: sensors.start_sensor_job(readings, warehouse, schedule))
+    inputs = file_by_file(spark, awkward), partial(read_table, spark, awkward, "rooms")
+    crash(KeyedTable, "upsert", in_second_batch_with("fields"))
+    crashed_then_resumed(lambda: sensors.start_sensor_job(*inputs, warehouse, schedule))
 
-    stored = warehouse.table("sensor_readings").read().select(readings.columns)
+    stored = warehouse.table("sensor_readings").read().select(*READING_COLUMNS)
     assert_same_rows(stored, run_sql(awkward, SQL["sensor_stream_job"]))
     states = sensor_states(warehouse.table("room_state").read())
     assert_same_rows(states, run_sql(awkward, SQL["room_state_stream"]))
-    alerts = standing_alerts(warehouse.table("window_verdicts").read())
-    assert_same_rows(alerts, standing_alerts(stored))
 
-    events = values(warehouse.outbox("alerts").read(), "batch", "alert_id", "status")
-    last_status = {alert_id: status for _, alert_id, status in events}
-    raised = sorted(alert_id for alert_id, status in last_status.items() if status == "raised")
-    assert raised == values(alerts, "alert_id")
+    raised, withdrawn = (
+        values(warehouse.outbox(name).read(), "alert_id", "batch")
+        for name in ("alerts", "alert_withdrawals")
+    )
+    standing = [one for one, batch in dict(raised).items() if batch > dict(withdrawn).get(one, -1)]
+    assert standing == values(standing_alerts(stored), "alert_id")
     updates = values(warehouse.outbox("room_updates").read(), "payload")
     assert len(updates) == len(set(updates)) >= stored.count()
+    assert len(raised) == sum(json.loads(update)["anomaly_flag"] for update in updates)
 
 
-def test_an_alert_is_raised_once_and_withdrawn_by_late_events(spark, tmp_path, warehouse, schedule):
-    for value in (40, 41, 0, 20, 99):
-        add_file(tmp_path, "broker_messages", [event(value)])
-    readings = windows_of(spark, file_by_file(spark, tmp_path))
-    wait_for(sensors.start_alerts(readings, warehouse, schedule))
-
-    events = values(warehouse.outbox("alerts").read(), "batch", "status", "alert_id", "payload")
-    assert [event[:2] for event in events] == [(0, "raised"), (2, "withdrawn"), (4, "raised")]
-    assert json.loads(events[0][3]) == {
-        "alert_id": events[-1][2],
+def test_an_alert_is_raised_once_and_withdrawn_by_late_events(warehouse, run_job):
+    run_job(sensors.ALERTS_ONLY, *[[event(value)] for value in (40, 41, 0, 99)])
+    raised = values(warehouse.outbox("alerts").read(), "batch", "alert_id", "payload")
+    assert [batch for batch, *_ in raised] == [0, 3]
+    window = {
+        "alert_id": raised[-1][1],
         "room_id": "r1",
         "building_id": "b1",
         "sensor_type": "temperature",
+        "timestamp": "2026-03-12T12:00:05.000000+00:00",
+    }
+    assert json.loads(raised[0][2]) == window | {
         "anomaly_type": "TEMP_HIGH",
         "severity": "CRITICAL",
         "message": "Anomaly detected for temperature in r1",
-        "timestamp": "2026-03-12T12:00:05.000000+00:00",
-        "status": "raised",
     }
+    ((batch, payload),) = values(warehouse.outbox("alert_withdrawals").read(), "batch", "payload")
+    assert batch == 2
+    assert json.loads(payload) == window | {"message": "Back within limits: temperature in r1"}
+
+
+def test_a_live_alert_is_listed_and_resolved_by_its_published_id(
+    spark, tmp_path, warehouse, run_job
+):
+    outputs = [*sensors.ALERTS_ONLY, sensors.stored_alerts(lambda: frame(spark, "rooms", [room()]))]
+    first = [event(40, at(minutes=-n)) for n in (1, 2, 3)] + [event(40, room_id="unregistered")]
+    run_job(outputs, first, [event(10, at(minutes=-2)), event(-40, at(minutes=-3))])
+    table = warehouse.table("alerts")
+    listed = values(open_alerts(table.read(), at()), "anomaly_type", "duration_minutes")
+    assert listed == [("TEMP_HIGH", 0), ("TEMP_LOW", 2)]
+    assert values(warehouse.quarantined("alerts"), "room_id") == ["unregistered"]
+
+    (published,) = values(warehouse.outbox("alerts").read().where("batch = 1"), "alert_id")
+    apply_resolutions(
+        warehouse, frame(spark, "user_requests", [request("resolve.alert", published)])
+    )
+    run_job(outputs, plan=Schedule(str(tmp_path / "replay")))
+    assert values(table.read(), "anomaly_type", "resolved") == [
+        ("TEMP_HIGH", False),
+        ("TEMP_LOW", True),
+    ]
 
 
 @pytest.mark.parametrize("encoding", ["TIMESTAMP_MICROS", "INT96"])
-def test_absurd_clocks_and_values_stop_nothing(spark, tmp_path, warehouse, schedule, encoding):
+def test_absurd_clocks_and_values_stop_nothing(spark, warehouse, run_job, encoding):
     clocks = [-9 * 10**15, -(10**14), -1, 0, 1773316800 * 10**6, 9 * 10**15]
-    add_file(tmp_path, "broker_messages", [event(99, timestamp_ms=millis) for millis in clocks])
-    add_file(tmp_path, "broker_messages", [event(1e308, timestamp_ms=ms) for ms in clocks] * 2)
-    readings = windows_of(spark, file_by_file(spark, tmp_path))
+    first = [event(99, timestamp_ms=millis) for millis in [*clocks, 2**63 // 1000]]
     with configured(spark, {"spark.sql.parquet.outputTimestampType": encoding}):
-        wait_for(sensors.start_sensor_job(readings, warehouse, schedule))
+        run_job(sensors.EVERYTHING, first, [event(1e308, timestamp_ms=ms) for ms in clocks] * 2)
     stored = warehouse.table("sensor_readings").read()
     starts = stored.selectExpr("unix_millis(window_start) AS millis", "sample_count")
     assert values(starts, *starts.columns) == [(millis // 5000 * 5000, 3) for millis in clocks]
-    assert warehouse.outbox("alerts").read().count() == len(clocks)
-
-
-def test_partial_windows_fill_across_a_replayed_batch(spark, tmp_path, warehouse, schedule):
-    def run_with(value: float) -> None:
-        add_file(tmp_path, "broker_messages", [event(value, building_id=None)])
-        readings = windows_of(spark, file_by_file(spark, tmp_path), room(building_id="home"))
-        wait_for(fill_outbox("partial", readings, warehouse, schedule))
-
-    run_with(10)
-    run_with(20)
-    lose_last_commit(schedule, "partial")
-    run_with(60)
-    assert values(warehouse.outbox("partial").read(), "batch", "building_id", "avg_value") == [
-        (0, "home", 10),
-        (1, "home", 15),
-        (2, "home", 30),
-    ]
+    assert warehouse.outbox("alerts").read().count() == 2 * len(clocks)
+
+
+def test_partial_windows_fill_across_a_replayed_batch(warehouse, schedule, run_job):
+    run_job(sensors.PARTIAL_WINDOWS, [event(10, building_id=None)], [event(20)])
+    lose_last_commit(schedule, "sensor_job")
+    run_job(sensors.PARTIAL_WINDOWS, [event(60, building_id=None)])
+    appended = values(
+        warehouse.outbox("partial_windows").read(), "batch", "building_id", "avg_value"
+    )
+    assert appended == [(0, "b1", 10), (1, "b1", 15), (2, "b1", 30)]
+
+
+def test_late_events_count_without_stream_state_and_beside_consolidation(spark, warehouse, run_job):
+    batches = [[event(20, at(days=day)), event(22, at(days=day - 1))] for day in (-1, 0, 1)]
+    batches.append([event(27, at(days=-1), received_at=at(days=1))])
+    upkeep = Warehouse(spark, warehouse.root)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(run_job, [sensors.stored_readings], *batches)
+        while not wait([job], timeout=0.2).done:
+            for name in LAYOUTS:
+                upkeep.table(name).consolidate()
+    assert not any(progress.stateOperators for progress in job.result().recentProgress)
+    assert "rows" in {part.kind for part in upkeep.table("window_totals").parts()}
+    stored = values(upkeep.table("sensor_readings").read(), "ts", "avg_value", "sample_count")
+    assert [row[1:] for row in stored] == [(22, 1), (23, 3), (21, 2), (20, 1)]
+
+
+def test_a_room_registered_while_the_job_runs_counts_from_the_next_batch(
+    spark, tmp_path, warehouse, schedule
+):
+    rooms = warehouse.table("rooms")
+    rooms.replace(frame(spark, "rooms", []))
+    add_file(tmp_path, "broker_messages", [event(1, building_id=None)])
+    running, outputs = replace(schedule, every=SECOND), [sensors.stored_readings]
+    query = sensors.start_sensor_job(
+        file_by_file(spark, tmp_path), rooms.read, warehouse, running, outputs
+    )
+    query.processAllAvailable()
+    rooms.append(frame(spark, "rooms", [room()]))
+    add_file(tmp_path, "broker_messages", [event(2, at(minutes=1), building_id=None)])
+    query.processAllAvailable()
+    query.stop()
+    stored = warehouse.table("sensor_readings").read()
+    assert values(stored, "avg_value", "building_id") == [(1, None), (2, "b1")]
+
+
+def test_the_register_grows_once_despite_a_crash(spark, tmp_path, warehouse, schedule, crash):
+    warehouse.table("rooms").replace(frame(spark, "rooms", [room()]))
+    warehouse.table("buildings").replace(frame(spark, "buildings", [building()]))
+    homeless = partial(event, room_id="new", building_id=None)
+    add_file(tmp_path, "broker_messages", [event(1), homeless(2, at(seconds=-1))])
+    add_file(tmp_path, "broker_messages", [event(3, room_id="new", floor=1), homeless(4)])
+    add_file(tmp_path, "broker_messages", [homeless(5), homeless(6, at(seconds=1))])
+    crash(Outbox, "publish", in_second_batch_with("room_source"))
+    crashed_then_resumed(
+        lambda: start_room_register(file_by_file(spark, tmp_path), warehouse, schedule)
+    )
+    placed = values(
+        warehouse.outbox("placed_events").read(), "raw_value", "room_source", "building_id"
+    )
+    assert [source for _, source, _ in placed] == ["initial", *["unknown"] * 4, "added"]
+    assert [home for *_, home in placed] == ["b1", None, "b1", None, None, "b1"]
+    assert values(warehouse.table("rooms").read(), "room_id") == ["new", "r1"]
+
+
+def test_hourly_figures_follow_corrections_of_the_readings(spark, warehouse, schedule, run_job):
+    def hours_after(batch: list[dict]) -> list:
+        run_job([sensors.stored_readings], batch)
+        wait_for(follow_readings("hourly_readings", rollups.hourly, warehouse, schedule))
+        figures = ["hour_start", "value_avg", "sample_count", "anomalies_detected"]
+        return values(warehouse.table("hourly_readings").read(), *figures)
+
+    first = [event(40, at(seconds=-1)), event(20, at(minutes=59)), event(18, at(seconds=-6))]
+    assert hours_after(first) == [(at(hours=-1), 18, 1, 0), (at(), 30, 2, 1)]
+    lose_last_commit(schedule, "hourly_readings_follower")
+    late = event(10, at(seconds=-2), received_at=at(days=2))
+    assert hours_after([late]) == [(at(hours=-1), 18, 1, 0), (at(), 22.5, 2, 0)]
+    with pytest.raises(ValueError, match="follow"):
+        stream_table(spark, warehouse.root, "sensor_readings")
+
+
+def test_a_log_stored_by_partition_is_replayed_in_order(
+    spark, sample, tmp_path, warehouse, schedule
+):
+    log = read_table(spark, sample, "broker_messages")
+    log.repartition(4, "topic_partition").write.parquet(f"{tmp_path}/broker_messages.parquet")
+    stream = OrderedLog(spark, str(tmp_path), SENSOR_TOPICS, schedule, "log").messages
+    rooms = read_table(spark, sample, "rooms")
+    readings = sensors.Windowing(tolerance=TOLERANCE).readings(stream, rooms)
+    wait_for(query := keep_table("sensor_readings", readings, warehouse, schedule))
+
+    expected = run_sql(sample, SQL["sensor_windows_on_time"])
+    assert_same_rows(
+        warehouse.table("sensor_readings").read().select(expected.column_names), expected
+    )
+    held = [sum(state.numRowsTotal for state in run.stateOperators) for run in query.recentProgress]
+    assert max(held) < (len(expected) + sum(expected["sample_count"].to_pylist())) / 2
+    timeouts = live.node_offline_stream(spark, str(tmp_path))
+    assert_same_rows(timeouts, run_sql(sample, SQL["node_offline_stream"]))
+
+
+def test_rows_behind_the_watermark_stop_the_job(spark, tmp_path, warehouse, schedule):
+    for hours in (1, 2, 0):
+        add_file(tmp_path, "broker_messages", [event(1, at(hours=hours))])
+    readings = punctual_windows(spark, file_by_file(spark, tmp_path))
+    with pytest.raises(RuntimeError, match="out of order"):
+        wait_for(keep_table("sensor_readings", readings, warehouse, schedule))
 
 
 def test_punctual_windows_keep_little_state_and_lose_nothing(spark, tmp_path, warehouse, schedule):
@@ -145,7 +278,7 @@ def test_punctual_windows_keep_little_state_and_lose_nothing(spark, tmp_path, wa
     ]:
         add_file(tmp_path, "broker_messages", batch)
     stream = file_by_file(spark, tmp_path)
-    readings = windows_of(spark, stream, tolerance=TOLERANCE)
+    readings = punctual_windows(spark, stream)
     query = keep_table("sensor_readings", readings, warehouse, schedule)
     wait_for(query, fill_outbox("late", refused_events(stream), warehouse, schedule))
 
@@ -168,7 +301,7 @@ def test_node_timeouts_across_batches_and_restarts(spark, tmp_path, warehouse, s
         add_file(tmp_path, "broker_messages", list(beats))
 
     start = at(minutes=-60)
-    arrive(*[heartbeat(node, start) for node in ("dead", "on time", "slow", None)])
+    arrive(*[heartbeat(node, start, room_id=node) for node in ("dead", "on time", "slow", None)])
     arrive(heartbeat("other", at(minutes=-45)))
     assert watch() == []
 
@@ -187,14 +320,16 @@ def test_node_timeouts_across_batches_and_restarts(spark, tmp_path, warehouse, s
     lose_last_commit(schedule, "node_offline")
     assert watch(now=at()) == expected
     in_batch = nodes.offline_events(read_table(spark, str(tmp_path), "broker_messages"), at())
-    assert_same_rows(warehouse.outbox("node_offline").events(), in_batch)
+    sent = warehouse.outbox("node_offline").events()
+    assert_same_rows(sent.select(in_batch.columns), in_batch)
+    assert values(sent, "room_id") == [None, None, "dead", "on time", "slow", "slow"]
 
 
 def test_a_total_outage_is_noticed_on_a_live_stream(spark, tmp_path, warehouse, schedule):
     add_file(tmp_path, "broker_messages", [heartbeat("last", datetime.now(UTC) - 20 * MINUTE)])
-    live = replace(schedule, every=SECOND)
+    running = replace(schedule, every=SECOND)
     with ThreadPoolExecutor(1) as pool:
-        watching = pool.submit(watch_nodes, file_by_file(spark, tmp_path), warehouse, live)
+        watching = pool.submit(watch_nodes, file_by_file(spark, tmp_path), warehouse, running)
         deadline = time.monotonic() + 120
         while not any(Path(warehouse.root).glob("outboxes/*/stream=*/batch=*")):
             if wait([watching], timeout=0.2).done or time.monotonic() > deadline:
@@ -207,7 +342,7 @@ def test_a_total_outage_is_noticed_on_a_live_stream(spark, tmp_path, warehouse,
 
 
 def test_relay_delivers_once_despite_a_crash(spark, awkward, warehouse, schedule, crash):
-    subscriptions = Subscriptions(partial(read_table, spark, awkward))
+    subscriptions = Subscriptions(partial(read_table, spark, awkward), warehouse)
     stream = file_by_file(spark, awkward, "sensor_readings")
     crash(Outbox, "publish", in_second_batch_with("updates_handled"))
     crashed_then_resumed(lambda: start_relay(stream, subscriptions, warehouse, schedule))
@@ -218,22 +353,36 @@ def test_relay_delivers_once_despite_a_crash(spark, awkward, warehouse, schedule
     assert sum(values(warehouse.outbox("relay_progress").read(), "updates_handled")) == written
 
 
-def test_subscriptions_follow_the_request_log_as_it_grows(spark, tmp_path):
+def test_new_requests_and_rooms_redo_only_their_own_sessions(spark, tmp_path, warehouse):
+    def redone() -> set:
+        version = warehouse.table("followings").listing().version
+        return set(values(warehouse.table("followings").written_in(version, version), "session_id"))
+
     add_file(tmp_path, "rooms", [room()])
-    add_file(tmp_path, "user_requests", [request("subscribe.building", "b1")])
-    subscriptions = Subscriptions(partial(read_table, spark, str(tmp_path)))
-    assert subscriptions.spans() is subscriptions.spans()
-    add_file(tmp_path, "user_requests", [request("disconnect", ts=at(seconds=9))])
-    assert values(subscriptions.spans(), "since", "until") == [(at(), at(seconds=9))]
+    other = request("subscribe.room", "r9", session_id="s2")
+    add_file(tmp_path, "user_requests", [request("subscribe.building", "b1"), other])
+    subscriptions = Subscriptions(partial(read_table, spark, str(tmp_path)), warehouse)
+    assert subscriptions.spans().inputFiles() == subscriptions.spans().inputFiles()
+
+    add_file(tmp_path, "user_requests", [request("disconnect", ts=at(seconds=9), session_id="s2")])
+    assert values(subscriptions.spans(), "room_id", "until") == [
+        ("r1", None),
+        ("r9", at(seconds=9)),
+    ]
+    assert redone() == {"s2"}
+    add_file(tmp_path, "rooms", [room("r2")])
+    assert values(subscriptions.spans(), "room_id") == ["r1", "r2", "r9"]
+    assert redone() == {"s1"}
 
 
 def test_hourly_occupancy_counts_no_row_twice(spark, awkward, warehouse, schedule, crash):
     stream = file_by_file(spark, awkward, "sensor_readings")
-    rooms = read_table(spark, awkward, "rooms")
+    rooms = partial(read_table, spark, awkward, "rooms")
     crash(KeyedTable, "upsert", in_second_batch_with("utilization"))
     crashed_then_resumed(lambda: start_hourly_occupancy(stream, rooms, warehouse, schedule))
-    stored = warehouse.table("room_hourly_occupancy").read().drop("day")
-    assert_same_rows(stored, run_sql(awkward, SQL["room_hourly_occupancy_stream"]))
+    expected = run_sql(awkward, SQL["room_hourly_occupancy_stream"])
+    stored = warehouse.table("room_hourly_occupancy").read()
+    assert_same_rows(stored.select(expected.column_names), expected)
 
 
 def test_monitoring_streams_do_not_depend_on_batches(spark, awkward, warehouse, schedule):
@@ -242,8 +391,9 @@ def test_monitoring_streams_do_not_depend_on_batches(spark, awkward, warehouse,
     def run() -> None:
         wait_for(
             fill_outbox("dead_letters", messages.dead_letters(stream), warehouse, schedule),
-            keep_table("ingest_counters", messages.ingest_counts(stream), warehouse, schedule),
-            keep_table("node_reports", nodes.last_reports(stream), warehouse, schedule),
+            keep_totals("ingest_counters", messages.ingest_counts(stream), warehouse, schedule),
+            keep_totals("active_sensors", messages.active_sensors(stream), warehouse, schedule),
+            keep_totals("node_reports", nodes.last_reports(stream), warehouse, schedule),
         )
 
     run()
@@ -252,11 +402,13 @@ def test_monitoring_streams_do_not_depend_on_batches(spark, awkward, warehouse,
     run()
     results = {
         "sensor_dead_letters": warehouse.outbox("dead_letters").events(),
-        "ingest_counters": warehouse.table("ingest_counters").read().drop("day"),
+        "ingest_counters": warehouse.table("ingest_counters").read().drop("day", "stream"),
         "node_status_upsert": nodes.node_status(warehouse.table("node_reports").read(), at()),
     }
     for name, rows in results.items():
         assert_same_rows(rows, run_sql(awkward, SQL[name]))
+    counted = run_sql(awkward, shared_definition("exact_active_sensors"))
+    assert_same_rows(warehouse.table("active_sensors").read().select(counted.column_names), counted)
 
 
 def test_the_active_term_is_reported_but_never_required(spark, awkward, tmp_path, caplog):
