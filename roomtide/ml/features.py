@@ -45,7 +45,7 @@ def fit_codes(exports: Sequence[Export]) -> DataFrame:
     Ids are categories too, so the dictionaries grow with the data and stay in Spark throughout.
     """
     cells = union_all(
-        export.rows.unpivot("dataset", list(export.categoricals), "column_name", "category")
+        export.rows.select("dataset", F.explode(_cells(export)).alias("column_name", "category"))
         for export in exports
     )
     column = ["dataset", "column_name"]
@@ -67,13 +67,15 @@ def feature_table(rows: DataFrame, dataset: Dataset, codes: DataFrame) -> DataFr
         )
         encoded = encoded.join(dictionary, name, "left")
 
-    derived = {**time_features(), "has_active_event": F.isnotnull("active_events").cast("int")}
+    derived = time_features()
+    if "active_events" in rows.columns:
+        derived["has_active_event"] = F.isnotnull("active_events").cast("int")
     if dataset.half_hourly:
         derived["half_hour"] = F.pmod(period_number("ts", 30 * MINUTE), F.lit(2)).cast("int")
     return encoded.select(
         "row_id",
         *[F.coalesce(f"{c}_code", F.lit(UNSEEN_CODE)).alias(c) for c in dataset.categoricals],
-        *[name for name in measurements(rows) if name not in dataset.leaking],
+        *[name for name in measurements(rows) if name not in (*dataset.leaking, *derived)],
         *[feature.alias(name) for name, feature in derived.items()],
     ).fillna(0)
 
@@ -86,3 +88,9 @@ def is_held_out(dataset: Dataset) -> Column:
     """
     bucket = F.pmod(F.xxhash64(F.lit(dataset.seed), "row_id"), F.lit(_SPLIT_BUCKETS))
     return bucket < dataset.test_share * _SPLIT_BUCKETS
+
+
+def _cells(export: Export) -> Column:
+    """A row's categories by the name of their column."""
+    entries = [part for name in export.categoricals for part in (F.lit(name), F.col(name))]
+    return F.create_map(*entries).cast("map<string, string>")

@@ -1,8 +1,8 @@
 """Forecasts of energy use and occupancy for every room, including rooms that never reported.
 
 One Poisson regression per forecast type learns from all rooms what is usual for a room's type
-and size, the hour of a working or weekend day, and how busy the campus is that week. A room's
-own history then scales this, the more the longer it is.
+and size, the hour of a working or weekend day, and how busy the campus was at the time. A room's
+own history then scales this, the more the longer it is. All history counts, however old.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.clock import (
-    DAY,
     HOUR,
+    WEEK,
     floor_div,
     instant,
     instants,
@@ -30,20 +30,21 @@ from roomtide.functions.clock import (
 )
 from roomtide.functions.values import stable_uuid
 from roomtide.operators.joins import union_all
-from roomtide.plans.readings import readings_since
 from roomtide.schemas import PREDICTION_TYPES, ROOM_TYPES
 from roomtide.session import checkpoint, in_parallel
 
-MODEL_VERSION = "seasonal-poisson-1"
+MODEL_VERSION = "seasonal-poisson-2"
 HORIZON = 6 * HOUR
-LOOKBACK_WEEKS = 13
 RIDGE = 0.005
 # A room's own level counts half once it rests on this many observed hours.
 PRIOR_HOURS = 30
 
-_WEEK = 7 * DAY
+# Each stretch of the past has its own level. The latest are single weeks, and older ones grow
+# ever longer, so that any length of history needs only this many.
+_ERAS = 32
+_ERA_GROWTH_WEEKS = 8
 _MID_SIZE = 100
-_SITUATION = ["prediction_type", "room_type", "size", "weeks_ago", "weekend", "hour"]
+_SITUATION = ["prediction_type", "room_type", "size", "era", "weekend", "hour"]
 
 
 def forecast_rooms(
@@ -52,8 +53,8 @@ def forecast_rooms(
     """Rows for ``ml_predictions``: each room's expected mean reading from now to the horizon.
 
     ``confidence``, between 0 and 1, rises with the length of the room's history and falls with
-    its scatter around the model. For a type that no room ever reported, forecast and confidence
-    are 0. The same moment always gives the same ids.
+    its scatter around the model. A type that no room ever reported gets no forecasts. The
+    same moment always gives the same ids.
     """
     hours = checkpoint(_room_hours(readings, rooms, now, horizon))
     actual, usual = F.col("actual"), F.col("usual")
@@ -67,9 +68,9 @@ def forecast_rooms(
         .groupBy("room_id", "prediction_type")
         .agg(
             (usual_ahead * (1 + trust * (own_level - 1))).alias("predicted_value"),
-            F.when(usual_ahead.isNotNull(), (1 + trust) / 2 / (1 + scatter)).alias("confidence"),
+            ((1 + trust) / 2 / (1 + scatter)).alias("confidence"),
         )
-        .fillna(0.0)
+        .where(F.isnotnull("predicted_value"))
         .withColumn("ts", instant(now))
         .select(
             stable_uuid(MODEL_VERSION, "room_id", "prediction_type", "ts").alias("prediction_id"),
@@ -96,10 +97,15 @@ def _room_hours(
     )
     coming = kinds.withColumn("prediction_type", F.explode(F.lit(list(PREDICTION_TYPES))))
     coming = coming.withColumn("ts", F.explode(instants(now, math.ceil(horizon / HOUR), HOUR)))
-    observed = _observed_hours(readings, now).join(kinds, "room_id")
-    age = F.greatest(F.unix_micros(instant(now)) - F.unix_micros("ts"), F.lit(0))
+    observed = checkpoint(_observed_hours(readings, now).join(kinds, "room_id"))
+    # Ages count back from a type's last report, whose era the coming hours are taken to continue.
+    last_reports = observed.groupBy("prediction_type").agg(F.max("ts").alias("last"))
+    last_report = last_reports.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
+    age = F.unix_micros(last_report[F.col("prediction_type")]) - F.unix_micros("ts")
+    weeks = floor_div(F.greatest(age, F.lit(0)), micros(WEEK))
+    era = F.round(_ERA_GROWTH_WEEKS * F.log1p(weeks / _ERA_GROWTH_WEEKS)).cast("int")
     position = {
-        "weeks_ago": floor_div(age, micros(_WEEK)),
+        "era": F.least(era, F.lit(_ERAS - 1)),
         "weekend": is_weekend("ts"),
         "hour": utc_hour("ts"),
     }
@@ -110,8 +116,7 @@ def _observed_hours(readings: DataFrame, now: datetime) -> DataFrame:
     """The mean per room, type and hour. Sensors report in bursts; a burst is one observation."""
     plausible = (F.col("avg_value") >= 0) & (F.col("avg_value") < math.inf)
     return (
-        readings_since(readings, now - LOOKBACK_WEEKS * _WEEK)
-        .where((F.col("ts") <= instant(now)) & plausible)
+        readings.where((F.col("ts") <= instant(now)) & plausible)
         .where(F.col("sensor_type").isin(*PREDICTION_TYPES))
         .withColumnRenamed("sensor_type", "prediction_type")
         .groupBy("room_id", "prediction_type", period_start("ts", HOUR).alias("ts"))
@@ -145,7 +150,7 @@ def _usual_levels(hours: DataFrame) -> DataFrame:
 
 
 def _features() -> Column:
-    """The day's shape as three harmonics, which vary with the room's traits, and the week."""
+    """The day's shape as three harmonics, which vary with the room's traits, and the era."""
 
     def one_hot(name: str, options: Iterable) -> Column:
         return F.transform(F.lit(list(options)), lambda it: (it == F.col(name)).cast("double"))
@@ -155,4 +160,4 @@ def _features() -> Column:
     traits = F.array(F.lit(1.0), "size", F.col("weekend").cast("double"))
     traits = F.concat(traits, one_hot("room_type", ROOM_TYPES))
     shaped = F.transform(waves, lambda wave: F.transform(traits, lambda trait: wave * trait))
-    return array_to_vector(F.concat(F.flatten(shaped), one_hot("weeks_ago", range(LOOKBACK_WEEKS))))
+    return array_to_vector(F.concat(F.flatten(shaped), one_hot("era", range(_ERAS))))

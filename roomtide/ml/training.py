@@ -20,6 +20,7 @@ from roomtide.functions.metrics import regression_metrics
 from roomtide.ml.datasets import DATASETS, Dataset, Export, read_dataset
 from roomtide.ml.features import feature_table, fit_codes
 from roomtide.ml.model import fit, held_out_predictions, top_features
+from roomtide.ml.own_csv import read_own_csv
 from roomtide.operators.joins import union_all
 from roomtide.session import cached, in_parallel
 from roomtide.sources.csv_files import read_csv, write_csv
@@ -69,6 +70,16 @@ class Workspace:
         if "reports" in stages:
             self.write_reports(datasets)
 
+    def run_on_csv(self, path: str, kind: Dataset) -> DataFrame:
+        """Build features and train a model of this kind on a user's own CSV; see ``read_own_csv``.
+
+        Returns the held-out lines with ``actual``, ``predicted`` and ``error``.
+        """
+        dataset, lines = read_own_csv(self.spark, path, kind)
+        self.build_features(dataset, lines)
+        self.train(dataset)
+        return lines.join(self.predictions(dataset), "row_id")
+
     def build_features(self, dataset: Dataset, rows: DataFrame) -> Features:
         """Write the category codes and the feature table of a raw export as Parquet."""
         export = Export([dataset.name], dataset.target, dataset.categoricals, rows)

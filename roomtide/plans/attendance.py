@@ -11,6 +11,7 @@ from roomtide.functions.clock import (
     DAY,
     MINUTE,
     SECOND,
+    dates_between,
     is_weekend,
     period_start,
     seconds_before,
@@ -20,11 +21,14 @@ from roomtide.functions.clock import (
 from roomtide.functions.values import first_that_applies
 from roomtide.operators.intervals import mean_within
 from roomtide.operators.joins import null_safe_join
-from roomtide.plans.calendar import holiday_shares, share_type, venue_rooms
+from roomtide.operators.ordering import numbered
+from roomtide.plans.calendar import date_range, holiday_shares, share_type, term_days, venue_rooms
 from roomtide.plans.readings import measured
 
 CONGESTION_ROOM_TYPES = ("canteen", "library")
 
+_MAX_UNCUT_DAYS = 7
+
 
 def events_against_plan(events: DataFrame, rooms: DataFrame, readings: DataFrame) -> DataFrame:
     """Per event and room: the mean occupancy in the event's hours, the plan, and a verdict."""
@@ -109,9 +113,10 @@ def congestion_rows(
     rooms: DataFrame,
     holidays: DataFrame,
     events: DataFrame,
+    terms: DataFrame,
     room_types: Sequence[str] = CONGESTION_ROOM_TYPES,
 ) -> DataFrame:
-    """Half-hourly occupancy of the rooms of some types, with the day's holiday and events."""
+    """Half-hourly occupancy of the rooms of some types, in the shape that the models train on."""
     chosen = rooms.where(F.col("room_type").isin(*room_types))
     occupancy = measured(readings, "occupancy")
     figures = {
@@ -126,47 +131,73 @@ def congestion_rows(
         *[aggregate("avg_value").alias(name) for name, aggregate in figures.items()]
     )
     names = holidays.selectExpr("holiday_date AS date", "name AS holiday_name")
+    in_term = term_days(terms, *date_range(occupancy, utc_date("ts")))
+    in_term = in_term.selectExpr("calendar_date AS date", "true AS in_term").distinct()
     rows = (
-        half_hours.join(chosen.select("room_id", "building_id", "room_type"), "room_id")
+        half_hours.join(chosen.select("room_id", "building_id", "room_type", "capacity"), "room_id")
         .withColumn("date", utc_date("ts"))
         .join(names, "date", "left")
+        .join(in_term, "date", "left")
     )
-    booked = _categories_by_venue(events, occupancy)
+    booked = _bookings_by_venue(events, occupancy)
     for venue in ("room_id", "building_id"):
-        there = booked.withColumnsRenamed({"venue": venue, "categories": f"at_{venue}"})
+        there = booked.withColumnsRenamed({"venue": venue, "booked": f"at_{venue}"})
         rows = null_safe_join(rows, there, [venue, "date"], "left")
-    both = F.array_union("at_room_id", "at_building_id")
-    categories = F.sort_array(F.coalesce(both, "at_room_id", "at_building_id"))
-    return rows.select(
+    own, shared = F.col("at_room_id"), F.col("at_building_id")
+    categories = F.flatten(F.array_compact(F.array(own["categories"], shared["categories"])))
+    listed = F.array_join(F.sort_array(F.array_distinct(categories)), ",")
+    exam = F.greatest(own["exam"], shared["exam"], F.lit(False))
+    activity = first_that_applies(
+        [
+            ("holiday", F.isnotnull("holiday_name")),
+            ("exam", exam),
+            ("vacation", F.isnull("in_term")),
+            ("weekend", is_weekend("ts")),
+            ("teaching", F.lit(True)),
+        ]
+    )
+    lines = rows.select(
+        F.col("room_type").alias("dataset"),
         "ts",
-        "room_id",
         "building_id",
+        "room_id",
         "room_type",
-        *figures,
-        is_weekend("ts").cast("int").alias("is_weekend"),
+        F.lit("occupancy").alias("sensor_type"),
+        activity.alias("activity_type"),
+        F.when(F.size(categories) > 0, listed).alias("active_events"),
         "holiday_name",
-        F.array_join(categories, ",").alias("active_events"),
+        is_weekend("ts").cast("int").alias("is_weekend"),
+        F.isnotnull("holiday_name").cast("int").alias("is_holiday"),
+        exam.cast("int").alias("is_exam_period"),
+        "capacity",
+        *figures,
     )
+    return numbered(lines, ["ts", "room_id"]).select(F.col("seq").alias("row_id"), *lines.columns)
 
 
-def _categories_by_venue(events: DataFrame, readings: DataFrame) -> DataFrame:
-    """The event ``categories`` per ``venue`` and ``date``. Buildings stay unexpanded."""
-    bookings = events.where(F.col("event_category").isNotNull()).select(
-        F.explode("venue_ids").alias("venue"), "event_category", "start_date", "end_date"
+def _bookings_by_venue(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """What is ``booked`` per ``venue`` and ``date``. Buildings stay unexpanded."""
+    booked = F.struct(
+        F.collect_set("event_category").alias("categories"),
+        F.bool_or(F.col("event_type") == "exam_period").alias("exam"),
     )
     return (
-        _with_dates(bookings, readings)
+        _with_dates(events, readings)
         .withColumn("date", F.explode("dates"))
+        .withColumn("venue", F.explode("venue_ids"))
         .groupBy("venue", "date")
-        .agg(F.collect_set("event_category").alias("categories"))
+        .agg(booked.alias("booked"))
     )
 
 
 def _with_dates(events: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add ``dates``: those of an event's days on which there are readings at all.
+    """Add ``dates``: an event's days, and of a long event only those on which there are readings.
 
     That keeps the list short even for an event that is entered as lasting for ever.
     """
+    first, last = F.col("start_date"), F.col("end_date")
     reported = readings.agg(F.collect_set(utc_date("ts"))).scalar()
-    dates = F.filter("dates", lambda day: day.between(F.col("start_date"), F.col("end_date")))
-    return events.withColumn("dates", reported).withColumn("dates", dates)
+    is_long = F.datediff(last, first) >= _MAX_UNCUT_DAYS
+    dated = events.withColumn("dates", F.when(is_long, reported))
+    within = F.filter("dates", lambda day: day.between(first, last))
+    return dated.withColumn("dates", F.coalesce(within, dates_between(first, last)))

@@ -32,10 +32,16 @@ HOLIDAY_SHARE_TYPES = (
 )
 
 
-def term_days(terms: DataFrame) -> DataFrame:
-    """One row per term and ``calendar_date`` in it."""
-    days = F.explode(dates_between(F.col("start_date"), F.col("end_date")))
-    return terms.select("*", days.alias("calendar_date"))
+def term_days(terms: DataFrame, first: Column, last: Column) -> DataFrame:
+    """One row per term and ``calendar_date`` in it that lies from ``first`` to ``last``."""
+    bounds = {"_first": F.greatest("start_date", first), "_last": F.least("end_date", last)}
+    days = F.explode(dates_between(F.col("_first"), F.col("_last")))
+    return terms.withColumns(bounds).select(*terms.columns, days.alias("calendar_date"))
+
+
+def date_range(rows: DataFrame, day: Column | str) -> list[Column]:
+    """The least and the greatest ``day`` of the rows, as scalar subqueries."""
+    return [rows.agg(bound(day)).scalar() for bound in (F.min, F.max)]
 
 
 def occupancy_factors(events: DataFrame, first: date, last: date) -> DataFrame:
@@ -71,7 +77,7 @@ def occupancy_factors(events: DataFrame, first: date, last: date) -> DataFrame:
 
 def active_terms(terms: DataFrame, first: date, last: date) -> DataFrame:
     """The term of each date from ``first`` to ``last``; of several, the one that began first."""
-    days = term_days(terms).where(F.col("calendar_date").between(first, last))
+    days = term_days(terms, F.lit(first), F.lit(last))
     return first_per_key(days, ["calendar_date"], ["start_date", "term_id"]).drop("seq")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.operators.joins import null_safe_join
-from roomtide.plans.calendar import term_days
+from roomtide.plans.calendar import date_range, term_days
 from roomtide.plans.quality import first_broken
 from roomtide.session import cached, in_parallel
 from roomtide.sources.catalog import Warehouse
@@ -22,7 +22,8 @@ def load_events(warehouse: Warehouse, events: DataFrame, terms: DataFrame) -> Da
     added to ``term_events``; loading the same events again adds none.
     """
     calendar, stored_events = warehouse.table("term_events"), warehouse.table("calendar_events")
-    days = term_days(terms).selectExpr("calendar_date AS start_date", "term_id", "term_name")
+    days = term_days(terms, *date_range(events, "start_date"))
+    days = days.selectExpr("calendar_date AS start_date", "term_id", "term_name")
     checked = events.withColumn("reason", first_broken("event_dates", "event_factors"))
 
     # An event that is already stored keeps its place; among new ones the smallest id wins.

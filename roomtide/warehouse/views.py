@@ -46,12 +46,16 @@ def normalize_devices(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
 
 
 def export_congestion(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Store ``congestion_rows`` as a view, export them as CSV per room type, and return them."""
+    """Store ``congestion_rows`` as a view, export them, and return them.
+
+    A version of the export ``congestion`` holds ``canteen.csv`` and ``library.csv``, so the
+    learning jobs take it as their data folder.
+    """
     stored = warehouse.materialize("congestion", rows)
+    with warehouse.export("congestion").new() as version:
 
-    def export(room_type: str) -> None:
-        with warehouse.export(room_type).new() as version:
-            write_csv(stored.where(F.col("room_type") == room_type), version.path)
+        def export(name: str) -> None:
+            write_csv(stored.where(F.col("dataset") == name), f"{version.path}/{name}.csv")
 
-    in_parallel(warehouse.spark, *[partial(export, name) for name in CONGESTION_ROOM_TYPES])
+        in_parallel(warehouse.spark, *[partial(export, name) for name in CONGESTION_ROOM_TYPES])
     return stored

@@ -107,12 +107,45 @@ def test_insights_describe_the_written_predictions(trained):
     assert expected["R² Score"] > 0.9
 
 
-def test_even_a_few_trees_explain_the_held_out_sample_rows(spark, sample):
-    report = learning.forecast_training_run(spark, sample, with_parameters({"trees": 8}))
+def explained(pairs: list[tuple[float, float]]) -> float:
+    return 1 - fmean((a - b) ** 2 for a, b in pairs) / pvariance([actual for actual, _ in pairs])
+
+
+def test_the_models_explain_the_sample(spark, sample, request):
+    """With eight trees, or with the usual number under ``--full-size``."""
+    datasets = with_parameters({} if request.config.getoption("--full-size") else {"trees": 8})
+    energy, canteen, library = datasets
+    report, importances, scores, curve, *held_out = in_parallel(
+        spark,
+        lambda: learning.forecast_training_run(spark, sample, datasets),
+        lambda: learning.feature_importance(spark, sample, datasets),
+        lambda: learning.saved_model_scoring(spark, sample, canteen),
+        lambda: learning.boosting_error_curve(spark, sample, library),
+        lambda: learning.energy_model(spark, sample, energy),
+        lambda: learning.library_model(spark, sample, library),
+    )
     assert report.count() == 15
-    explained = dict(values(report.where("metric = 'R² Score'"), "model", "value"))
-    assert set(explained) == {dataset.title for dataset in DATASETS}
-    assert min(explained.values()) >= 0.75
+    r2 = dict(values(report.where("metric = 'R² Score'"), "model", "value"))
+    assert set(r2) == {dataset.title for dataset in DATASETS} and min(r2.values()) >= 0.75
+    assert all(explained(values(rows, "actual", "predicted")) >= 0.75 for rows in held_out)
+
+    for dataset in datasets:
+        own = values(
+            importances.where(F.col("dataset") == dataset.name), "seq", "feature", "importance"
+        )
+        shares = {feature: share for _, feature, share in own}
+        assert len(shares) == 15 and shares["hour"] > 0 and 0.75 <= sum(shares.values()) <= 1 + 1e-9
+        assert {"hour", "is_night", "is_morning_peak", "is_afternoon_peak"} & set(list(shares)[:5])
+
+    rows = read_dataset(spark, sample, canteen).fillna(0)
+    scored = values(rows.join(scores, "row_id"), canteen.target, "predicted")
+    assert len(scored) == rows.count() and explained(scored) >= 0.75
+
+    (_, *first), *_, (_, *last) = values(curve, *curve.columns)
+    spread = pvariance(
+        values(read_dataset(spark, sample, library).fillna(0), library.target)
+    ) ** 0.5
+    assert last[0] < first[0] and last[1] < min(first[1], spread / 2)
 
 
 def test_the_named_queries_train_the_same_model_every_time(spark, canteens, trained):
@@ -214,6 +247,20 @@ def test_room_forecasts_hold_up_on_sample_readings_that_they_have_not_seen(spark
         assert scores[name]["scored_count"] > 30
         assert scores[name]["mae"] < naive_scores[name]["mae"]
     assert scores["occupancy"]["r2"] > 0.6
+    assert scores["energy"]["r2"] > 0.25
+
+
+def test_room_forecasts_use_all_history_however_old(spark):
+    history = [
+        reading(at(weeks=-weeks, hours=-n), room_id=name, sensor_type="energy", avg_value=level)
+        for name, level, ages in [("r1", 8.0, (30, 200)), ("thirsty", 24.0, (200,))]
+        for weeks in ages
+        for n in range(24 * 7)
+    ]
+    rooms = frame(spark, "rooms", [room(), room("thirsty")])
+    forecasts = forecast_rooms(frame(spark, "sensor_readings", history), rooms, at())
+    predicted = dict(values(forecasts, "room_id", "predicted_value"))
+    assert 4 < predicted["r1"] < 12 and predicted["thirsty"] > 1.5 * predicted["r1"]
 
 
 def test_a_silent_room_is_forecast_like_its_peers_but_with_less_confidence(spark):
@@ -222,8 +269,7 @@ def test_a_silent_room_is_forecast_like_its_peers_but_with_less_confidence(spark
     history.append(reading(at(seconds=1), sensor_type="energy", avg_value=1e6))
     rooms = frame(spark, "rooms", [room(), room("silent"), room("odd", capacity=0, room_type=None)])
     forecasts = forecast_rooms(frame(spark, "sensor_readings", history), rooms, at())
-    never_reported = forecasts.where("prediction_type = 'occupancy'")
-    assert values(never_reported, "predicted_value", "confidence") == [(0, 0)] * 3
+    assert forecasts.where("prediction_type = 'occupancy'").isEmpty()
     energy = forecasts.where("prediction_type = 'energy'")
     assert values(energy, "predicted_value") == pytest.approx([8] * 3)
     confidence = dict(values(energy, "room_id", "confidence"))
