@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import inspect
 
+from pyspark.sql import DataFrame
+
 from roomtide.cli.options import Job, command
 from roomtide.plans.attendance import congestion_rows
 from roomtide.queries import named_queries
+from roomtide.sources.catalog import LAYOUTS
 from roomtide.sources.connectors import append_jdbc, read_jdbc
 from roomtide.sources.inputs import read_table, tables_by_name
 from roomtide.sources.table import DAY_COLUMN
 from roomtide.streaming.sensors import Windowing
 from roomtide.warehouse import alerts, calendar, master_data, readings, views
+from roomtide.warehouse.sql import answer_sql
 
 _FOLDERS = ("--data", "--warehouse")
 
@@ -91,6 +95,13 @@ def compact(job: Job) -> None:
     readings.compact(job.store, job.moment, job.after_days)
 
 
+@command("--warehouse", "--min-parts")
+def consolidate(job: Job) -> None:
+    """Merge the small folders that streams have added to the tables. They can run on meanwhile."""
+    for name in LAYOUTS:
+        job.store.table(name).consolidate(job.min_parts)
+
+
 @command("--warehouse", "--keep-days", "--now")
 def retention(job: Job) -> None:
     """Drop the days of readings that are older than the retention period."""
@@ -121,7 +132,7 @@ def normalize_devices(job: Job) -> None:
 @command(*_FOLDERS)
 def export_congestion(job: Job) -> None:
     """Export fresh half-hourly training data for the canteen and library models."""
-    names = ["sensor_readings", "rooms", "public_holidays", "calendar_events"]
+    names = ["sensor_readings", "rooms", "public_holidays", "calendar_events", "academic_terms"]
     views.export_congestion(job.store, congestion_rows(*map(job.read, names)))
 
 
@@ -137,7 +148,16 @@ def query(job: Job) -> None:
     """Run a named query on a folder of input tables or on a warehouse."""
     function = named_queries()[job.query]
     takes_now = job.now and "now" in inspect.signature(function).parameters
-    result = function(job.spark, job.data, **({"now": job.moment} if takes_now else {}))
+    _deliver(job, function(job.spark, job.data, **({"now": job.moment} if takes_now else {})))
+
+
+@command("statement", "--warehouse", "--output", "--now")
+def sql(job: Job) -> None:
+    """Answer a SQL query over the warehouse's tables and views."""
+    _deliver(job, answer_sql(job.store, job.statement, job.moment))
+
+
+def _deliver(job: Job, result: DataFrame) -> None:
     if job.output:
         result.write.parquet(job.output)
     else:

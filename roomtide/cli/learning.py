@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from roomtide.cli.options import Job, command
 from roomtide.cli.streams import STREAM_OPTIONS, schedule
 from roomtide.ml.profiles import Profile
@@ -24,6 +26,14 @@ def train(job: Job) -> None:
     Workspace(job.spark, job.workspace).run(job.data, job.chosen(job.datasets), job.stages)
 
 
+@command("dataset", "--csv", "--target", "--workspace", "--parameters")
+def train_csv(job: Job) -> None:
+    """Train and evaluate a dataset's model on a CSV export of your own, inferring its columns."""
+    (kind,) = job.chosen([job.dataset])
+    kind = replace(kind, target=job.target or kind.target)
+    Workspace(job.spark, job.workspace).run_on_csv(job.csv, kind)
+
+
 @command("dataset", *STREAM_OPTIONS, "--workspace", "--parameters")
 def score(job: Job) -> None:
     """Score raw rows as they arrive, with the newest saved model."""

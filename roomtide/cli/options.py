@@ -52,12 +52,17 @@ def _option(text: str, **settings) -> dict:
 
 
 _DATASET_NAMES = [dataset.name for dataset in DATASETS]
+_JSON_OUTBOXES = ["room_updates", "alerts", "alert_withdrawals", "node_offline"]
 
 OPTIONS = {
     "query": _option("a name that 'list-queries' shows", choices=named_queries(), metavar="QUERY"),
     "table": _option("a table of the warehouse", choices=LAYOUTS, metavar="TABLE"),
-    "outbox": _option("an outbox of JSON events", choices=["room_updates", "alerts"]),
+    "outbox": _option("an outbox of JSON events", choices=_JSON_OUTBOXES),
     "dataset": _option("the dataset whose model is used", choices=_DATASET_NAMES),
+    "statement": _option("a SQL query over the warehouse's tables and views"),
+    "--csv": _option("CSV file, or folder of them, with a header", required=True),
+    "--target": _option("the column to predict, if not the dataset's usual one"),
+    "--min-parts": _option("folders that a day must have to be rewritten", type=int, default=2),
     "--data": _option("folder of input tables", required=True),
     "--warehouse": _option("folder of the stored tables and outboxes", required=True),
     "--workspace": _option("folder of features, models and reports", required=True),
@@ -68,7 +73,6 @@ OPTIONS = {
     "--every": _option("seconds between micro-batches", type=seconds, default=WINDOW),
     "--once": _option("work off what is available, then stop", action="store_true"),
     "--files-per-batch": _option("most input files per micro-batch", type=int),
-    "--forget-after": _option("seconds after which a period is closed to late rows", type=seconds),
     "--kafka": _option("Kafka servers to read messages from instead of --data"),
     "--to-kafka": _option("Kafka servers to write to", required=True),
     "--to-topic": _option("Kafka topic to write to", required=True),

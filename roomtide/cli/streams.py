@@ -3,60 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from roomtide.cli.options import Job, command
-from roomtide.functions.clock import interval_text
-from roomtide.plans import messages
+from roomtide.plans import messages, rollups
 from roomtide.plans.nodes import last_reports
 from roomtide.plans.windows import updates_as_readings
 from roomtide.schemas import HEARTBEAT_TOPIC
 from roomtide.sources.connectors import forward_to_kafka, stream_kafka
-from roomtide.sources.inputs import stream_table
+from roomtide.sources.folder import Folder
+from roomtide.sources.inputs import is_stored, stream_table
+from roomtide.streaming import sensors
+from roomtide.streaming.arrival import OrderedLog
+from roomtide.streaming.hourly import follow_readings, start_hourly_occupancy
 from roomtide.streaming.lateness import refused_events
 from roomtide.streaming.nodes import watch_nodes
-from roomtide.streaming.occupancy import start_hourly_occupancy
-from roomtide.streaming.relay import Subscriptions, start_relay
-from roomtide.streaming.runner import Schedule, fill_outbox, keep_table, wait_for
-from roomtide.streaming.sensors import Windowing, report_active_term, start_sensor_job
-
-STREAM_OPTIONS = ("--data", "--warehouse", "--checkpoint", "--every", "--once", "--files-per-batch")
+from roomtide.streaming.register import start_room_register
+from roomtide.streaming.relay import start_relay
+from roomtide.streaming.runner import Schedule, fill_outbox, wait_for
+from roomtide.streaming.spans import Subscriptions, admin_connections
+from roomtide.streaming.totals import keep_totals
+
+_SCHEDULE_OPTIONS = ("--warehouse", "--checkpoint", "--every", "--once")
+STREAM_OPTIONS = ("--data", *_SCHEDULE_OPTIONS, "--files-per-batch")
 _SENSOR_OPTIONS = (*STREAM_OPTIONS, "--kafka", "--topics")
 
 
 @command(*_SENSOR_OPTIONS, "--window", "--limits", "--tolerance", "--now")
 def sensor_stream(job: Job) -> None:
     """Turn sensor messages into stored readings, room state, room updates and alerts."""
-    report_active_term(lambda: job.read("academic_terms"), job.moment.date())
-    stream = _messages(job, job.topics)
-    windowing = Windowing(job.topics, job.window, job.limits, job.tolerance)
-    readings = windowing.readings(stream, job.read("rooms"))
-    queries = [start_sensor_job(readings, job.store, schedule(job))]
-    if job.tolerance:
-        refused = refused_events(stream, job.topics, job.tolerance)
-        queries.append(fill_outbox("late_events", refused, job.store, schedule(job)))
-    wait_for(*queries)
+    sensors.report_active_term(lambda: job.read("academic_terms"), job.moment.date())
+    _window_messages(job, [*sensors.EVERYTHING, sensors.stored_alerts(partial(job.read, "rooms"))])
 
 
 @command(*_SENSOR_OPTIONS, "--window", "--limits", "--tolerance")
 def partial_windows(job: Job) -> None:
     """Append the current figures of each window that changed, without storing readings."""
-    windowing = Windowing(job.topics, job.window, job.limits, job.tolerance)
-    readings = windowing.readings(_messages(job, job.topics), job.read("rooms"))
-    wait_for(fill_outbox("partial_windows", readings, job.store, schedule(job)))
+    _window_messages(job, sensors.PARTIAL_WINDOWS)
+
 
+@command("--data", *_SCHEDULE_OPTIONS, "--kafka", "--topics")
+def room_register(job: Job) -> None:
+    """Register rooms as they first report, and publish the events with their room's details."""
+    stream, feeders = _messages_in_order(job, job.topics)
+    wait_for(start_room_register(stream, job.store, schedule(job), job.topics), *feeders)
 
-@command(*_SENSOR_OPTIONS, "--forget-after")
+
+@command(*_SENSOR_OPTIONS)
 def monitor_ingest(job: Job) -> None:
     """Keep the dead letters, the ingest counters and the estimates of active sensors."""
     stream = _messages(job, job.topics)
-    expiring = _expiring(job, stream, "received_at")
     output = (job.store, schedule(job))
     wait_for(
         fill_outbox("dead_letters", messages.dead_letters(stream, job.topics), *output),
-        keep_table("ingest_counters", messages.ingest_counts(expiring, job.topics), *output),
-        keep_table("active_sensors", messages.active_sensors(expiring, job.topics), *output),
+        keep_totals("ingest_counters", messages.ingest_counts(stream, job.topics), *output),
+        keep_totals("active_sensors", messages.active_sensors(stream, job.topics), *output),
     )
 
 
@@ -64,28 +68,44 @@ def monitor_ingest(job: Job) -> None:
 def node_status(job: Job) -> None:
     """Keep each sensor node's last heartbeat and report."""
     reports = last_reports(_messages(job, [HEARTBEAT_TOPIC]))
-    wait_for(keep_table("node_reports", reports, job.store, schedule(job)))
+    wait_for(keep_totals("node_reports", reports, job.store, schedule(job)))
 
 
-@command(*STREAM_OPTIONS, "--kafka", "--timeout", "--now")
+@command("--data", *_SCHEDULE_OPTIONS, "--kafka", "--timeout", "--now")
 def node_offline(job: Job) -> None:
     """Tell admins whenever a sensor node's heartbeat times out."""
-    watch_nodes(_messages(job, [HEARTBEAT_TOPIC]), job.store, schedule(job), job.now, job.timeout)
+    stream, feeders = _messages_in_order(job, [HEARTBEAT_TOPIC])
+    has_sessions = Folder(job.spark, job.data).exists("user_requests.parquet")
+    admins = admin_connections(job.read, job.store).current if has_sessions else None
+    watch_nodes(stream, job.store, schedule(job), job.now, job.timeout, admins, feeders)
 
 
-@command("--data", "--warehouse", "--checkpoint", "--every", "--once")
+@command("--data", *_SCHEDULE_OPTIONS)
 def relay(job: Job) -> None:
     """Deliver the sensor stream's room updates to the sessions that follow each room."""
     updates = updates_as_readings(job.store.outbox("room_updates").follow())
-    wait_for(start_relay(updates, Subscriptions(job.read), job.store, schedule(job)))
+    wait_for(start_relay(updates, Subscriptions(job.read, job.store), job.store, schedule(job)))
+
 
+@command(*_SCHEDULE_OPTIONS)
+def hourly_readings(job: Job) -> None:
+    """Keep the hourly figures of the warehouse's readings current while they are written."""
+    wait_for(follow_readings("hourly_readings", rollups.hourly, job.store, schedule(job)))
 
-@command(*STREAM_OPTIONS, "--forget-after")
+
+@command(*STREAM_OPTIONS)
 def hourly_occupancy(job: Job) -> None:
-    """Keep occupancy and utilization per room and hour current from arriving readings."""
-    readings = stream_table(job.spark, job.data, "sensor_readings", job.files_per_batch)
-    readings = _expiring(job, readings, "ts")
-    wait_for(start_hourly_occupancy(readings, job.read("rooms"), job.store, schedule(job)))
+    """Keep occupancy per room and hour current: from the warehouse's readings, or else --data."""
+
+    def rollup(readings: DataFrame) -> DataFrame:
+        return rollups.with_utilization(rollups.hourly_occupancy(readings), job.read("rooms"))
+
+    output = (job.store, schedule(job))
+    if is_stored(job.spark, job.warehouse, "sensor_readings"):
+        wait_for(follow_readings("room_hourly_occupancy", rollup, *output))
+    else:
+        arriving = stream_table(job.spark, job.data, "sensor_readings", job.files_per_batch)
+        wait_for(start_hourly_occupancy(arriving, partial(job.read, "rooms"), *output))
 
 
 @command("outbox", "--warehouse", "--checkpoint", "--to-kafka", "--to-topic")
@@ -101,11 +121,30 @@ def schedule(job: Job) -> Schedule:
     return Schedule(job.checkpoint, None if job.once else job.every)
 
 
+def _window_messages(job: Job, outputs: Sequence[sensors.Output]) -> None:
+    output = (job.store, schedule(job))
+    if job.tolerance:
+        stream, others = _messages_in_order(job, job.topics)
+        if sensors.stored_readings in outputs:
+            refused = refused_events(stream, job.topics, job.tolerance)
+            others.append(fill_outbox("late_events", refused, *output))
+    else:
+        stream, others = _messages(job, job.topics), []
+    windowing = sensors.Windowing(job.topics, job.window, job.limits, job.tolerance)
+    rooms = partial(job.read, "rooms")
+    query = sensors.start_sensor_job(stream, rooms, *output, outputs, windowing, job.command)
+    wait_for(query, *others)
+
+
 def _messages(job: Job, topics: Sequence[str]) -> DataFrame:
     if job.kafka:
         return stream_kafka(job.spark, job.kafka, topics)
     return stream_table(job.spark, job.data, "broker_messages", job.files_per_batch)
 
 
-def _expiring(job: Job, stream: DataFrame, at: str) -> DataFrame:
-    return stream.withWatermark(at, interval_text(job.forget_after)) if job.forget_after else stream
+def _messages_in_order(job: Job, topics: Sequence[str]) -> tuple[DataFrame, list[StreamingQuery]]:
+    """The messages by time of arrival, and the queries that must run beside their readers."""
+    if job.kafka:
+        return stream_kafka(job.spark, job.kafka, topics), []
+    log = OrderedLog(job.spark, job.data, topics, schedule(job), job.command)
+    return log.messages, [log.sorter]

@@ -82,6 +82,6 @@ def holiday_occupancy_vs_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def congestion_dataset_build(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh half-hourly training data for the canteen and library models, exported as CSV."""
-    names = ["sensor_readings", "rooms", "public_holidays", "calendar_events"]
+    names = ["sensor_readings", "rooms", "public_holidays", "calendar_events", "academic_terms"]
     rows = attendance.congestion_rows(*read_tables(spark, folder, *names))
     return export_congestion(fresh_warehouse(spark), rows)

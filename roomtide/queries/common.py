@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomtide.operators.summaries import Summary
+from roomtide.schemas import SENSOR_TOPICS
 from roomtide.session import in_parallel, new_run_folder
 from roomtide.sources.catalog import Warehouse
-from roomtide.sources.inputs import stream_table
-from roomtide.streaming.runner import Schedule, fill_outbox, keep_table, wait_for
+from roomtide.sources.table import DAY_COLUMN
+from roomtide.streaming.arrival import OrderedLog
+from roomtide.streaming.runner import Schedule, fill_outbox, wait_for
+from roomtide.streaming.totals import keep_totals
 
 # The moment as of which queries answer unless they are given another ``now``.
 AS_OF = datetime(2026, 3, 12, 12, tzinfo=UTC)
@@ -29,12 +34,11 @@ def catch_up(warehouse: Warehouse) -> Schedule:
     return Schedule(f"{warehouse.root}/checkpoints")
 
 
-def unordered_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """The message log as a stream for jobs with a watermark.
-
-    Its files need not be in order of arrival. Taken as one batch, no message is behind.
-    """
-    return stream_table(spark, folder, "broker_messages", bytes_per_batch=None)
+def in_arrival_order(
+    warehouse: Warehouse, folder: str, topics: Sequence[str] = SENSOR_TOPICS
+) -> DataFrame:
+    """The message log as a stream that replays it period by period."""
+    return OrderedLog(warehouse.spark, folder, topics, catch_up(warehouse), "log").messages
 
 
 def published(name: str, stream: DataFrame) -> DataFrame:
@@ -44,8 +48,8 @@ def published(name: str, stream: DataFrame) -> DataFrame:
     return warehouse.outbox(name).events()
 
 
-def upserted(name: str, stream: DataFrame) -> DataFrame:
-    """Run a stream to its end into the table ``name`` of a fresh warehouse, and read that."""
-    warehouse = fresh_warehouse(stream.sparkSession)
-    wait_for(keep_table(name, stream, warehouse, catch_up(warehouse)))
-    return warehouse.table(name).read().select(stream.columns)
+def totalled(name: str, summary: Summary) -> DataFrame:
+    """Add a stream up to its end in the table ``name`` of a fresh warehouse, and read that."""
+    warehouse = fresh_warehouse(summary.rows.sparkSession)
+    wait_for(keep_totals(name, summary, warehouse, catch_up(warehouse)))
+    return warehouse.table(name).read().drop("stream", DAY_COLUMN)

@@ -1,7 +1,7 @@
 """What the queries return, stated in plain SQL for DuckDB. The tests hold the queries to it.
 
 ``sql/<query>.sql`` defines a query over views named like the input tables. ``{name}`` in a
-statement stands for the subquery in ``sql/shared/<name>.sql``.
+statement stands for the subquery in ``sql/shared/<name>.sql``, or else for that query.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ def sql_definitions() -> dict[str, str]:
 
 def shared_definition(name: str) -> str:
     """A shared subquery. Some state the fixed part of a result that also has open columns."""
-    return _expanded(_FOLDER / "shared" / f"{name}.sql")
+    shared = _FOLDER / "shared" / f"{name}.sql"
+    return _expanded(shared if shared.exists() else _FOLDER / shared.name)
 
 
 def _expanded(path: Path) -> str:

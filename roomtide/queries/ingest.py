@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtide.functions.clock import as_utc
-from roomtide.plans import messages
-from roomtide.plans.room_state import sensor_states
-from roomtide.plans.windows import WINDOW, standing_alerts, window_versions
+from roomtide.functions.clock import SECOND, as_utc
+from roomtide.plans import messages, rollups
+from roomtide.plans.room_state import record_fields, sensor_states
+from roomtide.plans.windows import READING_COLUMNS, WINDOW, standing_alerts, window_versions
 from roomtide.queries.common import (
     AS_OF,
     catch_up,
     fresh_warehouse,
+    in_arrival_order,
     published,
-    unordered_backlog,
-    upserted,
+    totalled,
 )
-from roomtide.sources.inputs import read_table, read_tables, stream_table
+from roomtide.sources.catalog import Warehouse
+from roomtide.sources.inputs import read_table, read_tables, stream_table, tables_by_name
+from roomtide.sources.table import DAY_COLUMN
 from roomtide.streaming import sensors
+from roomtide.streaming.hourly import follow_readings
 from roomtide.streaming.lateness import TOLERANCE, refused_events
-from roomtide.streaming.runner import fill_outbox, keep_table, wait_for
+from roomtide.streaming.register import start_room_register
+from roomtide.streaming.runner import fill_outbox, keep_table, stop_when_caught_up, wait_for
 from roomtide.warehouse.views import normalize_devices
 
 
@@ -30,39 +36,55 @@ def sensor_stream_job(spark: SparkSession, folder: str, now: datetime = AS_OF) -
     """The main job: 5-second readings with verdicts, stored and published as state and events."""
     today = as_utc(now).date()
     sensors.report_active_term(lambda: read_table(spark, folder, "academic_terms"), today)
-    warehouse = fresh_warehouse(spark)
-    readings = _window_stream(spark, folder)
-    wait_for(sensors.start_sensor_job(readings, warehouse, catch_up(warehouse)))
-    return warehouse.table("sensor_readings").read().select(readings.columns)
+    warehouse = _after_sensor_job(spark, folder, sensors.EVERYTHING)
+    return warehouse.table("sensor_readings").read().select(*READING_COLUMNS)
 
 
 def room_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The live state of every room: the newest window of each of its sensor types."""
-    warehouse = fresh_warehouse(spark)
-    readings = _window_stream(spark, folder)
-    wait_for(sensors.start_room_state(readings, warehouse, catch_up(warehouse)))
+    warehouse = _after_sensor_job(spark, folder, [sensors.room_state])
     return sensor_states(warehouse.table("room_state").read())
 
 
+def room_state_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The live state of every room as the flat text fields that dashboards read."""
+    warehouse = _after_sensor_job(spark, folder, [sensors.room_state])
+    return record_fields(warehouse.table("room_state").read())
+
+
 def anomaly_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """A critical alert for every window whose final mean crosses a limit."""
-    warehouse = fresh_warehouse(spark)
-    readings = _window_stream(spark, folder)
-    wait_for(sensors.start_alerts(readings, warehouse, catch_up(warehouse)))
-    return standing_alerts(warehouse.table("window_verdicts").read())
+    warehouse = _after_sensor_job(spark, folder, sensors.ALERTS_ONLY)
+    return standing_alerts(warehouse.table("window_totals").read())
 
 
 def live_partial_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Every five seconds, as one ``batch``, the current figures of each window that changed."""
     warehouse = fresh_warehouse(spark)
-    readings = _window_stream(spark, folder)
+    inputs = in_arrival_order(warehouse, folder), partial(read_table, spark, folder, "rooms")
     live = replace(catch_up(warehouse), every=WINDOW)
-    query = fill_outbox("partial_windows", readings, warehouse, live)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return warehouse.outbox("partial_windows").read().select("batch", *readings.columns)
+    stop_when_caught_up(sensors.start_sensor_job(*inputs, warehouse, live, sensors.PARTIAL_WINDOWS))
+    return warehouse.outbox("partial_windows").read().select("batch", *READING_COLUMNS)
+
+
+def live_hourly_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly figures that follow the sensor job's readings, corrections included, as it runs."""
+    warehouse = fresh_warehouse(spark)
+    inputs = in_arrival_order(warehouse, folder), partial(read_table, spark, folder, "rooms")
+    live = replace(catch_up(warehouse), every=SECOND)
+    stop_when_caught_up(
+        sensors.start_sensor_job(*inputs, warehouse, live, [sensors.stored_readings]),
+        follow_readings("hourly_readings", rollups.hourly, warehouse, live),
+    )
+    return warehouse.table("hourly_readings").read().drop(DAY_COLUMN)
+
+
+def live_room_register(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event with what the growing room register knew of its room when it arrived."""
+    warehouse = fresh_warehouse(spark, **tables_by_name(spark, folder, ["rooms", "buildings"]))
+    stream = in_arrival_order(warehouse, folder)
+    wait_for(start_room_register(stream, warehouse, catch_up(warehouse)))
+    return warehouse.outbox("placed_events").events()
 
 
 def partial_window_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +102,7 @@ def late_sensor_events(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_windows_on_time(spark: SparkSession, folder: str) -> DataFrame:
     """Windows with bounded state: only punctual events count, and a retried one counts once."""
     warehouse = fresh_warehouse(spark)
-    stream = unordered_backlog(spark, folder)
+    stream = in_arrival_order(warehouse, folder)
     windowing = sensors.Windowing(tolerance=TOLERANCE)
     readings = windowing.readings(stream, read_table(spark, folder, "rooms"))
     wait_for(
@@ -127,15 +149,19 @@ def sensor_event_enrich(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Messages received, accepted and dropped, and their delay, per topic partition and minute."""
     counts = messages.ingest_counts(stream_table(spark, folder, "broker_messages"))
-    return upserted("ingest_counters", counts)
+    return totalled("ingest_counters", counts)
 
 
 def active_sensors_approx(spark: SparkSession, folder: str) -> DataFrame:
     """About how many sensors and rooms report, per sensor type and quarter hour."""
     estimates = messages.active_sensors(stream_table(spark, folder, "broker_messages"))
-    return upserted("active_sensors", estimates)
+    return totalled("active_sensors", estimates).drop("sensors", "rooms")
 
 
-def _window_stream(spark: SparkSession, folder: str) -> DataFrame:
-    stream = stream_table(spark, folder, "broker_messages")
-    return sensors.Windowing().readings(stream, read_table(spark, folder, "rooms"))
+def _after_sensor_job(
+    spark: SparkSession, folder: str, outputs: Sequence[sensors.Output]
+) -> Warehouse:
+    warehouse, stream = fresh_warehouse(spark), stream_table(spark, folder, "broker_messages")
+    rooms = partial(read_table, spark, folder, "rooms")
+    wait_for(sensors.start_sensor_job(stream, rooms, warehouse, catch_up(warehouse), outputs))
+    return warehouse

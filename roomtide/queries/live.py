@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -15,14 +16,17 @@ from roomtide.queries.common import (
     AS_OF,
     catch_up,
     fresh_warehouse,
+    in_arrival_order,
     published,
-    unordered_backlog,
-    upserted,
+    totalled,
 )
+from roomtide.schemas import HEARTBEAT_TOPIC
+from roomtide.sources.catalog import Warehouse
 from roomtide.sources.inputs import read_table, read_tables, stream_table
 from roomtide.streaming.nodes import watch_nodes
-from roomtide.streaming.relay import Subscriptions, start_relay
+from roomtide.streaming.relay import start_relay
 from roomtide.streaming.runner import wait_for
+from roomtide.streaming.spans import Subscriptions, admin_connections
 
 
 def room_update_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +37,8 @@ def room_update_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_update_relay(spark: SparkSession, folder: str) -> DataFrame:
     """Each room update, once for every session that followed the room at that moment."""
-    subscriptions = Subscriptions(partial(read_table, spark, folder))
     warehouse = fresh_warehouse(spark)
+    subscriptions = Subscriptions(partial(read_table, spark, folder), warehouse)
     readings = stream_table(spark, folder, "sensor_readings")
     wait_for(start_relay(readings, subscriptions, warehouse, catch_up(warehouse)))
     return warehouse.outbox("deliveries").events()
@@ -63,9 +67,15 @@ def relay_counters(spark: SparkSession, folder: str, now: datetime = AS_OF) -> D
 
 def node_offline_stream(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The events sent to admins, up to now, whenever a node's heartbeat timed out."""
+    events = _offline_events(fresh_warehouse(spark), folder, now)
+    return events.select("node_id", "last_seen", "detected_at", "reason")
+
+
+def node_offline_notify(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+    """Each timeout as the JSON event that was sent, with the node's room and the admins reached."""
     warehouse = fresh_warehouse(spark)
-    watch_nodes(unordered_backlog(spark, folder), warehouse, catch_up(warehouse), now)
-    return warehouse.outbox("node_offline").events().where(F.col("detected_at") <= instant(now))
+    admins = admin_connections(partial(read_table, spark, folder), warehouse)
+    return _offline_events(warehouse, folder, now, admins.current).drop("reason")
 
 
 def node_offline_history(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
@@ -76,4 +86,12 @@ def node_offline_history(spark: SparkSession, folder: str, now: datetime = AS_OF
 def node_status_upsert(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """One status row per sensor node, kept current from its heartbeats."""
     reports = nodes.last_reports(stream_table(spark, folder, "broker_messages"))
-    return nodes.node_status(upserted("node_reports", reports), now)
+    return nodes.node_status(totalled("node_reports", reports), now)
+
+
+def _offline_events(
+    warehouse: Warehouse, folder: str, now: datetime, admins: Callable[[], DataFrame] | None = None
+) -> DataFrame:
+    beats = in_arrival_order(warehouse, folder, [HEARTBEAT_TOPIC])
+    watch_nodes(beats, warehouse, catch_up(warehouse), now, admins=admins)
+    return warehouse.outbox("node_offline").events().where(F.col("detected_at") <= instant(now))

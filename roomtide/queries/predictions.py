@@ -39,4 +39,4 @@ def room_forecast_publish(spark: SparkSession, folder: str, now: datetime = AS_O
     """New energy and occupancy forecasts for every room, as appended to the predictions."""
     warehouse = fresh_warehouse(spark, ml_predictions=read_table(spark, folder, "ml_predictions"))
     forecasts = forecast_rooms(*read_tables(spark, folder, "sensor_readings", "rooms"), now)
-    return warehouse.table("ml_predictions").insert_absent(forecasts)
+    return warehouse.table("ml_predictions").insert_absent(forecasts).select(forecasts.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,13 @@ from roomtide.plans import anomalies, readings, rollups
 from roomtide.plans.readings import VALUES, VERDICT
 from roomtide.queries.common import AS_OF, catch_up, fresh_warehouse
 from roomtide.schemas import READING_KEY
-from roomtide.sources.inputs import read_table, read_tables, stream_table
+from roomtide.sources.inputs import read_table, read_tables, stream_table, tables_by_name
 from roomtide.sources.table import DAY_COLUMN
-from roomtide.streaming.occupancy import start_hourly_occupancy
+from roomtide.streaming.hourly import start_hourly_occupancy
 from roomtide.streaming.runner import wait_for
 from roomtide.streaming.sensors import Windowing
 from roomtide.warehouse import readings as lifecycle
+from roomtide.warehouse.sql import ROOM_OVERVIEW, STORED_VIEWS, answer_sql
 from roomtide.warehouse.views import refresh
 
 
@@ -112,9 +114,20 @@ def room_hourly_occupancy_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Occupancy and utilization per room and hour, kept current from a stream of readings."""
     warehouse = fresh_warehouse(spark)
     stream = stream_table(spark, folder, "sensor_readings")
-    rooms = read_table(spark, folder, "rooms")
+    rooms = partial(read_table, spark, folder, "rooms")
     wait_for(start_hourly_occupancy(stream, rooms, warehouse, catch_up(warehouse)))
-    return warehouse.table("room_hourly_occupancy").read().drop(DAY_COLUMN)
+    hours = warehouse.table("room_hourly_occupancy").read()
+    return hours.select(*rollups.OCCUPANCY_COLUMNS, "utilization")
+
+
+def warehouse_sql_access(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+    """An overview of every room, asked in SQL of the warehouse's five views."""
+    names = ["rooms", "buildings", "sensor_readings", "alerts"]
+    warehouse = fresh_warehouse(spark, **tables_by_name(spark, folder, names))
+    stored = warehouse.table("sensor_readings").read()
+    for view in STORED_VIEWS.values():
+        refresh(warehouse, view, stored, now)
+    return answer_sql(warehouse, ROOM_OVERVIEW, now)
 
 
 def readings_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +158,7 @@ def readings_retention(
     warehouse = fresh_warehouse(spark, sensor_readings=given)
     lifecycle.apply_retention(warehouse, now, keep)
     table = warehouse.table("sensor_readings")
-    table.purge(grace=timedelta(0))
+    table.purge()
     before = given.select(utc_date("ts").alias(DAY_COLUMN), F.lit(1).alias("before"))
     after = table.read().select(DAY_COLUMN, F.lit(1).alias("after"))
     return (
@@ -160,7 +173,7 @@ def readings_compaction(spark: SparkSession, folder: str, now: datetime = AS_OF)
     """Each stored day's content and files after the days older than a week were compacted."""
     warehouse = fresh_warehouse(spark, sensor_readings=_stored(spark, folder))
     lifecycle.compact(warehouse, now)
-    warehouse.table("sensor_readings").purge(grace=timedelta(0))
+    warehouse.table("sensor_readings").purge()
     return lifecycle.storage_report(warehouse)
 
 

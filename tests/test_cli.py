@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from roomtide.cli import main
-from roomtide.ml.datasets import ENERGY
+from roomtide.ml.datasets import CANTEEN, ENERGY
 from roomtide.ml.training import Workspace
 from roomtide.queries import named_queries
 from roomtide.queries.definitions import sql_definitions
@@ -44,7 +44,7 @@ def run(*arguments) -> None:
 def test_from_an_empty_folder_to_a_maintained_warehouse(spark, tmp_path, warehouse, capsys):
     data = tmp_path / "data"
     samples = [event(600, at(seconds=second), sensor_type="energy") for second in (-50, -20)]
-    samples.append(event(20, room_id="new", floor=2))
+    samples.append(event(20, room_id="new", floor=2, sensor_type="occupancy"))
     tables = {
         "buildings": [building()],
         "rooms": [room()],
@@ -69,7 +69,10 @@ def test_from_an_empty_folder_to_a_maintained_warehouse(spark, tmp_path, warehou
         run("import-table", name, *folders)
     run("sensor-stream", *once, *windowing, "--tolerance", 600)
     run("relay", *once)
-    run("monitor-ingest", *once, "--forget-after", 3600)
+    run("monitor-ingest", *once)
+    run("hourly-readings", *once[2:])
+    run("hourly-occupancy", *once)
+    run("consolidate", *store)
     run("node-offline", *once, *NOW)
     run("backfill-readings", *folders, *windowing)
     for command in ("load-calendar", "register-rooms", "resolve-alerts", "backfill-alerts"):
@@ -96,6 +99,9 @@ def test_from_an_empty_folder_to_a_maintained_warehouse(spark, tmp_path, warehou
     assert sum(values(warehouse.table("ingest_counters").read(), "accepted")) == 3
     assert values(warehouse.view("daily_room_energy").read(), "energy_total") == [600]
     assert warehouse.table("ml_predictions").read().count() == 4
+    assert values(warehouse.table("room_hourly_occupancy").read(), "occupancy_avg") == [20]
+    run("sql", "SELECT max(value_avg) + 0.25 FROM hourly_readings", *store)
+    assert "600.25" in capsys.readouterr().out
     run("unused-folders", "sensor_readings", *store)
     assert "day=2025-12-02" in capsys.readouterr().out
 
@@ -117,6 +123,24 @@ def test_training_stage_by_stage_keeps_older_models(spark, awkward, tmp_path):
     assert 70 < insights["Test Set Size"] < 130
 
 
+def test_training_on_a_csv_file_with_columns_of_its_own(spark, tmp_path):
+    lines = ["remark,people,timestamp,max,open.doors,is_weekend,building_id"]
+    lines += [
+        f'"a,\nb",{n % 24},2026-01-05 {n % 24:02d}:00,9,{n % 2 or "NA"},False,7' for n in range(200)
+    ]
+    (tmp_path / "own.csv").write_text("\n".join(lines))
+    (tmp_path / "small.toml").write_text("trees = 2\ndepth = 4\n")
+    settings = ["--workspace", tmp_path, "--parameters", tmp_path / "small.toml"]
+    run("train-csv", "canteen", "--csv", tmp_path / "own.csv", "--target", "people", *settings)
+
+    workspace = Workspace(spark, str(tmp_path))
+    features = workspace.features(CANTEEN).rows
+    assert {"open_doors", "is_weekend", "building_id"} < set(features.columns)
+    assert not {"remark", "max", "room_id"} & set(features.columns)
+    assert values(features.where("hour = people"), "row_id") == list(range(1, 201))
+    assert workspace.scores(CANTEEN).first().r2 > 0.9
+
+
 def test_profile_writes_the_data_behind_each_chart(spark, awkward, tmp_path, capsys):
     run("profile", "--data", awkward, "--report", tmp_path)
     report = Path(capsys.readouterr().out.strip())

@@ -7,9 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from roomtide.operators.latest import first_per_key
 from roomtide.queries import alerts, ingest, live, named_queries, predictions, readings
 from roomtide.queries.definitions import shared_definition, sql_definitions
+from roomtide.schemas import READING_KEY
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import records
 
@@ -66,9 +69,22 @@ def test_pages_above_200_rows_are_refused(spark, sample, query):
         query(spark, sample, limit=201)
 
 
-def test_partial_windows_of_a_finished_log_are_the_final_ones(spark, awkward):
-    appended = ingest.live_partial_windows(spark, awkward).drop("batch")
-    assert_same_rows(appended, run_sql(awkward, SQL["sensor_stream_job"]))
+def test_partial_windows_fill_until_they_are_the_final_ones(spark, sample):
+    appended = ingest.live_partial_windows(spark, sample)
+    final = first_per_key(appended, READING_KEY, [F.desc("batch")]).drop("batch", "seq")
+    assert_same_rows(final, run_sql(sample, SQL["sensor_stream_job"]))
+    assert appended.count() > final.count()
+
+
+def test_timeouts_are_sent_with_their_room_to_the_connected_admins(spark, folder):
+    sent = live.node_offline_notify(spark, folder).toArrow()
+    assert_same_rows(sent.drop_columns("payload"), defined(folder, "notified_timeouts"))
+    for row in sent.to_pylist():
+        assert json.loads(row["payload"]) == {
+            "nodeId": row["node_id"],
+            "reason": "heartbeat_timeout",
+            "lastSeen": row["detected_at"].isoformat(timespec="milliseconds")[:-6] + "Z",
+        }
 
 
 def test_every_anomalous_window_has_one_alert(spark, folder):

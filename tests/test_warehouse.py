@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -9,12 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from roomtide.ml.datasets import CANTEEN
 from roomtide.plans.attendance import congestion_rows
 from roomtide.plans.quality import FOREIGN_KEYS, dangling_references
+from roomtide.queries import learning
+from roomtide.sources.catalog import LAYOUTS
 from roomtide.sources.folder import Folder
 from roomtide.sources.inputs import read_tables, tables_by_name
 from roomtide.streaming.sensors import Windowing
 from roomtide.warehouse import alerts, calendar, master_data, readings, views
+from roomtide.warehouse.sql import answer_sql
 from tests.compare import assert_same_rows
 from tests.rows import alert, at, building, event, frame, reading, request, room, values
 
@@ -60,7 +65,7 @@ def test_the_first_usable_offer_registers_a_room_once(spark, warehouse, store):
         event(1, at(seconds=1), room_id="new", building_id="gone", floor=1),
         event(1, at(seconds=2), room_id="new", floor="ground"),
         event(1, at(seconds=4), room_id="new", floor=4),
-        event(1, at(seconds=3), room_id="new", building_id="b2", floor=3),
+        event(1, at(seconds=3), room_id="new", building_id="b2", floor=3, timestamp_ms=10**18),
         event(1, floor=9),
     ]
     log = frame(spark, "broker_messages", offers)
@@ -233,12 +238,75 @@ def test_every_device_message_is_an_event_or_counted_as_refused(spark, warehouse
     assert events.count() + sum(refused.values()) == decoded.count()
 
 
-def test_congestion_exports_have_a_header_and_their_own_rooms(spark, warehouse, awkward):
-    names = ["sensor_readings", "rooms", "public_holidays", "calendar_events"]
+def test_congestion_exports_hold_their_own_rooms_and_can_be_trained_on(spark, warehouse, awkward):
+    names = ["sensor_readings", "rooms", "public_holidays", "calendar_events", "academic_terms"]
     rows = views.export_congestion(warehouse, congestion_rows(*read_tables(spark, awkward, *names)))
+    folder = warehouse.export("congestion").newest().path
     for room_type in ("canteen", "library"):
-        exported = spark.read.csv(warehouse.export(room_type).newest().path, header=True)
+        exported = spark.read.csv(f"{folder}/{room_type}.csv", header=True)
         assert exported.columns == rows.columns
         own = rows.where(F.col("room_type") == room_type)
         texts = ["room_id", "active_events"]
         assert values(exported, *texts) == values(own, *texts)
+    held_out = learning.canteen_model(spark, folder, replace(CANTEEN, trees=2, depth=2))
+    assert set() < set(values(held_out, "row_id", "actual")) < set(
+        values(rows, "row_id", "avg_value")
+    )
+
+
+def test_only_the_periods_with_a_match_are_rewritten(spark, warehouse, store):
+    def ask(job, kind: str, target: str) -> None:
+        job(warehouse, frame(spark, "user_requests", [request(kind, target)]))
+
+    def parts() -> set:
+        return {(name, *part) for name in LAYOUTS for part in warehouse.table(name).parts()}
+
+    def rewritten_since(before: set) -> set:
+        return {(name, day) for name, _, day, _ in before - parts()}
+
+    old = at(weeks=-4)
+    store(
+        buildings=[building(), building("b2")],
+        rooms=[room(), room("r2", building_id="b2")],
+        alerts=[
+            alert("a1", triggered_at=at()),
+            alert("a2", room_id="r2", triggered_at=old),
+            alert("a3"),
+        ],
+        ml_predictions=[{"room_id": "r1", "ts": old}, {"room_id": "r2", "ts": at()}],
+    )
+    before = parts()
+    ask(alerts.apply_resolutions, "resolve.alert", "unknown")
+    ask(master_data.delete_buildings, "delete.building", "unknown")
+    assert rewritten_since(before) == set()
+    ask(alerts.apply_resolutions, "resolve.alert", "a1")
+    assert rewritten_since(before) == {("alerts", "2026-03-12")}
+
+    before = parts()
+    ask(master_data.delete_buildings, "delete.building", "b2")
+    assert rewritten_since(before) == {
+        ("alerts", "2026-02-12"),
+        ("ml_predictions", "2026-03-12"),
+        ("rooms", None),
+        ("buildings", None),
+    }
+    stored = values(warehouse.table("alerts").read(), "alert_id", "resolved")
+    assert stored == [("a1", True), ("a3", False)]
+
+
+def test_sql_views_are_live_and_stored_ones_wait_for_their_refresh(spark, warehouse, store):
+    def occupancies() -> list:
+        statement = """
+            SELECT avg_value, occupancy_count, (SELECT count(*) FROM sensor_readings) AS readings
+            FROM v_current_room_status JOIN mv_latest_occupancy USING (room_id)"""
+        return values(answer_sql(warehouse, statement), "avg_value", "occupancy_count", "readings")
+
+    first, second = (reading(at(seconds=n), sensor_type="occupancy", avg_value=n) for n in (5, 10))
+    store(buildings=[building()], rooms=[room()], sensor_readings=[first])
+    table = warehouse.table("sensor_readings")
+    views.refresh(warehouse, "latest_occupancy", table.read(), at())
+    assert occupancies() == [(5, 5, 1)]
+    table.append(frame(spark, "sensor_readings", [second]))
+    assert occupancies() == [(10, 5, 2)]
+    views.refresh(warehouse, "latest_occupancy", table.read(), at())
+    assert occupancies() == [(10, 10, 2)]
