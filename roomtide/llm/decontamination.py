@@ -137,7 +137,9 @@ class _Fingerprints:
     def _slot(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.view(np.int64) & (len(self.present) - 1)
 
-    def _agreement(self, texts: _Texts, here: np.ndarray, there: np.ndarray, step: int):
+    def _agreement(
+        self, texts: _Texts, here: np.ndarray, there: np.ndarray, step: int
+    ) -> np.ndarray:
         """How many words agree from each hit on in direction ``step``, up to a window."""
         room = np.minimum(texts.room(here, step), self.items.room(there, step))
         agreed, going = np.zeros(len(here), np.int64), np.arange(len(here))

@@ -39,7 +39,8 @@ class Features:
             return np.diff(np.searchsorted(places, words.text_starts)) / np.diff(words.text_starts)
 
         length, variety = np.log1p(words.counts) / 10, np.diff(bounds) / (2 * words.counts + 1)
-        dense = np.column_stack([length, variety, share_of_bytes("A", "Z"), share_of_bytes("!", "*")])
+        shouting, symbols = share_of_bytes("A", "Z"), share_of_bytes("!", "*")
+        dense = np.column_stack([length, variety, shouting, symbols])
         return cls((keys % (1 << FEATURE_BITS)).astype(np.int32), bounds, dense)
 
     def to_columns(self) -> dict[str, pa.Array]:
@@ -52,7 +53,8 @@ class Features:
         """The inverse of ``to_columns``."""
         present, dense = (table[name].combine_chunks() for name in ("present", "dense"))
         bounds = arrays.bounds_of(present.value_lengths().to_numpy())
-        return cls(present.flatten().to_numpy(), bounds, dense.flatten().to_numpy().reshape(-1, _N_STYLES))
+        styles = dense.flatten().to_numpy().reshape(-1, _N_STYLES)
+        return cls(present.flatten().to_numpy(), bounds, styles)
 
     def subset(self, chosen: np.ndarray) -> Features:
         """The rows where ``chosen`` is true."""

@@ -49,7 +49,7 @@ def repeating_weights(weights: Sequence[float]) -> Weights:
 def plan_mixture(
     documents: DataFrame, weights: Weights, budget: float = 1.0, max_copies: int = 3
 ) -> DataFrame:
-    """Per row: its ``size`` in words, its source's size and ``target``, its ``rate`` and ``copies``.
+    """Per row: its ``size`` in words, ``rate`` and ``copies``, and its source's size and target.
 
     The sources share ``budget`` times the words of the corpus by weight. No target exceeds
     ``max_copies`` times its source; the excess goes to the others. Null is a source like any other,
@@ -112,7 +112,7 @@ def _targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
         left = budget * F.sum("source_size") - F.sum(F.when(capped, cap).otherwise(0))
         raised = sources.agg(F.try_divide(left, F.sum(F.when(~capped, weight)))).first()[0]
         if raised is None or raised <= level:
-            return sources.select("source", "source_size", F.least(level * weight, cap).alias("target"))
+            return sources.withColumn("target", F.least(level * weight, cap)).drop("weight")
         level = raised
 
 
@@ -178,9 +178,11 @@ def _rounded(cells: DataFrame) -> DataFrame:
     earlier = F.sum(fraction).over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
     up = F.floor(F.zeroifnull(earlier) + fraction + 0.5) - F.floor(F.zeroifnull(earlier) + 0.5)
     drafted = cells.withColumn("copies", F.floor(expected) + up)
-    drafted = drafted.withColumn("lack", F.col("target") - F.sum(F.col("copies") * size).over(source))
+    taken = F.sum(F.col("copies") * size).over(source)
+    drafted = drafted.withColumn("lack", F.col("target") - taken)
 
     other_way = F.when(F.col("lack") > 0, F.ceil(expected)).otherwise(F.floor(expected))
     change = F.abs(other_way - F.col("copies")) * size
     helps = F.sum(change).over(source.orderBy(size)) - change / 2 < F.abs("lack")
-    return drafted.withColumn("copies", F.when(helps, other_way).otherwise(F.col("copies"))).drop("lack")
+    copies = F.when(helps, other_way).otherwise(F.col("copies"))
+    return drafted.withColumn("copies", copies).drop("lack")

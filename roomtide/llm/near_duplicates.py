@@ -50,21 +50,20 @@ def near_duplicate_classes(
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     with Scratch(documents.sparkSession, "near-duplicates") as scratch:
         signed = scratch.table(_signatures(texts, similarity, tensoring))
-        same_set = signed.where("n_shingles > 0").groupBy("digest", "n_shingles", "half_keys")
-        sets = scratch.table(same_set.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
+        sets = scratch.table(_distinct_sets(signed))
 
         candidates = scratch.table(_leaders_and_members(_table_keys(sets, scratch)))
         wanted = broadcast_if_small(scratch.table(_ids_in(candidates)))
         involved = scratch.table(texts.join(wanted, "doc_id", "left_semi"))
         roots = smallest_reachable(_verified(candidates, involved, similarity), scratch)
 
-        unsettled = involved.join(_unsettled(candidates, roots), "doc_id", "left_semi")
-        unsettled = scratch.table(unsettled)
-        prefixes = _with_component(_prefixes(unsettled, similarity), roots, "doc_id", "component")
-        further = _verified(_prefix_pairs(scratch.table(prefixes), similarity), unsettled, similarity)
+        rest = scratch.table(involved.join(_unsettled(candidates, roots), "doc_id", "left_semi"))
+        prefixes = _with_component(_prefixes(rest, similarity), roots, "doc_id", "component")
+        further = _verified(_prefix_pairs(scratch.table(prefixes), similarity), rest, similarity)
 
         roots = smallest_reachable(roots.union(further).union(_copy_links(signed, sets)), scratch)
-        classes = _with_component(signed.select("doc_id", "n_shingles"), roots, "doc_id", "component_id")
+        sizes = signed.select("doc_id", "n_shingles")
+        classes = _with_component(sizes, roots, "doc_id", "component_id")
         kept = F.col("doc_id") == F.col("component_id")
         return staged(classes.withColumn("kept", kept), "near-duplicate-classes")
 
@@ -92,6 +91,11 @@ def _signatures(texts: DataFrame, similarity: Similarity, tensoring: Tensoring)
     return map_chunks(texts, sign, schema)
 
 
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    same_set = signed.where("n_shingles > 0").groupBy("digest", "n_shingles", "half_keys")
+    return same_set.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+
+
 def _copy_links(signed: DataFrame, sets: DataFrame) -> DataFrame:
     """A link from every document to the representative of its set."""
     identity = ["digest", "n_shingles", F.xxhash64("half_keys").alias("keys")]

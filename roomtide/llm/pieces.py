@@ -46,12 +46,13 @@ def splits_at_spaces(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     first, *later = splitter.get("pretokenizers", [splitter])
     normalizer = definition["normalizer"] or {"normalizers": []}
+    normalizers, added = normalizer.get("normalizers", [normalizer]), definition["added_tokens"]
     return (
         (first.get("use_regex") or first.get("pattern") == {"Regex": _WORD_END_PATTERN})
         and all(step["type"] == "ByteLevel" for step in later)
         and not any(step.get("add_prefix_space") for step in (first, *later))
-        and all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-        and not any(" " in added["content"] or added["rstrip"] for added in definition["added_tokens"])
+        and all(step in _WORDWISE_NORMALIZERS for step in normalizers)
+        and not any(" " in token["content"] or token["rstrip"] for token in added)
     )
 
 
@@ -59,8 +60,8 @@ def are_cuts(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether each place in UTF-8 text holds a space that certainly follows no white space."""
     last, second_last, third_last = (data.take(places - back, mode="clip") for back in (1, 2, 3))
     # All white space beyond ASCII begins with the byte C2, E1, E2 or E3.
-    doubtful = (last <= SPACE) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    return (data[places] == SPACE) & ~doubtful
+    doubtful = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
+    return (data[places] == SPACE) & (last > SPACE) & ~doubtful
 
 
 def cut_into_pieces(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:

@@ -50,7 +50,7 @@ RULES = (
 def judge_quality(
     documents: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
-    """Per row: ``doc_id``, the counts, the names of its ``failed_rules`` and whether it is ``kept``.
+    """Per row: ``doc_id``, the counts, its ``failed_rules`` and whether it is ``kept``.
 
     Each row is judged alone, whatever its id. A ratio over a count of zero breaks no rule, so an
     empty text fails on its length only.

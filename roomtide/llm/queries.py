@@ -7,6 +7,7 @@ runs or two versions of a corpus can be compared cheaply.
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +35,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def sql_definition(name: str) -> str:
+    """What a report returns, stated for DuckDB over views named like the tables."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those that patterns found, and all spans."""
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        spans = F.transform(secrets, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
         return F.array_join(spans, ",")
 
     def count(kind: str) -> Column:
@@ -60,7 +66,9 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, folder, "documents"))
 
 
-def token_count_report(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+def token_count_report(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context of a model."""
     tokenizer = tokenizer_path("word_bpe_49k.json", tokenizers)
     counted = count_tokens(read_table(spark, folder, "documents"), tokenizer)
@@ -70,16 +78,20 @@ def token_count_report(spark: SparkSession, folder: str, tokenizers: str | None
 def store_tokens(documents: DataFrame, tokenizers: str | None = None) -> TokenStore:
     """Encode the documents into a new store in the shared folder."""
     path = new_run_folder(documents.sparkSession, "tokens")
-    return write_token_store(documents, path, tokenizer_path("byte_bpe_50k.json", tokenizers), END_ID)
+    tokenizer = tokenizer_path("byte_bpe_50k.json", tokenizers)
+    return write_token_store(documents, path, tokenizer, END_ID)
 
 
 def store_contents(spark: SparkSession, store: TokenStore) -> DataFrame:
     """Place, length and checksum of every document in a store, as read through its index."""
     checksum, path = F.crc32("ids").alias("ids_crc32"), F.lit(store.path).alias("store")
-    return store.fetch(store.keys(spark)).select("doc_id", "start", "n_tokens", checksum, "copy", path)
+    fetched = store.fetch(store.keys(spark))
+    return fetched.select("doc_id", "start", "n_tokens", checksum, "copy", path)
 
 
-def token_store_report(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+def token_store_report(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
     """Write all documents as token ids, and describe what the files then hold."""
     return store_contents(spark, store_tokens(read_table(spark, folder, "documents"), tokenizers))
 
@@ -132,8 +144,8 @@ def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being toxic, by a chain that first judges its quality."""
     documents = read_table(spark, folder, "documents")
     chain = train_chain(documents, read_table(spark, folder, "labels"), ["quality", "toxic"])
-    score = F.col("scores.toxic")
-    return chain.score(documents).select("doc_id", score.alias("toxic_score"), (score > 0.5).alias("toxic"))
+    scored = chain.score(documents).selectExpr("doc_id", "scores.toxic AS toxic_score")
+    return scored.withColumn("toxic", F.col("toxic_score") > 0.5)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -93,8 +94,8 @@ def _class_uniformity(token: Column, alphabet: Column) -> Column:
 
 
 def _runs(values: Column, size: Column) -> Column:
-    steps = F.size(values) - 1
-    crossings = _over_neighbours(values, lambda a, b: ((2 * a < size) != (2 * b < size)).cast("int"))
+    steps, half = F.size(values) - 1, size / 2
+    crossings = _over_neighbours(values, lambda a, b: ((a < half) != (b < half)).cast("int"))
     return 2 * _normal_tail(F.abs(2 * crossings - steps) / F.sqrt(steps))
 
 
@@ -104,7 +105,7 @@ def _serial_correlation(values: Column, size: Column) -> Column:
     return 2 * _normal_tail(F.abs(products) / variance / F.sqrt(F.size(values) - 1))
 
 
-def _over_neighbours(values: Column, term) -> Column:
+def _over_neighbours(values: Column, term: Callable[[Column, Column], Column]) -> Column:
     steps = F.size(values) - 1
     return total(F.zip_with(F.slice(values, 1, steps), F.slice(values, 2, steps), term))
 

@@ -200,9 +200,9 @@ def _without_spans(chunk: pa.RecordBatch) -> Columns:
     text, bounds = words.text_of(starts), np.searchsorted(starts, words.bounds)
 
     # A span takes the white space behind it along, up to the end of its text.
-    text_ends = words.text_starts[1:] - 1
+    text_starts, text_ends = words.text_starts[:-1], words.text_starts[1:] - 1
     resumes = np.minimum(np.append(words.starts, len(words.raw))[ends], text_ends[text])
-    cuts = np.sort(np.concatenate([words.text_starts[:-1], words.starts[starts], resumes, text_ends]))
+    cuts = np.sort(np.concatenate([text_starts, words.starts[starts], resumes, text_ends]))
     kept = arrays.byte_slices(words.raw, cuts).take(np.arange(0, len(cuts), 2))
     data, kept_bounds = arrays.flat_bytes(kept)
 

@@ -92,11 +92,12 @@ class TokenCounter:
             return len(word) - count_merges([*word[:-1], word[-1] + word_end], ranks)
 
         self._count_word = count_word
-        front = Tokenizer.from_str(json.dumps(parsed | {"model": model | {"vocab": {}, "merges": []}}))
+        no_model = model | {"vocab": {}, "merges": []}
+        front = Tokenizer.from_str(json.dumps(parsed | {"model": no_model}))
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
         self._split = front.pre_tokenizer.pre_tokenize_str
-        added = sorted((token["content"] for token in parsed["added_tokens"]), key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, added)) or "(?!)")
+        added = [re.escape(token["content"]) for token in parsed["added_tokens"]]
+        self._special = re.compile("|".join(sorted(added, key=len, reverse=True)) or "(?!)")
         self._at_spaces = pieces.splits_at_spaces(parsed)
         self._cache = pieces.PieceCache(pa.int32())
 
@@ -119,7 +120,7 @@ class TokenCounter:
 
 def _require_plain_merging(definition: dict) -> None:
     model = definition["model"]
-    unusual = [key for key in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(key)]
+    unusual = list(filter(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     for token in definition["added_tokens"]:
         unusual += [key for key in ("single_word", "lstrip", "rstrip", "normalized") if token[key]]
     if model["type"] != "BPE" or "ByteLevel" not in json.dumps(definition["pre_tokenizer"]):

@@ -14,8 +14,9 @@ A store is a folder:
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -37,7 +38,13 @@ from roomtide.operators.ordering import running
 KEY = np.dtype([("doc_id", "<i8"), ("copy", "<i8")])
 # ``offset`` counts ids within the shard, and ``start`` within the whole store.
 ENTRY = np.dtype(
-    [("fingerprint", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4"), ("offset", "<i8"), ("start", "<i8")]
+    [
+        ("fingerprint", "<u8"),
+        ("shard", "<u4"),
+        ("n_tokens", "<u4"),
+        ("offset", "<i8"),
+        ("start", "<i8"),
+    ]
 )
 
 _LOCATION = ENTRY.names[1:]
@@ -142,7 +149,8 @@ class TokenStore:
         # here rather than by adaptive execution.
         tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         nearby = located.repartition(tasks, F.floor(F.col("start") / _IDS_AT_ONCE))
-        return map_batches(nearby.sortWithinPartitions("start"), read, f"{_longs(returned)}, ids binary")
+        schema = f"{_longs(returned)}, ids binary"
+        return map_batches(nearby.sortWithinPartitions("start"), read, schema)
 
     def _shard_file(self, shard: int, kind: str) -> str:
         return f"{self.path}/shards/{shard:08d}.{kind}"
@@ -158,7 +166,7 @@ class TokenStore:
             columns = dict(zip(batch.column_names, batch.columns))
             return columns | {"bucket": self._buckets_of(_keys_of(batch))}
 
-        return map_batches(rows, lambda batches: map(add, batches), _longs([*rows.columns, "bucket"]))
+        return map_batches(rows, partial(map, add), _longs([*rows.columns, "bucket"]))
 
     def _locate(self, bucket: int, keys: Keys) -> tuple[np.ndarray, np.ndarray]:
         """Which of a bucket's keys are stored, and their entries."""
@@ -222,7 +230,8 @@ def _write_index(located: DataFrame, store: TokenStore) -> None:
         number, rows = bucket["bucket"][0].as_py(), bucket.drop_null()
         keys = _keys_of(rows)
         function = PerfectHash.build(keys)
-        fields = [hash_keys(keys, _FINGERPRINT_SEED), *(rows[name].to_numpy() for name in _LOCATION)]
+        fields = [hash_keys(keys, _FINGERPRINT_SEED)]
+        fields += [rows[name].to_numpy() for name in _LOCATION]
         entries = np.rec.fromarrays(fields, ENTRY)[np.argsort(function.numbers(keys))]
         packed = function.to_bytes()
         with create_file(store._index_file(number)) as file:
@@ -239,5 +248,5 @@ def _keys_of(rows: pa.RecordBatch) -> Keys:
     return [rows[name].to_numpy() for name in KEY.names]
 
 
-def _longs(names) -> str:
+def _longs(names: Iterable[str]) -> str:
     return ", ".join(f"{name} long" for name in names)

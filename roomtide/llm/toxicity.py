@@ -98,7 +98,9 @@ def out_of_fold(
 
 def _fit(features: Features, truth: np.ndarray, training: Training) -> LinearModel:
     known = ~np.isnan(truth)
-    return LinearModel.fit(features.subset(known), truth[known], training.penalty, training.max_selected)
+    return LinearModel.fit(
+        features.subset(known), truth[known], training.penalty, training.max_selected
+    )
 
 
 def _sample(
@@ -109,7 +111,7 @@ def _sample(
     def featurize(chunk: pa.RecordBatch) -> Columns:
         return {name: chunk[name] for name in carried} | Features.of(chunk["text"]).to_columns()
 
-    truths = {f"label_{at}": F.max(F.col(name).cast("double")) for at, name in enumerate(categories)}
+    truths = {f"label_{at}": F.max(name).cast("double") for at, name in enumerate(categories)}
     carried = {"draw": "long", "fold": "long"} | dict.fromkeys(truths, "double")
     schema = carried | {"present": "array<int>", "dense": "array<double>"}
     chosen = (

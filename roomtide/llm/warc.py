@@ -97,7 +97,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
                     raise ValueError(f"{split['path']}: {error}") from error
 
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes))
-    splits = _archives(spark, path).where("length > 0").select("path", F.explode(starts).alias("start"))
+    archives = _archives(spark, path).where("length > 0")
+    splits = archives.select("path", F.explode(starts).alias("start"))
     schema = ", ".join(f"{name} {kind}" for name, kind in _RECORD_COLUMNS.items())
     return map_batches(splits.repartitionByRange(splits.count() + 1, "path", "start"), read, schema)
 
@@ -108,7 +109,9 @@ def _archives(spark: SparkSession, path: str) -> DataFrame:
     if folder.exists(_MANIFEST):
         listed = spark.read.parquet(folder.path(_MANIFEST))
         return listed.select(F.concat(F.lit(folder.path("")), "name").alias("path"), "length")
-    found = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    found = spark.read.load(
+        path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+    )
     return found.select("path", "length")
 
 

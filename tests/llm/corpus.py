@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterable
-from importlib.resources import files
 from random import Random
 
 import duckdb
@@ -14,6 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.llm.queries import sql_definition
+
 ODD_TEXTS = [
     None,
     "",
@@ -74,6 +75,4 @@ def defined(folder: str, name: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in ("documents", "pages"):
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        return database.sql(
-            (files("roomtide.llm") / f"sql/{name}.sql").read_text()
-        ).to_arrow_table()
+        return database.sql(sql_definition(name)).to_arrow_table()
