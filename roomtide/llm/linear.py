@@ -108,7 +108,7 @@ class _Design:
     """The sparse matrix of a model's inputs."""
 
     def __init__(self, features: Features, selected: np.ndarray) -> None:
-        hits = np.flatnonzero(np.isin(features.present, selected, kind="table"))
+        hits = _places_of(selected, features.present)
         self._rows = np.searchsorted(features.bounds, hits, "right") - 1
         self._columns = np.searchsorted(selected, features.present[hits])
         self._dense = np.column_stack([features.dense, np.ones(len(features.dense))])
@@ -141,7 +141,9 @@ def _most_telling(features: Features, labels: np.ndarray, limit: int) -> np.ndar
     """The features that go with the label 1 far more often than chance explains, by a G-test."""
     in_positive = np.repeat(labels == 1, np.diff(features.bounds))
     candidates, hits = np.unique(features.present[in_positive], return_counts=True)
-    misses = np.bincount(features.present[~in_positive], minlength=1 << FEATURE_BITS)[candidates]
+    everywhere = np.zeros(1 << FEATURE_BITS, np.int32)
+    np.add.at(everywhere, features.present, np.int32(1))
+    misses = everywhere[candidates] - hits
     n_positive = labels.sum()
     observed = np.array([[hits, misses], [n_positive - hits, len(labels) - n_positive - misses]])
     expected = observed.sum(0, keepdims=True) * observed.sum(1, keepdims=True) / max(len(labels), 1)
@@ -151,5 +153,11 @@ def _most_telling(features: Features, labels: np.ndarray, limit: int) -> np.ndar
     return np.sort(candidates[telling[np.argsort(-score[telling], kind="stable")[:limit]]])
 
 
+def _places_of(wanted: np.ndarray, present: np.ndarray) -> np.ndarray:
+    is_wanted = np.zeros(1 << FEATURE_BITS, bool)
+    is_wanted[wanted] = True
+    return np.flatnonzero(is_wanted[present])
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
