@@ -98,7 +98,7 @@ def test_from_an_empty_folder_to_a_maintained_warehouse(spark, tmp_path, warehou
     assert values(warehouse.outbox("node_offline").read(), "node_id") == ["n"]
     assert sum(values(warehouse.table("ingest_counters").read(), "accepted")) == 3
     assert values(warehouse.view("daily_room_energy").read(), "energy_total") == [600]
-    assert warehouse.table("ml_predictions").read().count() == 4
+    assert values(warehouse.table("ml_predictions").read(), "prediction_type") == ["energy"] * 2
     assert values(warehouse.table("room_hourly_occupancy").read(), "occupancy_avg") == [20]
     run("sql", "SELECT max(value_avg) + 0.25 FROM hourly_readings", *store)
     assert "600.25" in capsys.readouterr().out
