@@ -6,7 +6,8 @@ A store is a folder:
   ascending ``doc_id`` order, so a trainer can map them into memory as they are.
 - ``shards/<n>.keys``: the ``KEY`` of each of the shard's documents.
 - ``index/<bucket>.mph``: the length of a perfect hash function, the function, and one ``ENTRY``
-  for each key of the bucket, in the order of the function's numbers.
+  for each key of the bucket, in the order of the function's numbers. A key's bucket is the CRC-32
+  of ``<doc_id>:<copy>`` modulo the number of buckets.
 - ``store.json``: the id type and the number of buckets. It is written last, and a store without
   it is unfinished.
 """
@@ -14,9 +15,9 @@ A store is a folder:
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -48,7 +49,7 @@ ENTRY = np.dtype(
 )
 
 _LOCATION = ENTRY.names[1:]
-_FINGERPRINT_SEED, _BUCKET_SEED = 1000, 1001
+_FINGERPRINT_SEED = 1000
 _IDS_AT_ONCE = 1 << 21
 
 
@@ -106,8 +107,8 @@ class TokenStore:
 
     def get(self, doc_id: int, copy: int = 0) -> np.ndarray | None:
         """One document's ids, by four small reads and without Spark; None if it is not stored."""
-        key = [np.array([doc_id]), np.array([copy])]
-        _, entries = self._locate(self._buckets_of(key)[0], key)
+        bucket = zlib.crc32(f"{doc_id}:{copy}".encode()) % self.n_buckets
+        _, entries = self._locate(bucket, [np.array([doc_id]), np.array([copy])])
         if not len(entries):
             return None
         return self._read_ids(entries["shard"], entries["offset"], entries["n_tokens"])
@@ -158,15 +159,8 @@ class TokenStore:
     def _index_file(self, bucket: int) -> str:
         return f"{self.path}/index/{bucket:08d}.mph"
 
-    def _buckets_of(self, keys: Keys) -> np.ndarray:
-        return (hash_keys(keys, _BUCKET_SEED) % self.n_buckets).view(np.int64)
-
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        def add(batch: pa.RecordBatch) -> Columns:
-            columns = dict(zip(batch.column_names, batch.columns))
-            return columns | {"bucket": self._buckets_of(_keys_of(batch))}
-
-        return map_batches(rows, partial(map, add), _longs([*rows.columns, "bucket"]))
+        return rows.withColumn("bucket", F.crc32(F.concat_ws(":", *KEY.names)) % self.n_buckets)
 
     def _locate(self, bucket: int, keys: Keys) -> tuple[np.ndarray, np.ndarray]:
         """Which of a bucket's keys are stored, and their entries."""
