@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from contextlib import suppress
 from datetime import date, timedelta
 from functools import wraps
@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from roomtide.functions.clock import DAY, period_start, utc_date
 from roomtide.operators.ordering import sorted_evenly
@@ -153,7 +153,7 @@ class Table:
         """Make sure that the table exists and has these columns; stored rows lack new ones."""
         stored = self.listing().schema
         if stored is None or set(schema.names) - set(stored.names):
-            self._commit(schema=_widened(stored, schema))
+            self._commit(columns=schema)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows and return them as stored."""
@@ -161,6 +161,7 @@ class Table:
         self._commit(added=written)
         return self._rows_of(written)
 
+    @starts_over
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole content, and the schema with it."""
         old, schema = self.parts(), self._schema_of(rows)
@@ -182,7 +183,7 @@ class Table:
             old = self.parts(days)
             rows = change(self._rows_of(old))
             schema = _widened(self.listing().schema, self._schema_of(rows))
-            self._commit(old, self._write(rows, schema), schema=schema)
+            self._commit(old, self._write(rows, schema), columns=schema)
 
     @starts_over
     def compact(self, days: Collection[str], order_by: Sequence[Column | str]) -> None:
@@ -284,12 +285,14 @@ class Table:
         removed: Sequence[Part] = (),
         added: Sequence[Part] = (),
         schema: StructType | None = None,
+        columns: Iterable[StructField] = (),
         batch: Batch | None = None,
         seen: Sequence[Part] | None = None,
     ) -> None:
         """Publish the next version; if another job takes its number, build on that job's version.
 
-        It is a conflict if a part to remove is gone, or if there are others than those ``seen``.
+        A ``schema`` replaces the stored one, while ``columns`` join it. It is a conflict if a part
+        to remove is gone, or if there are other parts than those ``seen``.
         """
         gone = set(removed)
         while True:
@@ -298,7 +301,7 @@ class Table:
                 raise Conflict(f"another job keeps changing {self._folder.root}")
             current = Listing(
                 base.version + 1,
-                schema or base.schema,
+                schema or _widened(base.schema, columns),
                 [part for part in base.parts if part not in gone] + list(added),
                 {**base.batches, batch.stream: batch.number} if batch else base.batches,
             )
@@ -313,6 +316,6 @@ def _listing_name(version: int) -> str:
     return f"versions/{version:012d}.json"
 
 
-def _widened(stored: StructType | None, wanted: StructType) -> StructType:
+def _widened(stored: StructType | None, wanted: Iterable[StructField]) -> StructType:
     stored = stored or StructType()
     return StructType([*stored, *(column for column in wanted if column.name not in stored.names)])
