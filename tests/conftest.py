@@ -28,7 +28,8 @@ def spark(tmp_path_factory):
         # Far from UTC and off the full hour: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("tests", "local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
