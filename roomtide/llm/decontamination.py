@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roomtide.llm import arrays
 from roomtide.llm.expressions import text_or_empty
 from roomtide.llm.staging import broadcast_if_small, staged
-from roomtide.llm.tasks import Columns, chunks, map_batches
+from roomtide.llm.tasks import Columns, chunks, id_and_text, map_batches
 from roomtide.llm.words import ALPHANUMERIC, Words, gram_hashes
 from roomtide.operators.joins import null_safe_join, union_all
 
@@ -47,9 +47,7 @@ def find_contamination(
     half-open ``spans`` of word numbers that are hit, their ``n_hit`` words, and the distinct
     ``item_id`` values as sorted strings in ``items``. An item without id hits but is not listed.
     """
-    texts = documents.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text"
-    )
+    texts = id_and_text(documents).withColumn("version", F.xxhash64("text"))
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)) + 8)).first()[0]
     n_blocks = (size or 0) // block_bytes + 1

@@ -21,7 +21,7 @@ from roomtide.llm import arrays
 from roomtide.llm.components import smallest_reachable
 from roomtide.llm.minhash import ShingleSets, Tensoring
 from roomtide.llm.staging import Scratch, broadcast_if_small, staged
-from roomtide.llm.tasks import Columns, map_chunks
+from roomtide.llm.tasks import Columns, id_and_text, map_chunks
 from roomtide.operators.joins import null_safe_join
 
 
@@ -47,7 +47,7 @@ def near_duplicate_classes(
     one. A text without words is linked with nothing. Rows without a ``doc_id`` are left out, and
     rows that share one each get a result and belong to the same component.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    texts = id_and_text(documents).where("doc_id IS NOT NULL")
     with Scratch(documents.sparkSession, "near-duplicates") as scratch:
         signed = scratch.table(_signatures(texts, similarity, tensoring))
         sets = scratch.table(_distinct_sets(signed))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from roomtide.llm import arrays
 from roomtide.llm.fm_index import FmIndex
 from roomtide.llm.staging import Scratch, staged
-from roomtide.llm.tasks import Columns, map_chunks, map_groups
+from roomtide.llm.tasks import Columns, id_and_text, map_chunks, map_groups
 from roomtide.llm.words import Words, gram_hashes
 from roomtide.operators.joins import null_safe_join
 
@@ -56,9 +56,7 @@ def remove_repeats(
     ``text`` with its own white space. Rows without a ``doc_id`` are left out. Equal rows count as
     one document and get the same result; different texts under one id are ordered by their hash.
     """
-    texts = documents.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long"), F.hash("text").alias("version"), "text"
-    )
+    texts = id_and_text(documents).where("doc_id IS NOT NULL").withColumn("version", F.hash("text"))
     marked = texts.join(_repeated_spans(texts, window, sharding), _DOCUMENT, "left")
     schema = (
         "doc_id long, n_words long, n_removed long, "

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,11 @@ CHUNK_BYTES = 1 << 20
 Columns = Mapping[str, Any]
 
 
+def id_and_text(documents: DataFrame) -> DataFrame:
+    """The two columns that tasks take. Bytes that are not UTF-8 become replacement characters."""
+    return documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+
+
 def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows, so that a slice's sizes exceed ``limit`` by one row at most."""
     cuts = np.flatnonzero(arrays.changes(arrays.bounds_of(sizes)[:-1] // limit))

@@ -13,11 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roomtide.llm import arrays, pieces
-from roomtide.llm.tasks import Columns, chunks, map_batches
+from roomtide.llm.tasks import Columns, chunks, id_and_text, map_batches
 
 _REMEMBERED_WORDS = 1 << 18
 
@@ -41,8 +40,7 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
                 "n_tokens": counter.count(chunk["text"]),
             }
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return map_batches(texts, count, "doc_id long, n_bytes long, n_tokens long")
+    return map_batches(id_and_text(documents), count, "doc_id long, n_bytes long, n_tokens long")
 
 
 def count_merges(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> int:

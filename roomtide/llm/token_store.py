@@ -32,7 +32,7 @@ from roomtide.llm.encoding import Encoder
 from roomtide.llm.files import create_file, new_folder, open_file
 from roomtide.llm.perfect_hash import Keys, PerfectHash, hash_keys
 from roomtide.llm.staging import Scratch, broadcast_if_small
-from roomtide.llm.tasks import Columns, chunks, map_batches, map_groups, slices
+from roomtide.llm.tasks import Columns, chunks, id_and_text, map_batches, map_groups, slices
 from roomtide.operators.ordering import running
 
 # ``copy`` numbers the documents that share a ``doc_id``, from 0.
@@ -68,7 +68,7 @@ def write_token_store(
     """
     spark, definition = documents.sparkSession, pieces.read_definition(tokenizer)
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    texts = id_and_text(documents).where("doc_id IS NOT NULL")
     n_keys, n_bytes = texts.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
     store = TokenStore(
         new_folder(spark, path, "shards", "index"),
@@ -125,7 +125,7 @@ class TokenStore:
         return map_batches(files.select("content"), unpack, _longs(KEY.names))
 
     def fetch(self, keys: DataFrame) -> DataFrame:
-        """For each ``doc_id`` and ``copy`` that is stored: ``start``, ``n_tokens`` and ``ids``.
+        """Once for each stored ``doc_id`` and ``copy``: ``start``, ``n_tokens`` and ``ids``.
 
         ``ids`` holds little-endian unsigned 32-bit integers, whatever their width in the shards.
         """
@@ -144,7 +144,7 @@ class TokenStore:
                     yield {name: rows[name] for name in returned} | {"ids": payloads}
 
         returned = [*KEY.names, "start", "n_tokens"]
-        wanted = self._with_bucket(keys.select(*KEY.names).dropna())
+        wanted = self._with_bucket(keys.select(*KEY.names).dropna().distinct())
         located = map_groups(wanted, "bucket", locate, _longs(KEY.names + _LOCATION))
         # Neighbours in a shard are read together. Their rows are tiny, so the tasks are counted
         # here rather than by adaptive execution.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roomtide.llm.linear import Features, LinearModel
 from roomtide.llm.staging import Scratch
-from roomtide.llm.tasks import Columns, map_chunks
+from roomtide.llm.tasks import Columns, id_and_text, map_chunks
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,7 @@ class ClassifierChain:
             return {"doc_id": chunk["doc_id"], "scores": scores.to_struct_array()}
 
         fields = ", ".join(f"`{category}`: double" for category in self.categories)
-        texts = documents.select(F.col("doc_id").cast("long"), "text")
-        return map_chunks(texts, predict, f"doc_id long, scores struct<{fields}>")
+        return map_chunks(id_and_text(documents), predict, f"doc_id long, scores struct<{fields}>")
 
 
 def train_chain(
