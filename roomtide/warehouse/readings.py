@@ -68,10 +68,9 @@ def compact(warehouse: Warehouse, now: datetime, after: timedelta = COMPACT_AFTE
 
 def apply_retention(warehouse: Warehouse, now: datetime, keep: timedelta = RETENTION) -> list[str]:
     """Drop the days that ended at least ``keep`` ago, with their running totals. Returns them."""
-    table = warehouse.table("sensor_readings")
-    days = table.days(before=as_utc(now - keep).date())
-    warehouse.table("window_totals").drop_days(days)
-    table.drop_days(days)
+    for table in map(warehouse.table, ("window_totals", "sensor_readings")):
+        days = table.days(before=as_utc(now - keep).date())
+        table.drop_days(days)
     log.info("dropped %d days of readings", len(days))
     return days
 
