@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A word is anything between ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def text_or_empty() -> Column:
     """The column ``text``, with null as the empty text."""

@@ -17,9 +17,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.llm.expressions import matches, text_or_empty
+from roomtide.llm.expressions import WORD, matches, text_or_empty
 from roomtide.llm.staging import Scratch, broadcast_if_small, staged
-from roomtide.llm.words import WORD
 from roomtide.operators.joins import null_safe_join
 from roomtide.operators.ordering import numbered
 

@@ -8,8 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.expressions import let, matches, text_or_empty
-from roomtide.llm.words import WORD
+from roomtide.llm.expressions import WORD, let, matches, text_or_empty
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = (

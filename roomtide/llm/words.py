@@ -10,9 +10,6 @@ import pyarrow.compute as pc
 
 from roomtide.llm import arrays
 
-# A word, for Spark's regular expressions: anything between ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-
 SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
