@@ -8,7 +8,7 @@ distinct passages and reports where the matching statistics reach the window len
 
 A passage whose anchor occurs only once repeats nothing and stays at home. An anchor with a crowd
 of passages is salted over many shards, and the windows that come first in each of those meet in
-a second round of shards, chosen by the whole window.
+a further round of shards, chosen by the whole window and salted again if they are still a crowd.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from roomtide.llm.fm_index import FmIndex
 from roomtide.llm.staging import Scratch, staged
 from roomtide.llm.tasks import Columns, id_and_text, map_chunks, map_groups
 from roomtide.llm.words import Words, gram_hashes
-from roomtide.operators.joins import null_safe_join
+from roomtide.operators.joins import null_safe_join, union_all
 
 # ``version`` is a hash of the text that tells rows with the same ``doc_id`` apart.
 _DOCUMENT = ["doc_id", "version"]
@@ -45,6 +45,16 @@ class Sharding:
     shard_words: int = 500_000
     crowd: int = 2_000
 
+    def __post_init__(self) -> None:
+        if self.crowd < 2:
+            raise ValueError("a crowd has at least 2 passages")
+
+    def routing(self, key: str, passages: str) -> dict[str, Column]:
+        """The ``salts`` for so many ``passages`` with one ``key``, and each passage's ``route``."""
+        salts = F.ceil(F.col(passages) / self.crowd)
+        salt = F.pmod(F.xxhash64(*_DOCUMENT, "start", salts), salts)
+        return {"route": F.hash(key, salt), "salts": salts}
+
 
 def remove_repeats(
     documents: DataFrame, window: int = 20, sharding: Sharding = Sharding()
@@ -67,26 +77,22 @@ def remove_repeats(
 
 def _repeated_spans(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
     """For each document with repeats, their ``spans``, which may overlap."""
-
-    def search(passages: DataFrame, sizes: DataFrame, *route: Column | str) -> DataFrame:
-        shards = (sizes.agg(F.sum("length")).first()[0] or 0) // sharding.shard_words + 1
-        routed = passages.select(
-            *_DOCUMENT,
-            "start",
-            "passage",
-            (F.col("salts") > 1).alias("salted"),
-            F.pmod(F.xxhash64(*route), F.lit(shards)).alias("shard"),
-        )
-        schema = f"{_SPAN}, passage binary"
-        return map_groups(routed, "shard", lambda shard: _search_shard(shard, window), schema)
-
     with Scratch(texts.sparkSession, "repeats") as scratch:
-        suspects = _suspects(texts, window, sharding, scratch)
-        found = scratch.table(search(_with_words(suspects, texts), suspects, "route"))
-        firsts = found.where("passage IS NOT NULL").withColumn("salts", F.lit(1))
-        spans = found.where("passage IS NULL").union(search(firsts, firsts, "passage"))
+        waiting = _suspects(texts, window, sharding, scratch)
+        passages, spans = _with_words(waiting, texts), [waiting.limit(0)]
+        while n_words := waiting.agg(F.sum("length")).first()[0]:
+            found = scratch.table(_searched(passages, n_words // sharding.shard_words + 1, window))
+            spans.append(found.where("passage IS NULL"))
+            waiting = found.where("passage IS NOT NULL")
+            passages = waiting.withColumns(sharding.routing("passage", "salts"))
         listed = F.collect_list(F.struct("start", "length")).alias("spans")
-        return staged(spans.groupBy(_DOCUMENT).agg(listed), "repeated-spans")
+        return staged(union_all(spans).groupBy(_DOCUMENT).agg(listed), "repeated-spans")
+
+
+def _searched(passages: DataFrame, n_shards: int, window: int) -> DataFrame:
+    routed = passages.withColumn("shard", F.pmod("route", F.lit(n_shards))).drop("route", "length")
+    schema = f"{_SPAN}, salts long, passage binary"
+    return map_groups(routed, "shard", lambda shard: _search_shard(shard, window), schema)
 
 
 def _suspects(texts: DataFrame, window: int, sharding: Sharding, scratch: Scratch) -> DataFrame:
@@ -101,11 +107,11 @@ def _suspects(texts: DataFrame, window: int, sharding: Sharding, scratch: Scratc
             passages.groupBy("anchor")
             .agg(F.count("*").alias("passages"), F.max("recurs").alias("recurs"))
             .where("passages > 1 OR recurs")
-            .select("anchor", F.ceil(F.col("passages") / sharding.crowd).alias("salts"))
+            .drop("recurs")
         )
-        route = F.hash("anchor", F.pmod(F.xxhash64(*_DOCUMENT, "start"), "salts")).alias("route")
         joined = null_safe_join(passages, repeated, ["anchor"], "inner")
-        return scratch.table(joined.select(*_DOCUMENT, "start", "length", "salts", route))
+        routed = joined.withColumns(sharding.routing("anchor", "passages"))
+        return scratch.table(routed.drop("anchor", "recurs", "passages"))
 
 
 def _passages(chunk: pa.RecordBatch, window: int, anchor_words: int) -> Columns:
@@ -157,7 +163,7 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> Columns:
     repeats = _matching_statistics(shard["passage"], words)[windows] >= window
     starts, ends = arrays.merged_spans(windows[repeats], windows[repeats] + window)
 
-    salted = np.repeat(shard["salted"].to_numpy(zero_copy_only=False), words.counts - window + 1)
+    salted = np.repeat(shard["salts"].to_numpy() > 1, words.counts - window + 1)
     new = windows[salted & ~repeats]
     new_lengths = np.full(len(new), window)
     new_words = words.joined(new, new_lengths)
@@ -165,7 +171,7 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> Columns:
     firsts = np.concatenate([starts, new])
     passage = words.text_of(firsts)
     return {
-        **{name: shard[name].take(passage) for name in _DOCUMENT},
+        **{name: shard[name].take(passage) for name in (*_DOCUMENT, "salts")},
         "start": shard["start"].to_numpy()[passage] + firsts - words.bounds[passage],
         "length": np.concatenate([ends - starts, new_lengths]),
         "passage": pa.concat_arrays([pa.nulls(len(starts), new_words.type), new_words]),
