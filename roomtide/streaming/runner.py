@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -17,6 +18,9 @@ from roomtide.sources.outbox import Batch
 
 log = logging.getLogger(__name__)
 
+# Fetching the progress of a query is slow, and Spark remembers that of a hundred batches.
+_SECONDS_BETWEEN_LOOKS = 20
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -85,7 +89,9 @@ def wait_for(*queries: StreamingQuery) -> None:
     running = list(queries)
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            next_look = time.monotonic() + _SECONDS_BETWEEN_LOOKS
+            while running and time.monotonic() < next_look:
+                running = [query for query in running if not query.awaitTermination(1)]
             for query in queries:
                 require_nothing_dropped(query)
     finally:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from roomtide.functions.clock import MINUTE
 from roomtide.operators.distributions import box_stats, correlations, histogram
 from roomtide.operators.episodes import episodes
-from roomtide.operators.intervals import Measure, rows_within, summarize_within
+from roomtide.operators.intervals import rows_within, summarize_within
 from roomtide.operators.joins import lookup
 from roomtide.operators.ordering import numbered, quantiles, running, sorted_evenly, value_ranks
+from roomtide.operators.summaries import Measure
 from roomtide.session import configured
 from tests.compare import assert_same_rows
 from tests.rows import arrow, at, frame, records, values
