@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -113,18 +113,44 @@ def _trails_off(line: Column) -> Column:
 def _words_in_repeated_triples(words: Column) -> Column:
     """Sorting brings equal triples together, so a long text costs no more than its sort."""
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["triple"] for step in (-1, 1))
-            return (entry["triple"] == before) | (entry["triple"] == after)
-
-        starts = F.filter(ordered, has_twin)["start"]
-        spread = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
-        return F.size(F.array_distinct(F.flatten(spread)))
-
     def entry(start: Column) -> Column:
-        triple = F.concat_ws(" ", *[F.get(words, start + step) for step in range(3)])
+        triple = F.array_join(F.slice(words, start + 1, 3), " ")
         return F.struct(triple.alias("triple"), start.alias("start"))
 
-    entries = F.transform(F.sequence(F.lit(0), F.size(words) - 3), entry)
-    return F.when(F.size(words) > 3, let(F.sort_array(entries), covered)).otherwise(0)
+    entries = F.transform(_suspect_starts(words), entry)
+    starts = _twins(entries, lambda one, other: one["triple"] == other["triple"])["start"]
+    covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
+    return F.size(F.array_distinct(covered))
+
+
+def _suspect_starts(words: Column) -> Column:
+    """Where the triples start whose hash occurs again: in most texts, very few.
+
+    Numbers sort several times faster than texts. Each has a hash above and a place below.
+    """
+
+    def with_bits(bits: Column) -> Column:
+        def packed(word: Column, at: Column) -> Column:
+            hashed = F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
+            return F.call_function("shiftleft", hashed, bits).bitwiseOR(at)
+
+        def same_hash(one: Column, other: Column) -> Column:
+            return F.call_function("shiftright", one.bitwiseXOR(other), bits) == 0
+
+        places = F.call_function("shiftleft", F.lit(1), bits) - 1
+        twins = _twins(F.transform(words, packed), same_hash)
+        return F.transform(twins, lambda number: number.bitwiseAND(places).cast("int"))
+
+    return let(F.length(F.bin(F.size(words))), with_bits)
+
+
+def _twins(entries: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The entries that are, once sorted, ``alike`` with a neighbour."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return alike(entry, F.get(ordered, at - 1)) | alike(entry, F.get(ordered, at + 1))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), among)

@@ -68,7 +68,7 @@ def test_a_filter_with_rules_of_ones_own_keeps_rows_and_columns_as_they_are(spar
 def test_the_filter_splits_each_text_once_without_python_or_a_shuffle(spark, sample, capsys):
     drop_low_quality(spark.read.parquet(f"{sample}/documents.parquet")).explain()
     plan = capsys.readouterr().out
-    assert plan.count("sort_array") == 1
+    assert plan.count("split(") == 1
     assert "Exchange" not in plan and "Python" not in plan
 
 
