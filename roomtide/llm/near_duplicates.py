@@ -114,7 +114,7 @@ def _table_keys(sets: DataFrame, scratch: Scratch) -> DataFrame:
     shared = halves.groupBy("half").count().where("count > 1")
     weight = F.shiftleft(F.sum("count"), 20) + F.pmod(F.xxhash64("id"), F.lit(1 << 20))
     per_set = (
-        null_safe_join(halves, shared, ["half"], "inner")
+        _joined_back(halves, shared, "half")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list("half")).alias("halves"), weight.alias("weight"))
         .where(F.size("halves") > 1)
@@ -128,10 +128,15 @@ def _leaders_and_members(keys: DataFrame) -> DataFrame:
     buckets = keys.groupBy("bucket").agg(
         F.max_by("id", "weight").alias("leader"), F.count("*").alias("members")
     )
-    led = null_safe_join(keys.drop("weight"), buckets.where("members > 1"), ["bucket"], "inner")
+    led = _joined_back(keys.drop("weight"), buckets.where("members > 1"), "bucket")
     return led.where("id != leader").select("leader", F.col("id").alias("member")).distinct()
 
 
+def _joined_back(exploded: DataFrame, aggregated: DataFrame, key: str) -> DataFrame:
+    """Spark sizes exploded rows by what they came from, and could broadcast far too much."""
+    return null_safe_join(exploded, aggregated.hint("merge"), [key], "inner")
+
+
 def _ids_in(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id")).distinct()
 
@@ -178,7 +183,7 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shared = entries.groupBy("shingle").count().where("count > 1")
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
     return (
-        null_safe_join(entries, shared, ["shingle"], "inner")
+        _joined_back(entries, shared, "shingle")
         .groupBy("doc_id", "size")
         .agg(commonest_first["shingle"].alias("shingles"))
         .select("doc_id", "size", F.posexplode("shingles").alias("place", "shingle"))
