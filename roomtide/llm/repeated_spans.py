@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from roomtide.llm import arrays
 from roomtide.llm.fm_index import FmIndex
+from roomtide.llm.repeated_rows import without_repeated_rows
 from roomtide.llm.staging import Scratch, staged
 from roomtide.llm.tasks import Columns, id_and_text, map_chunks, map_groups
 from roomtide.llm.words import Words, gram_hashes
@@ -66,8 +67,9 @@ def remove_repeats(
     ``text`` with its own white space. Rows without a ``doc_id`` are left out. Equal rows count as
     one document and get the same result; different texts under one id are ordered by their hash.
     """
-    texts = id_and_text(documents).where("doc_id IS NOT NULL").withColumn("version", F.hash("text"))
-    marked = texts.join(_repeated_spans(texts, window, sharding), _DOCUMENT, "left")
+    texts, version = id_and_text(documents).where("doc_id IS NOT NULL"), {"version": F.hash("text")}
+    spans = _repeated_spans(without_repeated_rows(texts).withColumns(version), window, sharding)
+    marked = texts.withColumns(version).join(spans, _DOCUMENT, "left")
     schema = (
         "doc_id long, n_words long, n_removed long, "
         "removed array<struct<start: long, end: long>>, text string"

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from roomtide.llm import repeated_spans
 from roomtide.llm.arrays import bounds_of
 from roomtide.llm.fm_index import FmIndex
 from roomtide.llm.queries import repeated_span_report
@@ -92,6 +93,19 @@ def test_layout_stays_and_equal_rows_count_as_one_document(spark):
     ]
 
 
+def test_a_flood_of_equal_rows_is_searched_once(spark, monkeypatch):
+    search, sent = repeated_spans._searched, []
+
+    def counting(passages, *arguments):
+        sent.append(passages.count())
+        return search(passages, *arguments)
+
+    monkeypatch.setattr(repeated_spans, "_searched", counting)
+    found = remove_repeats(documents(spark, [(1, "a b c"), (2, "a b c")] * 300), window=3)
+    assert values(found, "doc_id", "n_removed") == [(1, 0)] * 300 + [(2, 3)] * 300
+    assert sent == [2]
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
