@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from roomtide.llm import arrays
 from roomtide.llm.components import smallest_reachable
 from roomtide.llm.minhash import ShingleSets, Tensoring
+from roomtide.llm.repeated_rows import without_repeated_rows
 from roomtide.llm.staging import Scratch, broadcast_if_small, staged
 from roomtide.llm.tasks import Columns, id_and_text, map_chunks
 from roomtide.operators.joins import null_safe_join
@@ -54,7 +55,7 @@ def near_duplicate_classes(
 
         candidates = scratch.table(_leaders_and_members(_table_keys(sets, scratch)))
         wanted = broadcast_if_small(scratch.table(_ids_in(candidates)))
-        involved = scratch.table(texts.join(wanted, "doc_id", "left_semi"))
+        involved = scratch.table(without_repeated_rows(texts).join(wanted, "doc_id", "left_semi"))
         roots = smallest_reachable(_verified(candidates, involved, similarity), scratch)
 
         rest = scratch.table(involved.join(_unsettled(candidates, roots), "doc_id", "left_semi"))
@@ -71,10 +72,14 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), tensoring: Tensoring = Tensoring()
 ) -> DataFrame:
-    """The documents, with all their columns, without those linked to a smaller ``doc_id``."""
+    """The documents, with all their columns, without those linked to a smaller ``doc_id``.
+
+    Of rows that are equal in ``doc_id`` and ``text``, one stays.
+    """
     classes = near_duplicate_classes(documents, similarity, tensoring)
     dropped = broadcast_if_small(classes.where("NOT kept").select("doc_id"))
-    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
+    single = without_repeated_rows(documents)
+    return single.join(dropped, single["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _signatures(texts: DataFrame, similarity: Similarity, tensoring: Tensoring) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from roomtide.llm import staging
+from roomtide.llm import near_duplicates, staging
 from roomtide.llm.components import smallest_reachable
 from roomtide.llm.minhash import ShingleSets, Tensoring
 from roomtide.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -90,10 +90,24 @@ def test_rows_without_an_id_or_with_a_shared_one(spark):
     given = documents(spark, rows)
     assert values(near_duplicate_classes(given), *COLUMNS) == by_all_pairs(rows[:-1])
     kept = drop_near_duplicates(given)
-    assert values(kept, "doc_id") == [None, 3, 3, 9]
+    assert values(kept, "doc_id") == [None, 3, 9]
     assert_columns_untouched(kept, given)
 
 
+def test_floods_of_equal_rows_are_compared_once(spark, monkeypatch):
+    verify, offered = near_duplicates._verified, []
+
+    def counting(pairs, texts, similarity):
+        offered.append(texts.count())
+        return verify(pairs, texts, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    text = " ".join(prose(Random(4), 60))
+    found = near_duplicate_classes(documents(spark, [(1, text), (2, f"{text} more")] * 300))
+    assert values(found, "doc_id", "component_id") == [(1, 1)] * 300 + [(2, 1)] * 300
+    assert max(offered) == 2
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 
