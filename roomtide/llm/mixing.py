@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from roomtide.llm.expressions import WORD, matches, text_or_empty
 from roomtide.llm.staging import Scratch, broadcast_if_small, staged
-from roomtide.operators.joins import null_safe_join
-from roomtide.operators.ordering import numbered
+from roomtide.operators.joins import null_safe_join, union_all
+from roomtide.operators.ordering import numbered, value_ranks
 
 # Adds the column ``weight`` to a frame with one row for each ``source``.
 Weights = Callable[[DataFrame], DataFrame]
@@ -52,8 +52,8 @@ def plan_mixture(
 
     The sources share ``budget`` times the words of the corpus by weight. No target exceeds
     ``max_copies`` times its source; the excess goes to the others. Null is a source like any other,
-    and a text without words keeps its one copy. The draw depends only on ids, sources and sizes,
-    so reruns agree, and rows that are equal in all three get the same number of copies.
+    and a text without words keeps its one copy. The draw depends only on ids, sources and texts,
+    so reruns agree. Rows that are equal in all three each count, and differ by one copy at most.
     """
     sized = staged(_sized(documents), "document-sizes")
     planned = _with_copies(sized, _fit(sized, weights, budget, max_copies))
@@ -74,18 +74,26 @@ def mix_sources(
 def _sized(documents: DataFrame, *carried: Column) -> DataFrame:
     size = F.size(matches(text_or_empty(), WORD)).cast("long")
     source = F.col("source").cast("string")
-    draw = F.xxhash64("doc_id").alias("draw")
+    draw = F.xxhash64("doc_id", "text").alias("draw")
     return documents.select("doc_id", source, size.alias("size"), draw, *carried)
 
 
 def _with_copies(sized: DataFrame, cells: DataFrame) -> DataFrame:
-    drawn = F.zeroifnull((F.col("draw") <= F.col("last_draw")).cast("int"))
     joined = null_safe_join(sized, broadcast_if_small(cells), _CELL, "inner")
-    return joined.withColumn("copies", (F.col("whole") + drawn).cast("int"))
+    drawn = F.col("draw") <= F.col("last_draw")
+    if cells.where("spare > 0").count():
+        tied = F.col("draw").eqNullSafe(F.col("last_draw")) & (F.col("spare") > 0)
+        joined = union_all([joined.where(~tied), numbered(joined.where(tied), ["draw"], _CELL)])
+        drawn &= F.isnull("seq") | (F.col("seq") > F.col("spare"))
+    copies = F.col("whole") + F.zeroifnull(drawn.cast("int"))
+    return joined.withColumn("copies", copies.cast("int"))
 
 
 def _fit(sized: DataFrame, weights: Weights, budget: float, max_copies: int) -> DataFrame:
-    """Per cell: the ``whole`` copies for all, and the ``last_draw`` that gets one more."""
+    """Per cell: the ``whole`` copies for all, and the ``last_draw`` that gets one more.
+
+    Repeated rows share their draw; ``spare`` of those with the last one must go without.
+    """
     if max_copies < 2 or budget < 0:
         raise ValueError("mixing needs max_copies of at least 2 and a budget that is not negative")
     with Scratch(sized.sparkSession, "mixing") as scratch:
@@ -94,10 +102,14 @@ def _fit(sized: DataFrame, weights: Weights, budget: float, max_copies: int) ->
         targets = _targets(scratch.table(weights(sources)), budget, max_copies)
         rounded = scratch.table(_rounded(_balanced(cells, targets, max_copies, scratch)))
 
-        shares = rounded.select(*_CELL, F.expr("copies % documents AS seq")).where("seq > 0")
-        ranked = numbered(sized.select(*_CELL, "draw"), ["draw"], _CELL)
-        last = null_safe_join(ranked, broadcast_if_small(shares), [*_CELL, "seq"], "left_semi")
-        drawn = null_safe_join(rounded, last.selectExpr(*_CELL, "draw AS last_draw"), _CELL, "left")
+        shares = rounded.select(*_CELL, F.expr("copies % documents AS extra")).where("extra > 0")
+        ranks = value_ranks(sized, _CELL, "draw").withColumnRenamed("copies", "ties")
+        last = (
+            null_safe_join(ranks, broadcast_if_small(shares), _CELL, "inner")
+            .where("rank - ties < extra AND extra <= rank")
+            .selectExpr(*_CELL, "draw AS last_draw", "rank - extra AS spare")
+        )
+        drawn = null_safe_join(rounded, last, _CELL, "left")
         whole = F.expr("copies DIV documents")
         return staged(drawn.withColumn("whole", whole).drop("copies", "documents"), "mixture")
 

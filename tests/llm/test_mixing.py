@@ -80,6 +80,16 @@ def test_named_weights_a_budget_and_odd_ids(spark):
     assert values(taken, "source", "copies") == [(None, 12), ("flood", 513), ("unnamed", 0)]
 
 
+def test_repeated_rows_are_rounded_one_by_one(spark):
+    rows = [(1, "w w", "flood")] * 300 + [(n, "w w", "twice") for n in range(2, 52)] * 2
+    given, weights = documents(spark, rows), named_weights({"flood": 229, "twice": 171})
+    taken = plan_mixture(given, weights).groupBy("source").sum("copies").toDF("source", "copies")
+    assert values(taken, "source", "copies") == [("flood", 229), ("twice", 171)]
+    mixed = mix_sources(given, weights)
+    assert Counter(values(mixed, "source")) == {"flood": 229, "twice": 171}
+    assert_columns_untouched(mixed, given)
+
+
 def test_corpora_without_words(spark):
     weights = repeating_weights([1])
     assert plan_mixture(documents(spark, []), weights).isEmpty()
