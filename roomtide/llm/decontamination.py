@@ -47,6 +47,30 @@ def find_contamination(
     half-open ``spans`` of word numbers that are hit, their ``n_hit`` words, and the distinct
     ``item_id`` values as sorted strings in ``items``. An item without id hits but is not listed.
     """
+    return _hits(documents, benchmark, window, gram, block_bytes).select(
+        "doc_id",
+        "n_words",
+        _covered(F.col("spans")).alias("n_hit"),
+        "spans",
+        F.array_sort(F.array_distinct(F.array_compact("items"))).alias("items"),
+    )
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5
+) -> DataFrame:
+    """The rows without a hit, with all their columns. Each is judged alone, whatever its id."""
+    hit = _hits(documents, benchmark, window, gram, BLOCK_BYTES).where(F.size("spans") > 0)
+    dropped = broadcast_if_small(hit.select(_DOCUMENT))
+    same_id = documents["doc_id"].eqNullSafe(dropped["doc_id"])
+    same_text = F.xxhash64(F.make_valid_utf8(documents["text"])) == dropped["version"]
+    return documents.join(dropped, same_id & same_text, "left_anti")
+
+
+def _hits(
+    documents: DataFrame, benchmark: DataFrame, window: int, gram: int, block_bytes: int
+) -> DataFrame:
+    """Per row, the ``spans`` and ``items`` that any block of the benchmark hits."""
     texts = id_and_text(documents).withColumn("version", F.xxhash64("text"))
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)) + 8)).first()[0]
@@ -56,22 +80,7 @@ def find_contamination(
         _match_block(texts, items.where(block == number).distinct(), window, min(gram, window))
         for number in range(n_blocks)
     ]
-    if others:
-        found = _united(found, union_all(others))
-    return found.select(
-        "doc_id",
-        "n_words",
-        _covered(F.col("spans")).alias("n_hit"),
-        "spans",
-        F.array_sort(F.array_distinct(F.array_compact("items"))).alias("items"),
-    )
-
-
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents, with all their columns, without those whose ``doc_id`` has a hit."""
-    hit = find_contamination(documents, benchmark, window).where(F.size("spans") > 0)
-    dropped = broadcast_if_small(hit.select("doc_id"))
-    return documents.join(dropped, documents["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    return _united(found, union_all(others)) if others else found
 
 
 def winnow(grams: np.ndarray, windows: np.ndarray, width: int) -> np.ndarray:

@@ -100,6 +100,12 @@ def test_the_filter_with_odd_ids_and_empty_tables(spark):
     assert find_contamination(documents(spark, []), items).isEmpty()
 
 
+def test_a_clean_text_stays_beside_a_leak_with_the_same_id(spark):
+    rows = [(2, "a leak"), (2, "clean"), (2, None), (None, "leak"), (None, "fine")]
+    kept = drop_contaminated(documents(spark, rows), benchmark(spark, [(1, "leak")]))
+    assert values(kept, "text") == [None, "clean", "fine"]
+
+
 def test_the_report_on_the_sample(spark, sample):
     rows = table_rows(sample, "documents", "doc_id", "text")
     expected = [
