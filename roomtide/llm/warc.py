@@ -24,6 +24,10 @@ from roomtide.sources.folder import Folder
 
 SPLIT_BYTES = 16 * 1024 * 1024
 
+# Once every core has this many tasks, each task takes more byte ranges, up to the second number.
+_TASKS_PER_CORE = 16
+_SPLITS_PER_TASK = 8
+
 _MANIFEST = "manifest.parquet"
 _RECORD_COLUMNS = {
     "path": "string",
@@ -80,7 +84,7 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """One row per record of the ``.warc.gz`` files at ``path``, a task for every ``split_bytes``.
+    """One row per record of the ``.warc.gz`` files at ``path``, read in ranges of ``split_bytes``.
 
     ``payload`` is the body of an HTTP message, or else the record's block. ``payload_bytes`` and
     the hexadecimal SHA-1 ``payload_digest`` describe it; for a revisit they describe the payload
@@ -100,7 +104,9 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
     archives = _archives(spark, path).where("length > 0")
     splits = archives.select("path", F.explode(starts).alias("start"))
     schema = ", ".join(f"{name} {kind}" for name, kind in _RECORD_COLUMNS.items())
-    return map_batches(splits.repartitionByRange(splits.count() + 1, "path", "start"), read, schema)
+    n_splits, enough = splits.count(), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    tasks = max(min(n_splits, enough), n_splits // _SPLITS_PER_TASK) + 1
+    return map_batches(splits.repartitionByRange(tasks, "path", "start"), read, schema)
 
 
 def _archives(spark: SparkSession, path: str) -> DataFrame:

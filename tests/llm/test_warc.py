@@ -94,5 +94,14 @@ def test_foreign_archives_are_listed_and_lost_attempts_are_not(spark, tmp_path):
     assert values(read_warc(spark, str(tmp_path), split_bytes=50), "payload") == [b"a", b"b"]
 
 
+def test_a_task_with_several_ranges_reads_each_record_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roomtide.llm.warc._TASKS_PER_CORE", 1)
+    payloads = [b"%02d" % number for number in range(30)]
+    archive = packed(payloads, level=6)
+    (tmp_path / "many.warc.gz").write_bytes(archive)
+    read = read_warc(spark, str(tmp_path), split_bytes=len(archive) // 100)
+    assert values(read, "payload") == payloads
+
+
 def test_the_report_equals_its_definition(spark, sample):
     assert_same_rows(web_archive_report(spark, sample), defined(sample, "web_archive_report"))
