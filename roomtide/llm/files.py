@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -38,9 +38,14 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a lost task can simply run again."""
     system, inner = _resolve(path)
     draft = f"{inner.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    system.move(draft, inner)
+    try:
+        with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+        system.move(draft, inner)
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:

@@ -47,6 +47,13 @@ def test_files_of_lost_attempts_double_nothing(spark, tmp_path, lost_attempts):
     assert len(list(tmp_path.glob("*.warc.gz"))) == 2 * len(set(values(read, "path")))
 
 
+def test_a_file_that_fails_half_way_leaves_nothing_behind(tmp_path):
+    with pytest.raises(MemoryError), files.create_file(f"{tmp_path}/shard") as file:
+        file.write(b"half")
+        raise MemoryError
+    assert not any(tmp_path.iterdir())
+
+
 def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark):
     # Deliberately corrupted text: the byte FF between two letters.
     broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").alias("text"))
