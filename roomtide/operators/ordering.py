@@ -88,8 +88,28 @@ def numbered(
     group_by: Sequence[str] = (),
     total: str | None = None,
 ) -> DataFrame:
-    """Add ``seq``: each row's place in its group, from 1. ``total`` names the group's size."""
-    return running(rows, group_by, order_by, F.sum, F.lit(1).cast("bigint"), "seq", total)
+    """Add ``seq``: each row's place in its group, from 1. ``total`` names the group's size.
+
+    Places within a slice are consecutive, so one shift per group and slice turns them into row
+    numbers. Without groups there is one shift per task, and the sorted rows do not move again.
+    """
+    sliced = _sliced(rows, group_by, order_by)
+    slices = Window.partitionBy("_group")
+    shifts = (
+        sliced.groupBy("_group", "_slice")
+        .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+        .select(
+            "_group",
+            "_slice",
+            (F.sum("_rows").over(slices.orderBy("_slice")) - F.col("_last")).alias("_shift"),
+            F.sum("_rows").over(slices).alias("_total"),
+        )
+    )
+    added = {"seq": F.col("_place") + F.col("_shift")}
+    if total:
+        added[total] = F.col("_total")
+    shifted = sliced.join(shifts if group_by else F.broadcast(shifts), ["_group", "_slice"])
+    return shifted.withColumns(added).select(*rows.columns, *added)
 
 
 def value_ranks(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomtide.dashboard import Dashboard
+from roomtide.operators.ordering import numbered
 from roomtide.queries import named_queries
 from roomtide.session import configured
 from tests.rows import at, frame, reading
@@ -54,6 +56,12 @@ def test_no_single_task_orders_a_whole_table(spark, sample, plan_of, name):
     assert "SinglePartition" not in plan_of(QUERIES[name](spark, sample))
 
 
+def test_numbering_a_table_shuffles_only_the_shifts_of_its_slices(spark, plan_of):
+    plan = plan_of(numbered(spark.range(100).withColumn("cargo", F.hex("id")), ["id"]))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("cargo" in columns for columns in shuffled)
+
+
 @pytest.mark.parametrize("name", ["last_five_readings", "newest_alerts", "current_room_forecasts"])
 def test_top_rows_are_chosen_before_the_shuffle(spark, sample, plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(QUERIES[name](spark, sample)))
