@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. Its result is written to the shared folder and read again by the next, so that a lost
 executor costs part of one stage at most.
+
+Every stage works on whole texts, however long, and turns an empty table into an empty one. All but
+the last return the columns that they were given, unchanged whatever their names.
 """
 
 from __future__ import annotations
@@ -18,27 +21,43 @@ from roomtide.llm.staging import Scratch, staged
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule.
+
+    Null and empty texts are too short. Each row is judged alone, whatever its id.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Of rows equal in id and text, one stays. Rows without words or without an id join no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay. Each row is judged alone, whatever its id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share. Copies keep their ``doc_id``."""
+    """Drop and repeat documents until each source has its share. Copies keep their ``doc_id``.
+
+    Null is a source of its own. Repeated rows each count, and a row without words stays once.
+    """
     return mix_sources(docs, repeating_weights(SOURCE_WEIGHTS))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store the token ids, and list every stored document with its place and checksum."""
+    """Store the token ids, and list every stored document with its place and checksum.
+
+    A null or empty text is just the end id. Rows that share an id are numbered as its copies, and
+    rows without one are left out.
+    """
     return store_contents(spark, store_tokens(docs))
 
 

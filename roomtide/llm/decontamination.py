@@ -46,6 +46,9 @@ def find_contamination(
     Returns for every row, also a repeated one or one without ``doc_id``: ``n_words``, the
     half-open ``spans`` of word numbers that are hit, their ``n_hit`` words, and the distinct
     ``item_id`` values as sorted strings in ``items``. An item without id hits but is not listed.
+
+    Texts of any length are searched whole, and a null one has no words. An empty benchmark hits
+    nothing, no documents give no rows, and other columns are not read.
     """
     return _hits(documents, benchmark, window, gram, block_bytes).select(
         "doc_id",

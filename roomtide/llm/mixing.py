@@ -54,6 +54,10 @@ def plan_mixture(
     ``max_copies`` times its source; the excess goes to the others. Null is a source like any other,
     and a text without words keeps its one copy. The draw depends only on ids, sources and texts,
     so reruns agree. Rows that are equal in all three each count, and differ by one copy at most.
+
+    A null text has no words, and a null id is an id like any other. Documents are never cut, so a
+    source of a few long ones can miss its target. An empty table gives no rows, and other columns
+    are not read.
     """
     sized = staged(_sized(documents), "document-sizes")
     planned = _with_copies(sized, _fit(sized, weights, budget, max_copies))

@@ -45,8 +45,11 @@ def near_duplicate_classes(
 
     The component is named after the smallest ``doc_id`` that links reach, which is the one kept.
     Links are confirmed on the full sets; ``Tensoring.miss_probability`` is the chance to overlook
-    one. A text without words is linked with nothing. Rows without a ``doc_id`` are left out, and
-    rows that share one each get a result and belong to the same component.
+    one. A pair exactly at the threshold is linked.
+
+    Texts of any length count whole; a null, empty or blank one is linked with nothing. Rows without
+    a ``doc_id`` are left out, and rows that share one each get a result and belong to the same
+    component. An empty table gives no rows, and other columns are not read.
     """
     texts = id_and_text(documents).where("doc_id IS NOT NULL")
     with Scratch(documents.sparkSession, "near-duplicates") as scratch:
@@ -74,7 +77,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents, with all their columns, without those linked to a smaller ``doc_id``.
 
-    Of rows that are equal in ``doc_id`` and ``text``, one stays.
+    Of rows that are equal in ``doc_id`` and ``text``, one stays. Rows without an id are linked with
+    nothing, and so stay too.
     """
     classes = near_duplicate_classes(documents, similarity, tensoring)
     dropped = broadcast_if_small(classes.where("NOT kept").select("doc_id"))

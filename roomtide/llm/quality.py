@@ -51,8 +51,9 @@ def judge_quality(
 ) -> DataFrame:
     """Per row: ``doc_id``, the counts, its ``failed_rules`` and whether it is ``kept``.
 
-    Each row is judged alone, whatever its id. A ratio over a count of zero breaks no rule, so an
-    empty text fails on its length only.
+    Each row is judged alone and on its whole text, also a repeated one or one without an id. A
+    value exactly on a bound passes. A ratio over a count of zero breaks no rule, so a null or empty
+    text fails on its length only. An empty table gives no rows, and other columns are not read.
     """
     return _judged(documents, F.col("doc_id"), rules, stop_words)
 

@@ -66,6 +66,9 @@ def remove_repeats(
     ``n_words``, ``n_removed``, the ``removed`` half-open spans of word numbers and the remaining
     ``text`` with its own white space. Rows without a ``doc_id`` are left out. Equal rows count as
     one document and get the same result; different texts under one id are ordered by their hash.
+
+    Texts of any length are searched whole; a null one comes back empty, with no words. An empty
+    table gives no rows, and other columns are not read.
     """
     texts, version = id_and_text(documents).where("doc_id IS NOT NULL"), {"version": F.hash("text")}
     spans = _repeated_spans(without_repeated_rows(texts).withColumns(version), window, sharding)

@@ -26,6 +26,9 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     ``tokenizer`` is the path of a byte-pair model for the tokenizers library, whose count this
     equals. No special tokens are added; one that is spelt out in a text counts as one token.
+
+    Texts of any length count whole; a null or empty one has no bytes and no tokens. Repeated rows
+    are each counted. An empty table gives no rows, and other columns are not read.
     """
     text = pieces.read_definition(tokenizer)
     _require_plain_merging(json.loads(text))

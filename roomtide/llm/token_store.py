@@ -63,8 +63,9 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every text with the tokenizer file, append ``end_id`` and store the ids at ``path``.
 
-    An empty text is just the end id. Rows without a ``doc_id`` have no key and are left out. Rows
-    that share one, as after mixing, are all stored, as its copies in the order of their texts.
+    No text is truncated; a null or empty one is just the end id. Rows without a ``doc_id`` have no
+    key and are left out. Rows that share one, as after mixing, are all stored, as its copies in the
+    order of their texts. An empty table gives an empty store, and other columns are not read.
     """
     spark, definition = documents.sparkSession, pieces.read_definition(tokenizer)
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())

@@ -51,7 +51,11 @@ class ClassifierChain:
         return found
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Per row, whatever its id: ``doc_id`` and ``scores``, a probability for each category."""
+        """Per row, whatever its id: ``doc_id`` and ``scores``, a probability for each category.
+
+        Texts of any length are scored whole, a null one like an empty one, and repeated rows alike.
+        An empty table gives no rows, and other columns are not read.
+        """
 
         def predict(chunk: pa.RecordBatch) -> Columns:
             scores = pa.record_batch(self.probabilities(Features.of(chunk["text"])))

@@ -49,7 +49,8 @@ def write_warc(
     Among equal payloads of ``min_revisit_bytes`` or more, the largest ``page_id`` is the response
     and the others are revisit records that refer to it. Rows that tie for the largest id, and
     rows without one, are responses. Null html is an empty payload, and a null url is written as
-    ``about:blank``. The ids are kept in the fields Page-ID and Refers-To-Page-ID.
+    ``about:blank``. The ids are kept in the fields Page-ID and Refers-To-Page-ID. Pages of any
+    length are written whole, an empty table writes no archive, and other columns are not read.
 
     A manifest, written last, lists the archives of the task attempts that counted.
     """
