@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from roomtide.llm.pieces import tokenizer_path
 from roomtide.llm.token_store import TokenStore
-from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.rows import frame, records
+from tests.llm.corpus import ODD_TEXTS, assert_columns_untouched, documents, prose
+from tests.rows import frame, records, values
 
 
 def write_tables(spark, folder, rows: list[tuple], items: list[str]) -> None:
@@ -46,6 +47,28 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert tokenizer.decode(store.get(row["doc_id"], row["copy"])[:-1]) == clean[row["doc_id"]]
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("quality_rules", [None, 1, 1, 2, 5]),
+        ("near_duplicates", [None, 1, 3, 4, 5]),
+        ("decontamination", [None, 1, 1, 2, 3, 4]),
+        ("source_mixing", [None, 1, 1, 2, 3, 4, 5]),
+        ("token_output", [1, 1, 2, 3, 4, 5]),
+    ],
+)
+def test_each_stage_on_its_own_takes_odd_rows(spark, tmp_path, name, expected):
+    dice = Random(2)
+    text, unnamed, long = (" ".join(prose(dice, count)) for count in (80, 80, 20_000))
+    rows = [(1, text), (1, text), (2, text), (3, None), (4, ""), (5, long), (None, unnamed)]
+    write_tables(spark, tmp_path, rows, [long[-200:], "", None])
+    given = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, given, str(tmp_path))
+    assert values(result, "doc_id") == expected
+    if name != "token_output":
+        assert_columns_untouched(result, given)
+
+
 def test_a_corpus_of_which_nothing_is_left(spark, tmp_path):
     write_tables(spark, tmp_path, [(1, "too short", "a"), (None, None, None)], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
