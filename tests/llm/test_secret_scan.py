@@ -29,7 +29,7 @@ KINDS = [
 
 def by_patterns(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in KINDS
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -55,6 +55,11 @@ def test_patterns_match_as_a_plain_search_does(spark):
     assert {span[0] for spans in found for span in spans} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark):
+    texts = ["😀 token = '" + "a1" * 12 + "'", "Password=abcde", "secret: EXMbc40pGEzTpTd9drWjf3la"]
+    assert scan(spark, texts) == [[("assign", 2, 35), ("hex", 11, 35)], [], [("assign", 0, 32)]]
+
+
 def test_bare_keys_of_every_encoding_are_found_and_regular_tokens_are_cleared(spark):
     dice = Random(2)
     keys = [
