@@ -1,4 +1,4 @@
-"""Gradient-boosted regression trees over a feature table, trained by Spark ML."""
+"""Gradient-boosted regression trees over a feature table, as Spark ML models."""
 
 from __future__ import annotations
 
@@ -10,28 +10,26 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.ml.boosting import MAX_BINS, MIN_ROWS_PER_LEAF, boost, split_candidates
 from roomtide.ml.datasets import Dataset
 from roomtide.ml.features import is_held_out
+from roomtide.ml.tree_export import as_spark_model
 from roomtide.session import checkpoint, in_parallel
 from roomtide.sources.inputs import report_frame
 
-# Enough split candidates to tell a few hundred buildings, or the days of a year, apart.
-MAX_BINS = 256
-# Spark's trees have no other regularisation; this keeps a meter spike from getting its own leaf.
-MIN_ROWS_PER_LEAF = 5
 # Every level of every tree is a Spark job, so small tasks would cost more than they compute.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
-# Every task carries the trees since the last checkpoint, and a lost executor replays them.
-TREES_PER_CHECKPOINT = 4
+# As in Spark ML, bin edges come from about this many rows. The trees are fitted to all rows.
+ROWS_FOR_BIN_EDGES = MAX_BINS**2
+# The sums of a whole level of a deeper tree are too large. Spark ML takes a few nodes at a time.
+MAX_DEPTH_BY_LEVEL = 10
+DEEP_TREES_PER_CHECKPOINT = 4
 
 
-def fit(features: DataFrame, dataset: Dataset) -> PipelineModel:
-    """Train on the rows that are not held out, from all columns but ``row_id`` and the target."""
-    spark = features.sparkSession
-    inputs = [name for name in features.columns if name not in ("row_id", dataset.target)]
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    boosting = GBTRegressor(
+def regressor(dataset: Dataset) -> GBTRegressor:
+    """The settings of a dataset's model, as Spark ML's estimator."""
+    return GBTRegressor(
         labelCol=dataset.target,
         predictionCol="predicted",
         maxIter=dataset.trees,
@@ -40,17 +38,35 @@ def fit(features: DataFrame, dataset: Dataset) -> PipelineModel:
         seed=dataset.seed,
         maxBins=MAX_BINS,
         minInstancesPerNode=MIN_ROWS_PER_LEAF,
-        checkpointInterval=TREES_PER_CHECKPOINT,
+        checkpointInterval=DEEP_TREES_PER_CHECKPOINT,
     )
+
+
+def fit(features: DataFrame, dataset: Dataset) -> PipelineModel:
+    """Train on the rows that are not held out, from all columns but ``row_id`` and the target."""
+    spark = features.sparkSession
+    if dataset.trees < 1 or dataset.depth < 0 or not 0 < dataset.learning_rate <= 1:
+        raise ValueError(f"the {dataset.name} model has invalid trees, depth or learning_rate")
+    inputs = [name for name in features.columns if name not in ("row_id", dataset.target)]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     training = features.where(~is_held_out(dataset))
     if not (count := training.count()):
         raise ValueError(f"the {dataset.name} dataset has no rows to train on")
     tasks = min(math.ceil(count / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     tasks = max(tasks, math.ceil(count / MAX_ROWS_PER_TASK))
-    # Split candidates come from a sample, which a fixed order makes repeatable.
+    # A fixed order makes the rounding of sums, and so the choice among equal splits, repeatable.
     arranged = training.repartition(tasks, "row_id").sortWithinPartitions("row_id")
-    examples = checkpoint(assembler.transform(arranged).select("features", dataset.target))
-    return PipelineModel([assembler, boosting.fit(examples)])
+    if dataset.depth > MAX_DEPTH_BY_LEVEL:
+        examples = checkpoint(assembler.transform(arranged).select("features", dataset.target))
+        return PipelineModel([assembler, regressor(dataset).fit(examples)])
+
+    numbers = [F.col(name).cast("double") for name in (*inputs, dataset.target)]
+    drawn = F.pmod(F.xxhash64("row_id", F.lit(dataset.seed)), F.lit(count)) < ROWS_FOR_BIN_EDGES
+    sample = training.where(drawn).select(numbers[:-1]).toArrow()
+    thresholds = [split_candidates(column.to_numpy()) for column in sample.columns]
+    examples = arranged.select(numbers)
+    trees = boost(examples, count, thresholds, dataset.trees, dataset.depth, dataset.learning_rate)
+    return PipelineModel([assembler, as_spark_model(spark, trees, thresholds, regressor(dataset))])
 
 
 def held_out_predictions(model: PipelineModel, features: DataFrame, dataset: Dataset) -> DataFrame:
