@@ -21,6 +21,9 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A micro-batch mostly holds one day. At Spark's 64 MB, one task would write a million rows of it.
+MICRO_BATCH_TASK_SIZE = "4m"
+
 SESSION_DEFAULTS = {
     **STREAM_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
@@ -50,6 +53,7 @@ def build_session(
 def stream_settings(spark: SparkSession) -> dict[str, str]:
     """The settings that a stream should start with, as far as the session leaves them open."""
     wanted = dict(STREAM_DEFAULTS)
+    wanted["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = MICRO_BATCH_TASK_SIZE
     if _is_local(spark):
         # Each partition has a state store. Spark's default of 200 would swamp one machine.
         wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

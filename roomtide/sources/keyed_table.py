@@ -7,7 +7,7 @@ stores that result, and is run as a job of its own.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -24,6 +24,9 @@ from roomtide.sources.table import COMMIT_COLUMN, DAY_COLUMN, Part, Table, start
 # A filter with a range for each of more days than this would cost more than it skips.
 _MAX_TIME_RANGES = 32
 
+# Keeps some of the stored rows, judging only by their key.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable(Table):
     """A stored table whose rows are matched on the ``key`` columns; null equals null.
@@ -94,18 +97,19 @@ class KeyedTable(Table):
         if old := self.parts({day for day, count in per_day.items() if count >= min_parts}):
             self._commit(old, self._write(self._rows_of(old)))
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
+    def read_around(self, rows: DataFrame, wanted: KeyFilter = lambda rows: rows) -> DataFrame:
         """At least the stored rows from the first to the last time that ``rows`` have on each day.
 
-        Other days stay unread, and the Parquet scan skips the other times of a day.
+        Other days stay unread, and the Parquet scan skips the other times of a day. Keys that are
+        not ``wanted`` are left out before their versions are sorted.
         """
         if not self.split_by:
-            return self.read()
+            return self._rows_of(self.parts(), wanted)
         at, elapsed = F.col(self.split_by), F.unix_micros(self.split_by)
         per_day = rows.groupBy(self._day().cast("string").alias(DAY_COLUMN))
         spans = per_day.agg(F.min(elapsed), F.max(elapsed))
         spans = spans.where(F.col(DAY_COLUMN).isin(self.days())).collect()
-        stored = self.read({day for day, _, _ in spans})
+        stored = self._rows_of(self.parts({day for day, _, _ in spans}), wanted)
         if len(spans) > _MAX_TIME_RANGES:
             return stored
         ranges = [
@@ -117,13 +121,13 @@ class KeyedTable(Table):
         """The ``rows`` whose key none of the ``others`` has."""
         return null_safe_join(rows, others.select(self.key), self.key, "left_anti")
 
-    def _rows_of(self, parts: Sequence[Part]) -> DataFrame:
+    def _rows_of(self, parts: Sequence[Part], wanted: KeyFilter = lambda rows: rows) -> DataFrame:
         """Days without waiting upserts are a plain scan. In the others the last upsert wins."""
         per_day = Counter(part.day for part in parts)
         revised = {part.day for part in parts if part.kind == "upserts" and per_day[part.day] > 1}
-        rows = self._scan([part for part in parts if part.day not in revised])
+        rows = wanted(self._scan([part for part in parts if part.day not in revised]))
         if revised:
-            versions = self._scan([part for part in parts if part.day in revised])
+            versions = wanted(self._scan([part for part in parts if part.day in revised]))
             latest = versions.withColumn("_age", self._age()).where("_age = 1").drop("_age")
             rows = rows.union(latest)
         return rows.drop(COMMIT_COLUMN)

@@ -40,10 +40,14 @@ class Totals:
         """Add a micro-batch's partial results, once, and return the totals that it changed."""
         if not self._table.parts() and not self._table.has(batch):
             return self._table.upsert(self._merged(partial, batch.stream), batch)
-        with cached(partial):
+
+        def touched(totals: DataFrame) -> DataFrame:
             key = self._summary.key
-            own = self._table.read_around(partial).where(F.col("stream") == batch.stream)
-            stored = null_safe_join(own, partial.select(*key), key, "left_semi")
+            return null_safe_join(totals, partial.select(*key), key, "left_semi")
+
+        with cached(partial):
+            stored = self._table.read_around(partial, touched)
+            stored = stored.where(F.col("stream") == batch.stream)
             if self._table.has(batch):
                 return stored
             both = partial.unionByName(stored.select(partial.columns))
