@@ -105,9 +105,10 @@ def sensor_windows_on_time(spark: SparkSession, folder: str) -> DataFrame:
     stream = in_arrival_order(warehouse, folder)
     windowing = sensors.Windowing(tolerance=TOLERANCE)
     readings = windowing.readings(stream, read_table(spark, folder, "rooms"))
+    schedule = replace(catch_up(warehouse), counts_state=False)
     wait_for(
-        keep_table("sensor_readings", readings, warehouse, catch_up(warehouse)),
-        fill_outbox("late_events", refused_events(stream), warehouse, catch_up(warehouse)),
+        keep_table("sensor_readings", readings, warehouse, schedule),
+        fill_outbox("late_events", refused_events(stream), warehouse, schedule),
     )
     return warehouse.table("sensor_readings").read().select(
         "window_start",

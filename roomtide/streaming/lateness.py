@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.clock import MINUTE, interval_text, shifted
+from roomtide.functions.clock import MINUTE, interval_text, micros, shifted
 from roomtide.functions.values import first_that_applies
 from roomtide.plans.messages import sensor_events
 from roomtide.schemas import SENSOR_TOPICS
@@ -51,10 +51,26 @@ def refused_events(
     messages: DataFrame, topics: Sequence[str] = SENSOR_TOPICS, tolerance: timedelta = TOLERANCE
 ) -> DataFrame:
     """The events that are not punctual, with the ``reason``: ``late`` or ``ahead``."""
-    events = sensor_events(messages, topics, keep=["received_at"])
+    doubtful = messages.where(~_plainly_punctual(tolerance))
+    events = sensor_events(doubtful, topics, keep=["received_at"])
     return events.withColumn("reason", _refusal(tolerance)).where(F.col("reason").isNotNull())
 
 
+def _plainly_punctual(tolerance: timedelta) -> Column:
+    """Whether a message cannot be refused, as far as that shows without parsing its JSON.
+
+    Without escapes, a payload that names the time once and gives it in digits has no other time.
+    """
+    payload, name = F.col("payload"), '"timestamp_ms"'
+    after = F.substring_index(payload, name, -1)
+    around = F.octet_length(F.substring_index(payload, name, 1)) + F.octet_length(after)
+    named_once = (around + len(name) == F.octet_length(payload)) & ~payload.contains("\\u")
+    millis = F.regexp_substr(after, F.lit("(?<=^:|^: )[0-9]{1,15}(?=[,} ])")).cast("long")
+    delay = F.try_subtract(F.unix_micros("received_at"), millis * 1000)
+    punctual = delay.between(-micros(tolerance), micros(tolerance))
+    return F.coalesce(named_once & punctual, F.lit(False))
+
+
 def _refusal(tolerance: timedelta) -> Column:
     late = F.col("ts") < shifted("received_at", -tolerance)
     ahead = F.col("ts") > shifted("received_at", tolerance)

@@ -27,11 +27,13 @@ class Schedule:
     """Where streams keep their progress, and how often they run.
 
     Without ``every`` a stream works off what is available and stops. Started again with the
-    same ``checkpoint`` folder, it resumes where it stopped.
+    same ``checkpoint`` folder, it resumes where it stopped. Counting the rows of its state, for
+    progress reports, costs one more look-up for every row that it stores or forgets.
     """
 
     checkpoint: str
     every: timedelta | None = None
+    counts_state: bool = True
 
 
 def start(
@@ -131,5 +133,8 @@ def launch(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(schedule.every))
-    with configured(spark, stream_settings(spark)):
+    settings = stream_settings(spark)
+    if not schedule.counts_state:
+        settings["spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"] = "false"
+    with configured(spark, settings):
         return writer.start(checkpointLocation=f"{schedule.checkpoint}/{name}")
