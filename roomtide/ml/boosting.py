@@ -1,9 +1,14 @@
 """Least-squares boosting of regression trees, from sums that Spark takes over all rows.
 
-Rows are cached in blocks of one byte per feature. For each level of a tree one job adds up the
-residuals per node, feature and bin; only those sums, whose size does not depend on the number of
-rows, reach the driver. Bins, gains and steps are those of Spark ML's ``GBTRegressor``, which
-takes much longer because it keeps several objects per row and adds up every row at every level.
+Rows are cached in blocks of bins. For each level of a tree one job adds up the residuals per node,
+feature and bin; only those sums, whose size does not depend on the number of rows, reach the
+driver. Bins, gains and steps are those of Spark ML's ``GBTRegressor``, which takes much longer
+because it keeps several objects per row and adds up every row at every level.
+
+Every job reads all blocks, so large inputs get a lean layout, which changes only the rounding:
+features with few bins share a byte and are summed jointly, a row keeps just its residual, the
+larger of two siblings gets its parent's sums less the other's, and squares, on which no split
+depends, are added up once at the end.
 
 Nodes are numbered from 1, and the children of ``n`` are ``2n`` and ``2n + 1``. Moments are the
 count, the sum and the sum of squares of residuals, along the first axis of an array.
@@ -13,7 +18,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -30,28 +35,30 @@ MAX_BINS = 256
 MIN_ROWS_PER_LEAF = 5
 # Every task carries the trees since the last checkpoint, and a lost executor replays them.
 TREES_PER_CHECKPOINT = 34
-# With more rows than this, features with few bins are summed jointly, and the larger of two
-# siblings gets its parent's sums less the other's. With fewer, that would only add rounding.
+# With more rows than this, the layout is lean. With fewer, that would only add rounding.
 SHARE_SUMS_ABOVE_ROWS = 100_000
 
 _ROWS_PER_BLOCK = 40_000
 _MAX_SUMS_TO_DRIVER = 32
+# The negative gradient of the squared error is this many times the residual.
+_LOSS_SLOPE = 2.0
 # At the top of a tree, comparing whole columns for each node beats a look-up for each row.
 _NARROW_LEVELS = 5
 
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Some rows: their bins by feature and row, their targets, and their estimates so far.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Some rows: their codes by bundle and row, their targets, and their estimates so far. In the lean
+# layout the estimates are taken off the targets instead.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray | None]
 
 
 class Layout(NamedTuple):
-    """Each feature's number of bins, the features summed jointly, and whether sums are derived."""
+    """Each feature's number of bins, the features that share a code, and whether it is lean."""
 
     widths: Sequence[int]
     bundles: Sequence[Sequence[int]]
-    subtract: bool
+    lean: bool
 
 
 class Tree(NamedTuple):
@@ -97,18 +104,23 @@ def boost(
     shared_folder(examples.sparkSession)
     widths = [len(cuts) + 1 for cuts in thresholds]
     large = count > SHARE_SUMS_ABOVE_ROWS
-    layout = Layout(widths, _bundles(widths, MAX_BINS if large else 0), subtract=large)
-    packed = examples.mapInArrow(partial(_binned, thresholds), "bins binary, target binary")
-    held = [packed.rdd.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
+    layout = Layout(widths, _bundles(widths, MAX_BINS if large else 0), lean=large)
+    encode = partial(_binned, thresholds, layout.bundles)
+    packed = examples.mapInArrow(encode, "codes binary, target binary")
+    start = packed.rdd.mapPartitions(partial(_blocks, layout.lean))
+    held = [start.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
+    start.checkpoint()
     try:
-        trees = [_grow(held[-1], layout, depth, slope=1.0, weight=1.0)]
+        trees = [_grow(start, layout, depth, slope=1.0, weight=1.0)]
         while len(trees) < rounds:
-            held.append(_advanced(held[-1], trees[-1], depth))
+            held.append(_advanced(held[-1], trees[-1], layout, depth))
             held[-1].persist(StorageLevel.MEMORY_AND_DISK_DESER)
             if len(trees) % TREES_PER_CHECKPOINT == 0:
                 held[-1].checkpoint()
-            trees.append(_grow(held[-1], layout, depth, slope=2.0, weight=rate))
+            trees.append(_grow(held[-1], layout, depth, slope=_LOSS_SLOPE, weight=rate))
             held.pop(0).unpersist()
+        if layout.lean:
+            _fill_in_squares(start, trees, layout, depth)
         return trees
     finally:
         for blocks in held:
@@ -122,34 +134,61 @@ def variance(moments: np.ndarray) -> np.ndarray:
 
 
 def _binned(
-    thresholds: Sequence[np.ndarray], chunks: Iterable[pa.RecordBatch]
+    thresholds: Sequence[np.ndarray],
+    bundles: Sequence[Sequence[int]],
+    chunks: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    """A bundle's code is the number whose digits are the bins of its features."""
     for chunk in chunks:
         *features, target = (column.to_numpy(zero_copy_only=False) for column in chunk.columns)
         if not all(np.isfinite(column).all() for column in (*features, target)):
             raise ValueError("features and targets must not be null, NaN or infinite")
-        bins = np.array(list(map(np.searchsorted, thresholds, features)), np.uint8)
-        yield pa.record_batch({"bins": [bins.tobytes()], "target": [target.tobytes()]})
+        bins = list(map(np.searchsorted, thresholds, features))
+        codes = np.empty((len(bundles), len(target)), np.uint8)
+        for code, bundle in zip(codes, bundles, strict=True):
+            bases = [len(thresholds[feature]) + 1 for feature in bundle]
+            code[:] = np.ravel_multi_index([bins[feature] for feature in bundle], bases)
+        yield pa.record_batch({"codes": [codes.tobytes()], "target": [target.tobytes()]})
 
 
-def _blocks(packed: Iterable[tuple[bytes, bytes]]) -> Iterator[Block]:
+def _blocks(lean: bool, packed: Iterable[tuple[bytes, bytes]]) -> Iterator[Block]:
     """Join chunks to blocks that are worth a NumPy call and still fit the processor's cache."""
-    bins, targets = [], []
+    codes, targets = [], []
 
     def block() -> Block:
         target = np.concatenate(targets)
-        return np.hstack(bins), target, np.zeros_like(target)
+        return np.hstack(codes), target, None if lean else np.zeros_like(target)
 
-    for chunk_bins, chunk_target in packed:
+    for chunk_codes, chunk_target in packed:
         targets.append(np.frombuffer(chunk_target))
-        bins.append(np.frombuffer(chunk_bins, np.uint8).reshape(-1, len(targets[-1])))
+        codes.append(np.frombuffer(chunk_codes, np.uint8).reshape(-1, len(targets[-1])))
         if sum(map(len, targets)) >= _ROWS_PER_BLOCK:
             yield block()
-            bins, targets = [], []
+            codes, targets = [], []
     if targets:
         yield block()
 
 
+def _bins(
+    codes: np.ndarray,
+    wanted: Container[int],
+    widths: Sequence[int],
+    bundles: Sequence[Sequence[int]],
+) -> np.ndarray:
+    """The bins by feature and row. Only those of the wanted features are filled in."""
+    bins = np.empty((len(widths), codes.shape[1]), np.uint8)
+    for code, bundle in zip(codes, bundles, strict=True):
+        place = 1
+        for feature in reversed(bundle):
+            if feature in wanted:
+                digit = np.floor_divide(code, place, out=bins[feature])
+                if feature != bundle[0]:
+                    # NumPy divides bytes many times faster than it takes their remainder.
+                    digit -= digit // widths[feature] * widths[feature]
+            place *= widths[feature]
+    return bins
+
+
 def _nodes_at(level: int, bins: np.ndarray, feature: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Each row's node at this level. Below a leaf, rows keep going left."""
     size = bins.shape[1]
@@ -169,20 +208,49 @@ def _nodes_at(level: int, bins: np.ndarray, feature: np.ndarray, last: np.ndarra
     return nodes
 
 
-def _advanced(blocks: RDD, tree: Tree, depth: int) -> RDD:
-    """The blocks with this tree added to their estimates."""
+def _rules(tree: Tree, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the tree adds to the estimates at each node of the last level, and its splits."""
     steps = tree.means() * tree.weight
     for leaf in np.flatnonzero(tree.gain[: 2**depth] == 0):
         steps[2 * leaf] = steps[leaf]
-    splits = tree.feature[: 2**depth], tree.bin[: 2**depth]
+    return steps, tree.feature[: 2**depth], tree.bin[: 2**depth]
+
+
+def _advanced(blocks: RDD, tree: Tree, layout: Layout, depth: int) -> RDD:
+    """The blocks with this tree added to their estimates."""
+    (steps, feature, last), (widths, bundles, lean) = _rules(tree, depth), layout
+    wanted = set(feature.tolist())
 
     def advance(block: Block) -> Block:
-        bins, target, estimate = block
-        return bins, target, estimate + steps.take(_nodes_at(depth, bins, *splits))
+        codes, target, estimate = block
+        step = steps.take(_nodes_at(depth, _bins(codes, wanted, widths, bundles), feature, last))
+        return (codes, target - step, None) if lean else (codes, target, estimate + step)
 
     return blocks.map(advance)
 
 
+def _fill_in_squares(start: RDD, trees: Sequence[Tree], layout: Layout, depth: int) -> None:
+    """One job: replay all trees on the untouched blocks for their nodes' sums of squares."""
+    rules, (widths, bundles, _) = [_rules(tree, depth) for tree in trees], layout
+
+    def add_up(own: Iterable[Block]) -> Iterator[list[np.ndarray]]:
+        sums = np.zeros((len(rules), 2 ** (depth + 1)))
+        for codes, residuals, _ in own:
+            bins = _bins(codes, range(len(widths)), widths, bundles)
+            for by_node, (steps, *splits) in zip(sums, rules, strict=True):
+                nodes = _nodes_at(depth, bins, *splits)
+                by_node += np.bincount(nodes, residuals * residuals, len(by_node))
+                residuals = residuals - steps.take(nodes)
+        yield [sums]
+
+    (squares,) = _total(start.mapPartitions(add_up))
+    squares[1:] *= _LOSS_SLOPE**2
+    for node in range(2**depth - 1, 0, -1):
+        squares[:, node] = squares[:, 2 * node] + squares[:, 2 * node + 1]
+    for tree, by_node in zip(trees, squares, strict=True):
+        tree.moments[2] = np.where(tree.moments[0] > 0, by_node, 0)
+
+
 def _bundles(widths: Sequence[int], limit: int) -> list[list[int]]:
     """The features in groups whose bins have at most ``limit`` combinations, or else alone."""
     bundles = []
@@ -199,38 +267,63 @@ def _bundles(widths: Sequence[int], limit: int) -> list[list[int]]:
 def _histograms(
     blocks: RDD, tree: Tree, level: int, nodes: np.ndarray, layout: Layout, slope: float
 ) -> np.ndarray:
-    """One job: the moments by each of these nodes and by bin, one feature after the other."""
+    """One job: the moments by each of these nodes and by bin, one feature after the other.
+
+    In the lean layout they come without squares.
+    """
     splits = tree.feature[: 2**level], tree.bin[: 2**level]
-    widths, bundles = layout.widths, layout.bundles
+    wanted, (widths, bundles, lean) = set(splits[0][1:].tolist()), layout
 
-    def add_up(own: Iterable[Block]) -> Iterator[np.ndarray]:
+    def add_up(own: Iterable[Block]) -> Iterator[list[np.ndarray]]:
         slot_of = np.full(2 ** (level + 1), -1, np.int16)
         slot_of[nodes] = np.arange(len(nodes))
-        sums = [np.zeros((3, len(nodes), *(widths[f] for f in bundle))) for bundle in bundles]
-        for bins, target, estimate in own:
-            slots = slot_of.take(_nodes_at(level, bins, *splits))
-            rows = np.flatnonzero(slots >= 0) if level else slice(None)
-            slots, residuals = slots[rows].astype(np.intp), slope * (target[rows] - estimate[rows])
-            powers = None, residuals, residuals * residuals
-            for moments, (first, *others) in zip(sums, bundles, strict=True):
-                combined = bins[first]
-                for feature in others:
-                    combined = combined * widths[feature] + bins[feature]
-                cells = slots * moments[0, 0].size
-                cells += combined[rows]
-                for moment, weights in zip(moments.reshape(3, -1), powers, strict=True):
-                    moment += np.bincount(cells, weights, len(moment))
-        by_feature = {
-            feature: np.einsum(moments, list(range(moments.ndim)), [0, 1, axis])
-            for moments, bundle in zip(sums, bundles, strict=True)
-            for axis, feature in enumerate(bundle, start=2)
-        }
-        yield np.dstack([by_feature[feature] for feature in range(len(widths))])
-
-    sums = blocks.mapPartitions(add_up)
-    if blocks.getNumPartitions() > _MAX_SUMS_TO_DRIVER:
-        return sums.treeReduce(np.add)
-    return sums.reduce(np.add)
+        # Counts are the real parts and residuals the imaginary ones, so one call adds up both.
+        sums = np.zeros((len(bundles), len(nodes) * MAX_BINS), complex)
+        squares = None if lean else np.zeros(sums.shape)
+        for codes, target, estimate in own:
+            residuals, offsets = target if lean else target - estimate, 0
+            if level:
+                bins = _bins(codes, wanted, widths, bundles)
+                slots = slot_of.take(_nodes_at(level, bins, *splits))
+                rows = np.flatnonzero(slots >= 0)
+                codes, residuals = codes.take(rows, axis=1), residuals.take(rows)
+                offsets = slots.take(rows).astype(np.intp) * MAX_BINS
+            terms = np.ones(len(residuals), complex)
+            np.multiply(residuals, slope, out=terms.imag)
+            for number, code in enumerate(codes):
+                cells = np.add(code, offsets, dtype=np.intp)
+                np.add.at(sums[number], cells, terms)
+                if not lean:
+                    np.add.at(squares[number], cells, terms.imag * terms.imag)
+        parts = (sums.real, sums.imag) if lean else (sums.real, sums.imag, squares)
+        counts, *others = (_by_feature(part, widths, bundles) for part in parts)
+        yield [counts.astype(np.min_scalar_type(int(counts.max()))), *others]
+
+    return _total(blocks.mapPartitions(add_up))
+
+
+def _by_feature(
+    sums: np.ndarray, widths: Sequence[int], bundles: Sequence[Sequence[int]]
+) -> np.ndarray:
+    """From each bundle's sums by node and code to the sums by node and the features' bins."""
+    parts = {}
+    for cells, bundle in zip(sums, bundles, strict=True):
+        rest = cells.reshape(-1, MAX_BINS)[:, : math.prod(widths[feature] for feature in bundle)]
+        for feature in bundle[:-1]:
+            digits = rest.reshape(len(rest), widths[feature], -1)
+            parts[feature], rest = np.einsum("nbr->nb", digits), np.einsum("nbr->nr", digits)
+        parts[bundle[-1]] = rest
+    return np.hstack([parts[feature] for feature in range(len(widths))])
+
+
+def _total(sums: RDD) -> np.ndarray:
+    """Add up the tasks' lists of arrays, place by place."""
+
+    def add(some: list[np.ndarray], others: list[np.ndarray]) -> list[np.ndarray]:
+        return [np.add(*pair, dtype=float) for pair in zip(some, others, strict=True)]
+
+    many = sums.getNumPartitions() > _MAX_SUMS_TO_DRIVER
+    return np.array(sums.treeReduce(add) if many else sums.reduce(add), float)
 
 
 def _grow(blocks: RDD, layout: Layout, depth: int, slope: float, weight: float) -> Tree:
@@ -241,7 +334,7 @@ def _grow(blocks: RDD, layout: Layout, depth: int, slope: float, weight: float)
     counts, nodes, above = tree.moments[0], np.array([1]), {}
     for level in range(max(depth, 1)):
         larger = np.isin(nodes ^ 1, nodes) & (counts[nodes] + nodes % 2 > counts[nodes ^ 1])
-        derived = larger & layout.subtract
+        derived = larger & layout.lean
         added = _histograms(blocks, tree, level, nodes[~derived], layout, slope)
         sums = dict(zip(nodes[~derived], added.swapaxes(0, 1), strict=True))
         sums |= {node: above[node // 2] - sums[node ^ 1] for node in nodes[derived]}
@@ -251,7 +344,7 @@ def _grow(blocks: RDD, layout: Layout, depth: int, slope: float, weight: float)
         left, right = _sides(histograms, widths)
         if level == 0:
             first_cut = np.argmax(np.array(widths) > 1)
-            tree.moments[:, 1] = left[:, 0, first_cut] + right[:, 0, first_cut]
+            tree.moments[: len(left), 1] = left[:, 0, first_cut] + right[:, 0, first_cut]
         if level == depth or not len(nodes := _split(tree, nodes, left, right, widths)):
             break
         above = sums
@@ -264,19 +357,32 @@ def _sides(histograms: np.ndarray, widths: Sequence[int]) -> tuple[np.ndarray, n
     return np.dstack(running), np.dstack([part[..., -1:] - part for part in running])
 
 
+def _gains(parents: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The variance that each split removes. Without squares, from the gap between its sides."""
+    count = parents[0]
+    if len(left) == len(parents):
+        before = variance(parents)
+        return before - left[0] / count * variance(left) - right[0] / count * variance(right)
+    gap = left[1] / np.maximum(left[0], 1) - right[1] / np.maximum(right[0], 1)
+    gains = left[0] * right[0] * (gap / count) ** 2
+    # Where all residuals are equal, rounding alone still leaves a gap.
+    return gains * (gains > np.finfo(float).eps * (parents[1] / count) ** 2)
+
+
 def _split(
     tree: Tree, nodes: np.ndarray, left: np.ndarray, right: np.ndarray, widths: Sequence[int]
 ) -> np.ndarray:
     """Give each node its best split, if any gains. Returns the children that may split again."""
-    count, before = tree.moments[0, nodes, None], variance(tree.moments[:, nodes, None])
-    gains = before - left[0] / count * variance(left) - right[0] / count * variance(right)
+    gains = _gains(tree.moments[:, nodes, None], left, right)
     gains[np.minimum(left[0], right[0]) < MIN_ROWS_PER_LEAF] = 0
     gaining = np.flatnonzero(gains.max(axis=1) > 0)
     parents, best = nodes[gaining], gains[gaining].argmax(axis=1)
     tree.feature[parents] = np.repeat(np.arange(len(widths)), widths)[best]
     tree.bin[parents] = np.concatenate([np.arange(width) for width in widths])[best]
     tree.gain[parents] = gains[gaining, best]
-    tree.moments[:, 2 * parents] = left[:, gaining, best]
-    tree.moments[:, 2 * parents + 1] = right[:, gaining, best]
+    tree.moments[: len(left), 2 * parents] = left[:, gaining, best]
+    tree.moments[: len(right), 2 * parents + 1] = right[:, gaining, best]
     children = np.union1d(2 * parents, 2 * parents + 1)
+    if len(left) < len(tree.moments):
+        return children
     return children[np.abs(variance(tree.moments[:, children])) >= np.finfo(float).eps]

@@ -59,6 +59,41 @@ def test_shared_sums_give_the_same_fit_with_half_of_the_additions(features, monk
     assert all(rows <= count / 2 if level else rows == count for level, rows in summed)
 
 
+def test_a_large_input_is_cached_as_shared_codes_and_one_residual(features, monkeypatch):
+    sizes, add_up = [], boosting._histograms
+
+    def measured(blocks, *arguments):
+        parts = [part for block in blocks.collect() for part in block if part is not None]
+        sizes.append(sum(part.nbytes for part in parts))
+        return add_up(blocks, *arguments)
+
+    monkeypatch.setattr(boosting, "_histograms", measured)
+    monkeypatch.setattr(boosting, "SHARE_SUMS_ABOVE_ROWS", 0)
+    model.fit(features, replace(SMALL, depth=1))
+    # One byte for the heat, one for the other three features, and a double.
+    assert sizes == [10 * features.where(~is_held_out(SMALL)).count()] * SMALL.trees
+
+
+def test_the_lean_layout_keeps_the_gains_and_moments_of_all_nodes(features, monkeypatch):
+    examples = features.select([F.col(name).cast("double") for name in features.columns[1:]])
+    thresholds = list(map(boosting.split_candidates, examples.toPandas().to_numpy().T[:-1]))
+
+    def figures() -> np.ndarray:
+        trees = boosting.boost(examples, 3000, thresholds, rounds=2, depth=2, rate=0.1)
+        return np.array([[tree.gain, *tree.moments] for tree in trees])
+
+    expected = figures()
+    monkeypatch.setattr(boosting, "SHARE_SUMS_ABOVE_ROWS", 0)
+    assert figures() == pytest.approx(expected, rel=1e-9, abs=1e-8)
+
+
+def test_the_lean_layout_does_not_split_on_rounding_errors(features, monkeypatch):
+    monkeypatch.setattr(boosting, "SHARE_SUMS_ABOVE_ROWS", 0)
+    examples = features.select("heat", F.lit(0.1).alias("load"))
+    (tree,) = boosting.boost(examples, 3000, [np.arange(100.0)], rounds=1, depth=2, rate=0.1)
+    assert not tree.gain.any()
+
+
 def test_a_constant_target_gives_no_splits(features):
     fitted = model.fit(features.withColumn("load", F.lit(2.5)), SMALL)
     assert set(estimates(fitted, features)) == {2.5}
