@@ -16,6 +16,7 @@ count, the sum and the sum of squares of residuals, along the first axis of an a
 
 from __future__ import annotations
 
+import gc
 import math
 import sys
 from collections.abc import Container, Iterable, Iterator, Sequence
@@ -44,6 +45,8 @@ _MAX_SUMS_TO_DRIVER = 32
 _LOSS_SLOPE = 2.0
 # At the top of a tree, comparing whole columns for each node beats a look-up for each row.
 _NARROW_LEVELS = 5
+_MAX_UNFROZEN_OBJECTS = 20_000
+_REUSED_BYTES = 30_000_000
 
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -275,6 +278,7 @@ def _histograms(
     wanted, (widths, bundles, lean) = set(splits[0][1:].tolist()), layout
 
     def add_up(own: Iterable[Block]) -> Iterator[list[np.ndarray]]:
+        _settle_worker()
         slot_of = np.full(2 ** (level + 1), -1, np.int16)
         slot_of[nodes] = np.arange(len(nodes))
         # Counts are the real parts and residuals the imaginary ones, so one call adds up both.
@@ -302,6 +306,15 @@ def _histograms(
     return _total(blocks.mapPartitions(add_up))
 
 
+def _settle_worker() -> None:
+    """Spare a reused Python worker two costs that rival a short task's own work."""
+    # Spark collects garbage after each task, which walks all loaded modules unless they are frozen.
+    if len(gc.get_objects()) > _MAX_UNFROZEN_OBJECTS:
+        gc.freeze()
+    # Once it has freed a large array, glibc keeps memory between blocks instead of mapping it anew.
+    np.empty(_REUSED_BYTES, np.uint8)
+
+
 def _by_feature(
     sums: np.ndarray, widths: Sequence[int], bundles: Sequence[Sequence[int]]
 ) -> np.ndarray:

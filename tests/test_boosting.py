@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from dataclasses import replace
 
 import numpy as np
@@ -94,6 +95,17 @@ def test_the_lean_layout_does_not_split_on_rounding_errors(features, monkeypatch
     assert not tree.gain.any()
 
 
+def test_garbage_collection_skips_what_a_worker_has_loaded(spark):
+    settle = boosting._settle_worker
+
+    def share_walked(size: int) -> float:
+        loaded = [[] for _ in range(size)]
+        settle()
+        return len(gc.get_objects()) / len(loaded)
+
+    assert spark.sparkContext.parallelize([50_000], 1).map(share_walked).sum() < 0.01
+
+
 def test_a_constant_target_gives_no_splits(features):
     fitted = model.fit(features.withColumn("load", F.lit(2.5)), SMALL)
     assert set(estimates(fitted, features)) == {2.5}
