@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtide.ml.datasets import Dataset
-from roomtide.ml.features import feature_table
+from roomtide.ml.features import feature_table, measurements
 from roomtide.ml.training import SavedModel
 from roomtide.sources.catalog import Warehouse
 from roomtide.sources.csv_files import missing_as_null
@@ -34,4 +34,6 @@ def start_scoring(
     def write(rows: DataFrame, batch: Batch) -> None:
         outbox.publish(score(rows, dataset, saved), batch)
 
-    return start(name, dataset.rows_in(export), write, schedule)
+    # Each batch is cached whole, so it should not hold measurements that are never features.
+    unused = [column for column in measurements(export) if column in dataset.leaking]
+    return start(name, dataset.rows_in(export).drop(*unused), write, schedule)

@@ -12,6 +12,7 @@ from statistics import fmean, pvariance
 import pytest
 from pyspark.sql import functions as F
 
+from roomtide.ml import scoring
 from roomtide.ml.datasets import CANTEEN, DATASETS, read_dataset, with_parameters, write_csv_export
 from roomtide.ml.features import UNSEEN_CODE, feature_table, is_held_out
 from roomtide.ml.model import error_curve, fit, held_out_predictions
@@ -203,6 +204,15 @@ def test_a_loaded_model_scores_a_stream_as_before(spark, canteens, trained, ware
     assert set(before_saving) <= set(values(scores, "row_id", "predicted"))
 
 
+def test_scoring_does_not_cache_the_columns_that_leak(
+    spark, canteens, trained, warehouse, schedule, monkeypatch
+):
+    monkeypatch.setattr(scoring, "start", lambda name, rows, write, schedule: rows.columns)
+    arriving = stream_table(spark, canteens, "congestion_raw")
+    cached = start_scoring(arriving, SMALL, trained.saved_model(SMALL), warehouse, schedule)
+    assert set(arriving.columns) - set(cached) == set(SMALL.leaking)
+
+
 def test_unseen_categories_are_scored_too(spark, trained):
     saved = trained.saved_model(SMALL)
     line = {"row_id": 1, "dataset": "canteen", "ts": at(), "room_id": "opened yesterday"}
