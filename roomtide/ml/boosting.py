@@ -73,6 +73,13 @@ class Tree(NamedTuple):
     gain: np.ndarray
     moments: np.ndarray
 
+    @classmethod
+    def blank(cls, weight: float, depth: int) -> Tree:
+        """A tree with room for this many levels of splits, in which all rows still go left."""
+        size = 2 ** (depth + 1)
+        always_left = np.zeros(size, np.int32), np.full(size, 255, np.uint8)
+        return cls(weight, *always_left, np.zeros(size), np.zeros((3, size)))
+
     def means(self) -> np.ndarray:
         """Each node's estimate."""
         return self.moments[1] / np.maximum(self.moments[0], 1)
@@ -105,12 +112,8 @@ def boost(
     The first tree fits the target at full weight, and the others the loss's negative gradient.
     """
     shared_folder(examples.sparkSession)
-    widths = [len(cuts) + 1 for cuts in thresholds]
-    large = count > SHARE_SUMS_ABOVE_ROWS
-    layout = Layout(widths, _bundles(widths, MAX_BINS if large else 0), lean=large)
-    encode = partial(_binned, thresholds, layout.bundles)
-    packed = examples.mapInArrow(encode, "codes binary, target binary")
-    start = packed.rdd.mapPartitions(partial(_blocks, layout.lean))
+    layout = _layout(thresholds, lean=count > SHARE_SUMS_ABOVE_ROWS)
+    start = _encoded(examples, thresholds, layout)
     held = [start.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
     start.checkpoint()
     try:
@@ -130,12 +133,34 @@ def boost(
             blocks.unpersist()
 
 
+def squared_errors(
+    examples: DataFrame, thresholds: Sequence[np.ndarray], trees: Sequence[Tree], depth: int
+) -> np.ndarray:
+    """One job: the sum of squared errors after each tree, over examples as ``boost`` takes them."""
+    layout = _layout(thresholds, lean=True)
+    # A tree meets the errors of those before it, so any tree will do to meet those of the last.
+    squares = _squares(_encoded(examples, thresholds, layout), [*trees, trees[-1]], layout, depth)
+    return squares[1:].sum(axis=1)
+
+
 def variance(moments: np.ndarray) -> np.ndarray:
     """The variance of the residuals, or 0 where there are none."""
     count, total, squares = np.maximum(moments[0], 1), moments[1], moments[2]
     return (squares - total * total / count) / count
 
 
+def _layout(thresholds: Sequence[np.ndarray], lean: bool) -> Layout:
+    widths = [len(cuts) + 1 for cuts in thresholds]
+    return Layout(widths, _bundles(widths, MAX_BINS if lean else 0), lean)
+
+
+def _encoded(examples: DataFrame, thresholds: Sequence[np.ndarray], layout: Layout) -> RDD:
+    """The examples as blocks, before the first tree."""
+    encode = partial(_binned, thresholds, layout.bundles)
+    packed = examples.mapInArrow(encode, "codes binary, target binary")
+    return packed.rdd.mapPartitions(partial(_blocks, layout.lean))
+
+
 def _binned(
     thresholds: Sequence[np.ndarray],
     bundles: Sequence[Sequence[int]],
@@ -232,8 +257,8 @@ def _advanced(blocks: RDD, tree: Tree, layout: Layout, depth: int) -> RDD:
     return blocks.map(advance)
 
 
-def _fill_in_squares(start: RDD, trees: Sequence[Tree], layout: Layout, depth: int) -> None:
-    """One job: replay all trees on the untouched blocks for their nodes' sums of squares."""
+def _squares(start: RDD, trees: Sequence[Tree], layout: Layout, depth: int) -> np.ndarray:
+    """One job: the squares of the residuals that each tree meets, by node of its last level."""
     rules, (widths, bundles, _) = [_rules(tree, depth) for tree in trees], layout
 
     def add_up(own: Iterable[Block]) -> Iterator[list[np.ndarray]]:
@@ -246,7 +271,12 @@ def _fill_in_squares(start: RDD, trees: Sequence[Tree], layout: Layout, depth: i
                 residuals = residuals - steps.take(nodes)
         yield [sums]
 
-    (squares,) = _total(start.mapPartitions(add_up))
+    return _total(start.mapPartitions(add_up))[0]
+
+
+def _fill_in_squares(start: RDD, trees: Sequence[Tree], layout: Layout, depth: int) -> None:
+    """Complete the moments of trees that were grown without squares."""
+    squares = _squares(start, trees, layout, depth)
     squares[1:] *= _LOSS_SLOPE**2
     for node in range(2**depth - 1, 0, -1):
         squares[:, node] = squares[:, 2 * node] + squares[:, 2 * node + 1]
@@ -341,9 +371,7 @@ def _total(sums: RDD) -> np.ndarray:
 
 def _grow(blocks: RDD, layout: Layout, depth: int, slope: float, weight: float) -> Tree:
     """Fit one tree, level by level, to ``slope`` times the residuals."""
-    size, widths = 2 ** (depth + 1), layout.widths
-    always_left = np.zeros(size, np.int32), np.full(size, 255, np.uint8)
-    tree = Tree(weight, *always_left, np.zeros(size), np.zeros((3, size)))
+    tree, widths = Tree.blank(weight, depth), layout.widths
     counts, nodes, above = tree.moments[0], np.array([1]), {}
     for level in range(max(depth, 1)):
         larger = np.isin(nodes ^ 1, nodes) & (counts[nodes] + nodes % 2 > counts[nodes ^ 1])

@@ -7,13 +7,19 @@ import math
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.ml.boosting import MAX_BINS, MIN_ROWS_PER_LEAF, boost, split_candidates
+from roomtide.ml.boosting import (
+    MAX_BINS,
+    MIN_ROWS_PER_LEAF,
+    boost,
+    split_candidates,
+    squared_errors,
+)
 from roomtide.ml.datasets import Dataset
 from roomtide.ml.features import is_held_out
-from roomtide.ml.tree_export import as_spark_model
+from roomtide.ml.tree_export import as_spark_model, from_spark_model
 from roomtide.session import checkpoint, in_parallel
 from roomtide.sources.inputs import report_frame
 
@@ -91,16 +97,27 @@ def top_features(spark: SparkSession, model: PipelineModel, count: int = 15) ->
 def error_curve(model: PipelineModel, features: DataFrame, dataset: Dataset) -> DataFrame:
     """The error on training and held-out rows after each tree, from one pass over each."""
     spark = features.sparkSession
-    assembler, trees = model.stages
-    rows = assembler.transform(features)
+    assembler, fitted = model.stages
+    depth = fitted.getMaxDepth()
+    if depth > MAX_DEPTH_BY_LEVEL:
 
-    def errors(subset: DataFrame) -> list[float]:
-        return [math.sqrt(loss) for loss in trees.evaluateEachIteration(subset, "squared")]
+        def losses(subset: DataFrame) -> list[float]:
+            return fitted.evaluateEachIteration(assembler.transform(subset), "squared")
 
-    train, test = in_parallel(
-        spark,
-        lambda: errors(rows.where(~is_held_out(dataset))),
-        lambda: errors(rows.where(is_held_out(dataset))),
-    )
+    else:
+        trees, thresholds = from_spark_model(spark, fitted)
+        names = *assembler.getInputCols(), fitted.getLabelCol()
+
+        def losses(subset: DataFrame) -> list[float]:
+            if not (count := subset.count()):
+                return [math.nan] * len(trees)
+            examples = subset.select([F.col(name).cast("double") for name in names])
+            return (squared_errors(examples, thresholds, trees, depth) / count).tolist()
+
+    def errors(chosen: Column) -> list[float]:
+        return [math.sqrt(loss) for loss in losses(features.where(chosen))]
+
+    held_out = is_held_out(dataset)
+    train, test = in_parallel(spark, lambda: errors(~held_out), lambda: errors(held_out))
     curve = zip(range(1, len(train) + 1), train, test, strict=True)
     return report_frame(spark, curve, "round_no int, train_rmse double, test_rmse double")

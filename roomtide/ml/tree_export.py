@@ -1,4 +1,4 @@
-"""Handing fitted trees to Spark ML, which scores, saves and loads them like its own."""
+"""Handing fitted trees to Spark ML, which scores, saves and loads them like its own, and back."""
 
 from __future__ import annotations
 
@@ -57,6 +57,33 @@ def as_spark_model(
     return GBTRegressionModel.load(folder.root)
 
 
+def from_spark_model(
+    spark: SparkSession, model: GBTRegressionModel
+) -> tuple[list[Tree], list[np.ndarray]]:
+    """The reverse of ``as_spark_model``: the trees, and those thresholds that they use."""
+    folder = new_run_folder(spark, "trees")
+    model.save(folder)
+    stored = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*", "nodeData.split.*")
+    nodes = sorted(stored.collect(), key=lambda row: (row.treeID, row.id))
+    used = [set() for _ in range(model.numFeatures)]
+    for row in nodes:
+        if row.leftChild >= 0:
+            used[row.featureIndex].update(row.leftCategoriesOrThreshold)
+    thresholds = [np.array(sorted(cuts)) for cuts in used]
+
+    depth, places = model.getMaxDepth(), {}
+    trees = [Tree.blank(weight, depth) for weight in model.treeWeights]
+    for row in nodes:
+        tree, node = trees[row.treeID], places.pop(row.id, 1)
+        tree.moments[:, node] = row.impurityStats
+        if row.leftChild >= 0:
+            tree.feature[node], tree.gain[node] = row.featureIndex, row.gain
+            (cut,) = row.leftCategoriesOrThreshold
+            tree.bin[node] = int(thresholds[row.featureIndex].searchsorted(cut))
+            places |= {row.leftChild: 2 * node, row.rightChild: 2 * node + 1}
+    return trees, thresholds
+
+
 def _nodes(tree: Tree, thresholds: Sequence[np.ndarray]) -> Iterator[tuple]:
     """The nodes that have rows, numbered without gaps, parents before their children."""
     ids = {node: n for n, node in enumerate(np.flatnonzero(tree.moments[0]).tolist())}

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from roomtide.ml import boosting, model
@@ -106,6 +107,18 @@ def test_garbage_collection_skips_what_a_worker_has_loaded(spark):
     assert spark.sparkContext.parallelize([50_000], 1).map(share_walked).sum() < 0.01
 
 
+def test_the_error_curve_is_that_of_spark_ml_without_scoring_row_by_row(features, monkeypatch):
+    fitted = model.fit(features, SMALL)
+    with monkeypatch.context() as deep:
+        deep.setattr(model, "MAX_DEPTH_BY_LEVEL", SMALL.depth - 1)
+        expected = np.array(model.error_curve(fitted, features, SMALL).collect())
+    monkeypatch.delattr(GBTRegressionModel, "evaluateEachIteration")
+    curve = np.array(model.error_curve(fitted, features, SMALL).collect())
+    assert curve == pytest.approx(expected, rel=1e-12)
+    untested = model.error_curve(fitted, features, replace(SMALL, test_share=0))
+    assert np.isnan(values(untested, "test_rmse")).tolist() == [True] * SMALL.trees
+
+
 def test_a_constant_target_gives_no_splits(features):
     fitted = model.fit(features.withColumn("load", F.lit(2.5)), SMALL)
     assert set(estimates(fitted, features)) == {2.5}
